@@ -19,7 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             source = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(source)).create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -29,7 +29,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in chosen.columns), strict=True))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Check that a result has exactly these rows; doubles may differ in their last digits."""
     actual, wanted = rows_of(result), _in_order(expected)
     assert len(actual) == len(wanted), f"{len(actual)} rows, not {len(wanted)}: {actual[:5]}"
@@ -38,12 +38,12 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Check that a result has the column names, types and rows that the SQL gives."""
-    expected = run_sql(sql, data_dir)
-    layout = result.limit(0).toArrow().schema
-    assert layout.names == expected.schema.names
-    assert layout.types == expected.schema.types
-    assert_rows(result, rows_of(expected))
+    """Check that a result has the column names, types and rows of SQL that gives some rows."""
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows > 0
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert_rows(actual, rows_of(expected))
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

@@ -4,20 +4,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwright.schemas import DOUBLE, INT, LONG, QUOTE_PAYLOAD, STRING
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spellings of a value that are valid JSON, need no unescaping, and cannot overflow their type.
+_PLAIN_VALUES = {
+    STRING: r'"[\w.]*+"',
+    DOUBLE: r"(?:0|[1-9]\d{0,14}+)(?:\.\d{1,20}+)?+",
+    INT: r"(?:0|[1-9]\d{0,8}+)",
+    LONG: r"(?:0|[1-9]\d{0,17}+)",
+}
+
 
 def parse_payload(payload: Column | str, layout: T.DataType) -> Column:
-    """Parse UTF-8 bytes into an envelope for :func:`payload_object`; use it in a ``select``.
+    """Parse UTF-8 bytes into an envelope for :func:`payload_object`.
 
     Spark stops reading after a text's first value and would accept anything behind it. Parsing
-    the payload as the first of two array elements makes it account for every byte.
-
-    The result comes out of a one-row generator because Spark cannot push a filter through one.
-    Every later filter on a decoded field would otherwise parse the payload again.
+    the payload as the first of two array elements makes it read to the end.
     """
-    text = F.try_validate_utf8(F.concat(F.lit(b"["), payload, F.lit(b",{}]")).cast("string"))
-    return F.explode(F.array(F.from_json(text, T.ArrayType(layout), _STANDARD_JSON)))
+    text = F.try_validate_utf8(F.concat(F.lit(b"["), payload, F.lit(b",null]")).cast("string"))
+    return F.from_json(text, T.ArrayType(layout), _STANDARD_JSON)
 
 
 def payload_object(envelope: Column | str) -> Column:
@@ -25,6 +32,20 @@ def payload_object(envelope: Column | str) -> Column:
     return F.when(F.size(envelope) == 2, F.get(envelope, 0))
 
 
+def is_plain_tick(payload: Column) -> Column:
+    """Whether a payload is an ordinary tick, spelt exactly as the publisher spells it."""
+    fields = ",".join(f'"{field.name}":{_PLAIN_VALUES[field.dataType]}' for field in QUOTE_PAYLOAD)
+    return payload.cast("string").rlike(rf"\A\{{{fields}\}}\z")
+
+
+def plain_field(payload: Column, name: str) -> Column:
+    """One field of a payload that passes :func:`is_plain_tick`, cut out by its position."""
+    kind, position = QUOTE_PAYLOAD[name].dataType, QUOTE_PAYLOAD.names.index(name) + 1
+    up_to_field = (",", position) if position < len(QUOTE_PAYLOAD) else ("}", 1)
+    value = F.substring_index(F.substring_index(payload.cast("string"), *up_to_field), ":", -1)
+    return (F.replace(value, F.lit('"')) if kind == STRING else value.cast(kind)).alias(name)
+
+
 def to_payload(*fields: Column) -> Column:
     """One UTF-8 JSON object of the named columns, in order, leaving out those that are null."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).cast("binary")

@@ -1,5 +1,6 @@
 """Keeping the tick archive compact, bounded in size, and summed up by day."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -45,9 +46,10 @@ class TieredArchive:
         self.bars = PartitionedFolder(f"{path}/bars", bar, "archive_date")
 
     def load(self, ticks: DataFrame) -> None:
-        """Store whole days of archived ticks, except the days that are held as bars already."""
-        rolled_up = [date.fromisoformat(day) for day in self.bars.partitions(ticks.sparkSession)]
-        self.ticks.replace(ticks.where(~F.col("archive_date").isin(rolled_up)))
+        """Add finished days of archived ticks, skipping the days that either tier holds."""
+        spark = ticks.sparkSession
+        held = [*self.ticks.partitions(spark), *self.bars.partitions(spark)]
+        self.ticks.replace(_other_days(ticks, held))
 
     def expire(self, spark: SparkSession, keep_days: int = 3) -> None:
         """Turn the days that lie ``keep_days`` or more before the newest day into bars.
@@ -108,7 +110,7 @@ class DailyTotals:
         together with the totals, so no day can be counted twice.
         """
         loaded = self.folder.progress(ticks.sparkSession) or []
-        new = ticks.where(~F.col("archive_date").isin([date.fromisoformat(day) for day in loaded]))
+        new = _other_days(ticks, loaded)
         days = [row.archive_date for row in new.select("archive_date").distinct().collect()]
         if not days:
             return
@@ -125,3 +127,8 @@ class DailyTotals:
         """Tick count, mean price, volume, high and low of each trading day and symbol."""
         totals = with_mean_price(self.folder.read(spark))
         return totals.select(*self._KEY, "tick_count", *schemas.BAR_MEASURES)
+
+
+def _other_days(ticks: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The ticks of all archive days but these; the scan skips the rest unread."""
+    return ticks.where(~F.col("archive_date").isin([date.fromisoformat(day) for day in days]))

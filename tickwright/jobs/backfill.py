@@ -1,8 +1,12 @@
 """Mending the summary and alert tables from the archives."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwright import schemas
+from tickwright.functions.clock import MINUTE
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, scan_for_alerts
 from tickwright.operators.bar_audits import distinct_bars_with_counts
 from tickwright.operators.bars import build_bars, distinct_bars, flatten_window
@@ -13,9 +17,9 @@ REPAIRED_SUMMARY = Layout(
 )
 
 
-def backfill_summary(ticks: DataFrame, summary: Table) -> None:
+def backfill_summary(ticks: DataFrame, summary: Table, width: timedelta = MINUTE) -> None:
     """Rebuild bars from archived ticks and let them replace what is stored for their minutes."""
-    summary.upsert(build_bars(ticks))
+    summary.upsert(build_bars(ticks, width))
 
 
 def restore_summary(archived_bars: DataFrame, summary: Table) -> None:
@@ -32,7 +36,14 @@ def repair_summary(stored: DataFrame, repaired: Table) -> None:
 
 
 def backfill_alerts(
-    archived_bars: DataFrame, alerts: Table, rules: AlertRules = DEFAULT_RULES
+    archived_bars: DataFrame,
+    alerts: Table,
+    rules: AlertRules = DEFAULT_RULES,
+    since: datetime | None = None,
 ) -> None:
-    """Apply both rules to archived bars and add the alerts that the alert table lacks."""
-    alerts.insert_missing(scan_for_alerts(distinct_bars(flatten_window(archived_bars)), rules))
+    """Apply both rules to archived bars and add the alerts that the alert table lacks.
+
+    Bars that start before ``since`` serve as history only.
+    """
+    raised = scan_for_alerts(distinct_bars(flatten_window(archived_bars)), rules)
+    alerts.insert_missing(raised.where(F.col("window_start") >= since) if since else raised)

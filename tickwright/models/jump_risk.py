@@ -16,7 +16,7 @@ from tickwright.operators.alerts import JUMP_THRESHOLD, VOLUME_FACTOR, is_price_
 from tickwright.operators.bars import BAR_KEY
 from tickwright.operators.baselines import BASELINE_SPAN
 from tickwright.operators.market import a_minute_earlier
-from tickwright.operators.ordered import preceding, with_nearby
+from tickwright.operators.ordered import long_trailing_mean, preceding, with_nearby
 from tickwright.sources.scratch import materialize
 
 _FEATURES = ("last_surge", "peak_surge", "recent_surges", "recent_jumps", "longer_range")
@@ -77,7 +77,7 @@ def _examples(bars: DataFrame, cutoff: datetime, threshold: float) -> DataFrame:
             "peak_surge": F.max("surge").over(recent),
             "recent_surges": F.count_if(F.col("surge") > math.log(VOLUME_FACTOR)).over(recent),
             "recent_jumps": F.count_if("jumped").over(recent),
-            "longer_range": F.avg("range").over(preceding(window, _LONGER_SPAN)),
+            "longer_range": long_trailing_mean(F.col("range"), window, _LONGER_SPAN),
         }
 
     return (

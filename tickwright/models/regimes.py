@@ -9,7 +9,7 @@ from tickwright.functions.clock import MINUTE
 from tickwright.functions.measures import clamp, price_range
 from tickwright.operators.alerts import JUMP_THRESHOLD
 from tickwright.operators.bars import BAR_KEY
-from tickwright.operators.ordered import preceding, with_nearby
+from tickwright.operators.ordered import long_trailing_mean, with_nearby
 from tickwright.sources.scratch import materialize
 
 # Ranges count from one basis point up to a price jump, so a bad print cannot swamp a phase.
@@ -38,7 +38,7 @@ def label_regimes(
     limited = clamp(F.col("price_range"), *_RANGE_LIMITS)
 
     def volatility(window: WindowSpec) -> dict[str, Column]:
-        return {"volatility": F.sqrt(F.avg(limited * limited).over(preceding(window, span)))}
+        return {"volatility": F.sqrt(long_trailing_mean(limited * limited, window, span))}
 
     ranges = bars.select(*BAR_KEY, F.when(F.col("low_price") > 0, price_range()).alias("price_range"))
     measured = materialize(

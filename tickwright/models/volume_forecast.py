@@ -12,7 +12,7 @@ from tickwright.functions.measures import clamp
 from tickwright.models.features import as_examples, is_training, linear_score, log_volume, with_usual
 from tickwright.operators.bars import BAR_KEY
 from tickwright.operators.baselines import BASELINE_SPAN
-from tickwright.operators.ordered import preceding, with_nearby
+from tickwright.operators.ordered import long_trailing_mean, preceding, with_nearby
 from tickwright.sources.scratch import materialize
 
 _FEATURES = ("last_level", "recent_level", "longer_level", "usual_level")
@@ -61,7 +61,7 @@ def _examples(volumes: DataFrame, cutoff: datetime) -> DataFrame:
             "baseline_volume": F.avg("total_volume").over(recent),
             "last_level": F.lag("level").over(window),
             "recent_level": F.avg("level").over(recent),
-            "longer_level": F.avg("level").over(preceding(window, _LONGER_SPAN)),
+            "longer_level": long_trailing_mean(F.col("level"), window, _LONGER_SPAN),
         }
 
     known = with_usual(bars, ["symbol", "slot"], "level", cutoff, "usual_level")

@@ -5,33 +5,29 @@ bar is enough. Bars without a symbol have no history.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import (
-    DAY,
-    MINUTE,
-    micros,
-    period_number,
-    shifted,
-    time_into,
-)
+from tickwright.functions.clock import DAY, MINUTE, period_number, shifted, time_into
 from tickwright.functions.measures import median_of_sorted
 from tickwright.operators.bars import BAR_KEY
 from tickwright.operators.joins import join_on
 from tickwright.operators.ordered import preceding, with_nearby
+from tickwright.operators.skew import MAX_BLOCK_ROWS, by_crowding
 from tickwright.sources.scratch import materialize
 
 BASELINE_SPAN = 5 * MINUTE
 
 
 def with_trailing_baseline(bars: DataFrame, span: timedelta = BASELINE_SPAN) -> DataFrame:
-    """Add each distinct bar's mean volume over ``[window_start - span, window_start)``.
+    """Add the mean volume of each bar's symbol over ``[window_start - span, window_start)``.
 
-    ``baseline_volume`` is that mean and ``baseline_rows`` the number of volumes behind it.
+    ``baseline_volume`` is that mean and ``baseline_rows`` the number of volumes behind it. This
+    is for distinct bars; :func:`with_stored_baseline` copes with any number of repeats.
     """
-    volume = F.when(F.col("symbol").isNotNull(), F.col("total_volume").cast("double"))
+    volume = _history_volume()
     weighted = bars.withColumns({"_volume": volume, "_rows": volume.isNotNull().cast("long")})
     return _trailing_mean(weighted, span)
 
@@ -48,18 +44,26 @@ def with_baseline_from_history(
     return _trailing_mean(both, span).where("_is_probe").drop("_is_probe")
 
 
-def with_stored_baseline(rows: DataFrame, span: timedelta = BASELINE_SPAN) -> DataFrame:
-    """Give every stored row its trailing baseline, where repeated rows each count and all stay.
+def with_stored_baseline(
+    rows: DataFrame, span: timedelta = BASELINE_SPAN, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
+    """Give every stored row its trailing baseline, where repeated rows each count and all stay."""
 
-    The window runs over one row per symbol and minute, so no number of copies can overload it.
-    """
-    baselines = _trailing_mean(_minute_volumes(rows), span)
-    return join_on(rows, baselines, BAR_KEY)
+    def by_minute(crowded: DataFrame) -> DataFrame:
+        return join_on(crowded, _trailing_mean(_minute_volumes(crowded), span), BAR_KEY)
+
+    by_row = partial(with_trailing_baseline, span=span)
+    return by_crowding(rows, period_number("window_start", DAY), by_row, by_minute, max_block_rows)
+
+
+def _history_volume() -> Column:
+    return F.when(F.col("symbol").isNotNull(), F.col("total_volume").cast("double"))
 
 
 def _minute_volumes(rows: DataFrame) -> DataFrame:
-    volume = F.when(F.col("symbol").isNotNull(), F.col("total_volume").cast("double"))
-    return rows.groupBy(*BAR_KEY).agg(F.sum(volume).alias("_volume"), F.count(volume).alias("_rows"))
+    return rows.groupBy(*BAR_KEY).agg(
+        F.sum(_history_volume()).alias("_volume"), F.count(_history_volume()).alias("_rows")
+    )
 
 
 def _trailing_mean(weighted: DataFrame, span: timedelta) -> DataFrame:

@@ -11,6 +11,7 @@ from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.bars import BAR_KEY, tick_count, with_window_start
 from tickwright.operators.joins import join_on
 from tickwright.operators.ordered import with_running_totals
+from tickwright.operators.skew import MAX_BLOCK_ROWS, by_crowding
 from tickwright.operators.ticks import priced_ticks
 
 CHART_WIDTHS_MINUTES = (5, 15, 60, 1440)
@@ -112,24 +113,31 @@ def fill_sessions(bars: DataFrame, calendar: TradingCalendar = VIETNAM) -> DataF
     )
 
 
-def with_day_vwap(ticks: DataFrame, calendar: TradingCalendar = VIETNAM) -> DataFrame:
+def with_day_vwap(
+    ticks: DataFrame, calendar: TradingCalendar = VIETNAM, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
     """Each real trade with its symbol's volume and volume-weighted price for the day so far."""
-    columns = ("symbol", "event_time", "price", "volume")
-    trades = priced_ticks(ticks).where(F.col("volume") > 0).select(*columns)
-    instants = trades.groupBy("symbol", "event_time").agg(
-        F.sum("volume").alias("day_volume"),
-        F.sum(F.col("price") * F.col("volume")).alias("day_turnover"),
-    )
-    running = with_running_totals(
-        instants.withColumn("trade_date", calendar.trade_date("event_time")),
-        ["symbol", "trade_date"],
-        "event_time",
-        period_number("event_time", 10 * MINUTE),
-        {name: F.col(name) for name in ("day_volume", "day_turnover")},
-    )
-    vwap = F.col("day_turnover") / F.col("day_volume")
-    return join_on(trades, running, ["symbol", "event_time"]).select(
-        *columns, "day_volume", vwap.alias("day_vwap")
+    columns, instant = ("symbol", "event_time", "price", "volume"), ("symbol", "event_time")
+    block, turnover = period_number("event_time", 10 * MINUTE), F.col("price") * F.col("volume")
+
+    def accumulate(rows: DataFrame, volume: Column, value: Column) -> DataFrame:
+        dated = rows.withColumn("trade_date", calendar.trade_date("event_time"))
+        amounts = {"day_volume": volume, "day_turnover": value}
+        return with_running_totals(dated, ["symbol", "trade_date"], "event_time", block, amounts)
+
+    def by_trade(trades: DataFrame) -> DataFrame:
+        return accumulate(trades, F.col("volume"), turnover)
+
+    def by_instant(trades: DataFrame) -> DataFrame:
+        sums = trades.groupBy(*instant).agg(
+            F.sum("volume").alias("day_volume"), F.sum(turnover).alias("day_turnover")
+        )
+        running = accumulate(sums, F.col("day_volume"), F.col("day_turnover"))
+        return join_on(trades, running, instant)
+
+    real = priced_ticks(ticks).where(F.col("volume") > 0).select(*columns)
+    return by_crowding(real, block, by_trade, by_instant, max_block_rows).select(
+        *columns, "day_volume", (F.col("day_turnover") / F.col("day_volume")).alias("day_vwap")
     )
 
 

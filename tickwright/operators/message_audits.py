@@ -17,7 +17,7 @@ from tickwright.functions.clock import (
     shifted,
     utc_date,
 )
-from tickwright.functions.payload import json_type, parse_payload, payload_object
+from tickwright.functions.payload import is_plain_tick, json_type, parse_payload, payload_object
 from tickwright.operators.joins import join_on
 from tickwright.operators.ordered import with_previous
 from tickwright.operators.ticks import decode_messages
@@ -51,14 +51,16 @@ def field_usage(messages: DataFrame) -> DataFrame:
     """How many messages carried each top-level field with each JSON type, by day of receipt.
 
     Nearly all messages share a handful of shapes, so shapes are counted first and only the
-    distinct ones are taken apart into fields.
+    distinct ones are taken apart into fields. The shape of an ordinary tick is known unparsed.
     """
+    value, is_plain, fields = F.col("msg_value"), F.col("is_plain"), payload_object("envelope")
     any_object = T.MapType(schemas.STRING, T.VariantType())
-    fields = payload_object("envelope")
     shapes = (
-        messages.withColumn("envelope", parse_payload("msg_value", any_object))
+        messages.withColumn("is_plain", is_plain_tick(value))
+        .withColumn("envelope", F.when(~is_plain, parse_payload(value, any_object)))
         .groupBy(
             utc_date("received_at").alias("received_date"),
+            is_plain,
             F.map_keys(fields).alias("names"),
             F.transform(F.map_values(fields), F.schema_of_variant).alias("types"),
         )
@@ -68,7 +70,12 @@ def field_usage(messages: DataFrame) -> DataFrame:
     def typed_field(name: Column, kind: Column) -> Column:
         return F.struct(name.alias("field_name"), json_type(kind).alias("json_type"))
 
-    used = F.array_distinct(F.zip_with("names", "types", typed_field))
+    of_plain_tick = [
+        typed_field(F.lit(field.name), F.lit(field.dataType.simpleString().upper()))
+        for field in schemas.QUOTE_PAYLOAD
+    ]
+    as_parsed = F.array_distinct(F.zip_with("names", "types", typed_field))
+    used = F.when(is_plain, F.array(*of_plain_tick)).otherwise(as_parsed)
     return (
         shapes.select("received_date", "count", F.inline(used))
         .groupBy("received_date", "field_name", "json_type")

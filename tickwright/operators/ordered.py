@@ -51,6 +51,18 @@ def preceding(window: WindowSpec, span: timedelta) -> WindowSpec:
     return window.rangeBetween(-micros(span), -1)
 
 
+def long_trailing_mean(value: Column, window: WindowSpec, span: timedelta) -> Column:
+    """The mean over :func:`preceding`, for long spans of values that are alike in size.
+
+    Spark adds up a sliding frame anew for every row. The difference of two running sums costs
+    the same for any span, at the price of their rounding error.
+    """
+    so_far = window.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = window.rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
+    total = F.sum(value).over(so_far) - F.coalesce(F.sum(value).over(too_old), F.lit(0.0))
+    return F.try_divide(total, F.count(value).over(so_far) - F.count(value).over(too_old))
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, also: Sequence[str] = ()
 ) -> DataFrame:

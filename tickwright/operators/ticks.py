@@ -6,7 +6,13 @@ from pyspark.sql.types import StructType
 
 from tickwright import schemas
 from tickwright.functions.clock import from_epoch_millis, utc_date
-from tickwright.functions.payload import parse_payload, payload_object, to_payload
+from tickwright.functions.payload import (
+    is_plain_tick,
+    parse_payload,
+    payload_object,
+    plain_field,
+    to_payload,
+)
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 
 # Payload fields whose column goes by another name.
@@ -17,14 +23,23 @@ def decode_messages(messages: DataFrame, payload: StructType = schemas.TRADE_PAY
     """Add the payload's fields, ``event_time`` and ``is_well_formed`` to every message.
 
     No message is dropped. A missing or mistyped field is null and leaves the others intact; a
-    payload that is not a JSON object gives nulls throughout.
+    payload that is not a JSON object gives nulls throughout. ``payload`` names the wanted fields
+    of :data:`tickwright.schemas.QUOTE_PAYLOAD`.
+
+    Parsing is most of what any job on the topic costs. Ordinary ticks skip the JSON parser, which
+    nearly halves that, and every other payload is parsed exactly once.
     """
-    tick = payload_object("_envelope")
+    value, is_plain, tick = F.col("msg_value"), F.col("_is_plain"), F.col("_tick")
+    cut_out = F.struct(*(plain_field(value, name) for name in payload.names))
+    either = F.when(is_plain, cut_out).otherwise(payload_object("_envelope"))
     fields = {_COLUMN_NAMES.get(name, name): tick[name] for name in payload.names}
     decoded = (
-        messages.withColumn("_envelope", parse_payload("msg_value", payload))
+        messages.withColumn("_is_plain", is_plain_tick(value))
+        .withColumn("_envelope", F.when(~is_plain, parse_payload(value, payload)))
+        # A filter cannot be pushed through a generator, so none can make Spark parse again.
+        .withColumn("_tick", F.explode(F.array(either)))
         .withColumns({**fields, "is_well_formed": tick.isNotNull()})
-        .drop("_envelope")
+        .drop("_is_plain", "_envelope", "_tick")
     )
     return with_event_time(decoded)
 

@@ -107,7 +107,7 @@ def live_session_run(
     )
     later_opens = _session_opens(read_table(spark, data_dir, "tick_messages"))[1:]
     with monitor.start(spark) as streams:
-        for _ in replay.runs("received_at", later_opens):
+        for _ in replay.deliveries("received_at", later_opens):
             streams.catch_up()
     return monitor.alerts.read(spark)
 

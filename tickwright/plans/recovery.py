@@ -63,10 +63,10 @@ def raw_archive_resume(
     that, so the messages that came during a stop are archived too.
     """
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
-    topic, archive = FolderTopic(replay.open_inbox()), replay.path("tick_archive")
-    for run, _ in enumerate(replay.runs("received_at", stops)):
+    topic, archive = FolderTopic(replay.recording), replay.path("tick_archive")
+    for run, messages in enumerate(replay.runs("received_at", stops)):
         start = "latest" if run else first_start
-        ticks = decode_messages(topic.stream(spark, replay.settings.checkpoint, start))
+        ticks = decode_messages(topic.from_start(messages, replay.settings.checkpoint, start))
         run_to_end(archive_ticks(ticks, archive, replay.settings, processed_at="received_at"))
     return archive_inventory(read_tick_archive(spark, archive), "archive_date")
 

@@ -27,12 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Stream a Parquet folder, or a single file, which Spark accepts only as a glob pattern."""
     if files.is_file(spark, path):
         folder, separator, name = path.rpartition("/")
         path = f"{files.literal_glob(folder)}{separator}{{{files.literal_glob(name)}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

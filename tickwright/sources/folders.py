@@ -101,6 +101,9 @@ class PartitionedFolder:
         progress: Any = None,
     ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine`` of stored and new rows."""
+        if not self.partitions(rows.sparkSession):
+            self.replace(combine(rows), progress)
+            return
         with cached(rows):
             stored = self.read(rows.sparkSession, self.partitions_of(rows))
             self.replace(combine(stored.unionByName(rows)), progress)

@@ -53,11 +53,7 @@ class JdbcTable(Table):
     def read_slices(self, spark: SparkSession, slices: Sequence[Slice]) -> DataFrame:
         if not slices or not self._exists(spark, self.name):
             return no_rows(spark, self.layout.schema)
-        hours = [
-            self._starts_between(spark, first, min(first + micros(HOUR) - 1, part.last))
-            for part in slices
-            for first in range(part.first, part.last + 1, micros(HOUR))
-        ]
+        hours = self._hour_conditions(spark, slices)
         rows = spark.read.jdbc(
             self.url, self.name, predicates=hours, properties=dict(self.properties)
         )
@@ -153,15 +149,23 @@ class JdbcTable(Table):
                 raise
             connection.commit()
 
-    def _starts_between(self, spark: SparkSession, first: int, last: int) -> str:
+    def _hour_conditions(self, spark: SparkSession, slices: Sequence[Slice]) -> list[str]:
+        """SQL conditions that cut the slices into hours, which are then read in parallel."""
+        dialect, start = self._dialect(spark), self._quoted(spark, "window_start")
+        new_timestamp = spark._jvm.java.sql.Timestamp
+
         def literal(epoch_micros: int) -> str:
             # JDBC stores an instant as the JVM's wall-clock time, so let the JVM spell it.
-            timestamp = spark._jvm.java.sql.Timestamp(epoch_micros // 1000)
+            timestamp = new_timestamp(epoch_micros // 1000)
             timestamp.setNanos(epoch_micros % 1_000_000 * 1000)
-            return self._dialect(spark).compileValue(timestamp)
+            return dialect.compileValue(timestamp)
 
-        start = self._quoted(spark, "window_start")
-        return f"{start} BETWEEN {literal(first)} AND {literal(last)}"
+        hours = (
+            (first, min(first + micros(HOUR) - 1, part.last))
+            for part in slices
+            for first in range(part.first, part.last + 1, micros(HOUR))
+        )
+        return [f"{start} BETWEEN {literal(first)} AND {literal(last)}" for first, last in hours]
 
     def _dialect(self, spark: SparkSession) -> Any:
         return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

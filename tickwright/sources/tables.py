@@ -140,6 +140,9 @@ class FolderTable(Table):
         self.folder.append(self._dated(rows))
 
     def upsert(self, rows: DataFrame) -> None:
+        if not self.folder.partitions(rows.sparkSession):
+            self.replace_days(rows)
+            return
         with cached(rows):
             days = self.folder.partitions_of(self._dated(rows))
             self.replace_days(self._overlay(self.folder.read(rows.sparkSession, days), rows))

@@ -94,11 +94,14 @@ class FolderTopic:
         return spark.read.schema(schemas.MESSAGE).parquet(self.path)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
-        record = f"{checkpoint}/topic-start.json"
+        return self.from_start(stream_parquet(spark, self.path, schemas.MESSAGE), checkpoint, start)
+
+    def from_start(self, messages: DataFrame, checkpoint: str, start: Start) -> DataFrame:
+        """Skip the messages before the position that the checkpoint's first start chose."""
+        spark, record = messages.sparkSession, f"{checkpoint}/topic-start.json"
         if not files.exists(spark, record):
             files.create_json(spark, record, self._first_receipt(spark, start))
         first = files.read_json(spark, record)
-        messages = stream_parquet(spark, self.path, schemas.MESSAGE)
         if first is None:
             return messages
         return messages.where(F.col("received_at") >= F.timestamp_micros(F.lit(first)))

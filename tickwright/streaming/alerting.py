@@ -1,6 +1,7 @@
 """From a stream of closed bars to alerts."""
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -44,22 +45,18 @@ class BarRecorder:
             slices = slices_of(bars, lookback=self.rules.baseline_span)
             if not slices:
                 return
-            if self.show:
-                preview(f"Batch {batch_id}: {bars.count()} bars", bars)
-            self.summary.insert_missing(bars, slices)
+            self._store(bars, self.summary, slices, f"Batch {batch_id}, bars")
             if self.alerts is not None:
-                self._record_alerts(bars, slices, batch_id)
+                history = self.summary.read_slices(bars.sparkSession, slices)
+                alerts = batch_alerts(bars, history, self.rules)
+                self._store(alerts, self.alerts, slices, f"Batch {batch_id}, alerts")
+        log.info("recorded batch %d", batch_id)
 
-    def _record_alerts(self, bars: DataFrame, slices: list[Slice], batch_id: int) -> None:
-        history = self.summary.read_slices(bars.sparkSession, slices)
-        with cached(batch_alerts(bars, history, self.rules)) as alerts:
-            raised = alerts.count()
-            log.info("batch %d raised %d alerts", batch_id, raised)
-            if not raised:
-                return
-            if self.show:
-                preview(f"Batch {batch_id}: {raised} alerts", alerts)
-            self.alerts.insert_missing(alerts, slices)
+    def _store(self, rows: DataFrame, table: Table, slices: list[Slice], title: str) -> None:
+        with cached(rows) if self.show and not rows.is_cached else nullcontext():
+            if self.show and (count := rows.count()):
+                preview(f"{title}: {count}", rows)
+            table.insert_missing(rows, slices)
 
 
 def alerts_from_state(

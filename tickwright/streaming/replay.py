@@ -3,9 +3,10 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.sources import files
@@ -15,6 +16,8 @@ from tickwright.streaming.control import StreamSettings, run_to_end
 from tickwright.streaming.sinks import to_parquet
 
 _BYTES_PER_STATE_PARTITION = 128 * 2**20
+# Spark never lists a file whose name starts with a dot.
+_NO_FILE = ".none"
 
 
 class Replay:
@@ -43,28 +46,41 @@ class Replay:
         return f"{self.work_dir}/{name}"
 
     def whole(self) -> DataFrame:
-        """The recording as a stream whose rows all arrive together; nothing is copied."""
-        return stream_parquet(self.spark, self.recording, self.schema)
+        """The recording as a stream whose rows all arrive together."""
+        return self._stream("*")
+
+    def runs(self, arrival: str, stops: Sequence[datetime]) -> Iterator[DataFrame]:
+        """The same stream once for each run, having grown by the rows that arrived for that run.
+
+        The recording is cut where the column ``arrival`` reaches each of the ``stops``. Nothing is
+        copied: every piece is a source of its own, which sees no files until its run has come.
+        """
+        pieces = _pieces(arrival, stops)
+        for run in range(len(pieces)):
+            sources = (
+                self._stream("*" if number <= run else _NO_FILE).where(piece)
+                for number, piece in enumerate(pieces)
+            )
+            yield reduce(DataFrame.unionByName, sources)
 
     def open_inbox(self) -> str:
-        """The path pattern under which :meth:`runs` delivers; it can be read while still empty."""
+        """The path pattern that :meth:`deliveries` fills; it can be read while still empty."""
         files.make_folder(self.spark, self.path("inbox/0"))
         return f"{files.literal_glob(self.path('inbox'))}/*"
 
-    def runs(self, arrival: str, stops: Sequence[datetime]) -> Iterator[DataFrame]:
-        """The same stream once for each run, having grown by the rows that arrived for that run.
+    def deliveries(self, arrival: str, stops: Sequence[datetime]) -> Iterator[int]:
+        """Copy the pieces into the inbox for streams that keep running, pausing after each.
 
-        The recording is cut where the column ``arrival`` reaches each of the ``stops``.
+        A piece appears in one step, so that its rows always land in the same batch.
         """
-        inbox = self.open_inbox()
-        for number, (start, stop) in enumerate(pairwise([None, *stops, None]), start=1):
-            rows = self.spark.read.schema(self.schema).parquet(self.recording)
-            if start is not None:
-                rows = rows.where(F.col(arrival) >= start)
-            if stop is not None:
-                rows = rows.where(F.col(arrival) < stop)
-            self._deliver(rows, self.path(f"inbox/{number}"))
-            yield stream_parquet(self.spark, inbox, self.schema)
+        recorded = self.spark.read.schema(self.schema).parquet(self.recording)
+        for number, piece in enumerate(_pieces(arrival, stops), start=1):
+            target = self.path(f"inbox/{number}")
+            if not files.exists(self.spark, target):
+                draft = files.draft_path(self.path("inbox"))
+                recorded.where(piece).write.parquet(draft)
+                files.rename(self.spark, draft, target)
+            yield number
 
     def appended(self, runs: Iterable[DataFrame]) -> DataFrame:
         """Append the results of one run after another to Parquet, and read them all back.
@@ -76,9 +92,11 @@ class Replay:
             run_to_end(to_parquet(results, output, self.settings))
         return self.spark.read.schema(results.schema).parquet(output)
 
-    def _deliver(self, rows: DataFrame, target: str) -> None:
-        """Make rows appear in the inbox in one step, so that a running stream gets them together."""
-        if not files.exists(self.spark, target):
-            draft = files.draft_path(self.path("inbox"))
-            rows.write.parquet(draft)
-            files.rename(self.spark, draft, target)
+    def _stream(self, file_names: str) -> DataFrame:
+        return stream_parquet(self.spark, self.recording, self.schema, pathGlobFilter=file_names)
+
+
+def _pieces(arrival: str, stops: Sequence[datetime]) -> list[Column]:
+    """The conditions that cut a recording at the stops; a stop belongs to the piece after it."""
+    reached = [F.lit(True), *(F.col(arrival) >= stop for stop in stops), F.lit(False)]
+    return [start & ~stop for start, stop in pairwise(reached)]
