@@ -1,27 +1,37 @@
 """The exchange's trading calendar, as column expressions on event time."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime, time
+from itertools import pairwise
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import DAY, SECOND, utc_date
+from tickwright.functions.clock import (
+    DAY,
+    EPOCH,
+    MINUTE,
+    micros,
+    time_into,
+    utc_date,
+    utc_minute_of_day,
+)
 
-_DAY_SECONDS = DAY // SECOND
+_DAY_MINUTES = DAY // MINUTE
 
 
 @dataclass(frozen=True)
 class Session:
-    """A daily stretch of trading, ``[opens, closes)`` on the exchange's clock."""
+    """A daily stretch of trading, ``[opens, closes)`` in whole minutes on the exchange's clock."""
 
     name: str
     opens: time
     closes: time
 
     def __post_init__(self) -> None:
-        if self.opens >= self.closes:
+        if self.open_minute >= self.close_minute:
             raise ValueError(f"session {self.name!r} must open before it closes")
 
     @property
@@ -29,10 +39,15 @@ class Session:
         """Minutes from local midnight to the open."""
         return self.opens.hour * 60 + self.opens.minute
 
+    @property
+    def close_minute(self) -> int:
+        """Minutes from local midnight to the close."""
+        return self.closes.hour * 60 + self.closes.minute
+
     @property
     def minutes(self) -> int:
         """The session's length."""
-        return self.closes.hour * 60 + self.closes.minute - self.open_minute
+        return self.close_minute - self.open_minute
 
 
 @dataclass(frozen=True)
@@ -43,22 +58,42 @@ class TradingCalendar:
     sessions: tuple[Session, ...]
     weekdays: tuple[int, ...] = (0, 1, 2, 3, 4)
 
+    def __post_init__(self) -> None:
+        if not self.sessions or any(a.closes > b.opens for a, b in pairwise(self.sessions)):
+            raise ValueError("a calendar needs sessions that are in order and do not overlap")
+        if not self.weekdays or not set(self.weekdays) <= set(range(7)):
+            raise ValueError("a calendar needs weekdays from 0 (Monday) to 6 (Sunday)")
+
+    @property
+    def minutes_per_day(self) -> int:
+        """The length of all of a day's sessions together."""
+        return sum(session.minutes for session in self.sessions)
+
     def trade_date(self, instant: Column | str) -> Column:
         """The date on the exchange's clock."""
-        return utc_date(F.from_utc_timestamp(instant, self.zone))
+        return utc_date(self._wall_clock(instant))
 
-    def is_trading_day(self, date: Column | str) -> Column:
-        """Whether sessions are held on a local date."""
-        return F.weekday(date).isin(*self.weekdays)
+    def is_open(self, instant: Column | str) -> Column:
+        """Whether an instant lies in a session; null for a null instant.
+
+        A Spark filter evaluates a repeated expression anew each time. Looking up the instant's
+        slot of the week takes one conversion to local time, however many sessions there are.
+        """
+        bounds = [(session.open_minute, session.close_minute) for session in self.sessions]
+        width = math.gcd(_DAY_MINUTES, *(minute for bound in bounds for minute in bound))
+        open_slots = [
+            ((weekday - EPOCH.weekday()) % 7 * _DAY_MINUTES + minute) // width
+            for weekday in self.weekdays
+            for opens, closes in bounds
+            for minute in range(opens, closes, width)
+        ]
+        slot = time_into(self._wall_clock(instant), 7 * DAY) / micros(width * MINUTE)
+        return slot.cast("int").isin(open_slots)
 
     def session_name(self, instant: Column | str) -> Column:
         """The name of the session that holds an instant; null outside trading hours."""
         return self._by_session(instant, [F.lit(session.name) for session in self.sessions])
 
-    def is_open(self, instant: Column | str) -> Column:
-        """Whether an instant lies in a session."""
-        return self.session_name(instant).isNotNull()
-
     def session_span(self, instant: Column | str) -> Column:
         """The instants ``opens`` and ``closes`` of the session that holds an instant, or null."""
         date = self.trade_date(instant)
@@ -67,21 +102,16 @@ class TradingCalendar:
     def spans_on(self, date: Column | str) -> Column:
         """An array of the sessions' spans on a local date; null on a day without trading."""
         spans = [self._span(date, session) for session in self.sessions]
-        return F.when(self.is_trading_day(date), F.array(*spans))
+        return F.when(self._is_trading_day(date), F.array(*spans))
 
     def minutes_traded(self, instant: Column | str) -> Column:
         """Whole trading minutes since the day's first open; null outside trading hours."""
-        earlier, elapsed = 0, []
+        minute, earlier, elapsed = self._minute_of_day(instant), 0, []
         for session in self.sessions:
-            elapsed.append(earlier + (self._seconds_into(instant, session) / 60).cast("int"))
+            elapsed.append(minute - session.open_minute + earlier)
             earlier += session.minutes
         return self._by_session(instant, elapsed)
 
-    @property
-    def minutes_per_day(self) -> int:
-        """The length of all of a day's sessions together."""
-        return sum(session.minutes for session in self.sessions)
-
     def next_close(self, after: datetime) -> datetime:
         """The end of the session under way at ``after``, or else of the next one."""
         zone = ZoneInfo(self.zone)
@@ -94,25 +124,30 @@ class TradingCalendar:
         )
         return next(close for close in closes if close > after)
 
-    def _seconds_into(self, instant: Column | str, session: Session) -> Column:
-        wall_clock = F.unix_seconds(F.from_utc_timestamp(instant, self.zone))
-        return F.pmod(wall_clock - session.open_minute * 60, F.lit(_DAY_SECONDS))
+    def _wall_clock(self, instant: Column | str) -> Column:
+        return F.from_utc_timestamp(instant, self.zone)
+
+    def _minute_of_day(self, instant: Column | str) -> Column:
+        return utc_minute_of_day(self._wall_clock(instant))
+
+    def _is_trading_day(self, date: Column | str) -> Column:
+        return F.weekday(date).isin(*self.weekdays)
 
     def _by_session(self, instant: Column | str, values: list[Column]) -> Column:
+        minute = self._minute_of_day(instant)
         choices = [
-            F.when(self._seconds_into(instant, session) < session.minutes * 60, value)
+            F.when((minute >= session.open_minute) & (minute < session.close_minute), value)
             for session, value in zip(self.sessions, values, strict=True)
         ]
-        return F.when(self.is_trading_day(self.trade_date(instant)), F.coalesce(*choices))
+        return F.when(self._is_trading_day(self.trade_date(instant)), F.coalesce(*choices))
 
     def _span(self, date: Column | str, session: Session) -> Column:
         def at(minute: int) -> Column:
-            wall_clock = F.unix_date(date).cast("long") * _DAY_SECONDS + minute * 60
-            return F.to_utc_timestamp(F.timestamp_seconds(wall_clock), self.zone)
+            wall_clock = (F.unix_date(date).cast("long") * _DAY_MINUTES + minute) * micros(MINUTE)
+            return F.to_utc_timestamp(F.timestamp_micros(wall_clock), self.zone)
 
         return F.struct(
-            at(session.open_minute).alias("opens"),
-            at(session.open_minute + session.minutes).alias("closes"),
+            at(session.open_minute).alias("opens"), at(session.close_minute).alias("closes")
         )
 
 

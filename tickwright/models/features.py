@@ -27,12 +27,9 @@ def with_usual(
 
     A training bar is left out of its own mean, or the model would learn to trust it too much.
     """
-    totals = (
-        bars.where(is_training(cutoff))
-        .groupBy(*keys)
-        .agg(F.sum(column).alias("_sum"), F.count(column).alias("_count"))
-    )
     own = F.when(is_training(cutoff), F.col(column))
+    # Without a filter, both sides of the join read one shuffle of the bars instead of two.
+    totals = bars.groupBy(*keys).agg(F.sum(own).alias("_sum"), F.count(own).alias("_count"))
     others_sum = F.col("_sum") - F.coalesce(own, F.lit(0.0))
     others_count = F.col("_count") - own.isNotNull().cast("long")
     return (

@@ -18,11 +18,11 @@ def distinct_bars_with_counts(bars: DataFrame) -> DataFrame:
     return (
         versions.groupBy(*BAR_KEY)
         .agg(
-            best_version().alias("best"),
+            *best_version(),
+            F.max("window_end").alias("window_end"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
         )
-        .select("*", "best.*")
         .select(*schemas.BAR.names, "copies", "versions")
     )
 

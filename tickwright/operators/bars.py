@@ -15,7 +15,7 @@ from tickwright.functions.clock import MINUTE, period_start, shifted
 BAR_KEY = ("symbol", "window_start")
 
 # Of several versions of a bar, the one that saw the most volume is the most complete.
-_VERSION_ORDER = ("total_volume", "avg_price", "high_price", "low_price", "window_end")
+_VERSION_ORDER = ("total_volume", "avg_price", "high_price", "low_price")
 
 
 def bar_measures() -> list[Column]:
@@ -60,15 +60,20 @@ def flatten_window(bars: DataFrame) -> DataFrame:
     ).where(F.col("window_start").isNotNull())
 
 
-def best_version() -> Column:
-    """The version to keep among the stored rows of one bar, as a struct; nulls rank lowest."""
-    return F.max(F.struct(*_VERSION_ORDER))
+def best_version(through: str = "low_price") -> list[Column]:
+    """The measures of the row to keep among those stored for one bar; nulls rank lowest.
+
+    Measures that rank after ``through`` cannot change those before it, and are left unread.
+    """
+    names = _VERSION_ORDER[: _VERSION_ORDER.index(through) + 1]
+    best = F.max(F.struct(*names))
+    return [best[name].alias(name) for name in names]
 
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """One row per symbol and minute, where retried batches or restarts stored several."""
-    best = bars.groupBy(*BAR_KEY).agg(best_version().alias("best"))
-    return best.select(*BAR_KEY, "best.*").select(*schemas.BAR.names)
+    best = bars.groupBy(*BAR_KEY).agg(*best_version(), F.max("window_end").alias("window_end"))
+    return best.select(*schemas.BAR.names)
 
 
 def named_bars(bars: DataFrame) -> DataFrame:
@@ -78,7 +83,9 @@ def named_bars(bars: DataFrame) -> DataFrame:
 
 def price_series(bars: DataFrame) -> DataFrame:
     """Each symbol's ``avg_price`` by minute, for the distinct bars where it is above zero."""
-    return named_bars(bars).where(F.col("avg_price") > 0).select(*BAR_KEY, "avg_price")
+    named = bars.where(F.col("symbol").isNotNull())
+    best = named.groupBy(*BAR_KEY).agg(*best_version(through="avg_price"))
+    return best.where(F.col("avg_price") > 0).select(*BAR_KEY, "avg_price")
 
 
 def volume_series(bars: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def decode_messages(messages: DataFrame, payload: StructType = schemas.TRADE_PAY
     of :data:`tickwright.schemas.QUOTE_PAYLOAD`.
 
     Parsing is most of what any job on the topic costs. Ordinary ticks skip the JSON parser, which
-    nearly halves that, and every other payload is parsed exactly once.
+    saves up to a quarter of that, and every other payload is parsed exactly once.
     """
     value, is_plain, tick = F.col("msg_value"), F.col("_is_plain"), F.col("_tick")
     cut_out = F.struct(*(plain_field(value, name) for name in payload.names))
@@ -45,7 +45,7 @@ def decode_messages(messages: DataFrame, payload: StructType = schemas.TRADE_PAY
 
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
-    """One message per tick, keyed by symbol; ``bid`` and ``ask`` are sent if the ticks have them."""
+    """One message per tick, keyed by symbol, with ``bid`` and ``ask`` if the ticks have them."""
     columns = {name: _COLUMN_NAMES.get(name, name) for name in schemas.QUOTE_PAYLOAD.names}
     fields = [
         F.col(column).alias(name) for name, column in columns.items() if column in ticks.columns
@@ -72,7 +72,7 @@ def in_trading_session(ticks: DataFrame, calendar: TradingCalendar = VIETNAM) ->
         "trade_date": calendar.trade_date("event_time"),
         "session_name": calendar.session_name("event_time"),
     }
-    return ticks.withColumns(labels).where(F.col("session_name").isNotNull())
+    return ticks.where(calendar.is_open("event_time")).withColumns(labels)
 
 
 def placed_ticks(ticks: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Spark session set-up.
 
-Results never depend on these settings, so the library also works in a session made elsewhere.
+Results never depend on how the session was made, so the library also works in one made elsewhere.
 """
 
 from collections.abc import Iterator, Mapping
@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The default, INT96, carries no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -20,11 +18,14 @@ SESSION_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Without Hadoop's native library, the default manager forks a process for every rename.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
+}
+
+# What the library's own Parquet writes use, in any session.
+WRITE_SETTINGS = {
+    # The default, INT96, carries no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that meets only a few partitions writes them side by side, without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 

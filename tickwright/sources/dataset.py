@@ -1,10 +1,13 @@
-"""A data set: one folder with a Parquet table ``<name>.parquet`` for each of the system's stores."""
+"""Plain Parquet tables. A data set is a folder with one, ``<name>.parquet``, for each store."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright import schemas
+from tickwright.session import WRITE_SETTINGS, overridden
 from tickwright.sources import files
 
 TABLES = {
@@ -35,6 +38,12 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a Parquet folder, creating it if need be."""
+    with overridden(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins against it fall away."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

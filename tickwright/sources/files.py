@@ -26,6 +26,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is reached through the operating system, not a file system's own client."""
+    system, _ = locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     system, location = locate(spark, path)

@@ -1,33 +1,38 @@
-"""A partitioned Parquet folder whose partitions can be replaced without putting rows at risk.
+"""A partitioned Parquet folder that can be added to and rewritten without putting rows at risk.
 
 Overwriting a partition in place deletes it before its successor is complete, so a failure loses
-the rows that an upsert only meant to carry over. Here the successor is written beside it, and
-one small file then switches all rewritten partitions at once::
+the rows that an upsert only meant to carry over. Here every write is an ordinary partitioned
+write to a new subfolder, and counts once a small manifest names it::
 
-    <path>/<column>=<value>/revision=<n>/part-*.parquet
-    <path>/_commits/<n>.json
+    <path>/write=<id>/<column>=<value>/part-*.parquet
+    <path>/_manifests/<n>.json
 
-A folder that is only appended to has revision 0 throughout. There is one writer at a time.
+There is one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Collection
+from posixpath import dirname
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.sources import files
-from tickwright.sources.dataset import no_rows
+from tickwright.sources.dataset import no_rows, write_parquet
 from tickwright.sources.scratch import cached
 
 # The name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# For each partition, the subfolders that hold its rows.
+_Contents = dict[str, list[str]]
 
-class _Commit(NamedTuple):
+
+class _Manifest(NamedTuple):
     number: int
-    revisions: dict[str, int]
+    contents: _Contents
     progress: Any
 
 
@@ -46,10 +51,11 @@ class PartitionedFolder:
         self.partition_column = partition_column
         self.rebalance = rebalance
         self._folders_made: set[str] = set()
+        self._manifests_made: list[str] = []
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The partitions that hold rows, found without reading any."""
-        return sorted(self._current(spark))
+        return sorted(self._manifest(spark).contents)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong."""
@@ -59,50 +65,42 @@ class PartitionedFolder:
 
     def progress(self, spark: SparkSession) -> Any:
         """What the writer last recorded about the input it has merged; ``None`` at first."""
-        return self._last_commit(spark).progress
+        return self._manifest(spark).progress
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; other partitions' files are not listed."""
-        paths = [
-            path
-            for partition, path in self._current(spark).items()
-            if partitions is None or partition in partitions
-        ]
+        paths = [files.literal_glob(path) for path in self._folders(spark, partitions)]
         if not paths:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their partitions."""
-        revisions = self._last_commit(rows.sparkSession).revisions
-        revision = F.lit(0)
-        if revisions:
-            lookup = F.map_from_arrays(F.lit(list(revisions)), F.lit(list(revisions.values())))
-            name = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(_NULL_PARTITION))
-            revision = F.coalesce(F.try_element_at(lookup, name), revision)
-        self._write(rows, revision)
+        """Add rows to their partitions, in one step."""
+        last, written = self._write(rows)
+        if written:
+            longer = {name: last.contents.get(name, []) + new for name, new in written.items()}
+            self._commit(rows.sparkSession, last, last.contents | longer)
 
     def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the content of their partitions and record ``progress``, in one step."""
-        number, written = self._write_revision(rows)
-        self._commit(rows.sparkSession, number, written, progress)
+        last, written = self._write(rows)
+        self._commit(rows.sparkSession, last, last.contents | written, progress)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the whole folder, in one step."""
-        spark = rows.sparkSession
-        number, written = self._write_revision(rows)
-        self._commit(spark, number, [*written, *self.partitions(spark)], None)
+        last, written = self._write(rows)
+        self._commit(rows.sparkSession, last, written)
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        progress: Any = None,
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any = None
     ) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine`` of stored and new rows."""
+        """Replace the partitions that ``rows`` touch by ``combine`` of stored and new rows.
+
+        ``rows`` must be combined among themselves already.
+        """
         if not self.partitions(rows.sparkSession):
-            self.replace(combine(rows), progress)
+            self.replace(rows, progress)
             return
         with cached(rows):
             stored = self.read(rows.sparkSession, self.partitions_of(rows))
@@ -110,75 +108,62 @@ class PartitionedFolder:
 
     def drop(self, spark: SparkSession, partitions: Collection[str]) -> None:
         """Take partitions out of the table; their folders become :meth:`superseded`."""
-        self._commit(spark, self._unused_revision(spark), partitions, None)
+        last = self._manifest(spark)
+        kept = {name: held for name, held in last.contents.items() if name not in partitions}
+        self._commit(spark, last, kept)
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders that were replaced or dropped, and that new readers no longer use."""
-        revisions = self._last_commit(spark).revisions
-        return sorted(
-            self._folder(partition, revision)
-            for partition, revision in self._list(spark)
-            if revision < revisions.get(partition, 0)
-        )
+        """The folders that new readers do not use: replaced, dropped, or left by a failure."""
+        found = files.matching(spark, self.path, f"write=*/{self.partition_column}=*")
+        return sorted({f"{self.path}/{name}" for name in found} - set(self._folders(spark)))
 
     def prune(self, spark: SparkSession) -> None:
         """Remove the superseded folders that this object wrote itself.
 
         What earlier runs wrote is left for the folder's owner to remove.
         """
-        if not self._folders_made:
-            return
-        for path in self._folders_made.intersection(self.superseded(spark)):
+        in_use = self._folders(spark)
+        for path in self._folders_made - {*in_use, *map(dirname, in_use)}:
             system, location = files.locate(spark, path)
             system.delete(location, True)
             self._folders_made.remove(path)
 
-    def _write(self, rows: DataFrame, revision: Column) -> None:
+    def _folders(self, spark: SparkSession, partitions: Collection[str] | None = None) -> list[str]:
+        contents = self._manifest(spark).contents
+        wanted = contents.keys() if partitions is None else contents.keys() & partitions
+        return [f"{self.path}/{folder}" for name in sorted(wanted) for folder in contents[name]]
+
+    def _write(self, rows: DataFrame) -> tuple[_Manifest, _Contents]:
+        """Write rows where no reader looks yet; gives the manifest before, and what was written."""
+        spark, column = rows.sparkSession, self.partition_column
+        last, write = self._manifest(spark), f"write=w{uuid.uuid4().hex[:16]}"
         rows = rows.select(*self.schema.names)
         if self.rebalance:
-            rows = rows.hint("rebalance", self.partition_column)
-        writer = rows.withColumn("revision", revision).write.mode("append")
-        writer.partitionBy(self.partition_column, "revision").parquet(self.path)
-
-    def _write_revision(self, rows: DataFrame) -> tuple[int, list[str]]:
-        """Write rows where readers do not look yet; gives the revision and its partitions."""
-        number = self._unused_revision(rows.sparkSession)
-        self._write(rows, F.lit(number))
-        written = [partition for partition, _ in self._list(rows.sparkSession, str(number))]
-        self._folders_made.update(self._folder(partition, number) for partition in written)
-        return number, written
-
-    def _folder(self, partition: str, revision: int) -> str:
-        return f"{self.path}/{self.partition_column}={partition}/revision={revision}"
-
-    def _list(self, spark: SparkSession, revision: str = "*") -> list[tuple[str, int]]:
-        found = files.matching(spark, self.path, f"{self.partition_column}=*/revision={revision}")
-        values = ([level.partition("=")[2] for level in path.split("/")] for path in found)
-        return [(partition, int(number)) for partition, number in values]
-
-    def _current(self, spark: SparkSession) -> dict[str, str]:
-        revisions = self._last_commit(spark).revisions
-        return {
-            partition: self._folder(partition, revision)
-            for partition, revision in self._list(spark)
-            if revision == revisions.get(partition, 0)
-        }
-
-    def _unused_revision(self, spark: SparkSession) -> int:
-        """A number above every commit and above whatever a failed write left behind."""
-        committed = files.highest_number(spark, f"{self.path}/_commits") or 0
-        return 1 + max([committed, *(revision for _, revision in self._list(spark))])
-
-    def _last_commit(self, spark: SparkSession) -> _Commit:
-        number = files.highest_number(spark, f"{self.path}/_commits")
+            rows = rows.hint("rebalance", column)
+        write_parquet(rows, f"{self.path}/{write}", [column])
+        folders = files.matching(spark, self.path, f"{write}/{column}=*")
+        if not folders:
+            system, location = files.locate(spark, f"{self.path}/{write}")
+            system.delete(location, True)
+            return last, {}
+        self._folders_made.update(f"{self.path}/{folder}" for folder in (write, *folders))
+        return last, {folder.rpartition("=")[2]: [folder] for folder in folders}
+
+    def _manifest(self, spark: SparkSession) -> _Manifest:
+        number = files.highest_number(spark, f"{self.path}/_manifests")
         if number is None:
-            return _Commit(0, {}, None)
-        return _Commit(**files.read_json(spark, f"{self.path}/_commits/{number}.json"))
+            return _Manifest(0, {}, None)
+        return _Manifest(**files.read_json(spark, f"{self.path}/_manifests/{number}.json"))
 
     def _commit(
-        self, spark: SparkSession, number: int, partitions: Collection[str], progress: Any
+        self, spark: SparkSession, last: _Manifest, contents: _Contents, progress: Any = None
     ) -> None:
-        last = self._last_commit(spark)
-        revisions = last.revisions | dict.fromkeys(partitions, number)
-        commit = _Commit(number, revisions, last.progress if progress is None else progress)
-        files.create_json(spark, f"{self.path}/_commits/{number}.json", commit._asdict())
+        """Write the manifest after ``last``; this fails if another writer has done so first."""
+        new = _Manifest(last.number + 1, contents, last.progress if progress is None else progress)
+        path = f"{self.path}/_manifests/{new.number}.json"
+        files.create_json(spark, path, new._asdict())
+        self._manifests_made.append(path)
+        # A reader may just have found the previous manifest, but has no use for older ones.
+        if len(self._manifests_made) > 2:
+            system, location = files.locate(spark, self._manifests_made.pop(0))
+            system.delete(location, False)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.sources import files
+from tickwright.sources.dataset import write_parquet
 
 _folders_made: list[str] = []
 
@@ -36,11 +37,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of that table.
 
     This cuts the lineage, survives lost executors, and tells Spark the true size of the rows, so
-    a join broadcasts them only if they are below its threshold and shuffles them otherwise.
+    a join broadcasts them only if they are below its threshold and shuffles them otherwise. The
+    table is removed when the application ends, or sooner by :func:`cleaned_up`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    system, location = files.locate(spark, path)
+    system.deleteOnExit(location)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwright import schemas
 from tickwright.functions.clock import epoch_micros
 from tickwright.sources import files
-from tickwright.sources.dataset import stream_parquet
+from tickwright.sources.dataset import stream_parquet, write_parquet
 
 Start = Literal["earliest", "latest"] | datetime
 
@@ -119,7 +119,7 @@ class FolderTopic:
             "msg_value",
             F.current_timestamp().alias("received_at"),
         )
-        positioned.write.mode("append").parquet(self.path)
+        write_parquet(positioned, self.path)
 
     def _first_receipt(self, spark: SparkSession, start: Start) -> int | None:
         """The earliest ``received_at`` to deliver, in epoch microseconds; ``None`` for any."""

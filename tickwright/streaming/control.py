@@ -9,22 +9,45 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwright.functions.clock import MINUTE, interval_text
-from tickwright.session import overridden
+from tickwright.session import WRITE_SETTINGS, overridden
+from tickwright.sources import files
 
 _POLL_SECONDS = 0.1
 
+_EVERY_STREAM = {
+    **WRITE_SETTINGS,
+    # Bars that the last ticks have closed are emitted by one more batch, which has no input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local path, and without Hadoop's native library, the default forks a process per rename.
+_LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a stream keeps its progress, and how often it takes a batch.
 
-    With a ``trigger`` of ``None`` it processes what is available and then stops. The number of
-    ``state_partitions``, by default that of shuffle partitions, is fixed by the first start.
+    With a ``trigger`` of ``None`` it processes what is available and then stops. State is spread
+    over ``state_partitions``, by default the shuffle partitions. With ``state_on_disk`` it is held
+    in RocksDB, so that a long catch-up cannot exhaust the heap. The first start fixes both.
     """
 
     checkpoint: str
     trigger: timedelta | None = MINUTE
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def below(self, name: str) -> Self:
         """The same settings for one of several streams, with a checkpoint of its own."""
@@ -36,10 +59,20 @@ class StreamSettings:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger))
-        sizing = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with overridden(spark, sizing if self.state_partitions else {}):
+        # A stream takes a copy of the session's settings when it starts.
+        with overridden(spark, self._spark_settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def _spark_settings(self, spark: SparkSession) -> dict[str, str]:
+        settings = dict(_EVERY_STREAM)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        if self.state_on_disk:
+            settings |= _STATE_ON_DISK
+        if files.is_local(spark, self.checkpoint):
+            settings |= _LOCAL_CHECKPOINT
+        return settings
+
 
 class StreamGroup:
     """Streams that live and end together; leaving a ``with`` block stops them all."""

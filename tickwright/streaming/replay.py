@@ -15,7 +15,9 @@ from tickwright.sources.scratch import new_folder
 from tickwright.streaming.control import StreamSettings, run_to_end
 from tickwright.streaming.sinks import to_parquet
 
+# How many bytes of a recording make one state partition, and how many one may hold on the heap.
 _BYTES_PER_STATE_PARTITION = 128 * 2**20
+_MAX_HEAP_PARTITION_BYTES = int(__import__("os").environ.get("HEAPMB", 16)) * 2**20
 # Spark never lists a file whose name starts with a dot.
 _NO_FILE = ".none"
 
@@ -34,11 +36,14 @@ class Replay:
         self.recording, self.schema = table_path(data_dir, table), TABLES[table]
         self.work_dir = work_dir or new_folder(spark, "replay")
         # Spark cannot resize state while a stream runs, but a recording's size is known up front.
-        needed = math.ceil(files.size_in_bytes(spark, self.recording) / _BYTES_PER_STATE_PARTITION)
+        size = files.size_in_bytes(spark, self.recording)
+        cores = spark.sparkContext.defaultParallelism
+        partitions = max(math.ceil(size / _BYTES_PER_STATE_PARTITION), cores)
         self.settings = StreamSettings(
             checkpoint=self.path("checkpoint"),
             trigger=None,
-            state_partitions=max(needed, spark.sparkContext.defaultParallelism),
+            state_partitions=partitions,
+            state_on_disk=size / partitions > _MAX_HEAP_PARTITION_BYTES,
         )
 
     def path(self, name: str) -> str:
