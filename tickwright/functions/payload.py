@@ -8,12 +8,13 @@ from tickwright.schemas import DOUBLE, INT, LONG, QUOTE_PAYLOAD, STRING
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spellings of a value that are valid JSON, need no unescaping, and cannot overflow their type.
+# Spellings of a value that are valid JSON and need no unescaping.
+_PLAIN_INTEGER = r"(?:[1-9]\d*|0)"
 _PLAIN_VALUES = {
-    STRING: r'"[\w.]*+"',
-    DOUBLE: r"(?:0|[1-9]\d{0,14}+)(?:\.\d{1,20}+)?+",
-    INT: r"(?:0|[1-9]\d{0,8}+)",
-    LONG: r"(?:0|[1-9]\d{0,17}+)",
+    STRING: r'"\w*"',
+    DOUBLE: rf"{_PLAIN_INTEGER}(?:\.\d+|)",
+    INT: _PLAIN_INTEGER,
+    LONG: _PLAIN_INTEGER,
 }
 
 
@@ -40,10 +41,13 @@ def is_plain_tick(payload: Column) -> Column:
 
 def plain_field(payload: Column, name: str) -> Column:
     """One field of a payload that passes :func:`is_plain_tick`, cut out by its position."""
-    kind, position = QUOTE_PAYLOAD[name].dataType, QUOTE_PAYLOAD.names.index(name) + 1
-    up_to_field = (",", position) if position < len(QUOTE_PAYLOAD) else ("}", 1)
-    value = F.substring_index(F.substring_index(payload.cast("string"), *up_to_field), ":", -1)
-    return (F.replace(value, F.lit('"')) if kind == STRING else value.cast(kind)).alias(name)
+    kind, before = QUOTE_PAYLOAD[name].dataType, QUOTE_PAYLOAD.names.index(name)
+    text, after = payload.cast("string"), len(QUOTE_PAYLOAD) - before - 1
+    if before <= after:
+        value = F.substring_index(F.substring_index(text, ",", before + 1), ":", -1)
+    else:
+        value = F.substring_index(F.substring_index(text, ":", -after - 1), "," if after else "}", 1)
+    return (F.replace(value, F.lit('"')) if kind == STRING else value.try_cast(kind)).alias(name)
 
 
 def to_payload(*fields: Column) -> Column:

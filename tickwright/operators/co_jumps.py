@@ -1,28 +1,33 @@
 """Symbols whose prices tend to jump in the same minutes.
 
-Pairing up all symbols of each minute would explode on the day the whole market jumps. The search
-uses prefix filtering instead (Bayardo, Ma and Srikant, 2007). A symbol that needs ``k`` shared
-minutes with any partner can leave its ``k - 1`` most crowded minutes out of the search and will
-still meet every true partner in a quieter one. The minutes left out are counted afterwards, for
-the pairs that can still qualify, so the result is exact.
+Shared minutes are counted tile by tile (see :mod:`tickwright.operators.tiles`), and only linked
+pairs ever become rows. So that a minute in which the whole market jumps does not make every symbol
+meet every other, the count uses prefix filtering (Bayardo, Ma and Srikant, 2007). A symbol that
+needs ``k`` shared minutes with any partner can leave its ``k - 1`` most crowded minutes out of the
+search and will still meet every true partner in a quieter one. The minutes left out are looked up
+afterwards, for the pairs that can still qualify, so the result is exact.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import floor_div
 from tickwright.operators.alerts import PRICE_JUMP
 from tickwright.operators.bars import BAR_KEY
 from tickwright.operators.components import connected_components
 from tickwright.operators.joins import join_on
-from tickwright.operators.ordered import first_rows
+from tickwright.operators.tiles import by_tile_pair
 from tickwright.sources.scratch import materialize
 
-_PAIR = ["symbol_a", "symbol_b"]
-# Leaving out fewer minutes than allowed is always safe, and this many can be ranked cheaply.
-_MAX_LEFT_OUT = 1000
+JUMPS_PER_TILE = 1_000_000
+
+_LINK = "one string, other string, shared_minutes long, either_minutes long"
+# About how many meetings of two symbols in a minute a task holds in memory at once.
+_MEETINGS_PER_STEP = 250_000
 
 
 @dataclass(frozen=True)
@@ -30,136 +35,147 @@ class LinkRule:
     """When two symbols are linked.
 
     They must share ``min_shared`` jump minutes, and one in every ``one_in`` of the minutes in
-    which either jumped. A minute of more than ``crowd`` symbols is left out of the search where
-    that is safe, and is otherwise spread over tasks; this changes the cost, never the result.
+    which either jumped.
     """
 
     min_shared: int = 2
     one_in: int = 10
-    crowd: int = 32
 
-    def is_met(self, shared: Column, minutes_a: Column, minutes_b: Column) -> Column:
-        """Whether ``shared`` minutes link two symbols that have the given numbers of minutes."""
-        return (shared >= self.min_shared) & (shared * self.one_in >= minutes_a + minutes_b - shared)
+    def is_met(self, shared: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """Whether ``shared`` minutes link two symbols whose own counts add up to ``together``."""
+        return (shared >= self.min_shared) & (shared * self.one_in >= together - shared)
 
-    def fewest_shared(self, minutes: Column) -> Column:
+    def fewest_shared(self, minutes: np.ndarray) -> np.ndarray:
         """What a symbol with this many minutes shares with any partner, at least."""
-        return F.greatest(F.lit(self.min_shared), floor_div(minutes + self.one_in - 1, self.one_in))
+        return np.maximum(self.min_shared, -(-minutes // self.one_in))
 
 
 DEFAULT_LINK_RULE = LinkRule()
 
 
 def jump_minutes(alerts: DataFrame) -> DataFrame:
-    """The distinct minutes in which each symbol raised a price-jump alert."""
-    jumps = alerts.where((F.col("alert_type") == PRICE_JUMP) & F.col("symbol").isNotNull())
-    return jumps.select(*BAR_KEY).distinct()
-
+    """Each symbol with the sorted ``minutes``, in epoch microseconds, of its price-jump alerts.
 
-def linked_pairs(jumps: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
-    """Every pair of symbols that the rule links, with how much their jump minutes overlap."""
-    planned = materialize(_plan_search(jumps, rule), "jumps")
-    minutes_a, minutes_b, shared = F.col("minutes_a"), F.col("minutes_b"), F.col("shared_minutes")
-    # All symbols leave minutes out in the same order, so of two symbols the one that goes
-    # further down that order has left out every shared minute that the search missed.
-    candidates = _meetings(planned, rule).where(
-        rule.is_met(shared + F.greatest("left_out_a", "left_out_b"), minutes_a, minutes_b)
-    )
-    if not planned.where("is_left_out").isEmpty():
-        candidates = _with_left_out_counted(materialize(candidates, "candidates"), planned, rule)
-    either = minutes_a + minutes_b - shared
-    return candidates.where(rule.is_met(shared, minutes_a, minutes_b)).select(
-        *_PAIR, shared, either.alias("either_minutes"), (shared / either).alias("overlap")
+    Repeats go first, so the calendar bounds a list, however many alerts its symbol has.
+    """
+    return (
+        alerts.where((F.col("alert_type") == PRICE_JUMP) & F.col("symbol").isNotNull())
+        .select(*BAR_KEY)
+        .distinct()
+        .groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(F.unix_micros("window_start"))).alias("minutes"))
     )
 
 
-def linked_groups(jumps: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
-    """For every symbol, the first symbol and the size of its group under chains of links."""
-    stand_ins = materialize(_stand_ins(jumps, rule), "symbols")
-    searched = jumps.join(stand_ins.where(F.col("symbol") == F.col("node")), "symbol", "left_semi")
-    components = connected_components(linked_pairs(searched, rule).select(*_PAIR))
-    members = stand_ins.join(components, "node", "left").select(
-        "symbol", F.coalesce("component", "node").alias("component")
-    )
-    groups = members.groupBy("component").agg(
-        F.min("symbol").alias("group_symbol"), F.count("*").alias("group_size")
+def linked_pairs(
+    jumps: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE, jumps_per_tile: int = JUMPS_PER_TILE
+) -> DataFrame:
+    """Every pair of symbols that the rule links, with how much their jump minutes overlap."""
+    links = _links(materialize(jumps, "jumps"), rule, jumps_per_tile)
+    return links.select(
+        F.least("one", "other").alias("symbol_a"),
+        F.greatest("one", "other").alias("symbol_b"),
+        "shared_minutes",
+        "either_minutes",
+        (F.col("shared_minutes") / F.col("either_minutes")).alias("overlap"),
     )
-    return join_on(members, groups, ["component"]).drop("component")
 
 
-def _stand_ins(jumps: DataFrame, rule: LinkRule) -> DataFrame:
-    """Each symbol with the ``node`` that stands for all symbols of exactly the same minutes.
+def linked_groups(
+    jumps: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE, jumps_per_tile: int = JUMPS_PER_TILE
+) -> DataFrame:
+    """For every symbol, the first symbol and the size of its group under chains of links.
 
-    Such symbols are all linked to each other and have the same links to the rest, so one of them
-    is enough for the search. Sets are told apart by their size and a 128-bit fingerprint.
+    Symbols of exactly the same minutes are all linked to each other and have the same links to
+    the rest, so one of them, their ``node``, stands for all in the search.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "window_start")) for seed in (0, 1)]
-    sets = jumps.groupBy("symbol").agg(
-        F.count("*").alias("minutes"), F.array(*halves).alias("fingerprint")
+    symbol, can_link = F.col("symbol"), F.size("minutes") >= rule.min_shared
+    firsts = jumps.groupBy("minutes").agg(F.when(can_link, F.min(symbol)).alias("node"))
+    symbols = materialize(
+        join_on(jumps, firsts, ["minutes"]).withColumn("node", F.coalesce("node", symbol)), "jumps"
     )
-    firsts = sets.groupBy("minutes", "fingerprint").agg(F.min("symbol").alias("first"))
-    node = F.when(F.col("minutes") >= rule.min_shared, F.col("first")).otherwise(F.col("symbol"))
-    return join_on(sets, firsts, ["minutes", "fingerprint"]).select("symbol", node.alias("node"))
-
-
-def _plan_search(jumps: DataFrame, rule: LinkRule) -> DataFrame:
-    """The jumps that can be shared, each marked with whether the search leaves it out."""
-    sizes = jumps.groupBy("symbol").agg(F.count("*").alias("minutes"))
-    crowds = jumps.groupBy("window_start").agg(F.count("*").alias("crowd"))
-    shareable = join_on(
-        join_on(jumps, sizes.where(F.col("minutes") >= rule.min_shared), ["symbol"]),
-        crowds.where(F.col("crowd") > 1),
-        ["window_start"],
+    links = _links(symbols.where(symbol == F.col("node")), rule, jumps_per_tile)
+    components = connected_components(links.select("one", "other"))
+    members = symbols.join(components, "node", "left").select(
+        symbol, F.coalesce("component", "node").alias("component")
     )
-    crowded = shareable.where(F.col("crowd") > rule.crowd)
-    most_crowded_first = F.struct((-F.col("crowd")).alias("quiet"), "window_start")
-    cuts = (
-        first_rows(crowded, ["symbol"], [most_crowded_first], _MAX_LEFT_OUT, "rank")
-        .where(F.col("rank") < rule.fewest_shared(F.col("minutes")))
-        .groupBy("symbol")
-        .agg(F.count("*").alias("left_out"), F.max(most_crowded_first).alias("cut"))
-    )
-    return join_on(shareable, cuts, ["symbol"], "left").select(
-        *BAR_KEY,
-        "minutes",
-        "crowd",
-        F.coalesce("left_out", F.lit(0)).alias("left_out"),
-        F.coalesce(most_crowded_first <= F.col("cut"), F.lit(False)).alias("is_left_out"),
-    )
-
-
-def _meetings(planned: DataFrame, rule: LinkRule) -> DataFrame:
-    """The pairs of comparable size that meet in a searched minute, and how often they do."""
-    searched = planned.where(~F.col("is_left_out"))
-    lanes = floor_div(F.col("crowd") + rule.crowd - 1, rule.crowd)
-
-    def side(suffix: str, lane: Column) -> DataFrame:
-        own = [F.col(name).alias(f"{name}_{suffix}") for name in ("symbol", "minutes", "left_out")]
-        return searched.select("window_start", lane.alias("lane"), *own)
-
-    # Few rows go in and many come out, so the number of tasks must not follow the input's size.
-    tasks = int(planned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    a = side("a", F.pmod(F.xxhash64("symbol"), lanes)).repartition(tasks, "window_start", "lane")
-    b = side("b", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1)))
-    minutes_a, minutes_b = F.col("minutes_a"), F.col("minutes_b")
-    return (
-        a.join(b, ["window_start", "lane"])
-        .where(F.col("symbol_a") < F.col("symbol_b"))
-        .where(rule.is_met(F.least(minutes_a, minutes_b), minutes_a, minutes_b))
-        .groupBy(*_PAIR, minutes_a, minutes_b, "left_out_a", "left_out_b")
-        .agg(F.count("*").alias("shared_minutes"))
+    groups = members.groupBy("component").agg(
+        F.min(symbol).alias("group_symbol"), F.count("*").alias("group_size")
     )
+    return join_on(members, groups, ["component"]).drop("component")
 
 
-def _with_left_out_counted(candidates: DataFrame, planned: DataFrame, rule: LinkRule) -> DataFrame:
-    """Add to ``shared_minutes`` the shared minutes that one of the two left out of the search."""
-    crowded = planned.where(F.col("crowd") > rule.crowd).select(*BAR_KEY, "is_left_out")
-    missed = (
-        candidates.where((F.col("left_out_a") > 0) | (F.col("left_out_b") > 0))
-        .join(crowded.toDF("symbol_a", "window_start", "skipped_by_a"), "symbol_a")
-        .join(crowded.toDF("symbol_b", "window_start", "skipped_by_b"), ["symbol_b", "window_start"])
-        .groupBy(*_PAIR)
-        .agg(F.count_if(F.col("skipped_by_a") | F.col("skipped_by_b")).alias("missed"))
-    )
-    complete = F.col("shared_minutes") + F.coalesce("missed", F.lit(0))
-    return candidates.join(missed, _PAIR, "left").withColumn("shared_minutes", complete)
+def _links(jumps: DataFrame, rule: LinkRule, jumps_per_tile: int) -> DataFrame:
+    def links_of_tile_pair(rows: pa.Table) -> pa.Table:
+        left, right = (_Tile(rows.filter(rows[side])) for side in ("is_left", "is_right"))
+        one, other, shared = np.hstack(list(_search(left, right, rule)))
+        either = left.sizes[one] + right.sizes[other] - shared
+        links = pa.table(
+            [left.symbols.take(one), right.symbols.take(other), shared, either],
+            names=["one", "other", "shared_minutes", "either_minutes"],
+        )
+        return links.filter(one < other) if left.symbols.equals(right.symbols) else links
+
+    linkable = jumps.where(F.size("minutes") >= rule.min_shared).select("symbol", "minutes")
+    total = linkable.agg(F.sum(F.size("minutes"))).first()[0] or 0
+    tile_pairs = by_tile_pair(linkable, total / jumps_per_tile).groupBy("tile_pair")
+    return tile_pairs.applyInArrow(links_of_tile_pair, _LINK)
+
+
+class _Tile:
+    """A tile's symbols with their numbers of jumps, and each jump's minute and symbol number."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        lists = rows["minutes"].combine_chunks()
+        self.symbols = rows["symbol"].combine_chunks()
+        self.sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        self.minute = lists.flatten().to_numpy()
+        self.owner = np.repeat(np.arange(len(rows)), self.sizes)
+
+    def per_symbol(self, amounts: np.ndarray) -> np.ndarray:
+        """The sum of an amount over each symbol's jumps."""
+        return np.bincount(self.owner, amounts, len(self.sizes)).astype(np.int64)
+
+
+def _search(left: _Tile, right: _Tile, rule: LinkRule) -> Iterator[np.ndarray]:
+    """The links between two tiles in batches of three rows: left, right and shared minutes."""
+    by_minute, width = np.argsort(right.minute, kind="stable"), max(len(right.sizes), 1)
+    minutes, partners = right.minute[by_minute], right.owner[by_minute]
+    # A left jump meets the ``crowd`` partners that begin at ``first``, which also names its minute.
+    first = np.searchsorted(minutes, left.minute)
+    crowd = np.searchsorted(minutes, left.minute, side="right") - first
+    right_jumps = np.searchsorted(minutes, minutes) * width + partners
+
+    is_left_out = _left_out(left, crowd, rule)
+    left_out, left_out_minutes = left.per_symbol(is_left_out), first[is_left_out]
+    left_out_from = np.cumsum(left_out) - left_out
+    searched = np.where(is_left_out, 0, crowd)
+    step = (np.cumsum(left.per_symbol(searched)) // _MEETINGS_PER_STEP)[left.owner]
+
+    for jumps in np.split(np.arange(len(step)), np.flatnonzero(np.diff(step)) + 1):
+        meetings = np.repeat(left.owner[jumps] * width, searched[jumps])
+        meetings += partners[_ranges(first[jumps], searched[jumps])]
+        pairs, shared = np.unique(meetings, return_counts=True)
+        one, other = np.divmod(pairs, width)
+        may_link = rule.is_met(shared + left_out[one], left.sizes[one] + right.sizes[other])
+        one, other, shared = one[may_link], other[may_link], shared[may_link]
+
+        pair = np.repeat(np.arange(len(one)), left_out[one])
+        wanted = left_out_minutes[_ranges(left_out_from[one], left_out[one])] * width + other[pair]
+        is_shared = right_jumps.take(np.searchsorted(right_jumps, wanted), mode="clip") == wanted
+        shared += np.bincount(pair[is_shared], minlength=len(one))
+        is_link = rule.is_met(shared, left.sizes[one] + right.sizes[other])
+        yield np.stack([one, other, shared])[:, is_link]
+
+
+def _left_out(tile: _Tile, crowd: np.ndarray, rule: LinkRule) -> np.ndarray:
+    """Which jumps the search can do without, and that would cost more than those it needs."""
+    rank = np.empty_like(crowd)
+    rank[np.lexsort((-crowd, tile.owner))] = _ranges(np.ones_like(tile.sizes), tile.sizes)
+    is_needed = rank >= rule.fewest_shared(tile.sizes)[tile.owner]
+    return ~is_needed & (crowd > tile.per_symbol(crowd * is_needed)[tile.owner])
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of each range ``[start, start + length)``, one range after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

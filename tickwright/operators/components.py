@@ -1,38 +1,47 @@
 """Connected components of a graph that is held as a table of edges."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.sources.scratch import materialize
 
+# How many Arrow batches of edges a task looks at together: a million edges by default.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for every ``node`` of a two-column table of edges.
+    """A ``component`` label for every ``node`` of a table of edges between two different nodes.
 
-    Every node joins whichever of itself and its neighbours hashes lowest, and the graph shrinks
-    to the links between the sets so formed. With a new hash in each step a constant share of the
-    nodes disappears, so the number of steps is logarithmic even for one long chain (randomised
-    contraction; Bögeholz, Brand and Todor, 2020). Hubs are handled by ordinary aggregation.
+    In each step, every task turns the edges it holds into stars around the nodes that hash lowest.
+    A node joins the lowest of its hubs, and the graph shrinks to the links between the sets so
+    formed. With a new hash in each step a constant share of the nodes disappears, so the number
+    of steps is logarithmic even for one long chain whose edges are scattered over all tasks
+    (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
-    edges = edges.toDF("node", "neighbour")
+    edges = edges.toDF("node", "hub")
     steps = []
     for step in count():
-        edges = materialize(_both_ways(edges), "edges")
-        if edges.isEmpty():
+        ranked = edges.select("node", "hub", _rank("node", step), _rank("hub", step))
+        stars = materialize(ranked.mapInPandas(_stars, edges.schema), "stars")
+        lowest_hub = F.min(F.struct(_rank("hub", step), "hub"))["hub"]
+        leaders = stars.groupBy("node").agg(lowest_hub.alias("component"))
+        if stars.isEmpty():
             break
-        lowest = F.min(F.least(_ranked("node", step), _ranked("neighbour", step)))
-        leaders = materialize(edges.groupBy("node").agg(lowest["name"].alias("component")), "leaders")
         steps.append(leaders)
         edges = (
-            edges.join(leaders, "node")
-            .join(leaders.toDF("neighbour", "neighbour_component"), "neighbour")
-            .select("component", "neighbour_component")
-            .toDF("node", "neighbour")
+            stars.join(leaders, "node")
+            .join(leaders.toDF("hub", "hub_component"), "hub")
+            .select(F.col("component").alias("node"), F.col("hub_component").alias("hub"))
+            .where(F.col("node") != F.col("hub"))
+            .distinct()
         )
 
-    labels = steps.pop() if steps else edges.toDF("node", "component")
+    labels = steps.pop() if steps else leaders
     for leaders in reversed(steps):
         labels = leaders.join(labels.toDF("component", "merged_into"), "component", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
@@ -40,12 +49,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    forwards = F.struct("node", "neighbour")
-    backwards = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    links = edges.where(F.col("node") != F.col("neighbour"))
-    return links.select(F.inline(F.array(forwards, backwards))).distinct()
+def _rank(column: str, step: int) -> Column:
+    return F.xxhash64(F.lit(step), column).alias(f"{column}_rank")
+
+
+def _stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each node of a chunk of edges, with the lowest-ranked node that those edges lead to."""
+    while chunk := list(islice(frames, _BATCHES_PER_CHUNK)):
+        edges = pd.concat(chunk)
+        by_rank = np.argsort(np.concatenate([edges["node_rank"], edges["hub_rank"]]))
+        ends = np.empty_like(by_rank)
+        ends[by_rank], names = pd.factorize(np.concatenate([edges["node"], edges["hub"]])[by_rank])
+        hubs = _lowest_reachable(ends.reshape(2, -1), len(names))
+        yield pd.DataFrame({"node": names, "hub": names[hubs]})
 
 
-def _ranked(column: str, step: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(step), column).alias("rank"), F.col(column).alias("name"))
+def _lowest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from zero and two rows of edge ends, the lowest node each one reaches."""
+    hubs = np.arange(nodes)
+    while True:
+        lower, higher = np.sort(hubs[ends], axis=0)
+        if np.array_equal(lower, higher):
+            return hubs
+        np.minimum.at(hubs, higher, lower)
+        while not np.array_equal(hubs, hubs[hubs]):
+            hubs = hubs[hubs]

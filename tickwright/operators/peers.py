@@ -1,12 +1,11 @@
 """Each symbol's most correlated peers, exactly, without ever shuffling a row per pair.
 
-Every pair is a candidate, so the arithmetic is quadratic in the number of symbols, and it is done
-the way a large matrix product is. Symbols are hashed into tiles. A task takes two tiles, streams
-their returns one day at a time into running sums, and emits only each symbol's best few peers.
-Its memory is set by the tile size, whatever the number of symbols or the length of the history.
+Every pair is a candidate, so the arithmetic is quadratic in the number of symbols; it is done tile
+by tile (see :mod:`tickwright.operators.tiles`). A task streams the returns of two tiles one day at
+a time into running sums, and emits only each symbol's best few peers. Its memory is set by the
+tile size, whatever the number of symbols or the length of the history.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, MINUTE, period_number, utc_minute_of_day
 from tickwright.operators.ordered import first_rows
+from tickwright.operators.tiles import by_tile_pair
 from tickwright.sources.scratch import materialize
 
 _CANDIDATE = "symbol string, peer string, shared_minutes long, correlation double, score double"
@@ -38,16 +38,8 @@ def closest_peers(
     """
     days = materialize(_packed_days(returns, min_shared), "returns")
     symbols = days.agg(F.approx_count_distinct("symbol")).first()[0]
-    cores = returns.sparkSession.sparkContext.defaultParallelism
-    tiles = max(math.ceil(symbols / tile_symbols), math.isqrt(2 * cores))
-
-    tile, other = F.pmod(F.xxhash64("symbol"), F.lit(tiles)), F.col("other_tile")
     candidates = (
-        days.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumn("tile_pair", F.least(tile, other) * tiles + F.greatest(tile, other))
-        .withColumns({"is_left": tile <= other, "is_right": tile >= other})
-        .drop("other_tile")
-        .repartition(tiles * (tiles + 1) // 2, "tile_pair")
+        by_tile_pair(days, symbols / tile_symbols)
         .sortWithinPartitions("tile_pair", "day")
         .mapInPandas(partial(_best_of_tile_pairs, count=count, min_shared=min_shared), _CANDIDATE)
     )

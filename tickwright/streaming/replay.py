@@ -17,7 +17,7 @@ from tickwright.streaming.sinks import to_parquet
 
 # How many bytes of a recording make one state partition, and how many one may hold on the heap.
 _BYTES_PER_STATE_PARTITION = 128 * 2**20
-_MAX_HEAP_PARTITION_BYTES = int(__import__("os").environ.get("HEAPMB", 16)) * 2**20
+_MAX_HEAP_PARTITION_BYTES = 32 * 2**20
 # Spark never lists a file whose name starts with a dot.
 _NO_FILE = ".none"
 
