@@ -20,8 +20,10 @@ from tickwright.plans.catalog import PLANS, purpose
 from tickwright.session import build_session
 from tickwright.sources.console import PREVIEW_ROWS
 from tickwright.sources.scratch import cleaned_up
+from tickwright.sources.tables import Table
 from tickwright.streaming.archives import read_bar_archive, read_tick_archive
 from tickwright.streaming.monitor import Monitor
+from tickwright.streaming.progress import ProgressLog
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -42,6 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the two archives, the summary table and the alert table."""
+    spark.streams.addListener(ProgressLog())
     if args.until == "close":
         args.site.run_session(spark)
     elif args.until == "caught-up":
@@ -74,9 +77,12 @@ def restore_summary(spark: SparkSession, args: Namespace) -> None:
 
 def repair_summary(spark: SparkSession, args: Namespace) -> None:
     """Leave one row per symbol and minute in the summary table."""
-    summary, now = args.site.summary, datetime.now(UTC)
-    stored = summary.read_between(spark, args.since, now) if args.since else summary.read(spark)
-    backfill.repair_summary(stored, summary)
+    backfill.repair_summary(_stored_since(spark, args.site.summary, args.since), args.site.summary)
+
+
+def repair_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Leave one row per symbol, minute and type in the alert table."""
+    backfill.repair_alerts(_stored_since(spark, args.site.alerts, args.since), args.site.alerts)
 
 
 def backfill_alerts(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +124,12 @@ def _since(archive: DataFrame, time_column: str, start: datetime | None) -> Data
     """An archive's rows from ``start`` on; a fast clock may have filed some a day early."""
     if start is None:
         return archive
-    return archive.where((F.col("archive_date") >= start.date() - DAY) & (F.col(time_column) >= start))
+    filed_since = archive.where(F.col("archive_date") >= start.date() - DAY)
+    return filed_since.where(F.col(time_column) >= start)
+
+
+def _stored_since(spark: SparkSession, table: Table, start: datetime | None) -> DataFrame:
+    return table.read_between(spark, start, datetime.now(UTC)) if start else table.read(spark)
 
 
 def _finished_days(spark: SparkSession, site: Monitor) -> DataFrame:
@@ -156,7 +167,8 @@ def _parser() -> argparse.ArgumentParser:
         help="end at the session's close (default), at the end of the topic, or never",
     )
     add(publish).add_argument("ticks", help="symbol, price, volume, [bid, ask,] timestamp_ms")
-    for command in (backfill_summary, restore_summary, repair_summary, backfill_alerts):
+    mending = (backfill_summary, restore_summary, repair_summary, backfill_alerts, repair_alerts)
+    for command in mending:
         add(command).add_argument("--since", type=_midnight, help="first UTC day, as YYYY-MM-DD")
     for command in (screen, compact, daily_totals, retain):
         options = add(command)

@@ -2,10 +2,12 @@
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
+from zoneinfo import available_timezones
 
 from tickwright.functions.clock import MINUTE, SECOND
+from tickwright.functions.trading_hours import VIETNAM, Session, TradingCalendar
 from tickwright.operators.alerts import AlertRules
 from tickwright.operators.baselines import BASELINE_SPAN
 from tickwright.sources.jdbc import JdbcTable
@@ -32,11 +34,17 @@ def load_monitor(path: str) -> Monitor:
 
 
 def _monitor(
-    topic: Section, archives: Section, tables: Section, streams: Section, rules: Section | None = None
+    topic: Section,
+    archives: Section,
+    tables: Section,
+    streams: Section,
+    rules: Section | None = None,
+    calendar: Section | None = None,
 ) -> Monitor:
     return Monitor(
         topic=FolderTopic(**topic) if "path" in topic else KafkaTopic(**topic),
         rules=_rules(**(rules or {})),
+        calendar=_calendar(**calendar) if calendar else VIETNAM,
         **_archives(**archives),
         **(_folder_tables(**tables) if "path" in tables else _database_tables(**tables)),
         **_streams(**streams),
@@ -93,3 +101,11 @@ def _streams(
 
 def _rules(baseline_seconds: float = BASELINE_SPAN / SECOND, **options: Any) -> AlertRules:
     return AlertRules(baseline_span=baseline_seconds * SECOND, **options)
+
+
+def _calendar(
+    zone: str, sessions: Sequence[Section], weekdays: Sequence[int] = VIETNAM.weekdays
+) -> TradingCalendar:
+    if zone not in available_timezones():
+        raise ValueError(f"there is no time zone {zone!r}")
+    return TradingCalendar(zone, tuple(Session(**session) for session in sessions), tuple(weekdays))

@@ -40,13 +40,14 @@ def is_plain_tick(payload: Column) -> Column:
 
 
 def plain_field(payload: Column, name: str) -> Column:
-    """One field of a payload that passes :func:`is_plain_tick`, cut out by its position."""
+    """One field of a payload that passes :func:`is_plain_tick`, cut out from the nearer end."""
     kind, before = QUOTE_PAYLOAD[name].dataType, QUOTE_PAYLOAD.names.index(name)
     text, after = payload.cast("string"), len(QUOTE_PAYLOAD) - before - 1
     if before <= after:
         value = F.substring_index(F.substring_index(text, ",", before + 1), ":", -1)
     else:
-        value = F.substring_index(F.substring_index(text, ":", -after - 1), "," if after else "}", 1)
+        from_value_on = F.substring_index(text, ":", -after - 1)
+        value = F.substring_index(from_value_on, "," if after else "}", 1)
     return (F.replace(value, F.lit('"')) if kind == STRING else value.try_cast(kind)).alias(name)
 
 

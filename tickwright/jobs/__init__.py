@@ -1 +1 @@
-"""Batch jobs that change a store. Each can be run again, after success or failure, to the same end."""
+"""Batch jobs that change a store. Each can safely be run again, after success or failure."""

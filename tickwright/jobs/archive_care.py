@@ -42,7 +42,9 @@ class TieredArchive:
 
     def __init__(self, path: str) -> None:
         bar = schemas.struct_of(schemas.COUNTED_BAR, archive_date=schemas.DATE)
-        self.ticks = PartitionedFolder(f"{path}/ticks", schemas.ARCHIVED_TICK, "archive_date")
+        self.ticks = PartitionedFolder(
+            f"{path}/ticks", schemas.ARCHIVED_TICK, "archive_date", rebalance=False
+        )
         self.bars = PartitionedFolder(f"{path}/bars", bar, "archive_date")
 
     def load(self, ticks: DataFrame) -> None:
@@ -71,7 +73,7 @@ class TieredArchive:
         self.ticks.prune(spark)
 
     def holdings(self, spark: SparkSession) -> DataFrame:
-        """For each day and symbol, its tier, the rows held, and the ticks and volume behind them."""
+        """By day and symbol: the tier, the rows held, and the ticks and volume behind them."""
         keys = ("archive_date", "symbol")
         ticks = self.ticks.read(spark).select(
             *keys,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright import schemas
 from tickwright.functions.clock import MINUTE
+from tickwright.operators.alert_review import distinct_alerts
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, scan_for_alerts
 from tickwright.operators.bar_audits import distinct_bars_with_counts
 from tickwright.operators.bars import build_bars, distinct_bars, flatten_window
@@ -35,6 +36,11 @@ def repair_summary(stored: DataFrame, repaired: Table) -> None:
     repaired.upsert(distinct_bars_with_counts(stored))
 
 
+def repair_alerts(stored: DataFrame, repaired: Table) -> None:
+    """Write one row per alert to ``repaired``, which may be the table that was read."""
+    repaired.upsert(distinct_alerts(stored))
+
+
 def backfill_alerts(
     archived_bars: DataFrame,
     alerts: Table,

@@ -64,7 +64,8 @@ def _measures(bars: DataFrame, rules: AlertRules) -> DataFrame:
         }
 
     alerted = is_price_jump(rules.jump_threshold) | is_high_volume(rules.volume_factor)
-    return with_nearby(bars, ["symbol"], "window_start", history, behind=rules.baseline_span).select(
+    judged = with_nearby(bars, ["symbol"], "window_start", history, behind=rules.baseline_span)
+    return judged.select(
         *BAR_KEY,
         F.cbrt(price_range()).alias("range"),
         (F.try_divide("avg_price", "earlier_price") - 1).alias("return"),

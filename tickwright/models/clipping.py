@@ -67,7 +67,9 @@ def _summaries(volumes: DataFrame, extremes: int) -> DataFrame:
         F.coalesce(F.max("bar_count"), F.count("*")).alias("bar_count"),
         F.count("*").alias("bars_left"),
         F.sum(exact).alias("total"),
-        F.sum(exact * exact).alias("squares"),
+        # Whole squares could overflow Spark's widest decimal, so one factor is taken in halves.
+        F.sum(exact * F.shiftright(volume, 32)).alias("upper_squares"),
+        F.sum(exact * volume.bitwiseAND(2**32 - 1)).alias("lower_squares"),
     )
     return totals.join(end("smallest", False), "symbol").join(end("largest", True), "symbol")
 
@@ -80,7 +82,8 @@ def _clip_symbols(frames: Iterable[pd.DataFrame], deviations: int) -> Iterator[p
 
 def _clip(summary: tuple, deviations: int) -> tuple:
     """Take clipping steps until one removes nothing, or one end's known volumes run out."""
-    count, total, squares = int(summary.bars_left), int(summary.total), int(summary.squares)
+    count, total = int(summary.bars_left), int(summary.total)
+    squares = (int(summary.upper_squares) << 32) + int(summary.lower_squares)
     smallest, largest = summary.smallest.tolist(), summary.largest.tolist()
     while True:
         variation = count * squares - total * total

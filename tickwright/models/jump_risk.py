@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE
 from tickwright.functions.measures import clamp, price_range
-from tickwright.models.features import as_examples, is_training, linear_score, log_volume, with_usual
+from tickwright.models.features import (
+    as_examples,
+    is_training,
+    linear_score,
+    log_volume,
+    with_usual,
+)
 from tickwright.operators.alerts import JUMP_THRESHOLD, VOLUME_FACTOR, is_price_jump
 from tickwright.operators.bars import BAR_KEY
 from tickwright.operators.baselines import BASELINE_SPAN
@@ -36,7 +42,9 @@ class JumpRisk:
     area_under_roc: float | None
 
 
-def forecast_jumps(bars: DataFrame, cutoff: datetime, threshold: float = JUMP_THRESHOLD) -> JumpRisk:
+def forecast_jumps(
+    bars: DataFrame, cutoff: datetime, threshold: float = JUMP_THRESHOLD
+) -> JumpRisk:
     """Learn from distinct bars before ``cutoff``, and rate each later one that follows another.
 
     The model is a logistic regression on what the symbol did before the minute began: how far its

@@ -19,7 +19,7 @@ def volume_profiles(
     calendar: TradingCalendar = VIETNAM,
 ) -> DataFrame:
     """Each symbol's ``profile``: the shares of its volume in the slots of the trading day."""
-    volume, slot = F.col("total_volume"), F.col("slot")
+    volume, slot = F.col("total_volume").cast("double"), F.col("slot")
     shares = [
         F.sum(F.when(slot == number, volume).otherwise(0)) / F.sum(volume)
         for number in range(math.ceil(calendar.minutes_per_day / slot_minutes))
@@ -59,7 +59,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, slack: float = 0.00
         centres = [means.get(number, centre) for number, centre in enumerate(centres)]
 
     own_mean = _points([means[number] for number in sorted(means)])[F.col("cluster_id")]
-    return assigned.select(*profiles.columns, "cluster_id", _distance_to(own_mean).alias("distance"))
+    distance = _distance_to(own_mean).alias("distance")
+    return assigned.select(*profiles.columns, "cluster_id", distance)
 
 
 def _cluster_means(assigned: DataFrame, dimensions: int) -> tuple[dict[int, Point], Point]:

@@ -40,7 +40,8 @@ def label_regimes(
     def volatility(window: WindowSpec) -> dict[str, Column]:
         return {"volatility": F.sqrt(long_trailing_mean(limited * limited, window, span))}
 
-    ranges = bars.select(*BAR_KEY, F.when(F.col("low_price") > 0, price_range()).alias("price_range"))
+    real_range = F.when(F.col("low_price") > 0, price_range())
+    ranges = bars.select(*BAR_KEY, real_range.alias("price_range"))
     measured = materialize(
         with_nearby(ranges, ["symbol"], "window_start", volatility, behind=span), "volatility"
     ).withColumn("level", F.round(F.ln("volatility") * _LEVELS_PER_LOG_UNIT).cast("long"))
@@ -83,7 +84,8 @@ def _learn_splits(measured: DataFrame, min_bars: int, min_contrast: float) -> Da
             }
         )
     )
-    distinctness = F.pow(F.ln(F.col("turbulent") / F.col("calm")), 2) * F.col("below") * F.col("above")
+    contrast = F.ln(F.col("turbulent") / F.col("calm"))
+    distinctness = contrast * contrast * F.col("below") * F.col("above")
     candidate = F.when(
         F.least("below", "above") >= min_bars, F.struct(distinctness, "level", "calm", "turbulent")
     )

@@ -59,6 +59,6 @@ def _entry_levels(terms: DataFrame, decay: float) -> DataFrame:
         .groupBy("symbol")
         .agg(F.sort_array(F.collect_list("summary")).alias("blocks"))
         .select("symbol", F.col("blocks.block").alias("block"), levels.alias("entry"))
-        .select("symbol", F.posexplode(F.arrays_zip("block", "entry")).alias("block_number", "pair"))
-        .select("symbol", "block_number", "pair.*")
+        .select("symbol", F.posexplode(F.arrays_zip("block", "entry")))
+        .select("symbol", F.col("pos").alias("block_number"), "col.*")
     )

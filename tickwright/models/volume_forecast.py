@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, floor_div, utc_minute_of_day
 from tickwright.functions.measures import clamp
-from tickwright.models.features import as_examples, is_training, linear_score, log_volume, with_usual
+from tickwright.models.features import (
+    as_examples,
+    is_training,
+    linear_score,
+    log_volume,
+    with_usual,
+)
 from tickwright.operators.bars import BAR_KEY
 from tickwright.operators.baselines import BASELINE_SPAN
 from tickwright.operators.ordered import long_trailing_mean, preceding, with_nearby

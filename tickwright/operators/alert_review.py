@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickwright import schemas
 from tickwright.functions.clock import DAY, MINUTE, micros, micros_between, period_number, shifted
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.alerts import (
@@ -18,7 +19,7 @@ from tickwright.operators.alerts import (
     is_price_jump,
 )
 from tickwright.operators.bars import BAR_KEY, with_window_start
-from tickwright.operators.baselines import with_trailing_baseline
+from tickwright.operators.baselines import with_batched_baseline, with_trailing_baseline
 from tickwright.operators.charts import candles
 from tickwright.operators.ordered import first_rows, with_nearby
 from tickwright.operators.ticks import placed_ticks
@@ -60,6 +61,16 @@ def alert_counts(alerts: DataFrame, calendar: TradingCalendar = VIETNAM) -> Data
     )
 
 
+def distinct_alerts(alerts: DataFrame) -> DataFrame:
+    """One row per alert; of versions that retried batches raised, that of the greatest change."""
+    values = ("change_percentage", "value_after", "value_before")
+    return (
+        alerts.groupBy(*BAR_KEY, "alert_type")
+        .agg(*(F.max(F.struct(*values))[name].alias(name) for name in values))
+        .select(*schemas.ALERT.names)
+    )
+
+
 def episodes(alerts: DataFrame, max_pause: timedelta = 5 * MINUTE) -> DataFrame:
     """Merge a symbol's alerts into episodes while each follows the last within ``max_pause``.
 
@@ -134,6 +145,34 @@ def threshold_sweep(
     )
 
 
+def baseline_disagreement(
+    bars: DataFrame,
+    batch_width: timedelta = 5 * MINUTE,
+    rules: AlertRules = DEFAULT_RULES,
+    calendar: TradingCalendar = VIETNAM,
+) -> DataFrame:
+    """For each day, how many distinct bars alert under both kinds of baseline, or only one."""
+    judged = {
+        "trailing": with_trailing_baseline(bars, rules.baseline_span),
+        "anchored": with_batched_baseline(bars, batch_width, rules.baseline_span),
+    }
+    trailing, anchored = (
+        rows.where(is_high_volume(rules.volume_factor)).select(*BAR_KEY, F.lit(kind).alias("kind"))
+        for kind, rows in judged.items()
+    )
+    return (
+        trailing.unionByName(anchored)
+        .groupBy(*BAR_KEY)
+        .agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in judged))
+        .groupBy(calendar.trade_date("window_start").alias("trade_date"))
+        .agg(
+            F.count_if(F.col("trailing") & F.col("anchored")).alias("under_both"),
+            F.count_if(~F.col("anchored")).alias("only_trailing"),
+            F.count_if(~F.col("trailing")).alias("only_anchored"),
+        )
+    )
+
+
 def largest_ticks_behind_surges(
     ticks: DataFrame, count: int = 3, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:

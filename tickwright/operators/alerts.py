@@ -78,7 +78,9 @@ def scan_for_alerts(bars: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataF
     return both_alerts(with_trailing_baseline(bars, rules.baseline_span), rules)
 
 
-def batch_alerts(bars: DataFrame, history: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def batch_alerts(
+    bars: DataFrame, history: DataFrame, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
     """The alerts of one batch of new bars, given stored history that includes the batch."""
     attach = with_anchored_baseline if rules.baseline == "anchored" else with_baseline_from_history
     return both_alerts(attach(bars, history, rules.baseline_span), rules)
@@ -119,8 +121,9 @@ def _finding(alert_type: str, before: str, after: str) -> Column:
 
 
 def _as_alerts(bars: DataFrame, finding: Column) -> DataFrame:
+    change = percent_change(F.col("value_before"), F.col("value_after"))
     return (
         bars.select("window_start", "symbol", finding.alias("finding"))
         .select("window_start", "symbol", "finding.*")
-        .withColumn("change_percentage", percent_change(F.col("value_before"), F.col("value_after")))
+        .withColumn("change_percentage", change)
     )

@@ -93,3 +93,8 @@ def missing_minutes(bars: DataFrame, calendar: TradingCalendar = VIETNAM) -> Dat
         .where(F.col("gap_start") < F.col("gap_end"))
         .withColumn("missing_minutes", length.cast("int"))
     )
+
+
+def outages(bars: DataFrame, calendar: TradingCalendar = VIETNAM) -> DataFrame:
+    """The stretches of trading time without a bar of any symbol, between the first and the last."""
+    return missing_minutes(bars.withColumn("symbol", F.lit("")), calendar).drop("symbol")

@@ -47,7 +47,9 @@ def minute_returns(prices: DataFrame) -> DataFrame:
     return price_steps(prices).select(*BAR_KEY, log_return.alias("log_return"))
 
 
-def top_movers(prices: DataFrame, count: int = 10, calendar: TradingCalendar = VIETNAM) -> DataFrame:
+def top_movers(
+    prices: DataFrame, count: int = 10, calendar: TradingCalendar = VIETNAM
+) -> DataFrame:
     """Each day's ``count`` biggest gainers and losers, from a symbol's first bar to its last."""
     day_return = F.col("day_return")
     moves = (

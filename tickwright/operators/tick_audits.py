@@ -1,16 +1,25 @@
-"""Checks on archived ticks: stray prices, typical sizes, and how much an archive holds."""
+"""Checks on ticks: stray prices, misspelt symbols, repeats, typical sizes, and sheer numbers."""
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright import schemas
 from tickwright.functions.clock import floor_div
+from tickwright.functions.measures import price_range, relative_change
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
-from tickwright.operators.bars import BAR_KEY, tick_count, with_window_start
+from tickwright.operators.alerts import JUMP_THRESHOLD, is_price_jump
+from tickwright.operators.bars import BAR_KEY, build_bars, tick_count, with_window_start
 from tickwright.operators.joins import join_on
 from tickwright.operators.ordered import with_running_totals
 from tickwright.operators.ticks import placed_ticks
 from tickwright.sources.scratch import materialize
 
+STRAY_TOLERANCE = 0.2
+
+_PRINT = ("symbol", "event_time", "price", "volume")
+# Of two prices that disagree, neither is the odd one out.
+_MIN_TICKS_FOR_MEDIAN = 3
 _PRICE_BANDS = 2**16
 # A quantile's position is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
@@ -18,31 +27,64 @@ _QUANTILE_ACCURACY = 2000
 _REGISTER_BITS = 14
 
 
-def stray_prices(ticks: DataFrame, tolerance: float = 0.2, min_ticks: int = 3) -> DataFrame:
-    """The ticks further than ``tolerance`` from the exact median price of their symbol's minute.
+def stray_prices(ticks: DataFrame, tolerance: float = STRAY_TOLERANCE) -> DataFrame:
+    """The ticks further than ``tolerance`` from the exact median price of their symbol's minute."""
+    strays = _judged_prices(_prints(ticks), tolerance).where("is_stray")
+    return strays.select(*_PRINT, "median_price")
+
 
-    A minute whose whole range is within the tolerance cannot hold such a tick, so medians are
-    computed for the few others only.
+def jumps_without_strays(
+    ticks: DataFrame, threshold: float = JUMP_THRESHOLD, tolerance: float = STRAY_TOLERANCE
+) -> DataFrame:
+    """Every price-jump minute with the range of its ticks other than :func:`stray_prices`.
+
+    The jump ``is_false`` if that range would have raised no alert.
+    """
+    prints, sound = _prints(ticks), F.when(~F.col("is_stray"), F.col("price"))
+    cleaned = (
+        _judged_prices(prints, tolerance)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count_if("is_stray").alias("stray_ticks"),
+            relative_change(F.min(sound), F.max(sound)).alias("clean_range"),
+        )
+    )
+    is_narrow = F.col("stray_ticks").isNull()
+    clean_range = F.when(is_narrow, price_range()).otherwise(F.col("clean_range"))
+    jumps = build_bars(prints).where(is_price_jump(threshold))
+    return jumps.join(cleaned, [*BAR_KEY], "left").select(
+        *BAR_KEY,
+        price_range().alias("price_range"),
+        F.coalesce("stray_ticks", F.lit(0)).alias("stray_ticks"),
+        clean_range.alias("clean_range"),
+        F.coalesce(clean_range <= threshold, F.lit(True)).alias("is_false"),
+    )
+
+
+def _prints(ticks: DataFrame) -> DataFrame:
+    return with_window_start(placed_ticks(ticks).where(F.col("price").isNotNull()).select(*_PRINT))
+
+
+def _judged_prices(prints: DataFrame, tolerance: float) -> DataFrame:
+    """The ticks of minutes that may hold a stray, with ``median_price`` and ``is_stray``.
+
+    A minute whose whole range is within the tolerance cannot hold one, so medians are computed
+    for the few others only.
     """
 
     def exceeds(distance: Column, price: Column) -> Column:
         return (1 / tolerance) * F.abs(distance) > F.abs(price)
 
-    columns = ("symbol", "event_time", "price", "volume")
-    prints = with_window_start(placed_ticks(ticks).where(F.col("price").isNotNull()).select(*columns))
-    low, high = F.col("low"), F.col("high")
+    low, high, median = F.col("low"), F.col("high"), F.col("median_price")
     wide_minutes = (
         prints.groupBy(*BAR_KEY)
         .agg(tick_count(), F.min("price").alias("low"), F.max("price").alias("high"))
-        .where(F.col("tick_count") >= min_ticks)
+        .where(F.col("tick_count") >= _MIN_TICKS_FOR_MEDIAN)
         .where(exceeds(high - low, low) | exceeds(high - low, high))
     )
     suspects = materialize(prints.join(materialize(wide_minutes, "minutes"), [*BAR_KEY]), "ticks")
-    return (
-        join_on(suspects, _median_prices(suspects), BAR_KEY)
-        .where(exceeds(F.col("price") - F.col("median_price"), F.col("median_price")))
-        .select(*columns, "median_price")
-    )
+    judged = join_on(suspects, _median_prices(suspects), BAR_KEY)
+    return judged.withColumn("is_stray", exceeds(F.col("price") - median, median))
 
 
 def _median_prices(ticks: DataFrame) -> DataFrame:
@@ -59,6 +101,47 @@ def _median_prices(ticks: DataFrame) -> DataFrame:
     return ranked.groupBy(*BAR_KEY).agg(median.alias("median_price"))
 
 
+def other_spellings(ticks: DataFrame) -> DataFrame:
+    """The symbols that differ from a more frequent one only in case, padding or Unicode form.
+
+    Symbols match byte for byte everywhere else, so each spelling gets bars and baselines of its
+    own. Spark cannot normalize Unicode; Python does, once for each distinct symbol.
+    """
+
+    @F.pandas_udf("string")
+    def plain_form(symbols: pd.Series) -> pd.Series:
+        return symbols.str.normalize("NFKC").str.strip().str.upper()
+
+    spellings = (
+        ticks.where(F.col("symbol").isNotNull())
+        .groupBy("symbol")
+        .agg(tick_count())
+        .withColumn("plain_form", plain_form("symbol"))
+    )
+    most_used = F.min(F.struct((-F.col("tick_count")).alias("rarity"), "symbol"))
+    usual = spellings.groupBy("plain_form").agg(
+        most_used["symbol"].alias("usual_symbol"), (-most_used["rarity"]).alias("usual_tick_count")
+    )
+    compared = join_on(spellings, usual, ["plain_form"]).drop("plain_form")
+    return compared.where(F.col("symbol") != F.col("usual_symbol"))
+
+
+def resent_volumes(quotes: DataFrame) -> DataFrame:
+    """The bars that counted some tick more than once, and how much the repeats added to them."""
+    copies, volume = F.col("count"), F.col("volume")
+    return (
+        with_window_start(quotes.groupBy(*schemas.QUOTE.names).count())
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.sum(copies).alias("tick_count"),
+            F.sum(copies - 1).alias("resent_ticks"),
+            F.sum(copies * volume).alias("total_volume"),
+            F.sum((copies - 1) * volume).alias("resent_volume"),
+        )
+        .where(F.col("resent_ticks") > 0)
+    )
+
+
 def volume_quantiles(ticks: DataFrame, calendar: TradingCalendar = VIETNAM) -> DataFrame:
     """Estimates of the median, 95th and 99th percentile tick size of each symbol's trading day."""
     shares = {"volume_p50": 0.5, "volume_p95": 0.95, "volume_p99": 0.99}

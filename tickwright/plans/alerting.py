@@ -13,7 +13,7 @@ from tickwright.operators.alerts import (
     scan_for_alerts,
     volume_alerts,
 )
-from tickwright.operators.bars import BAR_KEY, build_bars, flatten_window
+from tickwright.operators.bars import BAR_KEY, build_bars
 from tickwright.operators.baselines import (
     BASELINE_SPAN,
     anchored_baseline,

@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators.bar_audits import missing_minutes, reconcile_bars
+from tickwright import schemas
+from tickwright.operators.bar_audits import missing_minutes, outages, reconcile_bars
 from tickwright.operators.bars import flatten_window
 from tickwright.operators.lateness import late_ticks, lateness_costs
 from tickwright.operators.message_audits import busiest_keys, field_usage, ingest_lag, offset_gaps
-from tickwright.operators.tick_audits import archive_coverage, stray_prices, volume_quantiles
+from tickwright.operators.tick_audits import (
+    archive_coverage,
+    other_spellings,
+    resent_volumes,
+    stray_prices,
+    volume_quantiles,
+)
+from tickwright.operators.ticks import decode_messages
 from tickwright.sources.dataset import read_table
 
 
@@ -40,6 +48,17 @@ def heavy_hitter_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest_keys(read_table(spark, data_dir, "tick_messages"))
 
 
+def resent_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that re-sent messages inflate, with the ticks and volume that they add."""
+    messages = read_table(spark, data_dir, "tick_messages")
+    return resent_volumes(decode_messages(messages, schemas.QUOTE_PAYLOAD))
+
+
+def symbol_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived symbols that are only another spelling of a more frequent one."""
+    return other_spellings(read_table(spark, data_dir, "tick_archive"))
+
+
 def bad_price_prints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived ticks more than a fifth away from their minute's median price."""
     return stray_prices(read_table(spark, data_dir, "tick_archive"))
@@ -64,3 +83,8 @@ def reconcile_bar_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading time for which a symbol has no stored bar."""
     return missing_minutes(read_table(spark, data_dir, "stock_summary"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of trading time for which no symbol at all has a stored bar."""
+    return outages(read_table(spark, data_dir, "stock_summary"))

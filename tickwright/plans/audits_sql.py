@@ -62,6 +62,15 @@ FROM (SELECT date_trunc('hour', received_at) AS hour_start, decode(msg_key) AS s
 GROUP BY hour_start, symbol
 QUALIFY 50 * message_estimate >= hour_messages"""
 
+RESENT_TICK_AUDIT = f"""
+SELECT symbol, {minute("event_time")} AS window_start, count(*) AS tick_count,
+       count(*) FILTER (is_resent) AS resent_ticks, sum(volume)::BIGINT AS total_volume,
+       sum(volume * is_resent::INTEGER)::BIGINT AS resent_volume
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, price, volume, bid, ask, event_time) > 1
+                AS is_resent
+      FROM {DECODED_MESSAGES} WHERE event_time IS NOT NULL)
+GROUP BY ALL HAVING resent_ticks > 0"""
+
 BAD_PRICE_PRINTS = f"""
 SELECT symbol, event_time, price, volume, median(price) OVER bar AS median_price
 FROM tick_archive WHERE symbol IS NOT NULL AND event_time IS NOT NULL AND price IS NOT NULL
@@ -107,3 +116,15 @@ SELECT symbol, min(minute) AS gap_start, max(minute) + INTERVAL 1 MINUTE AS gap_
 FROM (SELECT *, epoch(minute) - 60 * row_number() OVER (PARTITION BY symbol ORDER BY minute) AS run
       FROM missing)
 GROUP BY symbol, run"""
+
+FEED_OUTAGES = f"""
+WITH stored AS (
+    SELECT window_start FROM stock_summary WHERE {session_name("window_start")} IS NOT NULL),
+missing AS (
+    FROM (SELECT unnest(range(min(window_start), max(window_start), INTERVAL 1 MINUTE)) AS minute
+          FROM stored)
+    WHERE {session_name("minute")} IS NOT NULL AND minute NOT IN (FROM stored))
+SELECT min(minute) AS gap_start, max(minute) + INTERVAL 1 MINUTE AS gap_end,
+       count(*)::INTEGER AS missing_minutes
+FROM (SELECT *, epoch(minute) - 60 * row_number() OVER (ORDER BY minute) AS run FROM missing)
+GROUP BY run"""

@@ -61,7 +61,9 @@ def stream_live_bars_upsert(
     return bars.read(spark)
 
 
-def stream_sliding_bars(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_sliding_bars(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream the feed into five-minute bars that advance every minute."""
     replay = Replay(spark, data_dir, "feed_ticks", work_dir)
     return replay.appended([sliding_bars(with_event_time(replay.whole()))])

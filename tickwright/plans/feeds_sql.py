@@ -11,7 +11,8 @@ WITH ticks AS (
 SELECT DISTINCT symbol, price, volume, bid, ask, event_time
 FROM ticks
 WHERE in_first_run OR coalesce(
-    event_time > (SELECT max(event_time) FROM ticks WHERE in_first_run) - INTERVAL 1 MINUTE, true)"""
+    event_time > (SELECT max(event_time) FROM ticks WHERE in_first_run) - INTERVAL 1 MINUTE,
+    true)"""
 
 STREAM_LATEST_QUOTES = f"""
 SELECT symbol, price, volume, bid, ask, event_time,

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright import schemas
-from tickwright.functions.clock import EPOCH, MICROSECOND, ZERO
+from tickwright.functions.clock import EPOCH, MICROSECOND, SECOND
 from tickwright.functions.trading_hours import VIETNAM
 from tickwright.operators.bars import flatten_window
 from tickwright.operators.ticks import decode_messages, encode_ticks
 from tickwright.plans.workspace import own_table, work_path, working_copy
 from tickwright.sources.dataset import read_table
+from tickwright.sources.tables import Table
 from tickwright.sources.topics import FolderTopic, Topic
 from tickwright.streaming.alerting import BarRecorder, alerts_from_state
 from tickwright.streaming.archives import (
@@ -26,8 +27,12 @@ from tickwright.streaming.control import run_to_end
 from tickwright.streaming.monitor import Monitor
 from tickwright.streaming.replay import Replay
 
+_MONITOR_TABLES = ("stock_summary", "stock_alerts")
 
-def stream_raw_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+
+def stream_raw_archive(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream every message, decoded, into an archive partitioned by its day of receipt."""
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
     archive, ticks = replay.path("tick_archive"), decode_messages(replay.whole())
@@ -35,7 +40,9 @@ def stream_raw_archive(spark: SparkSession, data_dir: str, work_dir: str | None
     return read_tick_archive(spark, archive)
 
 
-def stream_bar_archive(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_bar_archive(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream ticks into one-minute bars and archive each as it closes; open bars are left out."""
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
     archive, bars = replay.path("bar_archive"), closed_bars(decode_messages(replay.whole()))
@@ -54,7 +61,9 @@ def stream_summary_table(
     return summary.read(spark)
 
 
-def stream_alert_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_alert_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Stream closed bars into a copy of the summary table, and store the alerts that they raise."""
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
     summary = working_copy(spark, data_dir, replay.work_dir, "stock_summary")
@@ -70,44 +79,34 @@ def stream_alert_feed(spark: SparkSession, data_dir: str, work_dir: str | None =
     return replay.appended([alerts_from_state(closed_bars(decode_messages(replay.whole())))])
 
 
-def market_monitor_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def market_monitor_app(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Run the whole monitor into four empty sinks, and count what each holds per symbol."""
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
-    monitor = Monitor(
-        topic=FolderTopic(replay.recording),
-        tick_archive=replay.path("tick_archive"),
-        bar_archive=replay.path("bar_archive"),
-        summary=own_table(spark, replay.work_dir, "stock_summary"),
-        alerts=own_table(spark, replay.work_dir, "stock_alerts"),
-        settings=replay.settings,
-        start_from="earliest",
-    )
+    summary, alerts = (own_table(spark, replay.work_dir, name) for name in _MONITOR_TABLES)
+    monitor = _monitor(replay, summary, alerts)
     monitor.run(spark)
     return monitor.sink_counts(spark)
 
 
 def live_session_run(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger: timedelta = ZERO
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger: timedelta = SECOND / 2
 ) -> DataFrame:
     """Rehearse live trading without a broker or database, and return the final alert table.
 
-    The monitor starts at the newest offsets of an empty topic, on copies of both tables, and
-    keeps running while the recording arrives session by session. By default it takes each batch
-    at once rather than waiting out the minute. The real thing is ``Monitor.run_session``.
+    The monitor works on copies of both tables. It starts at the offsets that are newest at the
+    recording's first open, and is stopped and started again for each further trading day. Its
+    ``trigger`` is short, so as not to wait out the minute. The real thing is
+    :meth:`Monitor.run_session`.
     """
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
-    monitor = Monitor(
-        topic=FolderTopic(replay.open_inbox()),
-        tick_archive=replay.path("tick_archive"),
-        bar_archive=replay.path("bar_archive"),
-        summary=working_copy(spark, data_dir, replay.work_dir, "stock_summary"),
-        alerts=working_copy(spark, data_dir, replay.work_dir, "stock_alerts"),
-        settings=replace(replay.settings, trigger=trigger),
-        start_from="latest",
-    )
-    later_opens = _session_opens(read_table(spark, data_dir, "tick_messages"))[1:]
-    with monitor.start(spark) as streams:
-        for _ in replay.deliveries("received_at", later_opens):
+    tables = [working_copy(spark, data_dir, replay.work_dir, name) for name in _MONITOR_TABLES]
+    first_open, *later_opens = _day_opens(read_table(spark, data_dir, "tick_messages")) or [EPOCH]
+    settings = replace(replay.settings, trigger=trigger)
+    monitor = replace(_monitor(replay, *tables), settings=settings, start_from=first_open)
+    for topic in replay.topics(later_opens):
+        with replace(monitor, topic=topic).start(spark) as streams:
             streams.catch_up()
     return monitor.alerts.read(spark)
 
@@ -121,7 +120,21 @@ def publish_ticks(spark: SparkSession, data_dir: str, topic: Topic | None = None
     )
 
 
-def _session_opens(messages: DataFrame) -> list[datetime]:
-    """When the sessions in which messages were received began, in order."""
-    opens = F.collect_set(F.unix_micros(VIETNAM.session_span("received_at")["opens"]))
-    return [EPOCH + micros * MICROSECOND for micros in sorted(messages.agg(opens).first()[0])]
+def _monitor(replay: Replay, summary: Table, alerts: Table) -> Monitor:
+    return Monitor(
+        topic=FolderTopic(replay.recording),
+        tick_archive=replay.path("tick_archive"),
+        bar_archive=replay.path("bar_archive"),
+        summary=summary,
+        alerts=alerts,
+        settings=replay.settings,
+        start_from="earliest",
+        chained=True,
+    )
+
+
+def _day_opens(messages: DataFrame) -> list[datetime]:
+    """For each trading day in order, when its first session with messages began."""
+    opens = F.unix_micros(F.min(VIETNAM.session_span("received_at")["opens"]))
+    days = messages.where(VIETNAM.is_open("received_at")).groupBy(VIETNAM.trade_date("received_at"))
+    return sorted(EPOCH + micros * MICROSECOND for _, micros in days.agg(opens).collect())

@@ -6,16 +6,20 @@ from tickwright.plans.shared_sql import (
     DECODED_MESSAGES,
     alerts_of,
     bars_of,
+    minute,
+    session_name,
+    trade_date,
     utc_date,
     with_baseline,
 )
 
-_CLOSED_BARS = f"""
-ticks AS {DECODED_MESSAGES},
+_CLOSED = f"""
 closed AS (
     FROM {bars_of("ticks")}
     WHERE window_end <= (SELECT max(event_time) FROM ticks) - INTERVAL 1 MINUTE)"""
 
+_CLOSED_BARS = f"ticks AS {DECODED_MESSAGES}, {_CLOSED}"
+
 _EXTENDED_SUMMARY = f"""
 extended AS (
     SELECT {BAR_COLUMNS} FROM stock_summary
@@ -49,3 +53,23 @@ judged AS (
 SELECT raw.symbol, raw_rows, coalesce(bars, 0) AS archived_bars, coalesce(bars, 0) AS summary_bars,
        coalesce(price_alerts, 0) AS price_alerts, coalesce(volume_alerts, 0) AS volume_alerts
 FROM raw LEFT JOIN judged ON raw.symbol IS NOT DISTINCT FROM judged.symbol"""
+
+LIVE_SESSION_RUN = f"""
+WITH opens AS (
+    SELECT timezone('Asia/Ho_Chi_Minh', day + min(if(session = 'morning', TIME '09:00', '13:00')))
+           AS opened
+    FROM (SELECT {trade_date("received_at")} AS day, {session_name("received_at")} AS session
+          FROM tick_messages)
+    WHERE session IS NOT NULL GROUP BY day),
+received AS (FROM {DECODED_MESSAGES} ASOF JOIN opens ON received_at >= opened),
+ticks AS (
+    FROM received
+    ANTI JOIN (SELECT opened, max(event_time) AS newest FROM received GROUP BY ALL) AS run
+    ON run.opened < received.opened AND {minute("event_time")} + INTERVAL 2 MINUTE <= run.newest),
+{_CLOSED}, {_EXTENDED_SUMMARY}, judged AS {with_baseline("closed", "extended")}
+SELECT window_start, symbol, alert_type, value_before, value_after, change_percentage
+FROM stock_alerts
+UNION ALL
+FROM {alerts_of("judged")} AS new ANTI JOIN stock_alerts AS stored
+ON stored.window_start = new.window_start AND stored.alert_type = new.alert_type
+    AND stored.symbol IS NOT DISTINCT FROM new.symbol"""

@@ -15,7 +15,8 @@ steps AS (
     SELECT bar.*, earlier.avg_price AS earlier_price,
            ln(bar.avg_price / earlier.avg_price) AS log_return
     FROM prices AS bar JOIN prices AS earlier
-    ON earlier.symbol = bar.symbol AND earlier.window_start = bar.window_start - INTERVAL 1 MINUTE)"""
+    ON earlier.symbol = bar.symbol
+        AND earlier.window_start = bar.window_start - INTERVAL 1 MINUTE)"""
 
 OHLC_CANDLES = f"""
 SELECT symbol, window_start, first(price ORDER BY event_time, price) AS open_price,

@@ -1,4 +1,4 @@
-"""Recovery drills: stop, fail and restart the live jobs, and show that nothing is lost or doubled."""
+"""Recovery drills: stop, fail and restart the live jobs without losing or doubling a row."""
 
 import logging
 from collections.abc import Sequence
@@ -15,7 +15,6 @@ from tickwright.operators.ticks import decode_messages
 from tickwright.plans.workspace import own_table
 from tickwright.sources.dataset import read_table
 from tickwright.sources.tables import ALERTS, FolderTable, Slice
-from tickwright.sources.topics import FolderTopic
 from tickwright.streaming.alerting import BarRecorder
 from tickwright.streaming.archives import (
     archive_bars,
@@ -63,10 +62,10 @@ def raw_archive_resume(
     that, so the messages that came during a stop are archived too.
     """
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
-    topic, archive = FolderTopic(replay.recording), replay.path("tick_archive")
-    for run, messages in enumerate(replay.runs("received_at", stops)):
+    archive = replay.path("tick_archive")
+    for run, topic in enumerate(replay.topics(stops)):
         start = "latest" if run else first_start
-        ticks = decode_messages(topic.from_start(messages, replay.settings.checkpoint, start))
+        ticks = decode_messages(topic.stream(spark, replay.settings.checkpoint, start))
         run_to_end(archive_ticks(ticks, archive, replay.settings, processed_at="received_at"))
     return archive_inventory(read_tick_archive(spark, archive), "archive_date")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators.alert_review import (
     alert_counts,
+    baseline_disagreement,
     episodes,
     largest_ticks_behind_surges,
     price_aftermath,
@@ -15,6 +16,7 @@ from tickwright.operators.bars import named_bars, volume_series
 from tickwright.operators.baselines import with_time_of_day_baseline
 from tickwright.operators.co_jumps import jump_minutes, linked_groups, linked_pairs
 from tickwright.operators.hidden_jumps import rolling_jumps, session_gaps
+from tickwright.operators.tick_audits import jumps_without_strays
 from tickwright.sources.dataset import read_table
 
 
@@ -33,6 +35,16 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_sweep(named_bars(read_table(spark, data_dir, "stock_summary")))
 
 
+def baseline_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many volume alerts a day would gain and lose by anchoring batches of five minutes."""
+    return baseline_disagreement(volume_series(read_table(spark, data_dir, "stock_summary")))
+
+
+def false_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each price-jump minute, and whether it jumps only because of ticks with a stray price."""
+    return jumps_without_strays(read_table(spark, data_dir, "tick_archive"))
+
+
 def alert_evidence_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest ticks of each high-volume minute, to tell a block trade from a rush."""
     return largest_ticks_behind_surges(read_table(spark, data_dir, "tick_archive"))

@@ -63,6 +63,37 @@ FROM settings LEFT JOIN {with_baseline("bars", "bars")} ON if(
     total_volume > threshold_percent / 100 * baseline_volume)
 GROUP BY alert_type, threshold_percent"""
 
+BASELINE_MODE_COMPARISON = f"""
+WITH bars AS (
+    SELECT *, max(window_start) OVER (PARTITION BY floor(epoch(window_start) / 300)) AS anchor
+    FROM {VOLUME_SERIES}),
+judged AS (
+    SELECT window_start, coalesce(total_volume > 3 * baseline_volume, false) AS by_trailing,
+           coalesce(total_volume > 3 * (
+               SELECT sum(past.total_volume)::DOUBLE / count(*) FROM bars AS past
+               WHERE past.symbol = bar.symbol AND past.window_start < bar.anchor
+                 AND past.window_start >= bar.anchor - INTERVAL 5 MINUTE), false) AS by_anchored
+    FROM {with_baseline("bars", "bars")} AS bar)
+SELECT {trade_date("window_start")} AS trade_date,
+       count(*) FILTER (by_trailing AND by_anchored) AS under_both,
+       count(*) FILTER (NOT by_anchored) AS only_trailing,
+       count(*) FILTER (NOT by_trailing) AS only_anchored
+FROM judged WHERE by_trailing OR by_anchored GROUP BY ALL"""
+
+FALSE_JUMP_ALERTS = f"""
+WITH ticks AS (
+    SELECT symbol, {minute("event_time")} AS window_start, price,
+           if(count(*) OVER bar >= 3
+              AND 5 * abs(price - median(price) OVER bar) > abs(median(price) OVER bar),
+              NULL, price) AS sound
+    FROM tick_archive WHERE symbol IS NOT NULL AND event_time IS NOT NULL AND price IS NOT NULL
+    WINDOW bar AS (PARTITION BY symbol, {minute("event_time")}))
+SELECT symbol, window_start, (max(price) - min(price)) / nullif(min(price), 0) AS price_range,
+       count(*) - count(sound) AS stray_ticks,
+       (max(sound) - min(sound)) / nullif(min(sound), 0) AS clean_range,
+       coalesce(clean_range <= 0.05, true) AS is_false
+FROM ticks GROUP BY symbol, window_start HAVING price_range > 0.05"""
+
 ALERT_EVIDENCE_TICKS = f"""
 WITH ticks AS (
     FROM tick_archive WHERE symbol IS NOT NULL AND event_time IS NOT NULL AND volume IS NOT NULL),

@@ -8,12 +8,13 @@ from tickwright.jobs.backfill import (
     REPAIRED_SUMMARY,
     backfill_alerts,
     backfill_summary,
+    repair_alerts,
     repair_summary,
     restore_summary,
 )
 from tickwright.jobs.screening import ScreenedMessages
 from tickwright.operators.tick_audits import archive_inventory
-from tickwright.plans.workspace import work_path, working_copy
+from tickwright.plans.workspace import own_table, work_path, working_copy
 from tickwright.sources.dataset import read_table
 from tickwright.sources.tables import FolderTable
 
@@ -21,7 +22,7 @@ from tickwright.sources.tables import FolderTable
 def summary_backfill_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The summary table after bars rebuilt from the tick archive have replaced or joined its own."""
+    """The summary table after bars rebuilt from the tick archive have been upserted into it."""
     summary = working_copy(spark, data_dir, work_dir, "stock_summary")
     backfill_summary(read_table(spark, data_dir, "tick_archive"), summary)
     return summary.read(spark)
@@ -52,6 +53,15 @@ def alert_backfill_merge(
     return alerts.read(spark)
 
 
+def alert_table_dedupe(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The alert table rewritten without the repeats that retried batches left in it."""
+    repaired = own_table(spark, work_dir, "stock_alerts")
+    repair_alerts(read_table(spark, data_dir, "stock_alerts"), repaired)
+    return repaired.read(spark)
+
+
 def archive_compact_by_event_date(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from tickwright.plans.shared_sql import (
     with_baseline,
 )
 
-_SAME_BAR = "stored.window_start = new.window_start AND stored.symbol IS NOT DISTINCT FROM new.symbol"
+_SAME_BAR = """stored.window_start = new.window_start
+    AND stored.symbol IS NOT DISTINCT FROM new.symbol"""
 
 SUMMARY_BACKFILL_UPSERT = f"""
 WITH new AS {bars_of("tick_archive")}
@@ -43,6 +44,13 @@ UNION ALL
 FROM {alerts_of("judged")} AS new
 ANTI JOIN stock_alerts AS stored ON {_SAME_BAR} AND stored.alert_type = new.alert_type"""
 
+ALERT_TABLE_DEDUPE = """
+SELECT window_start, symbol, alert_type, value_before, value_after, change_percentage
+FROM stock_alerts
+QUALIFY row_number() OVER (
+    PARTITION BY window_start, symbol, alert_type
+    ORDER BY change_percentage DESC NULLS LAST, value_after DESC, value_before DESC) = 1"""
+
 ARCHIVE_COMPACT_BY_EVENT_DATE = f"""
 SELECT event_date, symbol, count(*) AS row_count,
        count(*) FILTER (archive_date <> event_date) AS moved_rows,

@@ -19,9 +19,12 @@ def own_table(spark: SparkSession, work_dir: str | None, name: str) -> FolderTab
     return FolderTable(work_path(spark, work_dir, name), _LAYOUTS[name])
 
 
-def working_copy(spark: SparkSession, data_dir: str, work_dir: str | None, name: str) -> FolderTable:
+def working_copy(
+    spark: SparkSession, data_dir: str, work_dir: str | None, name: str
+) -> FolderTable:
     """A ``stock_summary`` or ``stock_alerts`` table that holds the data set's rows at first."""
     table = own_table(spark, work_dir, name)
     if not table.folder.partitions(spark):
-        table.replace_days(read_table(spark, data_dir, name))
+        unshuffled = FolderTable(table.folder.path, table.layout, rebalance=False)
+        unshuffled.append(read_table(spark, data_dir, name))
     return table

@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -66,34 +67,17 @@ def highest_number(spark: SparkSession, folder: str) -> int | None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that readers see either whole or not at all."""
-    draft = draft_path(path)
-    system, location = locate(spark, draft)
-    stream = system.create(location, False)
-    try:
+    """Create a small JSON file that readers see whole or not at all; none is ever replaced."""
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
         stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-    rename(spark, draft, path)
-
-
-def draft_path(path: str) -> str:
-    """An unused path beside ``path``, where content can be finished before it is renamed."""
-    return f"{path.rpartition('/')[0]}/draft-{uuid.uuid4().hex}"
-
-
-def rename(spark: SparkSession, draft: str, target: str) -> None:
-    """Give a draft its final name; whatever has that name already is never replaced."""
-    system, location = locate(spark, target)
     if system.exists(location):
-        raise FileExistsError(target)
-    if not system.rename(locate(spark, draft)[1], location):
-        raise OSError(f"could not rename {draft} to {target}")
+        raise FileExistsError(path)
+    if not system.rename(draft, location):
+        raise OSError(f"could not rename {draft} to {path}")

@@ -75,12 +75,13 @@ class PartitionedFolder:
         reader = spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to their partitions, in one step."""
+    def append(self, rows: DataFrame, progress: Any = None, emptying: Collection[str] = ()) -> None:
+        """Empty some partitions, add rows to theirs and record ``progress``, in one step."""
         last, written = self._write(rows)
-        if written:
-            longer = {name: last.contents.get(name, []) + new for name, new in written.items()}
-            self._commit(rows.sparkSession, last, last.contents | longer)
+        if written or emptying or progress is not None:
+            kept = _without(last.contents, emptying)
+            longer = {name: kept.get(name, []) + new for name, new in written.items()}
+            self._commit(rows.sparkSession, last, kept | longer, progress)
 
     def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the content of their partitions and record ``progress``, in one step."""
@@ -109,8 +110,7 @@ class PartitionedFolder:
     def drop(self, spark: SparkSession, partitions: Collection[str]) -> None:
         """Take partitions out of the table; their folders become :meth:`superseded`."""
         last = self._manifest(spark)
-        kept = {name: held for name, held in last.contents.items() if name not in partitions}
-        self._commit(spark, last, kept)
+        self._commit(spark, last, _without(last.contents, partitions))
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The folders that new readers do not use: replaced, dropped, or left by a failure."""
@@ -167,3 +167,7 @@ class PartitionedFolder:
         if len(self._manifests_made) > 2:
             system, location = files.locate(spark, self._manifests_made.pop(0))
             system.delete(location, False)
+
+
+def _without(contents: _Contents, partitions: Collection[str]) -> _Contents:
+    return {name: held for name, held in contents.items() if name not in partitions}

@@ -122,10 +122,10 @@ class Table(ABC):
 class FolderTable(Table):
     """A table kept as Parquet, partitioned by the UTC day of ``window_start``."""
 
-    def __init__(self, path: str, layout: Layout) -> None:
+    def __init__(self, path: str, layout: Layout, rebalance: bool = True) -> None:
         self.layout = layout
         schema = schemas.struct_of(layout.schema, window_date=schemas.DATE)
-        self.folder = PartitionedFolder(path, schema, "window_date")
+        self.folder = PartitionedFolder(path, schema, "window_date", rebalance)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.folder.read(spark).drop("window_date")

@@ -16,6 +16,12 @@ from tickwright.sources.dataset import stream_parquet, write_parquet
 Start = Literal["earliest", "latest"] | datetime
 
 
+def check_start(start: Start) -> None:
+    """Refuse a starting position that is misspelt, or a time that could mean several instants."""
+    if start not in ("earliest", "latest") and not (isinstance(start, datetime) and start.tzinfo):
+        raise ValueError(f"start from 'earliest', 'latest' or a time with time zone, not '{start}'")
+
+
 class Topic(Protocol):
     """A log of messages in the layout of :data:`tickwright.schemas.MESSAGE`."""
 
@@ -94,11 +100,7 @@ class FolderTopic:
         return spark.read.schema(schemas.MESSAGE).parquet(self.path)
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
-        return self.from_start(stream_parquet(spark, self.path, schemas.MESSAGE), checkpoint, start)
-
-    def from_start(self, messages: DataFrame, checkpoint: str, start: Start) -> DataFrame:
-        """Skip the messages before the position that the checkpoint's first start chose."""
-        spark, record = messages.sparkSession, f"{checkpoint}/topic-start.json"
+        messages, record = self._all_messages(spark), f"{checkpoint}/topic-start.json"
         if not files.exists(spark, record):
             files.create_json(spark, record, self._first_receipt(spark, start))
         first = files.read_json(spark, record)
@@ -121,12 +123,12 @@ class FolderTopic:
         )
         write_parquet(positioned, self.path)
 
+    def _all_messages(self, spark: SparkSession) -> DataFrame:
+        return stream_parquet(spark, self.path, schemas.MESSAGE)
+
     def _first_receipt(self, spark: SparkSession, start: Start) -> int | None:
         """The earliest ``received_at`` to deliver, in epoch microseconds; ``None`` for any."""
-        if isinstance(start, datetime):
-            return epoch_micros(start)
+        check_start(start)
         if start == "latest":
             return self.read(spark).agg(F.unix_micros(F.max("received_at")) + 1).first()[0]
-        if start == "earliest":
-            return None
-        raise ValueError(f"start must be 'earliest', 'latest' or a datetime, not {start!r}")
+        return None if start == "earliest" else epoch_micros(start)

@@ -30,7 +30,8 @@ def closed_bars(
 ) -> DataFrame:
     """Each bar once, with a nested ``bar_window``, when any tick is ``lateness`` past its end.
 
-    Ticks for a closed bar are dropped. Open bars wait in the checkpoint across a stop.
+    Ticks for a closed bar are dropped, as are those before 1970, where Spark's watermark starts.
+    Open bars wait in the checkpoint across a stop.
     """
     window = F.window("event_time", interval_text(width))
     return _aggregate(ticks, window, lateness, bar_measures())

@@ -18,6 +18,8 @@ _EVERY_STREAM = {
     **WRITE_SETTINGS,
     # Bars that the last ticks have closed are emitted by one more batch, which has no input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # Every stream has one source. Where it splits, a quiet branch must not keep old state alive.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,14 +56,15 @@ class StreamSettings:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream whose sink is configured."""
+        """Start a stream whose sink is configured; it is named after its checkpoint."""
+        writer = writer.queryName(self.checkpoint).option("checkpointLocation", self.checkpoint)
         if self.trigger is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.trigger))
         # A stream takes a copy of the session's settings when it starts.
         with overridden(spark, self._spark_settings(spark)):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.start()
 
     def _spark_settings(self, spark: SparkSession) -> dict[str, str]:
         settings = dict(_EVERY_STREAM)

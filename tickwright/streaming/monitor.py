@@ -1,19 +1,22 @@
 """The market monitor: one topic in; a tick archive, a bar archive, a summary and alerts out."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tickwright import schemas
 from tickwright.functions.clock import MINUTE, ZERO
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, counts_by_type
 from tickwright.operators.ticks import decode_messages, in_trading_session
+from tickwright.sources.dataset import stream_parquet
 from tickwright.sources.tables import Table
-from tickwright.sources.topics import Start, Topic
+from tickwright.sources.topics import Start, Topic, check_start
 from tickwright.streaming.alerting import BarRecorder
 from tickwright.streaming.archives import (
     archive_bars,
@@ -24,6 +27,9 @@ from tickwright.streaming.archives import (
 from tickwright.streaming.bars import LATENESS, closed_bars
 from tickwright.streaming.control import StreamGroup, StreamSettings
 
+# How often per trigger interval a chained stream looks for the output of the one before it.
+_LOOKS = 6
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -32,6 +38,11 @@ class Monitor:
     Each has its own checkpoint below that of ``settings`` and resumes on its own, so a slow
     database never holds up the archives. With ``trading_hours_only``, ticks stamped outside the
     calendar's sessions are archived but form no bars.
+
+    By default each stream reads the topic itself, which alerts soonest. With ``chained``, bars
+    follow the tick archive and the tables follow the bar archive. Every message is then fetched
+    and parsed once instead of three times, and the sinks cannot disagree. The first start fixes
+    the choice.
     """
 
     topic: Topic
@@ -46,10 +57,16 @@ class Monitor:
     rules: AlertRules = DEFAULT_RULES
     calendar: TradingCalendar = VIETNAM
     trading_hours_only: bool = False
+    chained: bool = False
     show_batches: bool = False
 
+    def __post_init__(self) -> None:
+        check_start(self.start_from)
+        if self.bar_width <= ZERO or self.lateness < ZERO:
+            raise ValueError("bars need a width above zero and a lateness that is not negative")
+
     def start(self, spark: SparkSession) -> StreamGroup:
-        """Start the three streams and return at once."""
+        """Start the three streams; chained streams without a trigger run one after the other."""
         return StreamGroup(self._start_each(spark))
 
     def run(self, spark: SparkSession, until: datetime | None = None) -> None:
@@ -77,10 +94,25 @@ class Monitor:
         return held.groupBy("symbol").agg(*row_counts, *counts_by_type())
 
     def _start_each(self, spark: SparkSession) -> Iterator[StreamingQuery]:
-        ticks = decode_messages(self.topic.stream(spark, self.settings.checkpoint, self.start_from))
+        settings = self.settings
+        ticks = decode_messages(self.topic.stream(spark, settings.checkpoint, self.start_from))
+        yield (archiving := archive_ticks(ticks, self.tick_archive, settings.below("tick_archive")))
+        if self.chained:
+            ticks = self._output_of(archiving, spark, self.tick_archive, schemas.ARCHIVED_TICK)
+            settings = replace(settings, trigger=settings.trigger and settings.trigger / _LOOKS)
+
         counted = in_trading_session(ticks, self.calendar) if self.trading_hours_only else ticks
         bars = closed_bars(counted, self.bar_width, self.lateness)
+        yield (archiving := archive_bars(bars, self.bar_archive, settings.below("bar_archive")))
+        if self.chained:
+            bars = self._output_of(archiving, spark, self.bar_archive, schemas.ARCHIVED_BAR)
+
         recorder = BarRecorder(self.summary, self.alerts, self.rules, self.show_batches)
-        yield recorder.follow(bars, self.settings.below("tables"))
-        yield archive_ticks(ticks, self.tick_archive, self.settings.below("tick_archive"))
-        yield archive_bars(bars, self.bar_archive, self.settings.below("bar_archive"))
+        yield recorder.follow(bars.drop("archive_date"), settings.below("tables"))
+
+    def _output_of(
+        self, archiving: StreamingQuery, spark: SparkSession, path: str, schema: StructType
+    ) -> DataFrame:
+        if self.settings.trigger is None:
+            archiving.awaitTermination()
+        return stream_parquet(spark, path, schema)

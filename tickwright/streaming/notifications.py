@@ -21,21 +21,27 @@ from tickwright.functions.clock import (
 )
 from tickwright.operators.alerts import HIGH_VOLUME, PRICE_JUMP
 from tickwright.streaming.bars import LATENESS
-from tickwright.streaming.repeats import first_occurrences, thin_out_copies
+from tickwright.streaming.repeats import first_occurrences
 
 _NOTIFICATION = "symbol string, alert_type string, start long, muted_before long"
 _COOLDOWN_STATE = "last_start long, quiet_until long, muted long"
 
 
-def notifications(alerts: DataFrame, pause: timedelta = 15 * MINUTE) -> DataFrame:
+def notifications(
+    alerts: DataFrame, pause: timedelta = 15 * MINUTE, lateness: timedelta = LATENESS
+) -> DataFrame:
     """Pass on a symbol's alerts of one type at most once per ``pause``, counting those muted.
 
-    Muted alerts do not extend the pause. A batch may be in any order, but an alert that is no
-    newer than one of an earlier batch is taken for a repeat and ignored.
+    Muted alerts do not extend the pause. A batch may be in any order, but an alert is ignored if
+    earlier batches had a newer one of its symbol and type, or any that is ``lateness`` newer.
+
+    Repeats are removed first, by all tasks together. However many rows a symbol has, its cooldown
+    then sees at most one for each minute of the batch.
     """
-    starts = alerts.select("symbol", "alert_type", F.unix_micros("window_start").alias("start"))
+    keys = alerts.select("symbol", "alert_type", "window_start")
     notified = (
-        thin_out_copies(starts)
+        first_occurrences(keys, "window_start", lateness)
+        .select("symbol", "alert_type", F.unix_micros("window_start").alias("start"))
         .groupBy("symbol", "alert_type")
         .applyInPandasWithState(
             partial(_notify, pause=micros(pause)),
@@ -53,13 +59,10 @@ def notifications(alerts: DataFrame, pause: timedelta = 15 * MINUTE) -> DataFram
 def _notify(
     key: tuple, frames: Iterable[pd.DataFrame], state: GroupState, pause: int
 ) -> Iterator[pd.DataFrame]:
-    """Advance one key's cooldown; it holds one number per minute of the batch, never its rows."""
+    """Advance one key's cooldown over the distinct minutes of a batch."""
     never = np.iinfo(np.int64).min
     last_start, quiet_until, muted = state.get if state.exists else (never, never, 0)
-    starts = np.empty(0, np.int64)
-    for frame in frames:
-        starts = np.union1d(starts, frame["start"])
-
+    starts = np.sort(np.concatenate([frame["start"].to_numpy() for frame in frames]))
     notified = []
     for start in starts[starts > last_start].tolist():
         if start < quiet_until:

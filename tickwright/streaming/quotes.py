@@ -45,8 +45,9 @@ class PriceBoard:
     def follow(self, ticks: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Keep the board up to date from a stream of decoded messages."""
         priced = placed_ticks(ticks).where(F.col("price").isNotNull())
-        entries = priced.select("symbol", *self._RECENCY, *self._SHOWN, F.lit(1).alias("tick_count"))
-        return to_folder(entries, self.folder, self._absorb, settings)
+        entries = priced.select("symbol", *self._RECENCY, *self._SHOWN)
+        counted = entries.withColumn("tick_count", F.lit(1))
+        return to_folder(counted, self.folder, self._absorb, settings)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each symbol's newest tick, and how many priced ticks it has had."""

@@ -9,22 +9,18 @@ from pyspark.sql import DataFrame
 from tickwright.functions.clock import interval_text
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie in the same Arrow batch, before any shuffle.
-
-    Unlike an aggregate, streaming deduplication and custom state combine nothing ahead of their
-    shuffle, so a producer stuck on one message would send its whole flood to a single task.
-    """
-    return rows.mapInArrow(_distinct_per_batch, rows.schema)
-
-
 def first_occurrences(rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
     """Each distinct row once, as soon as it arrives.
 
     Rows are remembered until the newest ``time`` is ``lateness`` past theirs, and whatever
     arrives that far behind is dropped.
+
+    Unlike an aggregate, streaming deduplication combines nothing ahead of its shuffle, so a
+    producer stuck on one message would send its whole flood to a single task. Copies that lie
+    in the same Arrow batch are therefore dropped before the shuffle.
     """
-    return thin_out_copies(rows).withWatermark(time, interval_text(lateness)).dropDuplicates()
+    thinned = rows.mapInArrow(_distinct_per_batch, rows.schema)
+    return thinned.withWatermark(time, interval_text(lateness)).dropDuplicates()
 
 
 def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

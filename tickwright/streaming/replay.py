@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from itertools import pairwise
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tickwright.sources import files
 from tickwright.sources.dataset import TABLES, stream_parquet, table_path
 from tickwright.sources.scratch import new_folder
+from tickwright.sources.topics import FolderTopic, Topic
 from tickwright.streaming.control import StreamSettings, run_to_end
 from tickwright.streaming.sinks import to_parquet
 
@@ -68,24 +70,10 @@ class Replay:
             )
             yield reduce(DataFrame.unionByName, sources)
 
-    def open_inbox(self) -> str:
-        """The path pattern that :meth:`deliveries` fills; it can be read while still empty."""
-        files.make_folder(self.spark, self.path("inbox/0"))
-        return f"{files.literal_glob(self.path('inbox'))}/*"
-
-    def deliveries(self, arrival: str, stops: Sequence[datetime]) -> Iterator[int]:
-        """Copy the pieces into the inbox for streams that keep running, pausing after each.
-
-        A piece appears in one step, so that its rows always land in the same batch.
-        """
-        recorded = self.spark.read.schema(self.schema).parquet(self.recording)
-        for number, piece in enumerate(_pieces(arrival, stops), start=1):
-            target = self.path(f"inbox/{number}")
-            if not files.exists(self.spark, target):
-                draft = files.draft_path(self.path("inbox"))
-                recorded.where(piece).write.parquet(draft)
-                files.rename(self.spark, draft, target)
-            yield number
+    def topics(self, stops: Sequence[datetime]) -> Iterator[Topic]:
+        """A recording of messages as the topic that each of the :meth:`runs` finds."""
+        for arrived in self.runs("received_at", stops):
+            yield _RecordedTopic(self.recording, arrived)
 
     def appended(self, runs: Iterable[DataFrame]) -> DataFrame:
         """Append the results of one run after another to Parquet, and read them all back.
@@ -101,6 +89,16 @@ class Replay:
         return stream_parquet(self.spark, self.recording, self.schema, pathGlobFilter=file_names)
 
 
+@dataclass(frozen=True)
+class _RecordedTopic(FolderTopic):
+    """A topic that streams only the part of its recording that has ``arrived``."""
+
+    arrived: DataFrame
+
+    def _all_messages(self, spark: SparkSession) -> DataFrame:
+        return self.arrived
+
+
 def _pieces(arrival: str, stops: Sequence[datetime]) -> list[Column]:
     """The conditions that cut a recording at the stops; a stop belongs to the piece after it."""
     reached = [F.lit(True), *(F.col(arrival) >= stop for stop in stops), F.lit(False)]

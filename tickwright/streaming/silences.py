@@ -47,18 +47,15 @@ class SilenceLog:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All silences; ``resumed_at`` is null for those that are still open."""
-        return self.folder.read(spark).where("is_silence").select("symbol", "last_seen", "resumed_at")
+        silences = self.folder.read(spark).where("is_silence")
+        return silences.select("symbol", "last_seen", "resumed_at")
 
     def _absorb(self, ticks: DataFrame, batch_id: int) -> None:
-        spark = ticks.sparkSession
         with cached(self._bursts(ticks)) as bursts:
-            newest, days = bursts.agg(
-                F.unix_micros(F.max("last_seen")), F.collect_set("section")
-            ).first()
-            rows = self.folder.read(spark, days)
-            for added in (self._ended(bursts), self._latest(bursts, newest)):
-                rows = rows.unionByName(added, allowMissingColumns=True)
-            self.folder.replace(rows, progress=batch_id)
+            newest = bursts.agg(F.unix_micros(F.max("last_seen"))).first()[0]
+            latest = self._latest(bursts, newest)
+            rows = self._ended(bursts).unionByName(latest, allowMissingColumns=True)
+            self.folder.append(rows, progress=batch_id, emptying=[_LATEST])
 
     def _bursts(self, ticks: DataFrame) -> DataFrame:
         """Each symbol's latest known tick, and the stretches of ticks that have come after it."""
