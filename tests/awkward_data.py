@@ -33,7 +33,8 @@ def write_awkward_data(folder: Path, seed: int = 7) -> None:
         "stock_summary": _with_repeats(rng, [_bar(rng, _summary_time(rng)) for _ in range(3000)]),
         "stock_alerts": _with_repeats(rng, [_alert(rng) for _ in range(500)]),
     }
-    tables["stock_summary"] += [(*row[0].values(), *row[1:-1]) for row in tables["bar_archive"][::3]]
+    also_stored = tables["bar_archive"][::3]
+    tables["stock_summary"] += [(*row[0].values(), *row[1:-1]) for row in also_stored]
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir()
         for part in range(2):
@@ -93,7 +94,8 @@ def _archived_tick(rng: random.Random) -> tuple:
     time = _tick_time(rng, 7, [3, 4, 5, 7, 8])
     filed = time if time and time.year > 1970 else _time(rng, 7, [3, 8])
     filed += rng.choice([0] * 9 + [1]) * DAY
-    return rng.choice(SYMBOLS), rng.choice(PRICES), rng.choice(VOLUMES), millis(time), time, filed.date()
+    symbol, price, volume = rng.choice(SYMBOLS), rng.choice(PRICES), rng.choice(VOLUMES)
+    return symbol, price, volume, millis(time), time, filed.date()
 
 
 def _bar(rng: random.Random, time: datetime) -> tuple:

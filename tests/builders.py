@@ -51,8 +51,8 @@ def alert(symbol: str | None, minute: int, alert_type: str) -> tuple:
 
 
 def payload(symbol: str | None, time: datetime, price=100.0, volume=10) -> bytes:
-    fields = (symbol, price, volume, 99.0, 101.0, millis(time))
-    return json.dumps(dict(zip(schemas.QUOTE_PAYLOAD.names, fields)), separators=(",", ":")).encode()
+    fields = zip(schemas.QUOTE_PAYLOAD.names, (symbol, price, volume, 99.0, 101.0, millis(time)))
+    return json.dumps(dict(fields), separators=(",", ":")).encode()
 
 
 def messages(payloads: Iterable[bytes | None], received_at=OPEN, first_offset=0) -> list[tuple]:

@@ -1,7 +1,9 @@
 """Comparing results with each other and with SQL, whatever the order of their rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, as Spark explains it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted by exact values first, so that noise in a double cannot change the order."""
 

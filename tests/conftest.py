@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -11,9 +12,15 @@ from tickwright.streaming.control import StreamSettings
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving, far from the exchange's, shows that no result depends on it.
-    settings = {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"}
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    scratch = tmp_path_factory.mktemp("scratch")
+    settings = {
+        # A zone with daylight saving, far from the exchange's, shows that no result depends on it.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.checkpoint.dir": str(scratch),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+    }
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     with cleaned_up(session):
@@ -45,3 +52,9 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 def settings(tmp_path) -> StreamSettings:
     """Stream settings that process what has arrived and then stop."""
     return StreamSettings(str(tmp_path / "checkpoint"), trigger=None, state_partitions=2)
+
+
+@pytest.fixture
+def database_url() -> str:
+    """An empty database in the memory of Spark's own JVM; it needs no server and no port."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -2,12 +2,13 @@
 
 import importlib
 import inspect
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import arrow_table
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 from tickwright import schemas
 from tickwright.plans.catalog import PLANS
 from tickwright.sources.dataset import TABLES, read_table
@@ -31,8 +32,9 @@ FITTED = [name for name, plan in PLANS.items() if plan.__module__.endswith("mode
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_matches_sql_on_market_data(spark, market_data, name):
+def test_matches_sql_on_market_data_without_cross_joins(spark, market_data, name):
     result = PLANS[name](spark, market_data)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_matches_sql(result, sql_for(name), market_data)
 
 
@@ -52,6 +54,27 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     assert rows_of(PLANS[name](spark, str(tmp_path))) == []
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles", "columns_read"),
+    [
+        ("decode_ticks", 0, 3),
+        ("session_ticks", 0, 4),
+        ("price_jump_alerts", 0, 4),
+        ("minute_bars", 1, 4),
+        ("trailing_volume_baseline", 1, 3),
+        ("anchored_volume_baseline", 1, 3),
+        ("replay_session_alerts", 2, 4),
+    ],
+)
+def test_the_alerting_steps_scan_once_and_shuffle_little(
+    spark, market_data, name, shuffles, columns_read
+):
+    plan = plan_of(PLANS[name](spark, market_data))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+    assert re.findall(r"Scan parquet\s+Output \[(\d+)\]", plan) == [str(columns_read)]
+    assert plan.count("from_json(") <= 1
+
+
 def test_published_ticks_decode_to_the_feed(spark, awkward_data):
     published = PLANS["publish_ticks"](spark, awkward_data)
     feed = read_table(spark, awkward_data, "feed_ticks")
