@@ -66,7 +66,7 @@ def test_a_faulty_setting_is_named_before_anything_runs(site, capsys, written, i
     assert complaint in capsys.readouterr().err.replace(site, "")
 
 
-def test_published_ticks_raise_alerts(spark, site, tmp_path, caplog):
+def test_published_ticks_raise_alerts(spark, site, tmp_path, caplog, capsys):
     now = datetime.now(UTC).replace(second=0, microsecond=0)
     ticks = [tick("A", now - MINUTE), tick("A", now, volume=40), tick(None, now + 2 * MINUTE)]
     frame(spark, schemas.TICK, ticks).write.parquet(f"{tmp_path}/feed")
@@ -76,12 +76,21 @@ def test_published_ticks_raise_alerts(spark, site, tmp_path, caplog):
     raised = load_monitor(site).alerts.read(spark)
     assert_rows(raised, [(now, "A", HIGH_VOLUME, 10.0, 40.0, 300.0)])
     assert "tick_archive, batch 0: 3 rows" in caplog.text
+    main(["status", site])
+    assert "|3|2|2|0|1|" in capsys.readouterr().out.replace(" ", "")
     screened = ScreenedMessages(f"{tmp_path}/screened")
     assert rows_of(screened.clean(spark), "volume") == [(10,), (40,)]
     [(status, value)] = rows_of(screened.quarantine(spark), "status", "msg_value")
     assert status == "bad_symbol" and value.startswith(b'{"price":100.0')
 
 
+def test_a_table_that_holds_no_ticks_is_not_published(spark, site, tmp_path):
+    frame(spark, schemas.BAR, [bar("A", 0)]).write.parquet(f"{tmp_path}/feed")
+    with pytest.raises(SystemExit, match="price"):
+        main(["publish", site, f"{tmp_path}/feed"])
+    assert not (tmp_path / "topic").exists()
+
+
 def test_tables_are_mended_from_a_given_day_on(spark, site):
     stores, since, midnight = load_monitor(site), ["--since", "2024-01-03"], NEXT_DAY - 120
     volumes = {midnight - 2: 10, midnight - 1: 190, midnight: 400}

@@ -1,16 +1,18 @@
 """The operators that split a key over many tasks give what a single task would."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tickwright.functions.clock import MINUTE, micros, period_number
-from tickwright.operators.baselines import with_stored_baseline
+from tickwright.operators.baselines import with_batched_baseline, with_stored_baseline
 from tickwright.operators.charts import price_bands, with_day_vwap
+from tickwright.operators.joins import look_up
 from tickwright.operators.ordered import (
     long_trailing_mean,
     preceding,
@@ -19,6 +21,7 @@ from tickwright.operators.ordered import (
     with_running_totals,
 )
 from tickwright.sources.dataset import read_table
+from tickwright.sources.scratch import materialize
 
 SMALL_BLOCK = 7 * MINUTE
 
@@ -84,10 +87,24 @@ def test_price_bands_run_across_blocks(prices):
 @pytest.mark.parametrize("max_block_rows", [0, 25], ids=["all symbols", "the hot symbols"])
 @pytest.mark.parametrize(
     ("operator", "table"),
-    [(with_stored_baseline, "stock_summary"), (with_day_vwap, "tick_archive")],
+    [
+        (with_stored_baseline, "stock_summary"),
+        (partial(with_batched_baseline, batch_width=3 * MINUTE), "stock_summary"),
+        (with_day_vwap, "tick_archive"),
+    ],
 )
 def test_the_plan_for_crowded_symbols_gives_the_same_rows(
     spark, awkward_data, operator, table, max_block_rows
 ):
     rows = read_table(spark, awkward_data, table)
     assert_rows(operator(rows, max_block_rows=max_block_rows), rows_of(operator(rows)))
+
+
+@pytest.mark.parametrize(("symbol_length", "is_broadcast"), [(5, True), (5000, False)])
+def test_only_a_lookup_that_is_small_in_memory_is_broadcast(spark, symbol_length, is_broadcast):
+    symbol = F.repeat(F.lit("A"), symbol_length).alias("symbol")
+    copies = materialize(spark.range(1000).select(symbol), "copies")
+    joined = look_up(copies, copies.groupBy("symbol").count(), ["symbol"], max_broadcast_bytes=4000)
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
+    assert "BuildLeft" not in plan_of(joined)
+    assert rows_of(joined.select("count")) == [(1000,)] * 1000

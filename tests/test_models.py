@@ -168,19 +168,29 @@ def test_anomaly_scores_find_planted_bars_that_the_rules_miss(spark):
 
 
 def test_regimes_recover_planted_phases_and_invent_none(spark):
-    rng = np.random.default_rng(8)
-    is_turbulent = np.arange(1200) // 200 % 3 == 1
-    widths = {"PHASES": np.where(is_turbulent, 0.01, 0.002), "STEADY": np.full(1200, 0.01)}
+    rng, minutes = np.random.default_rng(8), np.arange(1600)
+    in_phase, is_spike = minutes // 200 % 3 == 1, minutes % 100 == 50
+    widths = {
+        "PHASES": np.where(in_phase, 0.01, 0.002),
+        "SPIKES": np.where(is_spike, 0.08, 0.004),
+        "STEADY": np.full(len(minutes), 0.01),
+    }
     bars = [
         bar(symbol, minute, high=100 * (1 + width * rng.lognormal(0, 0.3)))
         for symbol, series in widths.items()
         for minute, width in enumerate(series)
     ]
     bars += [bar("ODD", 0, low=None), bar("ODD", 1, low=0.0), bar("ODD", 2, low=-1.0)]
+    bars += [bar("ONE", 0)]
     labelled = label_regimes(frame(spark, schemas.BAR, bars)).orderBy("window_start").toPandas()
-    assert len(labelled) == len(bars)
-    assert set(labelled.query("symbol != 'PHASES'").regime) == {"calm"}
+    assert len(labelled) == len(bars) and (labelled.jump_threshold > 0).all()
+    assert set(labelled.query("symbol in ('STEADY', 'ODD', 'ONE')").regime) == {"calm"}
+
     phases = labelled.query("symbol == 'PHASES'")
-    assert ((phases.regime == "turbulent") == is_turbulent).mean() > 0.95
-    thresholds = phases.groupby("regime").jump_threshold.max()
+    assert ((phases.regime == "turbulent") == in_phase).mean() > 0.99
+    thresholds = phases.groupby("regime").jump_threshold.median()
     assert thresholds.turbulent / thresholds.calm == pytest.approx(5, rel=0.15)
+
+    spikes = labelled.query("symbol == 'SPIKES'")
+    assert ((spikes.regime == "turbulent") == is_spike).all() and (spikes.is_jump == is_spike).all()
+    assert spikes.phase_bars.max() < 1.5 and phases.phase_bars.min() > 100

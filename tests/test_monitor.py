@@ -99,3 +99,10 @@ def test_a_stream_that_cannot_start_stops_those_before_it(spark, inbox, monitor,
     with pytest.raises(CheckpointMismatch, match="bars"):
         replace(monitor, settings=fresh, tick_archive=str(tmp_path / "fresh_ticks")).start(spark)
     assert not spark.streams.active
+
+
+def test_a_restart_must_keep_what_the_first_start_fixed(spark, monitor):
+    monitor.run(spark)
+    for change in ({"chained": True}, {"bar_width": 30 * SECOND}):
+        with pytest.raises(CheckpointMismatch):
+            replace(monitor, **change).start(spark)

@@ -4,9 +4,11 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import UTC, date, datetime, time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,17 @@ from tickwright.functions.clock import DAY
 from tickwright.jobs import backfill
 from tickwright.jobs.archive_care import DailyTotals, EventDayArchive, TieredArchive
 from tickwright.jobs.screening import ScreenedMessages
+from tickwright.operators.baselines import newest_start
 from tickwright.operators.ticks import encode_ticks
 from tickwright.plans.catalog import PLANS, purpose
 from tickwright.session import build_session
-from tickwright.sources.console import PREVIEW_ROWS
+from tickwright.sources.console import PREVIEW_ROWS, preview
 from tickwright.sources.scratch import cleaned_up
 from tickwright.sources.tables import Table
 from tickwright.streaming.archives import read_bar_archive, read_tick_archive
 from tickwright.streaming.monitor import Monitor
 from tickwright.streaming.progress import ProgressLog
+from tickwright.streaming.sinks import CheckpointMismatch
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -37,9 +41,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickwright").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    with cleaned_up(spark):
-        args.command(spark, args)
+    running = SparkSession.getActiveSession()
+    with nullcontext(running) if running else build_session() as spark, cleaned_up(spark):
+        try:
+            args.command(spark, args)
+        except (AnalysisException, CheckpointMismatch) as error:
+            raise SystemExit(f"tickwright: {str(error).splitlines()[0]}") from error
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -53,6 +60,15 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         args.site.run(spark)
 
 
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Count what each of the four sinks holds, and show the newest bars and alerts."""
+    counts = args.site.sink_counts(spark).drop("symbol")
+    counts.agg(*(F.sum(name).alias(name) for name in counts.columns)).fillna(0).show()
+    for name, table in {"bars": args.site.summary, "alerts": args.site.alerts}.items():
+        stored = table.read(spark)
+        preview(f"Newest {name}", stored.where(F.col("window_start") == newest_start(stored)))
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send a Parquet table of ticks to the topic."""
     args.site.topic.publish(encode_ticks(spark.read.parquet(args.ticks)))
@@ -166,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         default="close",
         help="end at the session's close (default), at the end of the topic, or never",
     )
+    add(status)
     add(publish).add_argument("ticks", help="symbol, price, volume, [bid, ask,] timestamp_ms")
     mending = (backfill_summary, restore_summary, repair_summary, backfill_alerts, repair_alerts)
     for command in mending:

@@ -10,6 +10,7 @@ from tickwright.functions.measures import clamp, price_range
 from tickwright.models.features import linear_score
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, is_high_volume, is_price_jump
 from tickwright.operators.bars import BAR_KEY
+from tickwright.operators.joins import look_up
 from tickwright.operators.market import a_minute_earlier
 from tickwright.operators.ordered import preceding, with_nearby
 from tickwright.sources.scratch import materialize
@@ -18,7 +19,7 @@ _MEASURES = ("range", "return", "volume")
 _Z_SCORES = tuple(f"{measure}_z" for measure in _MEASURES)
 # The median, and the quantiles one standard deviation either side of it in a normal distribution.
 _QUANTILES = (0.1587, 0.5, 0.8413)
-_QUANTILE_ACCURACY = 1000
+_QUANTILE_ACCURACY = 200
 # A bar weighs in on the covariance as if it were at most this many deviations out.
 _MAX_PULL = 3.0
 # Added to each variance, so that the covariance can be inverted even if measures coincide.
@@ -36,8 +37,7 @@ def anomaly_scores(
     one furthest out as ``main_cause``, and whether a fixed rule had ``alerted`` on the bar anyway.
     """
     measured = materialize(_measures(bars, rules), "measures")
-    norms = materialize(_norms(measured, min_bars), "norms")
-    standardized = measured.join(norms, "symbol").withColumns(
+    standardized = look_up(measured, _norms(measured, min_bars), ["symbol"]).withColumns(
         {f"{measure}_z": _z_score(measure) for measure in _MEASURES}
     )
     whitened = [linear_score(_Z_SCORES, row, 0.0) for row in _whitening(standardized)]

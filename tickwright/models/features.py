@@ -1,6 +1,6 @@
 """What the forecasting models share: inputs that never look ahead, and cheap scoring."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
@@ -39,13 +39,13 @@ def with_usual(
     )
 
 
-def as_examples(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    """The ``features`` and ``label`` columns that Spark's estimators expect."""
+def as_examples(rows: DataFrame, features: Iterable[str], label: Column) -> DataFrame:
+    """Add the ``features`` and ``label`` columns that Spark's estimators expect."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-    return assembled.select("features", label.cast("double").alias("label"))
+    return assembled.withColumn("label", label.cast("double"))
 
 
-def linear_score(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
+def linear_score(features: Iterable[str], weights: Sequence[float], intercept: float) -> Column:
     """A fitted linear model as plain arithmetic, which runs in generated code without vectors."""
     terms = (F.col(name) * float(weight) for name, weight in zip(features, weights, strict=True))
     return sum(terms, F.lit(intercept))

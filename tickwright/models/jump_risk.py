@@ -25,7 +25,14 @@ from tickwright.operators.market import a_minute_earlier
 from tickwright.operators.ordered import long_trailing_mean, preceding, with_nearby
 from tickwright.sources.scratch import materialize
 
-_FEATURES = ("last_surge", "peak_surge", "recent_surges", "recent_jumps", "longer_range")
+# Each feature, with the step to which it is rounded.
+_FEATURES = {
+    "last_surge": 0.25,
+    "peak_surge": 0.25,
+    "recent_surges": 1.0,
+    "recent_jumps": 1.0,
+    "longer_range": 0.01,
+}
 _LONGER_SPAN = 30 * MINUTE
 # Volumes count for at most e**3, about twenty, times more or less than usual.
 _MAX_SURGE = 3.0
@@ -50,20 +57,26 @@ def forecast_jumps(
     The model is a logistic regression on what the symbol did before the minute began: how far its
     volume rose above the usual, how often it jumped, and how wide its bars were. Classes are not
     rebalanced, so the probabilities keep the true rarity of jumps.
+
+    Features are rounded to a grid and equal examples are counted. Fitting and rating, which take
+    many passes, then work on a table whose size does not depend on the number of bars.
     """
     examples = materialize(_examples(bars, cutoff, threshold), "examples")
-    outcomes = examples.groupBy(is_training(cutoff), "jumped").count().collect()
-    counts = {(trained_on, jumped): count for trained_on, jumped, count in outcomes}
+    counted = examples.groupBy(is_training(cutoff).alias("trains"), "jumped", *_FEATURES).count()
+    cells = materialize(counted, "cells")
+    outcomes = cells.groupBy("trains", "jumped").sum("count").collect()
+    counts = {(trains, jumped): count for trains, jumped, count in outcomes}
     jumps, others = counts.get((True, True), 0), counts.get((True, False), 0)
     if jumps and others:
-        probability = _fit(examples.where(is_training(cutoff)))
+        probability = _fit(cells.where("trains"))
     else:
         probability = F.lit((jumps + 1) / (jumps + others + 2))
     predictions = examples.where(~is_training(cutoff)).select(
         *BAR_KEY, "jumped", probability.alias("jump_probability")
     )
-    can_be_rated = (False, True) in counts and (False, False) in counts
-    return JumpRisk(predictions, _area_under_roc(predictions) if can_be_rated else None)
+    if (False, True) in counts and (False, False) in counts:
+        return JumpRisk(predictions, _area_under_roc(cells.where("NOT trains"), probability))
+    return JumpRisk(predictions, None)
 
 
 def _examples(bars: DataFrame, cutoff: datetime, threshold: float) -> DataFrame:
@@ -88,20 +101,22 @@ def _examples(bars: DataFrame, cutoff: datetime, threshold: float) -> DataFrame:
             "longer_range": long_trailing_mean(F.col("range"), window, _LONGER_SPAN),
         }
 
+    rounded = [(F.rint(F.col(name) / step) * step).alias(name) for name, step in _FEATURES.items()]
     return (
         with_nearby(known, ["symbol"], "window_start", history, behind=_LONGER_SPAN)
         .where("follows_a_bar")
-        .select(*BAR_KEY, "jumped", *_FEATURES)
+        .select(*BAR_KEY, "jumped", *rounded)
         .fillna(0.0, list(_FEATURES))
     )
 
 
 def _fit(training: DataFrame) -> Column:
-    regression = LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5)
+    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=50, tol=1e-5)
     model = regression.fit(as_examples(training, _FEATURES, F.col("jumped")))
     return 1 / (1 + F.exp(-linear_score(_FEATURES, model.coefficients.toArray(), model.intercept)))
 
 
-def _area_under_roc(predictions: DataFrame) -> float:
-    labelled = predictions.withColumn("label", F.col("jumped").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="jump_probability").evaluate(labelled)
+def _area_under_roc(held_out: DataFrame, probability: Column) -> float:
+    rated = held_out.withColumns({"score": probability, "label": F.col("jumped").cast("double")})
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count")
+    return evaluator.evaluate(rated)

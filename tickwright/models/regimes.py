@@ -1,98 +1,149 @@
-"""Telling each symbol's calm phases from its turbulent ones."""
+"""Telling each symbol's calm phases from its turbulent ones.
 
+A symbol is taken to switch between two hidden states, in each of which the ranges of its bars
+are log-normal (a Markov switching model; Hamilton, 1989). How wide each state's bars are and how
+long it lasts are both learned, so a lone jump does not pass for the start of a phase.
+
+Each symbol gets a model per period of a few weeks. That lets it change over time, and bounds what
+a task holds of one symbol by the minutes in a period.
+"""
+
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import MINUTE
-from tickwright.functions.measures import clamp, price_range
+from tickwright.functions.clock import DAY, micros, period_number
+from tickwright.functions.measures import price_range
 from tickwright.operators.alerts import JUMP_THRESHOLD
-from tickwright.operators.bars import BAR_KEY
-from tickwright.operators.ordered import long_trailing_mean, with_nearby
-from tickwright.sources.scratch import materialize
 
-# Ranges count from one basis point up to a price jump, so a bad print cannot swamp a phase.
+_FITTED = """symbol string, start long, price_range double, turbulence double,
+    expected_turbulence double, calm_range double, turbulent_range double, phase_bars double"""
+
+# Ranges count from one basis point up to a price jump, so a bad print cannot swamp a state.
 _RANGE_LIMITS = (1e-4, JUMP_THRESHOLD)
-# Volatilities within one percent of each other share a level, of which there are some 600.
-_LEVELS_PER_LOG_UNIT = 100
+# One bar changes the log odds of turbulence by at most this much.
+_MAX_EVIDENCE = 30.0
+_FITTING_STEPS = 20
+_SERIES_PER_FIT = 128
 
 
 def label_regimes(
     bars: DataFrame,
-    span: timedelta = 15 * MINUTE,
-    min_bars: int = 15,
-    min_contrast: float = 1.5,
+    period: timedelta = 28 * DAY,
+    min_contrast: float = 2.0,
     threshold_multiple: float = 5.0,
 ) -> DataFrame:
     """Label every distinct bar ``"calm"`` or ``"turbulent"``, with a jump threshold to suit.
 
-    A bar's ``volatility`` is the root mean square range of the ``span`` before it, so it is known
-    when the minute begins. Each symbol's log volatilities are split in two where the two groups
-    are most distinct (Otsu, 1979), which is the exact optimum of two-means. A symbol stays calm
-    throughout unless both groups have ``min_bars`` and differ by a factor of ``min_contrast``.
+    ``turbulence`` is the probability of the turbulent state, in hindsight. ``calm_range`` and
+    ``turbulent_range`` are the states' typical ranges, at least a factor of ``min_contrast``
+    apart, and ``phase_bars`` is how long turbulence lasts on average.
 
-    ``jump_threshold`` is ``threshold_multiple`` times the typical volatility of the bar's regime,
-    and ``is_jump`` says whether the bar's own range exceeds it.
+    ``jump_threshold`` is ``threshold_multiple`` times the range that the model expects from the
+    day's earlier bars, and ``is_jump`` says whether the bar's own range exceeds it.
     """
-    limited = clamp(F.col("price_range"), *_RANGE_LIMITS)
-
-    def volatility(window: WindowSpec) -> dict[str, Column]:
-        return {"volatility": F.sqrt(long_trailing_mean(limited * limited, window, span))}
-
-    real_range = F.when(F.col("low_price") > 0, price_range())
-    ranges = bars.select(*BAR_KEY, real_range.alias("price_range"))
-    measured = materialize(
-        with_nearby(ranges, ["symbol"], "window_start", volatility, behind=span), "volatility"
-    ).withColumn("level", F.round(F.ln("volatility") * _LEVELS_PER_LOG_UNIT).cast("long"))
-    splits = materialize(_learn_splits(measured, min_bars, min_contrast), "splits")
-
-    is_turbulent = F.col("level") > F.col("calm_up_to")
-    typical = F.when(is_turbulent, F.col("turbulent")).otherwise(F.col("calm"))
-    threshold = F.coalesce(typical * threshold_multiple, F.lit(JUMP_THRESHOLD))
-    return measured.join(splits, "symbol", "left").select(
-        *BAR_KEY,
+    point = F.struct(
+        F.unix_micros("window_start").alias("starts"),
+        F.when(F.col("low_price") > 0, price_range()).alias("ranges"),
+    )
+    fitted = (
+        bars.groupBy("symbol", period_number("window_start", period))
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .select("symbol", "points.starts", "points.ranges")
+        .mapInPandas(partial(_fit_frames, min_contrast=min_contrast), _FITTED)
+    )
+    calm, turbulent = F.col("calm_range"), F.col("turbulent_range")
+    threshold = (calm + (turbulent - calm) * F.col("expected_turbulence")) * threshold_multiple
+    return fitted.select(
+        "symbol",
+        F.timestamp_micros("start").alias("window_start"),
         "price_range",
-        "volatility",
-        F.when(is_turbulent, "turbulent").otherwise("calm").alias("regime"),
-        typical.alias("regime_volatility"),
-        threshold.alias("jump_threshold"),
+        F.when(F.col("turbulence") > 0.5, "turbulent").otherwise("calm").alias("regime"),
+        "turbulence",
+        calm,
+        turbulent,
+        "phase_bars",
+        F.coalesce(threshold, F.lit(JUMP_THRESHOLD)).alias("jump_threshold"),
         F.coalesce(F.col("price_range") > threshold, F.lit(False)).alias("is_jump"),
     )
 
 
-def _learn_splits(measured: DataFrame, min_bars: int, min_contrast: float) -> DataFrame:
-    """Each symbol's highest calm level and its two typical volatilities, from a histogram."""
-    symbol = Window.partitionBy("symbol")
-    up_to_here = symbol.orderBy("level")
-    bars, mass = F.sum("count"), F.sum(F.col("level") * F.col("count"))
-    below, above = bars.over(up_to_here), bars.over(symbol) - bars.over(up_to_here)
-
-    def typical(total: Column, count: Column) -> Column:
-        return F.exp(F.try_divide(total, count) / _LEVELS_PER_LOG_UNIT)
-
-    cuts = (
-        measured.where(F.col("level").isNotNull())
-        .groupBy("symbol", "level")
-        .count()
-        .withColumns(
-            {
-                "below": below,
-                "above": above,
-                "calm": typical(mass.over(up_to_here), below),
-                "turbulent": typical(mass.over(symbol) - mass.over(up_to_here), above),
-            }
-        )
-    )
-    contrast = F.ln(F.col("turbulent") / F.col("calm"))
-    distinctness = contrast * contrast * F.col("below") * F.col("above")
-    candidate = F.when(
-        F.least("below", "above") >= min_bars, F.struct(distinctness, "level", "calm", "turbulent")
-    )
-    best = F.max(candidate)
-    split = F.when(best["turbulent"] >= best["calm"] * min_contrast, best)
-    return cuts.groupBy("symbol").agg(
-        split["level"].alias("calm_up_to"),
-        F.coalesce(split["calm"], typical(mass, bars)).alias("calm"),
-        split["turbulent"].alias("turbulent"),
-    )
+def _fit_frames(frames: Iterable[pd.DataFrame], min_contrast: float) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for first in range(0, len(frame), _SERIES_PER_FIT):
+            part = frame.iloc[first : first + _SERIES_PER_FIT]
+            series = np.repeat(np.arange(len(part)), part["starts"].map(len))
+            starts, ranges = (np.concatenate(part[name].tolist()) for name in ("starts", "ranges"))
+            symbols = part["symbol"].to_numpy()[series]
+            fit = _fit(series, starts // micros(DAY), ranges, min_contrast)
+            yield pd.DataFrame({"symbol": symbols, "start": starts, "price_range": ranges, **fit})
+
+
+def _fit(
+    series: np.ndarray, day: np.ndarray, ranges: np.ndarray, min_contrast: float
+) -> dict[str, np.ndarray]:
+    """Expectation maximization for several series at once; every array has one entry per bar."""
+
+    def ratio(amounts: np.ndarray, weights: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+        """Each series' amounts per weight, as if it had one more bar that equals ``prior``."""
+        total, weight = np.bincount(series, amounts)[series], np.bincount(series, weights)[series]
+        return (total + prior) / (weight + 1)
+
+    known, contrast = ~np.isnan(ranges), np.log(min_contrast)
+    width = np.where(known, np.log(ranges.clip(*_RANGE_LIMITS)), 0.0)
+    usual = np.log(ratio(np.exp(width) * known, known, _RANGE_LIMITS[0]))
+    follows = np.r_[False, (np.diff(series) == 0) & (np.diff(day) == 0)]
+    now = (width > usual + contrast) * known.astype(float)
+    stayed = now * np.roll(now, 1) * follows
+
+    for _ in range(_FITTING_STEPS):
+        calm = ratio((1 - now) * width, (1 - now) * known, usual)
+        turbulent = np.maximum(ratio(now * width, now * known, calm + contrast), calm + contrast)
+        scatter = (1 - now) * (width - calm) ** 2 + now * (width - turbulent) ** 2
+        variance = ratio(scatter * known, known, 1.0)
+        before = np.roll(now, 1) * follows
+        stay = ratio(stayed, before, 0.5)
+        enter = ratio(now * follows - stayed, follows - before, 0.01)
+
+        evidence = known * (turbulent - calm) * (width - (calm + turbulent) / 2) / variance
+        odds_factor = np.exp(evidence.clip(-_MAX_EVIDENCE, _MAX_EVIDENCE))
+        expected, now, stayed = _infer_states(odds_factor, enter, stay, follows)
+
+    has_ranges = np.bincount(series, known)[series] > 0
+    return {
+        "turbulence": now.clip(0, 1),
+        "expected_turbulence": expected,
+        "calm_range": np.where(has_ranges, np.exp(calm), np.nan),
+        "turbulent_range": np.where(has_ranges, np.exp(turbulent), np.nan),
+        "phase_bars": 1 / (1 - stay),
+    }
+
+
+def _infer_states(
+    odds_factor: np.ndarray, enter: np.ndarray, stay: np.ndarray, follows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chances of turbulence: foreseen, in hindsight, and in both a bar and the one before.
+
+    All days are walked side by side, once forwards and once backwards (Kim, 1994).
+    """
+    expected, seen = enter / (enter + 1 - stay), np.empty_like(enter)
+    has_next = np.r_[follows[1:], False]
+    steps = [np.flatnonzero(~follows)]
+    while (bars := steps[-1]).size:
+        weight = expected[bars] * odds_factor[bars]
+        seen[bars] = weight / (weight + 1 - expected[bars])
+        later = bars[has_next[bars]] + 1
+        expected[later] = enter[later] + (stay[later] - enter[later]) * seen[later - 1]
+        steps.append(later)
+
+    now, stayed = seen.copy(), np.zeros_like(seen)
+    for bars in reversed(steps[1:]):
+        stayed[bars] = seen[bars - 1] * stay[bars] * now[bars] / expected[bars]
+        left = seen[bars - 1] * (1 - stay[bars]) * (1 - now[bars]) / (1 - expected[bars])
+        now[bars - 1] = stayed[bars] + left
+    return expected, now, stayed

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import DAY, MINUTE, utc_minute_of_day
 from tickwright.operators.bars import BAR_KEY
+from tickwright.operators.joins import look_up
 from tickwright.sources.scratch import materialize
 
 _MINUTES = DAY // MINUTE
@@ -44,7 +45,7 @@ def expected_volumes(volumes: DataFrame) -> DataFrame:
     bar_count = F.aggregate("cells.bars", F.lit(0.0), lambda total, bars: total + bars)
     sizes = symbols.select("symbol", (residuals / bar_count).alias("symbol_effect"))
     expected = F.exp(F.col("symbol_effect") + minute_effects[F.col("minute")])
-    return bars.join(materialize(sizes, "sizes"), "symbol").select(
+    return look_up(bars, sizes, ["symbol"]).select(
         *BAR_KEY, "total_volume", expected.alias("expected_volume")
     )
 

@@ -28,15 +28,16 @@ def smoothed_baseline(volumes: DataFrame, weight: float = 1 / 3) -> DataFrame:
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     terms = (
         volumes.withColumn("block", period_number("window_start", block))
+        # The join below would add this filter to one side only, and both would scan the bars.
+        .where(F.col("block").isNotNull())
         .withColumn("position", F.row_number().over(in_block))
         .withColumn("term", weight * F.col("total_volume") / F.pow(decay, "position"))
     )
     level = F.pow(decay, F.col("position") - 1) * (F.col("entry") + F.col("earlier_terms"))
     has_past = (F.col("block_number") > 0) | (F.col("position") > 1)
-    return (
-        terms.withColumn("earlier_terms", F.coalesce(F.sum("term").over(before), F.lit(0.0)))
-        .join(_entry_levels(terms, decay), ["symbol", "block"])
-        .select(*BAR_KEY, "total_volume", F.when(has_past, level).alias("baseline_volume"))
+    summed = terms.withColumn("earlier_terms", F.coalesce(F.sum("term").over(before), F.lit(0.0)))
+    return summed.join(_entry_levels(terms, decay), ["symbol", "block"]).select(
+        *BAR_KEY, "total_volume", F.when(has_past, level).alias("baseline_volume")
     )
 
 

@@ -23,6 +23,7 @@ from tickwright.operators.baselines import with_batched_baseline, with_trailing_
 from tickwright.operators.charts import candles
 from tickwright.operators.ordered import first_rows, with_nearby
 from tickwright.operators.ticks import placed_ticks
+from tickwright.sources.scratch import materialize
 
 SWEPT_JUMP_PERCENTS = (1, 2, 3, 5, 8, 10)
 SWEPT_VOLUME_PERCENTS = (150, 200, 300, 500, 1000)
@@ -152,6 +153,7 @@ def baseline_disagreement(
     calendar: TradingCalendar = VIETNAM,
 ) -> DataFrame:
     """For each day, how many distinct bars alert under both kinds of baseline, or only one."""
+    bars = materialize(bars.select(*BAR_KEY, "total_volume"), "bars")
     judged = {
         "trailing": with_trailing_baseline(bars, rules.baseline_span),
         "anchored": with_batched_baseline(bars, batch_width, rules.baseline_span),

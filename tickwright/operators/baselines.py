@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import DAY, MINUTE, period_number, shifted, time_into
 from tickwright.functions.measures import median_of_sorted
 from tickwright.operators.bars import BAR_KEY
-from tickwright.operators.joins import join_on
+from tickwright.operators.joins import look_up
 from tickwright.operators.ordered import preceding, with_nearby
 from tickwright.operators.skew import MAX_BLOCK_ROWS, by_crowding
-from tickwright.sources.scratch import materialize
 
 BASELINE_SPAN = 5 * MINUTE
 
@@ -50,7 +49,7 @@ def with_stored_baseline(
     """Give every stored row its trailing baseline, where repeated rows each count and all stay."""
 
     def by_minute(crowded: DataFrame) -> DataFrame:
-        return join_on(crowded, _trailing_mean(_minute_volumes(crowded), span), BAR_KEY)
+        return look_up(crowded, _trailing_mean(_minute_volumes(crowded), span), BAR_KEY)
 
     by_row = partial(with_trailing_baseline, span=span)
     return by_crowding(rows, period_number("window_start", DAY), by_row, by_minute, max_block_rows)
@@ -118,24 +117,34 @@ def with_anchored_baseline(
 
 
 def with_batched_baseline(
-    rows: DataFrame, batch_width: timedelta, span: timedelta = BASELINE_SPAN
+    rows: DataFrame,
+    batch_width: timedelta,
+    span: timedelta = BASELINE_SPAN,
+    max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
-    """:func:`with_anchored_baseline` for a whole table at once, cut into batches by the clock.
-
-    Rows whose symbol has no baseline for their batch are dropped.
-    """
-    batch = period_number("window_start", batch_width)
+    """:func:`with_anchored_baseline` for a whole table at once, cut into batches by the clock."""
+    keys, batch = ["symbol", "_batch"], period_number("window_start", batch_width)
     anchors = rows.groupBy(batch.alias("_batch")).agg(F.max("window_start").alias("_anchor"))
     reachable = F.sequence(batch, period_number(shifted("window_start", span), batch_width))
-    baselines = (
-        rows.where(F.col("symbol").isNotNull())
-        .withColumn("_batch", F.explode(reachable))
-        .join(materialize(anchors, "anchors"), "_batch")
-        .where(in_lookback(F.col("_anchor"), span))
-        .groupBy("symbol", "_batch")
-        .agg(F.avg("total_volume").alias("baseline_volume"))
-    )
-    return join_on(rows.withColumn("_batch", batch), baselines, ["symbol", "_batch"]).drop("_batch")
+    is_own, is_history = F.col("_batch") == batch, in_lookback(F.col("_anchor"), span)
+    mean = F.avg(F.when(is_history, _history_volume()))
+
+    def in_batches(some: DataFrame) -> DataFrame:
+        """Each row in its own batch, and in any later one whose history it is part of."""
+        spread = some.withColumn("_batch", F.explode(reachable))
+        return look_up(spread, anchors, ["_batch"]).where(is_own | is_history)
+
+    def by_row(ordinary: DataFrame) -> DataFrame:
+        baseline = mean.over(Window.partitionBy(*keys))
+        judged = in_batches(ordinary).withColumn("baseline_volume", baseline)
+        return judged.where(is_own).drop("_anchor")
+
+    def by_batch(crowded: DataFrame) -> DataFrame:
+        baselines = in_batches(crowded).groupBy(*keys).agg(mean.alias("baseline_volume"))
+        return look_up(crowded.withColumn("_batch", batch), baselines, keys)
+
+    day = period_number("window_start", DAY)
+    return by_crowding(rows, day, by_row, by_batch, max_block_rows).drop("_batch")
 
 
 def with_time_of_day_baseline(volumes: DataFrame, days: int = 14) -> DataFrame:

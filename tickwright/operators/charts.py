@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import DAY, MINUTE, floor_div, micros, period_number, period_start
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.bars import BAR_KEY, tick_count, with_window_start
-from tickwright.operators.joins import join_on
+from tickwright.operators.joins import look_up
 from tickwright.operators.ordered import with_running_totals
 from tickwright.operators.skew import MAX_BLOCK_ROWS, by_crowding
 from tickwright.operators.ticks import priced_ticks
@@ -133,7 +133,7 @@ def with_day_vwap(
             F.sum("volume").alias("day_volume"), F.sum(turnover).alias("day_turnover")
         )
         running = accumulate(sums, F.col("day_volume"), F.col("day_turnover"))
-        return join_on(trades, running, instant)
+        return look_up(trades, running, instant)
 
     real = priced_ticks(ticks).where(F.col("volume") > 0).select(*columns)
     return by_crowding(real, block, by_trade, by_instant, max_block_rows).select(

@@ -9,9 +9,9 @@ from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.alerts import JUMP_THRESHOLD, is_price_jump
 from tickwright.operators.bars import BAR_KEY, build_bars, with_window_start
 from tickwright.operators.charts import close_price, open_price
+from tickwright.operators.joins import look_up
 from tickwright.operators.ordered import with_nearby
 from tickwright.operators.ticks import in_trading_session, priced_ticks
-from tickwright.sources.scratch import materialize
 
 
 def rolling_jumps(ticks: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFrame:
@@ -22,12 +22,10 @@ def rolling_jumps(ticks: DataFrame, threshold: float = JUMP_THRESHOLD) -> DataFr
     extreme from the front and one from the back, so the cost does not grow with the tick rate.
     """
     priced = priced_ticks(ticks)
-    suspects = materialize(_suspect_minutes(priced, threshold), "minutes")
+    sources = with_window_start(priced).withColumnRenamed("window_start", "source_start")
     is_own, price = F.col("source_start") == F.col("window_start"), F.col("price")
     overlaid = (
-        with_window_start(priced)
-        .withColumnRenamed("window_start", "source_start")
-        .join(suspects, ["symbol", "source_start"])
+        look_up(sources, _suspect_minutes(priced, threshold), ["symbol", "source_start"])
         .groupBy(*BAR_KEY, "seen_by_bar", time_into("event_time", MINUTE).alias("offset"))
         .agg(
             F.max(F.when(is_own, F.col("event_time"))).alias("event_time"),

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.sources.scratch import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a value takes in a join's hash table, at most, besides the characters of a string.
+_BYTES_PER_VALUE = 32
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,3 +23,24 @@ def join_on(
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """:func:`join_on` for any number of rows, and a ``lookup`` that has only a few per key.
+
+    Spark judges a side by its files, where millions of repeated rows take next to no room, and
+    would broadcast them. Here ``rows`` are never broadcast, and the lookup only once it has been
+    measured. If it is too large, both sides are shuffled.
+    """
+    table = materialize(lookup, "lookup")
+    texts = (F.octet_length(name) for name, kind in table.dtypes if kind == "string")
+    fixed = F.count("*") * len(table.columns) * _BYTES_PER_VALUE
+    size = sum(part or 0 for part in table.agg(fixed, *map(F.sum, texts)).first())
+    strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
+    return join_on(rows, table.hint(strategy), keys, how)

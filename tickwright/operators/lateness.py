@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.clock import MINUTE, SECOND, floor_div, period_number, shifted
 from tickwright.operators.bars import BAR_KEY, with_window_start
+from tickwright.operators.joins import look_up
 from tickwright.operators.ticks import decode_messages
 from tickwright.sources.scratch import materialize
 
@@ -96,7 +97,7 @@ def _with_newest_before(rows: DataFrame) -> DataFrame:
     marks = batches.unionByName(blocks, allowMissingColumns=True).select(
         "batch", newest_earlier(within).alias("newest_before")
     )
-    return rows.join(materialize(marks, "watermarks"), "batch")
+    return look_up(rows, marks, ["batch"])
 
 
 def _is_late(lateness: timedelta) -> Column:

@@ -10,7 +10,7 @@ from tickwright.functions.measures import price_range, relative_change
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.alerts import JUMP_THRESHOLD, is_price_jump
 from tickwright.operators.bars import BAR_KEY, build_bars, tick_count, with_window_start
-from tickwright.operators.joins import join_on
+from tickwright.operators.joins import join_on, look_up
 from tickwright.operators.ordered import with_running_totals
 from tickwright.operators.ticks import placed_ticks
 from tickwright.sources.scratch import materialize
@@ -82,8 +82,8 @@ def _judged_prices(prints: DataFrame, tolerance: float) -> DataFrame:
         .where(F.col("tick_count") >= _MIN_TICKS_FOR_MEDIAN)
         .where(exceeds(high - low, low) | exceeds(high - low, high))
     )
-    suspects = materialize(prints.join(materialize(wide_minutes, "minutes"), [*BAR_KEY]), "ticks")
-    judged = join_on(suspects, _median_prices(suspects), BAR_KEY)
+    suspects = materialize(look_up(prints, wide_minutes, BAR_KEY), "ticks")
+    judged = look_up(suspects, _median_prices(suspects), BAR_KEY)
     return judged.withColumn("is_stray", exceeds(F.col("price") - median, median))
 
 

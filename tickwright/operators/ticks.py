@@ -46,10 +46,9 @@ def decode_messages(messages: DataFrame, payload: StructType = schemas.TRADE_PAY
 
 def encode_ticks(ticks: DataFrame) -> DataFrame:
     """One message per tick, keyed by symbol, with ``bid`` and ``ask`` if the ticks have them."""
-    columns = {name: _COLUMN_NAMES.get(name, name) for name in schemas.QUOTE_PAYLOAD.names}
-    fields = [
-        F.col(column).alias(name) for name, column in columns.items() if column in ticks.columns
-    ]
+    absent = {"bid", "ask"} - set(ticks.columns)
+    sent = (name for name in schemas.QUOTE_PAYLOAD.names if name not in absent)
+    fields = [F.col(_COLUMN_NAMES.get(name, name)).alias(name) for name in sent]
     return ticks.select(
         F.col("symbol").cast("binary").alias("msg_key"), to_payload(*fields).alias("msg_value")
     )

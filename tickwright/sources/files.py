@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
@@ -33,12 +34,6 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     system, location = locate(spark, path)
@@ -81,3 +76,10 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(path)
     if not system.rename(draft, location):
         raise OSError(f"could not rename {draft} to {path}")
+
+
+def first_choice(spark: SparkSession, path: str, choose: Callable[[], Any]) -> Any:
+    """What a small JSON file records; the first caller's choice is what creates it."""
+    if not exists(spark, path):
+        create_json(spark, path, choose())
+    return read_json(spark, path)

@@ -24,13 +24,15 @@ from tickwright.sources.tables import Layout, Slice, Table, slices_of
 log = logging.getLogger(__name__)
 
 _STAGING_ATTEMPTS = 3
+# Without a limit, PostgreSQL hands a task its whole result at once.
+_ROWS_PER_FETCH = 10_000
 # SQLSTATE codes for a missing table or schema: PostgreSQL, Derby (two), MySQL and H2.
 _NO_SUCH_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 
 
 @dataclass(frozen=True)
 class JdbcTable(Table):
-    """A database table, created on the first write if it is missing.
+    """A database table; if missing, the first write creates it with an index on ``window_start``.
 
     ``properties`` are Spark's JDBC options, such as ``user`` and ``password``. ``column_names``
     gives the table's own name for each column that it names differently from the layout.
@@ -54,7 +56,7 @@ class JdbcTable(Table):
         if not slices or not self._exists(spark, self.name):
             return no_rows(spark, self.layout.schema)
         hours = self._hour_conditions(spark, slices)
-        rows = spark.read.jdbc(
+        rows = spark.read.option("fetchsize", _ROWS_PER_FETCH).jdbc(
             self.url, self.name, predicates=hours, properties=dict(self.properties)
         )
         columns = [
@@ -80,7 +82,7 @@ class JdbcTable(Table):
             if not expected:
                 return
             if not self._exists(spark, self.name):
-                self._write(no_rows(spark, renamed.schema), self.name)
+                self._create(no_rows(spark, renamed.schema))
             columns = ", ".join(self._quoted(spark, name) for name in names)
             start = self._quoted(spark, "window_start")
             with self._staged(renamed, expected) as staging, self._transaction(spark) as statement:
@@ -92,6 +94,13 @@ class JdbcTable(Table):
                     f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
                 )
 
+    def _create(self, empty: DataFrame) -> None:
+        spark, index = empty.sparkSession, f"{self.name.rpartition('.')[2]}_by_start"
+        self._write(empty, self.name)
+        with self._transaction(spark) as statement:
+            start = self._quoted(spark, "window_start")
+            statement.execute(f"CREATE INDEX {index} ON {self.name} ({start})")
+
     @contextmanager
     def _staged(self, rows: DataFrame, expected: int) -> Iterator[str]:
         """The name of a new table that holds each row once; it is dropped after the block."""

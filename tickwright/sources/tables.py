@@ -110,8 +110,8 @@ class Table(ABC):
             with cached(rows):
                 self.insert_missing(rows, slices_of(rows))
         elif slices:
-            stored = self.read_slices(rows.sparkSession, slices)
-            self.append(join_on(rows, stored, self.layout.key, "left_anti"))
+            stored = self.read_slices(rows.sparkSession, slices).select(*self.layout.key)
+            self.append(join_on(rows, stored.distinct(), self.layout.key, "left_anti"))
 
     def _overlay(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         columns = self.layout.schema.names

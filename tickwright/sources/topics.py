@@ -101,9 +101,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "latest") -> DataFrame:
         messages, record = self._all_messages(spark), f"{checkpoint}/topic-start.json"
-        if not files.exists(spark, record):
-            files.create_json(spark, record, self._first_receipt(spark, start))
-        first = files.read_json(spark, record)
+        first = files.first_choice(spark, record, lambda: self._first_receipt(spark, start))
         if first is None:
             return messages
         return messages.where(F.col("received_at") >= F.timestamp_micros(F.lit(first)))

@@ -14,6 +14,7 @@ from tickwright.functions.clock import MINUTE, ZERO
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, counts_by_type
 from tickwright.operators.ticks import decode_messages, in_trading_session
+from tickwright.sources import files
 from tickwright.sources.dataset import stream_parquet
 from tickwright.sources.tables import Table
 from tickwright.sources.topics import Start, Topic, check_start
@@ -26,6 +27,7 @@ from tickwright.streaming.archives import (
 )
 from tickwright.streaming.bars import LATENESS, closed_bars
 from tickwright.streaming.control import StreamGroup, StreamSettings
+from tickwright.streaming.sinks import CheckpointMismatch
 
 # How often per trigger interval a chained stream looks for the output of the one before it.
 _LOOKS = 6
@@ -67,6 +69,10 @@ class Monitor:
 
     def start(self, spark: SparkSession) -> StreamGroup:
         """Start the three streams; chained streams without a trigger run one after the other."""
+        fixed = {"chained": self.chained, "bar_seconds": self.bar_width.total_seconds()}
+        first = files.first_choice(spark, f"{self.settings.checkpoint}/monitor.json", lambda: fixed)
+        if first != fixed:
+            raise CheckpointMismatch(f"{self.settings.checkpoint} is for {first}, not {fixed}")
         return StreamGroup(self._start_each(spark))
 
     def run(self, spark: SparkSession, until: datetime | None = None) -> None:

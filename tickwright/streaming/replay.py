@@ -10,16 +10,17 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.sources import files
-from tickwright.sources.dataset import TABLES, stream_parquet, table_path
+from tickwright.sources.dataset import TABLES, read_table, stream_parquet, table_path
 from tickwright.sources.scratch import new_folder
 from tickwright.sources.topics import FolderTopic, Topic
 from tickwright.streaming.control import StreamSettings, run_to_end
 from tickwright.streaming.sinks import to_parquet
 
-# How many bytes of a recording make one state partition, and how many one may hold on the heap.
-_BYTES_PER_STATE_PARTITION = 128 * 2**20
-_MAX_HEAP_PARTITION_BYTES = 32 * 2**20
+# How many rows of a recording make one state partition, and how many one may hold on the heap.
+_ROWS_PER_STATE_PARTITION = 4_000_000
+_MAX_HEAP_PARTITION_ROWS = 500_000
+# Beyond this, the partitions' files and shuffle blocks cost more than larger partitions do.
+_MAX_STATE_PARTITIONS = 50_000
 # Spark never lists a file whose name starts with a dot.
 _NO_FILE = ".none"
 
@@ -38,14 +39,14 @@ class Replay:
         self.recording, self.schema = table_path(data_dir, table), TABLES[table]
         self.work_dir = work_dir or new_folder(spark, "replay")
         # Spark cannot resize state while a stream runs, but a recording's size is known up front.
-        size = files.size_in_bytes(spark, self.recording)
-        cores = spark.sparkContext.defaultParallelism
-        partitions = max(math.ceil(size / _BYTES_PER_STATE_PARTITION), cores)
+        rows = read_table(spark, data_dir, table).count()
+        wanted = min(math.ceil(rows / _ROWS_PER_STATE_PARTITION), _MAX_STATE_PARTITIONS)
+        partitions = max(wanted, spark.sparkContext.defaultParallelism)
         self.settings = StreamSettings(
             checkpoint=self.path("checkpoint"),
             trigger=None,
             state_partitions=partitions,
-            state_on_disk=size / partitions > _MAX_HEAP_PARTITION_BYTES,
+            state_on_disk=rows / partitions > _MAX_HEAP_PARTITION_ROWS,
         )
 
     def path(self, name: str) -> str:

@@ -14,7 +14,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 class CheckpointMismatch(RuntimeError):
-    """A stream was about to start with a checkpoint that does not belong to its output."""
+    """A stream was about to start with a checkpoint made for another output or other settings."""
 
 
 def to_parquet(
