@@ -16,6 +16,7 @@ from tickwright.jobs.archive_care import DailyTotals, EventDayArchive, TieredArc
 from tickwright.jobs.screening import ScreenedMessages
 from tickwright.operators.alerts import DEFAULT_RULES, HIGH_VOLUME
 from tickwright.plans.catalog import PLANS
+from tickwright.sources.dataset import TABLES
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "site.toml"
 NEXT_DAY = 1440
@@ -78,6 +79,9 @@ def test_published_ticks_raise_alerts(spark, site, tmp_path, caplog, capsys):
     assert "tick_archive, batch 0: 3 rows" in caplog.text
     main(["status", site])
     assert "|3|2|2|0|1|" in capsys.readouterr().out.replace(" ", "")
+    main(["export", site, f"{tmp_path}/data"])
+    assert_rows(PLANS["summary_alerts"](spark, f"{tmp_path}/data"), rows_of(raised))
+    assert {path.stem for path in (tmp_path / "data").iterdir()} == set(TABLES)
     screened = ScreenedMessages(f"{tmp_path}/screened")
     assert rows_of(screened.clean(spark), "volume") == [(10,), (40,)]
     [(status, value)] = rows_of(screened.quarantine(spark), "status", "msg_value")

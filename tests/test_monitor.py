@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import Inbox, at, messages, payload
 from tests.comparison import assert_rows
 from tickwright import schemas
-from tickwright.functions.clock import SECOND
+from tickwright.functions.clock import DAY, MINUTE, SECOND
+from tickwright.operators.alerts import AlertRules
+from tickwright.sources.jdbc import JdbcTable
 from tickwright.sources.tables import ALERTS, SUMMARY, FolderTable
 from tickwright.sources.topics import FolderTopic
 from tickwright.streaming.monitor import Monitor
@@ -64,6 +66,24 @@ def test_a_live_run_starts_at_the_newest_message_and_resumes(spark, inbox, monit
     )
 
 
+def test_catching_up_and_live_runs_take_turns_on_one_database(spark, inbox, monitor, database_url):
+    catching_up = replace(
+        monitor,
+        summary=JdbcTable(database_url, "stock_summary", SUMMARY),
+        alerts=JdbcTable(database_url, "stock_alerts", ALERTS),
+        rules=AlertRules(baseline="anchored"),
+    )
+    live = replace(catching_up, settings=replace(monitor.settings, trigger=SECOND / 2))
+    inbox.deliver(messages(QUIET_MINUTE))
+    catching_up.run(spark)
+    inbox.deliver(messages(WILD_MINUTE[:1]))
+    with live.start(spark) as streams:
+        streams.catch_up()
+    inbox.deliver(messages(WILD_MINUTE[1:]))
+    catching_up.run(spark)
+    assert_rows(live.sink_counts(spark), [("A", 3, 2, 2, 1, 1), ("B", 2, 1, 1, 0, 0)])
+
+
 def test_ticks_outside_trading_hours_can_be_kept_out_of_bars(spark, inbox, monitor, capsys):
     inbox.deliver(messages([payload("EARLY", at(-1)), *WILD_MINUTE]))
     replace(monitor, trading_hours_only=True, show_batches=True).run(spark)
@@ -73,6 +93,15 @@ def test_ticks_outside_trading_hours_can_be_kept_out_of_bars(spark, inbox, monit
     assert "Batch 1, alerts: 1" in printed and "Batch 0" not in printed
 
 
+def test_a_tick_from_the_future_need_not_make_all_others_late(spark, inbox, monitor):
+    guarded = replace(monitor, max_ahead=MINUTE)
+    for batch in ([payload("AHEAD", datetime.now(UTC) + DAY)], QUIET_MINUTE):
+        inbox.deliver(messages(batch))
+        guarded.run(spark)
+    expected = [("A", 1, 1, 1, 0, 0), ("B", 1, 0, 0, 0, 0), ("AHEAD", 1, 0, 0, 0, 0)]
+    assert_rows(guarded.sink_counts(spark), expected)
+
+
 def test_one_failing_stream_ends_them_all(spark, inbox, monitor, monkeypatch):
     def refuse(rows):
         raise ConnectionError("the database is down")

@@ -18,10 +18,12 @@ from tickwright.jobs import backfill
 from tickwright.jobs.archive_care import DailyTotals, EventDayArchive, TieredArchive
 from tickwright.jobs.screening import ScreenedMessages
 from tickwright.operators.baselines import newest_start
-from tickwright.operators.ticks import encode_ticks
+from tickwright.operators.ticks import decode_messages, encode_ticks
 from tickwright.plans.catalog import PLANS, purpose
+from tickwright.schemas import QUOTE_PAYLOAD
 from tickwright.session import build_session
 from tickwright.sources.console import PREVIEW_ROWS, preview
+from tickwright.sources.dataset import TABLES, table_path
 from tickwright.sources.scratch import cleaned_up
 from tickwright.sources.tables import Table
 from tickwright.streaming.archives import read_bar_archive, read_tick_archive
@@ -127,6 +129,21 @@ def daily_totals(spark: SparkSession, args: Namespace) -> None:
     DailyTotals(args.folder, args.site.calendar).load(_finished_days(spark, args.site))
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the topic and the four stores to a new data set, for the ready-made queries."""
+    site = args.site
+    stores = {
+        "tick_messages": site.topic.read(spark),
+        "tick_archive": read_tick_archive(spark, site.tick_archive),
+        "bar_archive": read_bar_archive(spark, site.bar_archive),
+        "stock_summary": site.summary.read(spark),
+        "stock_alerts": site.alerts.read(spark),
+    }
+    stores["feed_ticks"] = decode_messages(stores["tick_messages"], QUOTE_PAYLOAD)
+    for name, rows in stores.items():
+        rows.select(*TABLES[name].names).write.parquet(table_path(args.data_dir, name))
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data set; print its first rows, or write them all."""
     result = PLANS[args.name](spark, args.data_dir)
@@ -193,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         if command is retain:
             options.add_argument("--keep-days", type=int, default=3, help="days kept as ticks")
 
+    add(export).add_argument("data_dir", help="a new folder for the data set")
     options = add(query, needs_site=False)
     options.add_argument("name", choices=PLANS, metavar="name", help="one of `tickwright queries`")
     options.add_argument("data_dir", help="the folder that holds the data set's tables")

@@ -89,12 +89,14 @@ def _streams(
     state_partitions: int | None = None,
     bar_seconds: float = MINUTE / SECOND,
     lateness_seconds: float = LATENESS / SECOND,
+    max_ahead_seconds: float | None = None,
     **options: Any,
 ) -> dict[str, Any]:
     return {
         "settings": StreamSettings(checkpoint, trigger_seconds * SECOND, state_partitions),
         "bar_width": bar_seconds * SECOND,
         "lateness": lateness_seconds * SECOND,
+        "max_ahead": None if max_ahead_seconds is None else max_ahead_seconds * SECOND,
         **options,
     }
 

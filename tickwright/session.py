@@ -31,8 +31,8 @@ WRITE_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` or ``settings`` name."""
-    chosen = {"spark.app.name": "tickwright", **SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.config(map=chosen).getOrCreate()
+    chosen = {"spark.app.name": "tickwright", **SESSION_SETTINGS, **WRITE_SETTINGS}
+    return SparkSession.builder.config(map=chosen | dict(settings or {})).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

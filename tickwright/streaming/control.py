@@ -25,10 +25,11 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+# A live run's batches are small, so saving their changes is quicker than saving the state.
+_LIVE_ON_DISK = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 # A run that ends when it has caught up may have far more state partitions than fit in memory.
 _CATCHING_UP_ON_DISK = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 # On a local path, and without Hadoop's native library, the default forks a process per rename.
@@ -75,8 +76,7 @@ class StreamSettings:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         if self.state_on_disk:
             settings |= _STATE_ON_DISK
-        if self.state_on_disk and self.trigger is None:
-            settings |= _CATCHING_UP_ON_DISK
+            settings |= _CATCHING_UP_ON_DISK if self.trigger is None else _LIVE_ON_DISK
         if files.is_local(spark, self.checkpoint):
             settings |= _LOCAL_CHECKPOINT
         return settings

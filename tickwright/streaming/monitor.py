@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickwright import schemas
-from tickwright.functions.clock import MINUTE, ZERO
+from tickwright.functions.clock import MINUTE, ZERO, shifted
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, counts_by_type
 from tickwright.operators.ticks import decode_messages, in_trading_session
@@ -39,7 +39,8 @@ class Monitor:
 
     Each has its own checkpoint below that of ``settings`` and resumes on its own, so a slow
     database never holds up the archives. With ``trading_hours_only``, ticks stamped outside the
-    calendar's sessions are archived but form no bars.
+    calendar's sessions are archived but form no bars. So it is with ticks stamped more than
+    ``max_ahead`` in the future, of which a single one would make all later ticks count as late.
 
     By default each stream reads the topic itself, which alerts soonest. With ``chained``, bars
     follow the tick archive and the tables follow the bar archive. Every message is then fetched
@@ -59,6 +60,7 @@ class Monitor:
     rules: AlertRules = DEFAULT_RULES
     calendar: TradingCalendar = VIETNAM
     trading_hours_only: bool = False
+    max_ahead: timedelta | None = None
     chained: bool = False
     show_batches: bool = False
 
@@ -102,20 +104,27 @@ class Monitor:
     def _start_each(self, spark: SparkSession) -> Iterator[StreamingQuery]:
         settings = self.settings
         ticks = decode_messages(self.topic.stream(spark, settings.checkpoint, self.start_from))
-        yield (archiving := archive_ticks(ticks, self.tick_archive, settings.below("tick_archive")))
+        archiving = archive_ticks(ticks, self.tick_archive, settings.below("tick_archive"))
+        yield archiving
         if self.chained:
             ticks = self._output_of(archiving, spark, self.tick_archive, schemas.ARCHIVED_TICK)
             settings = replace(settings, trigger=settings.trigger and settings.trigger / _LOOKS)
 
-        counted = in_trading_session(ticks, self.calendar) if self.trading_hours_only else ticks
-        bars = closed_bars(counted, self.bar_width, self.lateness)
-        yield (archiving := archive_bars(bars, self.bar_archive, settings.below("bar_archive")))
+        bars = closed_bars(self._counted(ticks), self.bar_width, self.lateness)
+        archiving = archive_bars(bars, self.bar_archive, settings.below("bar_archive"))
+        yield archiving
         if self.chained:
             bars = self._output_of(archiving, spark, self.bar_archive, schemas.ARCHIVED_BAR)
 
         recorder = BarRecorder(self.summary, self.alerts, self.rules, self.show_batches)
         yield recorder.follow(bars.drop("archive_date"), settings.below("tables"))
 
+    def _counted(self, ticks: DataFrame) -> DataFrame:
+        if self.max_ahead is not None:
+            latest = shifted(F.current_timestamp(), self.max_ahead)
+            ticks = ticks.where(F.col("event_time") <= latest)
+        return in_trading_session(ticks, self.calendar) if self.trading_hours_only else ticks
+
     def _output_of(
         self, archiving: StreamingQuery, spark: SparkSession, path: str, schema: StructType
     ) -> DataFrame:

@@ -81,8 +81,8 @@ def jumps_after_surges(
 ) -> DataFrame:
     """Pair each volume alert with the symbol's price jumps that start up to ``within`` later.
 
-    The join key includes a time bucket. On the symbol alone, all of a hot symbol's alerts would
-    meet in one task and each be compared with all the others.
+    The join key includes a slot of time. On the symbol alone, all of a hot symbol's alerts
+    would meet in one task and each be compared with all the others.
     """
 
     def starts_of(alert_type: str, name: str) -> DataFrame:
@@ -90,13 +90,13 @@ def jumps_after_surges(
         starts = chosen.select("symbol", F.col("window_start").alias(name))
         return first_occurrences(starts, name, lateness)
 
-    surge, jump = F.col("volume_start"), F.col("jump_start")
-    reachable = F.array(period_number(surge, within), period_number(shifted(surge, within), within))
-    surges = starts_of(HIGH_VOLUME, "volume_start").withColumn("bucket", F.explode(reachable))
-    jumps = starts_of(PRICE_JUMP, "jump_start").withColumn("bucket", period_number(jump, within))
+    surge, jump, slot = F.col("volume_start"), F.col("jump_start"), 4 * within
+    reachable = F.sequence(period_number(surge, slot), period_number(shifted(surge, within), slot))
+    surges = starts_of(HIGH_VOLUME, "volume_start").withColumn("slot", F.explode(reachable))
+    jumps = starts_of(PRICE_JUMP, "jump_start").withColumn("slot", period_number(jump, slot))
     lead = micros_between(surge, jump) / micros(SECOND)
     return (
-        surges.join(jumps, ["symbol", "bucket"])
+        surges.join(jumps, ["symbol", "slot"])
         # Spark reads from these bounds when an alert is too old to pair and can be forgotten.
         .where((jump > surge) & (jump <= surge + F.expr(f"INTERVAL {interval_text(within)}")))
         .select("symbol", surge, jump, lead.cast("int").alias("lead_seconds"))
