@@ -1,5 +1,6 @@
 """Streams fed batch by batch: when results appear, what is late, and what a restart keeps."""
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from tests.comparison import assert_rows, rows_of
 from tickwright import schemas
 from tickwright.operators.alerts import HIGH_VOLUME, PRICE_JUMP
 from tickwright.operators.bars import flatten_window
+from tickwright.operators.lateness import late_ticks
 from tickwright.operators.ticks import decode_messages
 from tickwright.streaming.alerting import alerts_from_state
 from tickwright.streaming.bars import LiveBars, closed_bars
@@ -62,6 +64,18 @@ def test_a_bar_closes_once_and_later_ticks_miss_it(ticks, settings, state_on_dis
         assert rows_of(flatten_window(bars), "window_start", "total_volume") == closed
 
 
+def test_the_lateness_audit_names_the_ticks_that_a_real_stream_drops(spark, tmp_path, settings):
+    inbox, rng = Inbox(spark, tmp_path, schemas.MESSAGE), random.Random(9)
+    stream = Restarted(inbox, lambda rows: closed_bars(decode_messages(rows)), settings)
+    symbols = [f"S{number}" for number in range(120)]
+    for minute in range(4):
+        sent = [payload(name, at(minute, 30 * rng.randint(-8, 2))) for name in symbols[minute::4]]
+        stream.after(messages(sent, received_at=at(minute, 59)))
+    bars = stream.after(messages([payload("LAST", at(60))], received_at=at(60)))
+    late = rows_of(late_ticks(spark.read.parquet(str(inbox.folder))), "symbol")
+    assert late and sorted(name for (name,) in late + rows_of(bars, "symbol")) == sorted(symbols)
+
+
 def test_alerts_from_state_come_as_soon_as_their_bar_closes(ticks, settings):
     stream = Restarted(ticks, lambda rows: alerts_from_state(closed_bars(rows)), settings)
     assert_rows(stream.after([tick("A", at(0), volume=10), tick("A", at(5), volume=31)]), [])

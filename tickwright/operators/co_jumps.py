@@ -106,15 +106,17 @@ def linked_groups(
 
 
 def _links(jumps: DataFrame, rule: LinkRule, jumps_per_tile: int) -> DataFrame:
-    def links_of_tile_pair(rows: pa.Table) -> pa.Table:
+    def links_of_tile_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
         left, right = (_Tile(rows.filter(rows[side])) for side in ("is_left", "is_right"))
-        one, other, shared = np.hstack(list(_search(left, right, rule)))
-        either = left.sizes[one] + right.sizes[other] - shared
-        links = pa.table(
-            [left.symbols.take(one), right.symbols.take(other), shared, either],
-            names=["one", "other", "shared_minutes", "either_minutes"],
-        )
-        return links.filter(one < other) if left.symbols.equals(right.symbols) else links
+        is_one_tile = left.symbols.equals(right.symbols)
+        for one, other, shared in _search(left, right, rule):
+            either = left.sizes[one] + right.sizes[other] - shared
+            links = pa.record_batch(
+                [left.symbols.take(one), right.symbols.take(other), shared, either],
+                names=["one", "other", "shared_minutes", "either_minutes"],
+            )
+            yield links.filter(one < other) if is_one_tile else links
 
     linkable = jumps.where(F.size("minutes") >= rule.min_shared).select("symbol", "minutes")
     total = linkable.agg(F.sum(F.size("minutes"))).first()[0] or 0
