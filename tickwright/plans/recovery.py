@@ -78,7 +78,8 @@ def alert_batch_retry(
 ) -> DataFrame:
     """Record archived bars in two batches, the second failing between its two writes at first.
 
-    Returns each stored bar with the numbers of its stored alerts.
+    Returns each stored bar with the numbers of its stored alerts. Run again on the same
+    ``work_dir``, it hands over both finished batches once more, which changes neither table.
     """
     summary = own_table(spark, work_dir, "stock_summary")
     alerts = own_table(spark, work_dir, "stock_alerts")

@@ -42,10 +42,10 @@ class Monitor:
     calendar's sessions are archived but form no bars. So it is with ticks stamped more than
     ``max_ahead`` in the future, of which a single one would make all later ticks count as late.
 
-    By default each stream reads the topic itself, which alerts soonest. With ``chained``, bars
+    By default each stream reads the topic itself and waits for no other. With ``chained``, bars
     follow the tick archive and the tables follow the bar archive. Every message is then fetched
-    and parsed once instead of three times, and the sinks cannot disagree. The first start fixes
-    the choice.
+    and parsed once instead of three times, and all sinks are given the same ticks and bars. The
+    first start fixes the choice.
     """
 
     topic: Topic
