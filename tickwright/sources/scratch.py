@@ -7,9 +7,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.session import overridden
 from tickwright.sources import files
 from tickwright.sources.dataset import write_parquet
 
+# Tables on a workbench are large: they are packed tightly, and the shuffles that fed them go.
+_BULK_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _folders_made: list[str] = []
 
 
@@ -26,9 +34,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Create an empty scratch folder that no other run shares."""
+    """Create an empty scratch folder that no other run shares, and that ends with this run."""
     path = f"{shared_root(spark)}/tickwright-{label}-{uuid.uuid4().hex}"
-    files.make_folder(spark, path)
+    system, location = files.locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
     _folders_made.append(path)
     return path
 
@@ -40,12 +50,33 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     a join broadcasts them only if they are below its threshold and shuffles them otherwise. The
     table is removed when the application ends, or sooner by :func:`cleaned_up`.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    system, location = files.locate(spark, path)
-    system.deleteOnExit(location)
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+class Workbench:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Workbench":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        while self._folders:
+            _remove(self._spark, self._folders.pop())
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """:func:`materialize` rows that are needed only inside the block."""
+        self._folders.append(new_folder(self._spark, label))
+        with overridden(self._spark, _BULK_SETTINGS):
+            return _written(rows, self._folders[-1])
+
+    def deliver(self, rows: DataFrame, label: str) -> DataFrame:
+        """:func:`materialize` the job's result, which outlives the block."""
+        with overridden(self._spark, _BULK_SETTINGS):
+            return materialize(rows, label)
 
 
 @contextmanager
@@ -69,5 +100,17 @@ def cleaned_up(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_folders_made) > already_made:
-            system, location = files.locate(spark, _folders_made.pop())
-            system.delete(location, True)
+            _remove(spark, _folders_made[-1])
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`new_folder` made; any other path is an error."""
+    _folders_made.remove(folder)
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
