@@ -51,14 +51,14 @@ def derive(rows: DataFrame, start: Column, *steps: Step) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame, step: Step) -> DataFrame:
+def attach(rows: DataFrame, key: Column, table: DataFrame, *steps: Step) -> DataFrame:
     """:func:`derive` columns from the row of ``table`` whose column ``key`` equals ``key``.
 
-    ``step`` gets that row as a struct, or null if there is none. Both sides are shuffled just for
-    this join, which lets adaptive execution spread a very frequent key over many tasks.
+    The first step gets that row as a struct, or null if there is none. Given a stored table, both
+    sides are shuffled just for this join, so adaptive execution can split a very frequent key.
     """
     wanted, found = free_name(rows, "wanted"), free_name(rows, "found")
     joined = rows.withColumn(wanted, key).join(
         table.select(F.struct("*").alias(found)), F.col(wanted) == F.col(found)["key"], "left"
     )
-    return derive(joined, F.col(found), step).drop(wanted, found)
+    return derive(joined, F.col(found), *steps).drop(wanted, found)
