@@ -9,13 +9,29 @@ A corpus is a folder of Parquet tables, ``<name>.parquet``:
 - ``conversations``: conv_id, turn, role, text
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import chat, quality
+from tickwright.llm import chat, quality, url_filter
+from tickwright.llm.decontamination import find_leaks
+from tickwright.llm.line_dedup import remove_repeated_lines
+from tickwright.llm.near_dedup import group_near_duplicates
+from tickwright.llm.packing import pack_examples
+from tickwright.llm.page_differencing import extract_main_text
 from tickwright.llm.pseudonyms import pseudonymize
+from tickwright.llm.toxicity import score_toxicity, train_toxicity
 from tickwright.sources.dataset import table_path
 
+URL_RULES = (
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+)
+
 PSEUDONYM_KEY_SETTING = "spark.tickwright.pseudonyms.secret"
 # Good for a trial only: anyone who reads this file can undo pseudonyms made with it.
 TRIAL_PSEUDONYM_KEY = "public trial key"
@@ -26,6 +42,72 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by its URL: by rule, or else by a model learned from all pages."""
+    pages = read_corpus(spark, data_dir, "pages")
+    urls, segmenter = pages.select("page_id", "url"), url_filter.learn_segmenter(pages)
+    model = url_filter.train_url_model(url_filter.label_by_telltales(urls, segmenter), segmenter)
+    return url_filter.judge_urls(urls, model, URL_RULES).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity; the labels of a fifth of them are held out for testing."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "n_matches", "worst_clause"
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, without the template around it."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item, and where the closest one stands."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    best = F.get("leaks", 0)
+    return find_leaks(documents, read_corpus(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
+        best["item_id"].alias("item_id"),
+        best["start"].alias("span_start"),
+        best["end"].alias("span_end"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, or nearly repeat, an earlier line."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return remove_repeated_lines(documents).select("doc_id", "text", "n_lines", n_removed)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return group_near_duplicates(documents).drop("text")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1,024 tokens, with a checksum."""
+    pieces = pack_examples(read_corpus(spark, data_dir, "documents"), default_tokenizer())
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "loss_tokens"
+    )
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, and whether the standard policy keeps it."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
