@@ -137,7 +137,7 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     encoder, end, width = Encoder(definition.value), np.array(end_id, TOKEN_ID), TOKEN_ID.itemsize
     for batch in small_batches(batches, "text"):
-        prompts, texts = (encoder.encode(texts_of(batch[name])) for name in ("prompt", "text"))
+        prompts, texts = (map(encoder.encode, texts_of(batch[of])) for of in ("prompt", "text"))
         pieces = []
         for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts, strict=True):
             ids = b"".join([prompt, text, end.tobytes()])

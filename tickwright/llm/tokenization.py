@@ -1,80 +1,77 @@
 """Token ids from a ``tokenizers`` definition, as blobs of little-endian unsigned 32-bit numbers."""
 
+import json
 import re
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
-from tokenizers import Tokenizer, pre_tokenizers
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 TOKEN_ID = np.dtype("<u4")
 
-# Byte-level BPE never merges across a space that a visible character follows.
-_WORD_BREAK = re.compile(r" (?=\S)")
-_MAX_REMEMBERED_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 150
-_WORDS_PER_CALL = 128
+# How byte-level BPE cuts a text into the words that it encodes one by one.
+_WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A word always begins at a space that a visible character follows.
+_WORD_START = re.compile(r" (?=\S)")
+_STRETCH_CHARS = 8192
 
 
 class Encoder:
-    """Encodes whole texts without adding special tokens.
+    """Encodes whole texts as the ``tokenizers`` library does, without adding special tokens.
 
-    A byte-level tokenizer encodes each word on its own, and most words recur. Their ids are
-    remembered, which gives the same result several times faster.
+    A plain byte-level BPE vocabulary is run by ``tiktoken``, which gives the same ids five times as
+    fast. Any other tokenizer, and any stretch with an enormous word, is left to ``tokenizers``.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
-        self._token_bytes = _token_bytes(self._tokenizer)
+        self._definition, self._general = definition, None
+        self._fast = _as_ranks(json.loads(definition))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        if self._token_bytes is None:
-            return [ids.tobytes() for ids in self._encode(texts)]
-        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
+    def encode(self, text: str) -> bytes:
+        """The ids of a text."""
+        return b"".join(map(self._encode, _stretches(text) if self._fast else [text]))
 
-        split = [_WORD_BREAK.split(text) for text in texts]
-        openings = self._encode([words.pop(0) for words in split])
-        self._remember(list(set().union(*split).difference(self._remembered)))
-        return [
-            b"".join([opening.tobytes(), *map(self._remembered.__getitem__, words)])
-            for opening, words in zip(openings, split, strict=True)
-        ]
+    def _encode(self, text: str) -> bytes:
+        if self._fast and len(text) <= 2 * _STRETCH_CHARS:
+            return self._fast.encode_to_numpy(text, allowed_special="all").astype(TOKEN_ID).tobytes()
+        if self._general is None:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.no_truncation()
+            self._general.no_padding()
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, TOKEN_ID) for encoding in encodings]
 
-    def _remember(self, words: list[str]) -> None:
-        """Encode words, each after a space, in a few long strings, and cut the ids apart by size."""
-        if not words:
-            return
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        lines = [" " + " ".join(words[start : start + _WORDS_PER_CALL]) for start in starts]
-        ids = np.concatenate(self._encode(lines))
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        blob, edges = ids.tobytes(), [0, *(cuts * TOKEN_ID.itemsize).tolist()]
-        self._remembered.update(zip(words, (blob[a:b] for a, b in pairwise(edges)), strict=True))
-        self._remembered_bytes += len(blob) + word_ends[-1] + _BYTES_PER_ENTRY * len(words)
+def _stretches(text: str) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        cut = _WORD_START.search(text, start + _STRETCH_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
-    """How many bytes of text each id stands for, if the tokenizer is plain byte-level BPE."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+def _as_ranks(tokenizer: dict) -> Encoding | None:
+    """The same tokenizer for ``tiktoken``, if it is byte-level BPE with ids in order of merging."""
+    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    added = tokenizer["added_tokens"]
     plain = (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added.values())
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and splitter.get("use_regex", True)
+        and not (splitter["add_prefix_space"] or tokenizer["normalizer"] or model["dropout"])
+        and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
     if not plain:
         return None
-    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {number: len(token.content.encode()) for number, token in added.items()}
-    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    special = {token["content"]: token["id"] for token in added}
+    ordinary = {token: number for token, number in model["vocab"].items() if token not in special}
+    if merged != sorted(merged) or len(ordinary) != 256 + len(merged):
+        return None
+
+    # A vocabulary spells the bytes that have no visible character as the code points from 256 on.
+    invisible = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    as_bytes = dict(enumerate(invisible, start=256))
+    ranks = {token.translate(as_bytes).encode("latin-1"): n for token, n in ordinary.items()}
+    return Encoding("byte-level", pat_str=_WORD, mergeable_ranks=ranks, special_tokens=special)
