@@ -169,11 +169,13 @@ def _iban(characters: Column, cipher: Feistel) -> Column:
 
 
 def _north_american_phone(digits: Column, cipher: Feistel) -> Column:
-    """Neither the area code nor the exchange may begin with 0 or 1."""
-    cells = F.transform(
-        F.slice(digits, -10, 10),
-        lambda digit, index: cell(digit, F.when(index.isin(0, 3), 2).otherwise(0), 9),
-    )
+    """No area code or exchange in use begins with 0 or 1; a pseudonym's does only if the old did."""
+
+    def as_cell(digit: Column, index: Column) -> Column:
+        leading = F.when(digit < "2", cell(digit, 0, 1)).otherwise(cell(digit, 2, 9))
+        return F.when(index.isin(0, 3), leading).otherwise(cell(digit, 0, 9))
+
+    cells = F.transform(F.slice(digits, -10, 10), as_cell)
     return F.concat(F.slice(digits, 1, F.size(digits) - 10), _texts(cipher.permute(cells, "phone")))
 
 
@@ -227,7 +229,12 @@ FORMATS = (
         _email,
     ),
     Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", r"[A-Z\d]", _iban),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", r"\d", _card),
+    Format(
+        "card",
+        r"\d{4}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})",
+        r"\d",
+        _card,
+    ),
     Format(
         "phone",
         r"\+1 ?\d{10}|(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
