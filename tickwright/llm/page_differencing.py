@@ -153,7 +153,7 @@ def _with_nearby(pages: Iterator[dict]) -> Iterator[tuple[dict, list[dict]]]:
 
 def _main_text(page: dict, nearby: list[dict]) -> dict:
     lines, labels = page["lines"], page["labels"]
-    neighbour = next((other for other in nearby if other["lines"] and not _is_copy(page, other)), {})
+    neighbour = _neighbour(page, [other for other in nearby if other["lines"]])
     aligned = common_subsequence(lines, neighbour.get("lines", []))
     shared = {at for at in aligned if labels[at] != PROSE}
     kept = [line for at, line in enumerate(lines) if at not in shared and labels[at] != FURNITURE]
@@ -169,10 +169,21 @@ def _main_text(page: dict, nearby: list[dict]) -> dict:
     }
 
 
-def _is_copy(page: dict, other: dict) -> bool:
-    """Whether the other page has all of this one's content, or its title and its longest line."""
-    theirs, labelled = set(other["lines"]), zip(page["lines"], page["labels"], strict=True)
-    content = [line for line, label in labelled if label != FURNITURE]
-    own_chars = sum(len(line) for line in content if line not in theirs)
-    same_title = page["title"] == other["title"] != ""
-    return not own_chars or (same_title and max(content, key=len) in theirs)
+def _neighbour(page: dict, nearby: list[dict]) -> dict:
+    """The first of the nearby pages that is no copy of this one, or an empty row.
+
+    A copy would leave nothing of the content, or under half of what another page leaves, or it has
+    both the title and the longest line.
+    """
+    labelled = zip(page["lines"], page["labels"], strict=True)
+    content = {line for line, label in labelled if label != FURNITURE}
+    left = [sum(map(len, content.difference(other["lines"]))) for other in nearby]
+    for other, chars in zip(nearby, left, strict=True):
+        same_title = page["title"] == other["title"] != ""
+        if 2 * chars > max(left) and not (same_title and _longest(content) in other["lines"]):
+            return other
+    return {}
+
+
+def _longest(lines: set[str]) -> str:
+    return max(lines, key=lambda line: (len(line), line))
