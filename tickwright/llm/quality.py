@@ -175,7 +175,7 @@ def _repeat_words(phrases: Column) -> Column:
 
 def _measure(parts: Column) -> Column:
     characters, lines = parts["characters"], parts["lines"]
-    finished = F.filter(lines, lambda line: line.rlike(r"""[.!?…。"'”»)]\s*+$"""))
+    finished = F.filter(lines, lambda line: line.rlike(r"""[.!?…。"'”»)]\s*+\z"""))
     measurements = {
         "n_words": parts["n_words"],
         "word_chars": F.length(characters),
