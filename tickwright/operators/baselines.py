@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tickwright.functions.clock import DAY, MINUTE, period_number, shifted, time_into
 from tickwright.functions.measures import median_of_sorted
 from tickwright.operators.bars import BAR_KEY
-from tickwright.operators.joins import look_up
+from tickwright.operators.joins import join_on, look_up, sized_for_joining
 from tickwright.operators.ordered import preceding, with_nearby
-from tickwright.operators.skew import MAX_BLOCK_ROWS, by_crowding
+from tickwright.operators.skew import MAX_BLOCK_ROWS, Crowding, newest_and_crowded
+from tickwright.sources.scratch import materialize
 
 BASELINE_SPAN = 5 * MINUTE
 
@@ -44,15 +45,22 @@ def with_baseline_from_history(
 
 
 def with_stored_baseline(
-    rows: DataFrame, span: timedelta = BASELINE_SPAN, max_block_rows: int = MAX_BLOCK_ROWS
+    rows: DataFrame,
+    span: timedelta = BASELINE_SPAN,
+    max_block_rows: int = MAX_BLOCK_ROWS,
+    crowding: Crowding | None = None,
 ) -> DataFrame:
-    """Give every stored row its trailing baseline, where repeated rows each count and all stay."""
+    """Give every stored row its trailing baseline, where repeated rows each count and all stay.
+
+    A caller who knows the rows' ``crowding`` by day saves one pass over them.
+    """
 
     def by_minute(crowded: DataFrame) -> DataFrame:
         return look_up(crowded, _trailing_mean(_minute_volumes(crowded), span), BAR_KEY)
 
     by_row = partial(with_trailing_baseline, span=span)
-    return by_crowding(rows, period_number("window_start", DAY), by_row, by_minute, max_block_rows)
+    crowding = crowding or newest_and_crowded(rows, max_block_rows)[1]
+    return crowding.choose(rows, by_row, by_minute)
 
 
 def _history_volume() -> Column:
@@ -124,7 +132,15 @@ def with_batched_baseline(
 ) -> DataFrame:
     """:func:`with_anchored_baseline` for a whole table at once, cut into batches by the clock."""
     keys, batch = ["symbol", "_batch"], period_number("window_start", batch_width)
-    anchors = rows.groupBy(batch.alias("_batch")).agg(F.max("window_start").alias("_anchor"))
+    # One pass gives both each batch's anchor and the crowded days of any symbol.
+    census = materialize(
+        rows.withColumns({"_batch": batch, "_day": period_number("window_start", DAY)})
+        .groupingSets([["_batch"], ["symbol", "_day"]], "_batch", "symbol", "_day")
+        .agg(F.max("window_start").alias("_anchor"), F.count("*").alias("count"))
+        .where(F.col("_batch").isNotNull() | (F.col("count") > max_block_rows)),
+        "census",
+    )
+    anchors = sized_for_joining(census.select("_batch", "_anchor").dropna())
     reachable = F.sequence(batch, period_number(shifted("window_start", span), batch_width))
     is_own, is_history = F.col("_batch") == batch, in_lookback(F.col("_anchor"), span)
     mean = F.avg(F.when(is_history, _history_volume()))
@@ -132,7 +148,7 @@ def with_batched_baseline(
     def in_batches(some: DataFrame) -> DataFrame:
         """Each row in its own batch, and in any later one whose history it is part of."""
         spread = some.withColumn("_batch", F.explode(reachable))
-        return look_up(spread, anchors, ["_batch"]).where(is_own | is_history)
+        return join_on(spread, anchors, ["_batch"]).where(is_own | is_history)
 
     def by_row(ordinary: DataFrame) -> DataFrame:
         baseline = mean.over(Window.partitionBy(*keys))
@@ -143,8 +159,8 @@ def with_batched_baseline(
         baselines = in_batches(crowded).groupBy(*keys).agg(mean.alias("baseline_volume"))
         return look_up(crowded.withColumn("_batch", batch), baselines, keys)
 
-    day = period_number("window_start", DAY)
-    return by_crowding(rows, day, by_row, by_batch, max_block_rows).drop("_batch")
+    crowding = Crowding.among(census.where(F.col("_batch").isNull()), max_block_rows)
+    return crowding.choose(rows, by_row, by_batch).drop("_batch")
 
 
 def with_time_of_day_baseline(volumes: DataFrame, days: int = 14) -> DataFrame:

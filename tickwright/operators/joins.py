@@ -38,9 +38,15 @@ def look_up(
     would broadcast them. Here ``rows`` are never broadcast, and the lookup only once it has been
     measured. If it is too large, both sides are shuffled.
     """
-    table = materialize(lookup, "lookup")
+    table = sized_for_joining(materialize(lookup, "lookup"), max_broadcast_bytes)
+    return join_on(rows, table, keys, how)
+
+
+def sized_for_joining(
+    table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A stored table of plain values, marked to be broadcast only if it measures small."""
     texts = (F.octet_length(name) for name, kind in table.dtypes if kind == "string")
     fixed = F.count("*") * len(table.columns) * _BYTES_PER_VALUE
     size = sum(part or 0 for part in table.agg(fixed, *map(F.sum, texts)).first())
-    strategy = "broadcast" if size <= max_broadcast_bytes else "merge"
-    return join_on(rows, table.hint(strategy), keys, how)
+    return table.hint("broadcast" if size <= max_broadcast_bytes else "merge")

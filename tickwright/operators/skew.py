@@ -1,32 +1,67 @@
 """Giving the few symbols with extremely many rows a plan of their own."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.clock import DAY, period_number
+
 Step = Callable[[DataFrame], DataFrame]
 
 MAX_BLOCK_ROWS = 100_000
 _MAX_NAMED_SYMBOLS = 1000
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """The symbols that have too many rows in some block of time; beyond a thousand, all count."""
+
+    symbols: list[str | None]
+
+    @classmethod
+    def among(cls, blocks: DataFrame, limit: int = MAX_BLOCK_ROWS) -> Self:
+        """Find them in a table of ``symbol`` and ``count``, with one row for each block."""
+        crowded = blocks.where(F.col("count") > limit).select("symbol").distinct()
+        return cls([row.symbol for row in crowded.take(_MAX_NAMED_SYMBOLS + 1)])
+
+    def choose(self, rows: DataFrame, direct: Step, reduced: Step) -> DataFrame:
+        """Apply one of two equivalent steps to each symbol.
+
+        Cutting by time cannot split rows that share an instant. A crowded symbol therefore takes
+        ``reduced``, which aggregates first and joins back. That costs several shuffles, so the
+        other symbols take ``direct``.
+        """
+        if not self.symbols:
+            return direct(rows)
+        if len(self.symbols) > _MAX_NAMED_SYMBOLS:
+            return reduced(rows)
+        named = [symbol for symbol in self.symbols if symbol is not None]
+        symbol = F.col("symbol")
+        is_crowded = F.when(symbol.isNull(), None in self.symbols).otherwise(symbol.isin(named))
+        return direct(rows.where(~is_crowded)).unionByName(reduced(rows.where(is_crowded)))
+
+
 def by_crowding(
     rows: DataFrame, block: Column, direct: Step, reduced: Step, limit: int = MAX_BLOCK_ROWS
 ) -> DataFrame:
-    """Apply one of two equivalent steps to each symbol, by how many rows its blocks of time hold.
-
-    Cutting by time cannot split rows that share an instant. A symbol with more than ``limit``
-    rows in some block therefore takes ``reduced``, which aggregates first and joins back. That
-    costs several shuffles, so the other symbols take ``direct``. Deciding costs one narrow scan.
-    """
-    crowded = rows.groupBy("symbol", block).count().where(F.col("count") > limit)
-    found = [row.symbol for row in crowded.select("symbol").distinct().take(_MAX_NAMED_SYMBOLS + 1)]
-    if not found:
-        return direct(rows)
-    if len(found) > _MAX_NAMED_SYMBOLS:
-        return reduced(rows)
-    named = [symbol for symbol in found if symbol is not None]
-    symbol = F.col("symbol")
-    is_crowded = F.when(symbol.isNull(), None in found).otherwise(symbol.isin(named))
-    return direct(rows.where(~is_crowded)).unionByName(reduced(rows.where(is_crowded)))
+    """:meth:`Crowding.choose`, after one narrow scan for blocks of more than ``limit`` rows."""
+    crowding = Crowding.among(rows.groupBy("symbol", block).count(), limit)
+    return crowding.choose(rows, direct, reduced)
+
+
+def newest_and_crowded(bars: DataFrame, limit: int = MAX_BLOCK_ROWS) -> tuple[Column, Crowding]:
+    """The newest ``window_start`` as a literal, and the symbols with a crowded day, in one scan."""
+    days = bars.groupBy("symbol", period_number("window_start", DAY)).agg(
+        (F.count("*") > limit).alias("is_crowded"), F.max("window_start").alias("newest")
+    )
+    found = (
+        days.groupBy("is_crowded", F.when(F.col("is_crowded"), F.col("symbol")).alias("symbol"))
+        .agg(F.unix_micros(F.max("newest")).alias("newest"))
+        .orderBy(F.desc("newest"))
+        .take(_MAX_NAMED_SYMBOLS + 2)
+    )
+    newest = F.timestamp_micros(F.lit(found[0].newest if found else None).cast("long"))
+    return newest, Crowding([row.symbol for row in found if row.is_crowded])

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tickwright import schemas
 from tickwright.functions.clock import floor_div
-from tickwright.functions.measures import price_range, relative_change
+from tickwright.functions.measures import relative_change
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
-from tickwright.operators.alerts import JUMP_THRESHOLD, is_price_jump
-from tickwright.operators.bars import BAR_KEY, build_bars, tick_count, with_window_start
+from tickwright.operators.alerts import JUMP_THRESHOLD
+from tickwright.operators.bars import BAR_KEY, tick_count, with_window_start
 from tickwright.operators.joins import join_on, look_up
 from tickwright.operators.ordered import with_running_totals
 from tickwright.operators.ticks import placed_ticks
@@ -29,7 +29,8 @@ _REGISTER_BITS = 14
 
 def stray_prices(ticks: DataFrame, tolerance: float = STRAY_TOLERANCE) -> DataFrame:
     """The ticks further than ``tolerance`` from the exact median price of their symbol's minute."""
-    strays = _judged_prices(_prints(ticks), tolerance).where("is_stray")
+    prints = _prints(ticks)
+    strays = _judged_prices(prints, _extremes(prints), tolerance).where("is_stray")
     return strays.select(*_PRINT, "median_price")
 
 
@@ -41,8 +42,10 @@ def jumps_without_strays(
     The jump ``is_false`` if that range would have raised no alert.
     """
     prints, sound = _prints(ticks), F.when(~F.col("is_stray"), F.col("price"))
+    whole_range = relative_change(F.col("low"), F.col("high"))
+    jumps = materialize(_extremes(prints).where(whole_range > threshold), "jumps")
     cleaned = (
-        _judged_prices(prints, tolerance)
+        _judged_prices(prints, jumps, tolerance)
         .groupBy(*BAR_KEY)
         .agg(
             F.count_if("is_stray").alias("stray_ticks"),
@@ -50,11 +53,10 @@ def jumps_without_strays(
         )
     )
     is_narrow = F.col("stray_ticks").isNull()
-    clean_range = F.when(is_narrow, price_range()).otherwise(F.col("clean_range"))
-    jumps = build_bars(prints).where(is_price_jump(threshold))
+    clean_range = F.when(is_narrow, whole_range).otherwise(F.col("clean_range"))
     return jumps.join(cleaned, [*BAR_KEY], "left").select(
         *BAR_KEY,
-        price_range().alias("price_range"),
+        whole_range.alias("price_range"),
         F.coalesce("stray_ticks", F.lit(0)).alias("stray_ticks"),
         clean_range.alias("clean_range"),
         F.coalesce(clean_range <= threshold, F.lit(True)).alias("is_false"),
@@ -65,8 +67,13 @@ def _prints(ticks: DataFrame) -> DataFrame:
     return with_window_start(placed_ticks(ticks).where(F.col("price").isNotNull()).select(*_PRINT))
 
 
-def _judged_prices(prints: DataFrame, tolerance: float) -> DataFrame:
-    """The ticks of minutes that may hold a stray, with ``median_price`` and ``is_stray``.
+def _extremes(prints: DataFrame) -> DataFrame:
+    by_minute = prints.groupBy(*BAR_KEY)
+    return by_minute.agg(tick_count(), F.min("price").alias("low"), F.max("price").alias("high"))
+
+
+def _judged_prices(prints: DataFrame, minutes: DataFrame, tolerance: float) -> DataFrame:
+    """The ticks of those ``minutes`` that may hold a stray, with ``median_price`` and ``is_stray``.
 
     A minute whose whole range is within the tolerance cannot hold one, so medians are computed
     for the few others only.
@@ -76,12 +83,8 @@ def _judged_prices(prints: DataFrame, tolerance: float) -> DataFrame:
         return (1 / tolerance) * F.abs(distance) > F.abs(price)
 
     low, high, median = F.col("low"), F.col("high"), F.col("median_price")
-    wide_minutes = (
-        prints.groupBy(*BAR_KEY)
-        .agg(tick_count(), F.min("price").alias("low"), F.max("price").alias("high"))
-        .where(F.col("tick_count") >= _MIN_TICKS_FOR_MEDIAN)
-        .where(exceeds(high - low, low) | exceeds(high - low, high))
-    )
+    is_wide = exceeds(high - low, low) | exceeds(high - low, high)
+    wide_minutes = minutes.where(is_wide & (F.col("tick_count") >= _MIN_TICKS_FOR_MEDIAN))
     suspects = materialize(look_up(prints, wide_minutes, BAR_KEY), "ticks")
     judged = look_up(suspects, _median_prices(suspects), BAR_KEY)
     return judged.withColumn("is_stray", exceeds(F.col("price") - median, median))

@@ -21,9 +21,11 @@ from tickwright.operators.baselines import (
     with_batched_baseline,
     with_stored_baseline,
 )
+from tickwright.operators.skew import newest_and_crowded
 from tickwright.operators.ticks import decode_messages, in_trading_session
 from tickwright.sources.console import preview
 from tickwright.sources.dataset import read_table
+from tickwright.sources.scratch import cached
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +88,9 @@ def replay_session_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of bars and alerts in each stored minute; prints those of the newest minute."""
     stored = read_table(spark, data_dir, "stock_summary")
-    start, newest = F.col("window_start"), newest_start(stored)
-    recent = with_stored_baseline(stored.where(start >= shifted(newest, -BASELINE_SPAN)))
-    preview("Bars of the newest batch", stored.where(start == newest))
-    preview("Alerts of the newest batch", both_alerts(recent.where(start == newest)))
-    return count_alerts_by_minute(with_stored_baseline(stored))
+    start, (newest, crowding) = F.col("window_start"), newest_and_crowded(stored)
+    with cached(stored.where(start >= shifted(newest, -BASELINE_SPAN))) as recent:
+        judged = with_stored_baseline(recent, crowding=crowding)
+        preview("Bars of the newest batch", recent.where(start == newest))
+        preview("Alerts of the newest batch", both_alerts(judged.where(start == newest)))
+    return count_alerts_by_minute(with_stored_baseline(stored, crowding=crowding))
