@@ -27,10 +27,10 @@ def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def run_bounds(*keys: np.ndarray) -> np.ndarray:
-    """The bounds of the runs in which all the keys stay the same."""
-    begins = np.ones(len(keys[0]) + 1, bool)
-    begins[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    begins = np.ones(len(values) + 1, bool)
+    begins[1:-1] = values[1:] != values[:-1]
     return np.flatnonzero(begins)
 
 

@@ -1,13 +1,14 @@
 """Removing every line that repeats, or nearly repeats, an earlier line anywhere in the corpus."""
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.arrays import MAX_SLICE_ROWS, run_bounds, small_batches, texts_of, to_blobs
+from tickwright.llm.arrays import ranges, small_batches, texts_of, to_blobs
 from tickwright.llm.columns import attach, let, or_empty, record
 from tickwright.llm.set_join import ID, MAX_LIST_ENTRIES, later_matches
 from tickwright.llm.words import split_words
@@ -15,7 +16,6 @@ from tickwright.sources.scratch import Workbench
 
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _LAST_ID = 2**63 - 1
-_RANK_BITS = 63 - (MAX_SLICE_ROWS - 1).bit_length()
 
 
 def remove_repeated_lines(
@@ -33,19 +33,11 @@ def remove_repeated_lines(
     rows that share only the id are ordered by a hash of their text.
     """
     document = record(major=F.coalesce("doc_id", F.lit(_LAST_ID)), variant=F.hash("text"))
-    line_id = record(
-        major=F.col("document.major"),
-        minor=F.shiftleft(F.col("document.variant").cast("long"), 32) + F.col("pos"),
-    )
-    lines = (
-        documents.select(document.alias("document"), "text")
-        .select("document", F.posexplode(F.split("text", "\n")))
-        .select(line_id.alias("id"), F.col("col").alias("line"))
-    )
     first_of_each_set = (
-        lines.mapInArrow(_word_sets, "id struct<major: long, minor: long>, tokens binary")
+        documents.select(document.alias("document"), "text")
+        .mapInArrow(_word_sets, "major long, minor long, tokens binary")
         .groupBy("tokens")
-        .agg(F.min("id").alias("id"))
+        .agg(F.min(F.struct(*ID)).alias("id"))
         .select("id.*", "tokens")
     )
     with Workbench(documents.sparkSession) as bench:
@@ -57,39 +49,45 @@ def remove_repeated_lines(
             .groupBy(owner.alias("key"))
             .agg(F.collect_list(F.pmod("minor", F.lit(2**32)).cast("int")).alias("lines"))
         )
-        return attach(documents, document, bench.deliver(survivors, "kept-lines"), _losses, _rebuilt)
+        return attach(documents, document, bench.deliver(survivors, "kept-lines"), _split, _rebuilt)
 
 
 def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each line that has any, as a blob of sorted hashes."""
-    for batch in small_batches(batches, "line"):
-        hashes, bounds = split_words(texts_of(batch["line"]))
-        by_hash = np.argsort(hashes)
-        lines = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        by_line = np.sort(lines[by_hash] << _RANK_BITS | np.arange(len(hashes)))
-        tokens = hashes[by_hash[by_line & (2**_RANK_BITS - 1)]]
-        distinct = run_bounds(lines, tokens)[:-1]
-        blobs = to_blobs(tokens[distinct], np.searchsorted(distinct, bounds))
-        yield pa.record_batch({"id": batch["id"], "tokens": blobs}).filter(np.diff(bounds) > 0)
-
-
-def _losses(survivors: Column) -> Column:
+    """Each line that has words: its id, and its distinct words as a blob of sorted hashes."""
+    for batch in small_batches(batches, "text"):
+        split = [text.split("\n") for text in texts_of(batch["text"])]
+        n_lines = np.array([len(lines) for lines in split])
+        major, variant = (field.to_numpy() for field in batch["document"].flatten())
+        hashes, bounds = split_words(list(chain.from_iterable(split)))
+        for start, end in pairwise(bounds.tolist()):
+            hashes[start:end].sort()
+        is_first = np.ones(len(hashes) + 1, bool)
+        is_first[1:-1], is_first[bounds] = hashes[1:] != hashes[:-1], True
+        firsts = np.flatnonzero(is_first)
+        sets = {
+            "major": np.repeat(major, n_lines),
+            "minor": ranges(variant.astype(np.int64) << 32, n_lines),
+            "tokens": to_blobs(hashes[firsts[:-1]], np.searchsorted(firsts, bounds)),
+        }
+        yield pa.record_batch(sets).filter(np.diff(bounds) > 0)
+
+
+def _split(survivors: Column) -> Column:
     lines = F.split(or_empty("text"), "\n")
-    numbers = F.transform(lines, lambda line, number: F.when(line.rlike(_WORD_CHARACTER), number))
-    kept = F.coalesce(survivors["lines"], F.array())
-    return record(n_kept=F.size(kept), removed=F.array_except(F.array_compact(numbers), kept))
+    return record(lines=lines, kept=F.coalesce(survivors["lines"], F.array()))
 
 
-def _rebuilt(losses: Column) -> Column:
-    removed = losses["removed"]
+def _rebuilt(document: Column) -> Column:
+    lines, kept = document["lines"], document["kept"]
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
 
-    def without_removed(lines: Column) -> Column:
-        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(left, lambda number: lines[number]), "\n")
+    def without(removed: Column) -> Column:
+        left = F.transform(F.array_except(numbers, removed), lambda number: lines[number])
+        return record(
+            text=F.when(F.size(removed) > 0, F.array_join(left, "\n")).otherwise(F.col("text")),
+            n_lines=(F.size(kept) + F.size(removed)).cast("long"),
+            removed_lines=removed,
+        )
 
-    rewritten = let(F.split("text", "\n"), without_removed)
-    return record(
-        text=F.when(F.size(removed) > 0, rewritten).otherwise(F.col("text")),
-        n_lines=(losses["n_kept"] + F.size(removed)).cast("long"),
-        removed_lines=removed,
-    )
+    others = F.array_except(numbers, kept)
+    return let(F.filter(others, lambda number: lines[number].rlike(_WORD_CHARACTER)), without)

@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tickwright.llm.arrays import MAX_SLICE_ROWS, ranges, run_bounds
+from tickwright.llm.words import mix
 
 RARITY_BITS = 20
 # An ordered token is its rarity followed by bits of its hash. Above it there is room for a row number.
@@ -129,9 +130,11 @@ def _blocks(items: np.ndarray) -> Iterator[np.ndarray]:
 
 def _fitting_sizes(entries: Entries, threshold: Fraction) -> tuple[np.ndarray, ...]:
     """The members by list and size, the probes, and the range of members that suits each probe."""
-    order = np.lexsort((entries["size"], entries["tile"], entries["token"]))
-    lengths = np.diff(run_bounds(entries["token"][order], entries["tile"][order]))
+    names = entries["token"].view(np.uint64) ^ mix(entries["tile"].astype(np.uint64))
+    order = np.argsort(names)
+    lengths = np.diff(run_bounds(names[order]))
     lists = np.repeat(np.arange(len(lengths)) << 40, lengths)
+    order = order[np.argsort(lists + entries["size"][order])]
     sizes = entries["size"][order].astype(np.int64)
     member, probing = entries["member"][order], entries["probing"][order]
     smallest = lists + _smallest_partner(sizes, threshold)

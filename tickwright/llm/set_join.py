@@ -27,8 +27,9 @@ from tickwright.llm.set_filters import (
     rarity_of,
     screen,
 )
-from tickwright.llm.tiling import in_tiles
+from tickwright.llm.tiling import by_address, in_tiles
 from tickwright.llm.words import mix
+from tickwright.operators.joins import sized_for_joining
 from tickwright.operators.ordered import first_rows
 from tickwright.sources.scratch import Workbench
 
@@ -36,6 +37,7 @@ ID = ["major", "minor"]
 MAX_LIST_ENTRIES = 32_768
 
 _SHARD_ENTRIES = 50_000
+_COUNTERS_PER_TASK = 2**13
 _QUOTA_GROWTH = 32
 _CANDIDATE = pa.struct({"major": pa.int64(), "minor": pa.int64(), "distance": pa.int64()})
 _SCREENED = pa.schema(
@@ -63,7 +65,8 @@ def later_matches(
     shards = int(int(counts.sum()) * (1 - exact) + sets.count()) // _SHARD_ENTRIES + 1
 
     screened = bench.store(_screen_all(sets, counts, exact, shards, list_limit), "screened")
-    contested = bench.store(sets.join(screened, ID, "left_semi"), "contested")
+    ids = sized_for_joining(bench.store(screened.select(*ID).distinct(), "contested-ids"))
+    contested = bench.store(sets.join(ids, ID, "left_semi"), "contested")
     outcome = settled = bench.store(_verify(screened, contested, exact, quota), "verified")
     while not (waiting := outcome.where(F.col("more") & ~F.col("matched"))).isEmpty():
         quota *= _QUOTA_GROWTH
@@ -84,13 +87,23 @@ def _count_tokens(sets: DataFrame) -> np.ndarray:
         counts = np.zeros(2**RARITY_BITS, np.int64)
         for batch in small_batches(batches, "tokens"):
             np.add.at(counts, counter_of(from_blobs(batch["tokens"], np.uint64)[0]), 1)
-        yield pa.record_batch({"counter": np.flatnonzero(counts), "sets": counts[counts > 0]})
+        used = np.flatnonzero(counts).astype(np.int32)
+        yield parcels(used // _COUNTERS_PER_TASK, counters=used, counts=counts[used])
 
-    partial_counts = sets.select("tokens").mapInArrow(count, "counter long, sets long")
-    totals = partial_counts.groupBy("counter").agg(F.sum("sets").alias("sets")).toArrow()
-    counts = np.zeros(2**RARITY_BITS, np.int64)
-    counts[totals["counter"].to_numpy()] = totals["sets"].to_numpy()
-    return counts
+    def add_up(mail: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(_COUNTERS_PER_TASK, np.int64)
+        for batch in mail:
+            counters = from_blobs(batch["counters"], np.int32)[0] % _COUNTERS_PER_TASK
+            np.add.at(totals, counters, from_blobs(batch["counts"], np.int64)[0])
+        yield pa.record_batch({"address": batch["address"][:1], "totals": [totals.tobytes()]})
+
+    mail = sets.select("tokens").mapInArrow(count, "address long, counters binary, counts binary")
+    parts = by_address(mail, 2**RARITY_BITS // _COUNTERS_PER_TASK)
+    table = parts.applyInArrow(add_up, "address int, totals binary").toArrow()
+    totals = np.zeros(2**RARITY_BITS, np.int64).reshape(-1, _COUNTERS_PER_TASK)
+    for address, blob in zip(*table.to_pydict().values(), strict=True):
+        totals[address] = np.frombuffer(blob, np.int64)
+    return totals.ravel()
 
 
 def _screen_all(
@@ -110,7 +123,7 @@ def _screen_all(
 
     layout = ", ".join(["address long", *(f"{name} binary" for name in (*ENTRY_FIELDS, "tile"))])
     mail = sets.mapInArrow(partial(_post_entries, rarity, threshold, shards), layout)
-    return mail.groupBy("address").applyInArrow(screen_parcels, from_arrow_schema(_SCREENED))
+    return by_address(mail, shards).applyInArrow(screen_parcels, from_arrow_schema(_SCREENED))
 
 
 def _post_entries(
@@ -147,12 +160,9 @@ def _screen_again(
         .join(waiting.select(*ID, F.lit(True).alias("probing")), ID, "left")
         .fillna({"probing": False})
     )
-    return (
-        in_tiles(entries, "token", F.struct(*ID), F.lit(1), list_limit)
-        .withColumn("address", (F.col("token") + F.col("tile")) % shards)
-        .groupBy("address")
-        .applyInArrow(screen_rows, from_arrow_schema(_SCREENED))
-    )
+    tiled = in_tiles(entries, "token", F.struct(*ID), F.lit(1), list_limit)
+    addressed = tiled.withColumn("address", (F.col("token") + F.col("tile")) % shards)
+    return by_address(addressed, shards).applyInArrow(screen_rows, from_arrow_schema(_SCREENED))
 
 
 def _screened(entries: Entries, threshold: Fraction, quota: int, split: np.ndarray) -> pa.Table:

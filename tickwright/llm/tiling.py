@@ -1,11 +1,21 @@
-"""Comparing some rows of each group with all of its rows, in tasks of bounded size."""
+"""Dealing rows out to tasks in pieces of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickwright.operators.joins import join_on
 
 
+def by_address(rows: DataFrame, addresses: int) -> GroupedData:
+    """Group rows by an integer ``address`` from 0, dealing the groups to the tasks in turn.
+
+    Hashing a few hundred equally large groups would give some tasks twice their share.
+    """
+    tasks = min(addresses, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbered = rows.withColumn("address", F.col("address").cast("int"))
+    return numbered.repartitionById(tasks, "address").groupBy("address")
+
+
 def in_tiles(rows: DataFrame, group: str, identity: Column, load: Column, capacity: int) -> DataFrame:
     """Deal each group into tiles, so that every ``probing`` row meets every row in exactly one.
 
