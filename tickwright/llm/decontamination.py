@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tickwright.llm.arrays import small_slices, texts_of
 from tickwright.llm.columns import derive, free_name, or_empty, record
 from tickwright.llm.shingle_counts import count_shingles
-from tickwright.llm.simhash import MAX_FEATURES, HammingIndex, SlidingSimHash
+from tickwright.llm.simhash import HammingIndex, growing_windows, simhash
 from tickwright.llm.words import shingles, split_words, word_spans
 from tickwright.sources.scratch import Workbench
 
@@ -30,7 +30,7 @@ _LEAKS = pa.list_(
 )
 # Made-up words around each text, so that windows can overhang it and find an item cut short there.
 _MARGIN = np.arange(1, 13, dtype=np.uint64)
-_WINDOWS_AT_ONCE = 2**14
+_WINDOWS_IN_CACHE, _WINDOWS_PER_SEARCH = 2**14, 2**17
 # What an item takes in the index, in characters of text that would take as much.
 _ITEM_CHARS = 200
 
@@ -51,8 +51,8 @@ class Decontamination:
     block_chars: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not 2 <= self.shingle_words <= self.window_words <= MAX_FEATURES:
-            raise ValueError(f"need 2 <= shingle_words <= window_words <= {MAX_FEATURES}")
+        if not 2 <= self.shingle_words <= self.window_words:
+            raise ValueError("need 2 <= shingle_words <= window_words")
 
 
 def find_leaks(
@@ -143,9 +143,9 @@ class _LeakFinder:
                 size = min(len(words), settings.window_words)
                 offsets = [*range(0, len(words) - size, size), len(words) - size]
                 self._pieces[size] += [(item, offset) for offset in offsets]
-                fingerprints[size].append(_simhash(words).windows(size - 1)[offsets])
+                fingerprints[size] += [simhash(_features(words[at : at + size])) for at in offsets]
         self._indexes = {
-            size: HammingIndex(np.concatenate(found), settings.radius)
+            size: HammingIndex(np.array(found), settings.radius)
             for size, found in fingerprints.items()
         }
 
@@ -164,15 +164,26 @@ class _LeakFinder:
         """Each text, item and first word at which a window lies within the radius of that item."""
         joined = np.concatenate([_MARGIN, *(part for text in words for part in (text, _MARGIN))])
         margins = np.cumsum([0, *(len(text) + len(_MARGIN) for text in words)])
-        for start in range(0, len(joined), _WINDOWS_AT_ONCE):
-            sliding = _simhash(joined[start : start + _WINDOWS_AT_ONCE + self._settings.window_words])
-            for size, index in self._indexes.items():
-                for window, piece in index.within_radius(sliding.windows(size - 1)):
-                    item, offset = self._pieces[size][piece]
-                    first = start + window
-                    text = int(np.searchsorted(margins, first, "right")) - 1
-                    if text < len(words) and first + size <= margins[text + 1] + len(_MARGIN):
-                        yield text, item, int(first - margins[text]) - len(_MARGIN) - offset
+        for start in range(0, len(joined), _WINDOWS_PER_SEARCH):
+            for first, size, piece in self._close_windows(joined, start):
+                item, offset = self._pieces[size][piece]
+                text = int(np.searchsorted(margins, first, "right")) - 1
+                if text < len(words) and first + size <= margins[text + 1] + len(_MARGIN):
+                    yield text, item, int(first - margins[text]) - len(_MARGIN) - offset
+
+    def _close_windows(self, words: np.ndarray, begin: int) -> Iterator[tuple[int, int, int]]:
+        """The first word, the size and the indexed piece of close windows from ``begin`` on."""
+        largest, suspects = max(self._indexes, default=0), defaultdict(list)
+        for start in range(begin, min(begin + _WINDOWS_PER_SEARCH, len(words)), _WINDOWS_IN_CACHE):
+            features = _features(words[start : start + _WINDOWS_IN_CACHE + largest])
+            for size, fingerprints in enumerate(growing_windows(features, largest - 1), start=2):
+                if size in self._indexes:
+                    found = self._indexes[size].suspects(fingerprints)
+                    suspects[size].append((start + found, fingerprints[found]))
+        for size, parts in suspects.items():
+            firsts, fingerprints = map(np.concatenate, zip(*parts, strict=True))
+            for window, piece in self._indexes[size].within_radius(fingerprints):
+                yield firsts[window], size, piece
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
         wanted, held = (
@@ -200,6 +211,6 @@ class _LeakFinder:
         ]
 
 
-def _simhash(words: np.ndarray) -> SlidingSimHash:
-    """Word pairs are the features: an edit changes only two, yet unrelated texts share hardly any."""
-    return SlidingSimHash(shingles(words, 2))
+def _features(words: np.ndarray) -> np.ndarray:
+    """Word pairs: an edit changes only two of them, yet unrelated texts share hardly any."""
+    return shingles(words, 2)

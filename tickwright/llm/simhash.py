@@ -1,33 +1,47 @@
 """SimHash fingerprints of sliding windows, and an index that finds all those within a radius."""
 
-import numpy as np
+from collections.abc import Iterator
 
-from tickwright.llm.arrays import bounds_of, portions, ranges
+import numpy as np
 
-# A window's votes for each bit are counted in one byte.
-MAX_FEATURES = 255
+from tickwright.llm.arrays import bounds_of
 
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
-_PAIRS_AT_ONCE = 2**20
+# One byte for each block of a fingerprint, with that block's own bit set.
+_OWN_BLOCK = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)
+
 
+def simhash(features: np.ndarray) -> np.uint64:
+    """The 64-bit SimHash (Charikar, 2002) of feature hashes: the bits that most of them have."""
+    votes = np.unpackbits(features.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return np.packbits(2 * votes > len(features)).view(np.uint64)[0]
 
-class SlidingSimHash:
-    """The 64-bit SimHash (Charikar, 2002) of every window over a sequence of feature hashes."""
 
-    def __init__(self, features: np.ndarray) -> None:
-        # Eight one-byte counters share a number. Carries between them cancel out in a difference.
-        votes = np.unpackbits(np.append(np.uint64(0), features).view(np.uint8)).view(np.uint64)
-        self._running = votes.reshape(-1, 8).cumsum(axis=0)
+def growing_windows(features: np.ndarray, largest: int) -> Iterator[np.ndarray]:
+    """The :func:`simhash` of every window of one feature, then of two, and so on to ``largest``.
 
-    def windows(self, size: int) -> np.ndarray:
-        """The fingerprint of each run of ``size`` features: the bits that most of them have."""
-        ahead, behind = self._running[size:], self._running[:-size]
-        fingerprints = np.empty(len(ahead), np.uint64)
-        for start in range(0, len(ahead), 2048):
-            some = slice(start, start + 2048)
-            majority = (ahead[some] - behind[some]).view(np.uint8) > size // 2
-            fingerprints[some] = np.packbits(majority).view(np.uint64)
-        return fingerprints
+    Each window has 64 counters of how far its votes for a bit fall short of a majority. They are
+    held in two's complement, one array per binary digit, so that a few bitwise operations add a
+    feature to all windows, and the signs are the fingerprints. Each result overwrites the last.
+    """
+    digits, lacking = [np.zeros(len(features), np.uint64)], ~features
+    spare = np.empty((2, len(features)), np.uint64)
+    for size in range(1, min(largest, len(features)) + 1):
+        count = len(features) - size + 1
+        if size >> len(digits):
+            digits.append(digits[-1].copy())
+        *lower, sign = (digit[:count] for digit in digits)
+        # At an odd size a vote lowers the shortfall. At an even one a majority takes one more.
+        carry = (features if size % 2 else lacking)[size - 1 :]
+        for place, digit in enumerate(lower):
+            if size % 2:
+                digit ^= carry
+                carry = np.bitwise_and(digit, carry, out=spare[0, :count])
+            else:
+                added, carry = carry, np.bitwise_and(digit, carry, out=spare[place % 2, :count])
+                digit ^= added
+        sign ^= carry
+        yield sign
 
 
 class HammingIndex:
@@ -40,29 +54,31 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
-        slots = (_slots(fingerprints)[:, None] ^ flips).ravel()
+        values = fingerprints.view(np.uint16).reshape(-1, 1, _BLOCKS) ^ flips[:, None]
+        slots = (values * _BLOCKS + np.arange(_BLOCKS)).ravel()
         self._filed = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.int32)
-        counts = np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._occupied, self._bounds = counts > 0, bounds_of(counts).astype(np.int32)
+        self._bounds = bounds_of(np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)).astype("i4")
+        # For each value, the blocks in which anything is filed under it. This fits in the cache.
+        self._marks = np.zeros(_BLOCK_VALUES, np.uint8)
+        np.bitwise_or.at(self._marks, values, _OWN_BLOCK.view(np.uint8))
+
+    def suspects(self, queries: np.ndarray) -> np.ndarray:
+        """The positions of the queries for which anything is filed; no other can be close."""
+        return np.flatnonzero(self._occupied(queries) != 0)
 
     def within_radius(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """The positions of each query and each indexed fingerprint that lie within the radius."""
-        slots = _slots(queries)
-        hits = np.flatnonzero(self._occupied.take(slots))
-        starts = self._bounds[slots[hits]]
-        sizes = self._bounds[slots[hits] + 1] - starts
+        hits = np.flatnonzero(self._occupied(queries).view(np.uint8) != 0)
+        slots = queries.view(np.uint16)[hits].astype(np.intp) * _BLOCKS + hits % _BLOCKS
+        asked, place, end = hits // _BLOCKS, self._bounds[slots], self._bounds[slots + 1]
         pairs = set()
-        for some in portions(sizes, _PAIRS_AT_ONCE):
-            asked = np.repeat(hits[some] // _BLOCKS, sizes[some])
-            filed = self._filed[ranges(starts[some], sizes[some])]
+        while len(asked):
+            filed = self._filed[place]
             close = np.bitwise_count(queries[asked] ^ self._fingerprints[filed]) <= self._radius
             pairs.update(zip(asked[close].tolist(), filed[close].tolist(), strict=True))
+            more = place + 1 < end
+            asked, place, end = asked[more], place[more] + 1, end[more]
         return pairs
 
-
-def _slots(fingerprints: np.ndarray) -> np.ndarray:
-    """Where the blocks of each fingerprint lie in four tables that stand one after the other."""
-    slots = fingerprints.view(np.uint16).astype(np.intp)
-    for block in range(1, _BLOCKS):
-        slots[block::_BLOCKS] += block * _BLOCK_VALUES
-    return slots
+    def _occupied(self, queries: np.ndarray) -> np.ndarray:
+        return self._marks.take(queries.view(np.uint16)).view(np.uint32) & _OWN_BLOCK
