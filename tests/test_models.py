@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, bar, frame
+from tests.builders import at, bar, frame, tick
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tickwright import schemas
-from tickwright.functions.clock import DAY, HOUR
+from tickwright.functions.clock import DAY, HOUR, shifted
 from tickwright.models.anomalies import anomaly_scores
 from tickwright.models.clipping import clipped_baseline
 from tickwright.models.jump_risk import forecast_jumps
@@ -17,7 +17,7 @@ from tickwright.models.regimes import label_regimes
 from tickwright.models.seasonality import expected_volumes
 from tickwright.models.smoothing import smoothed_baseline
 from tickwright.models.volume_forecast import forecast_volumes
-from tickwright.operators.bars import BAR_KEY, named_bars, volume_series
+from tickwright.operators.bars import BAR_KEY, build_bars, named_bars, volume_series
 from tickwright.plans import modelling
 from tickwright.plans.modelling import TRAINING_CUTOFF
 from tickwright.plans.shared_sql import NAMED_BARS, PRICE_RANGE, VOLUME_SERIES, with_baseline
@@ -167,30 +167,82 @@ def test_anomaly_scores_find_planted_bars_that_the_rules_miss(spark):
     )
 
 
-def test_regimes_recover_planted_phases_and_invent_none(spark):
-    rng, minutes = np.random.default_rng(8), np.arange(1600)
-    in_phase, is_spike = minutes // 200 % 3 == 1, minutes % 100 == 50
+def test_a_jump_in_mid_minute_is_no_new_anomaly_in_the_next_bar(spark):
+    rng = np.random.default_rng(9)
+    steps = rng.normal(0, 0.0005, (400, 10))
+    steps[100, 5], steps[200, 5], steps[300, 5], steps[301, 0] = 0.07, 0.04, 0.07, 0.03
+    prices = (100 * np.exp(steps.cumsum())).reshape(steps.shape)
+    ticks = [tick("A", at(n), price, 100) for n, minute in enumerate(prices) for price in minute]
+    scores = anomaly_scores(build_bars(frame(spark, schemas.TICK, ticks))).where("is_anomaly")
+    assert_rows(
+        scores.select("window_start", "alerted", "follows_jump"),
+        [
+            (at(100), True, False),
+            (at(200), False, False),
+            (at(300), True, False),
+            (at(301), False, True),
+        ],
+    )
+
+
+def test_few_of_the_markets_new_anomalies_merely_follow_a_jump(spark, large_market_data):
+    scores = modelling.bar_anomaly_scores(spark, large_market_data).toPandas()
+    new = scores.query("is_anomaly and not alerted")
+    assert 100 < len(new) < 0.01 * len(scores)
+    assert len(new.query("follows_jump and main_cause == 'return'")) < 0.1 * len(new)
+
+
+def planted_phases(days_later: int = 0) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """Bars of forty short days, and which of them lie in a phase and which are lone spikes."""
+    rng, numbers = np.random.default_rng(8), np.arange(1600)
+    in_phase, is_spike = numbers // 200 % 3 == 1, numbers % 100 == 50
     widths = {
         "PHASES": np.where(in_phase, 0.01, 0.002),
+        "WILD": np.where(in_phase, 0.15, 0.05),
         "SPIKES": np.where(is_spike, 0.08, 0.004),
-        "STEADY": np.full(len(minutes), 0.01),
+        "STEADY": np.full(len(numbers), 0.01),
     }
     bars = [
-        bar(symbol, minute, high=100 * (1 + width * rng.lognormal(0, 0.3)))
+        bar(symbol, (n // 40 + days_later) * 1440 + n % 40, high=100 + 100 * width * noise)
         for symbol, series in widths.items()
-        for minute, width in enumerate(series)
+        for n, (width, noise) in enumerate(zip(series, rng.lognormal(0, 0.3, len(series))))
     ]
+    return bars, in_phase, is_spike
+
+
+def test_regimes_recover_planted_phases_and_invent_none(spark):
+    bars, in_phase, is_spike = planted_phases()
     bars += [bar("ODD", 0, low=None), bar("ODD", 1, low=0.0), bar("ODD", 2, low=-1.0)]
-    bars += [bar("ONE", 0)]
+    bars += [bar("ONE", 0), *(bar("FLAT", minute, high=101.0) for minute in range(50))]
     labelled = label_regimes(frame(spark, schemas.BAR, bars)).orderBy("window_start").toPandas()
     assert len(labelled) == len(bars) and (labelled.jump_threshold > 0).all()
-    assert set(labelled.query("symbol in ('STEADY', 'ODD', 'ONE')").regime) == {"calm"}
-
-    phases = labelled.query("symbol == 'PHASES'")
-    assert ((phases.regime == "turbulent") == in_phase).mean() > 0.99
-    thresholds = phases.groupby("regime").jump_threshold.median()
-    assert thresholds.turbulent / thresholds.calm == pytest.approx(5, rel=0.15)
-
-    spikes = labelled.query("symbol == 'SPIKES'")
-    assert ((spikes.regime == "turbulent") == is_spike).all() and (spikes.is_jump == is_spike).all()
-    assert spikes.phase_bars.max() < 1.5 and phases.phase_bars.min() > 100
+    quiet = labelled.query("symbol not in ('PHASES', 'WILD')")
+    assert {*quiet.regime, *quiet.hindsight_regime} == {"calm"}
+    assert (quiet.query("symbol == 'SPIKES'").is_jump == is_spike).all()
+
+    for symbol, contrast in {"PHASES": 5, "WILD": 3}.items():
+        phases = labelled[labelled.symbol == symbol]
+        assert ((phases.hindsight_regime == "turbulent") == in_phase).mean() > 0.99
+        assert ((phases.regime == "turbulent") == in_phase).mean() > 0.98
+        thresholds = phases.groupby("regime").jump_threshold.agg(["min", "max"])
+        assert thresholds["min"].equals(thresholds["max"])
+        ratio = thresholds["min"].turbulent / thresholds["min"].calm
+        assert ratio == pytest.approx(contrast, rel=0.15) and phases.phase_bars.min() > 100
+
+
+def test_regimes_do_not_depend_on_the_date(spark):
+    now, later = (label_regimes(frame(spark, schemas.BAR, planted_phases(n)[0])) for n in (0, 7))
+    assert_rows(later.withColumn("window_start", shifted("window_start", -7 * DAY)), rows_of(now))
+
+
+def test_the_summary_is_calm_and_the_older_history_has_lasting_phases(spark, large_market_data):
+    recent = modelling.volatility_regimes(spark, large_market_data)
+    assert rows_of(recent.select("regime").distinct()) == [("calm",)]
+
+    older = modelling.history_volatility_regimes(spark, large_market_data)
+    older = older.toPandas().sort_values(["symbol", "window_start"])
+    turbulent = older.hindsight_regime == "turbulent"
+    assert 0.1 < turbulent.mean() < 0.4
+    assert turbulent.sum() / (turbulent.astype(int).diff() == 1).sum() > 20
+    typical = older.groupby("regime")[["price_range", "jump_threshold"]].median()
+    assert (typical.loc["turbulent"] > 2 * typical.loc["calm"]).all()

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.functions.measures import clamp, price_range
+from tickwright.functions.measures import clamp, price_range, relative_change
 from tickwright.models.features import linear_score
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, is_high_volume, is_price_jump
 from tickwright.operators.bars import BAR_KEY
@@ -35,10 +35,20 @@ def anomaly_scores(
     fewer than ``min_bars`` values of a measure is held against the whole market. How the three
     measures move together is learned market-wide. The result gives each measure's z-score, the
     one furthest out as ``main_cause``, and whether a fixed rule had ``alerted`` on the bar anyway.
+
+    A jump in mid-minute moves that bar's mean price only part of the way, and the next bar's the
+    rest. So where a bar ``follows_jump``, one that alerted or was itself unusually wide, only its
+    move beyond that bar's prices counts as its return.
     """
     measured = materialize(_measures(bars, rules), "measures")
-    standardized = look_up(measured, _norms(measured, min_bars), ["symbol"]).withColumns(
-        {f"{measure}_z": _z_score(measure) for measure in _MEASURES}
+    earlier = F.col("earlier_range")
+    was_wide = _z_score("range", F.cbrt(earlier)) > _MAX_PULL
+    follows_jump = was_wide | (earlier > rules.jump_threshold)
+    standardized = (
+        look_up(measured, _norms(measured, min_bars), ["symbol"])
+        .withColumn("follows_jump", follows_jump.eqNullSafe(True))
+        .withColumn("return", F.when(follows_jump, F.col("new_return")).otherwise(F.col("return")))
+        .withColumns({f"{measure}_z": _z_score(measure, F.col(measure)) for measure in _MEASURES})
     )
     whitened = [linear_score(_Z_SCORES, row, 0.0) for row in _whitening(standardized)]
     causes = [
@@ -51,6 +61,7 @@ def anomaly_scores(
         F.sqrt(sum(axis * axis for axis in whitened)).alias("anomaly_score"),
         F.greatest(*causes)["name"].alias("main_cause"),
         "alerted",
+        "follows_jump",
     ).withColumn("is_anomaly", F.col("anomaly_score") > min_score)
 
 
@@ -60,15 +71,20 @@ def _measures(bars: DataFrame, rules: AlertRules) -> DataFrame:
     def history(window: WindowSpec) -> dict[str, Column]:
         return {
             "earlier_price": a_minute_earlier("avg_price", window),
+            "earlier_high": a_minute_earlier("high_price", window),
+            "earlier_low": a_minute_earlier("low_price", window),
             "baseline_volume": F.avg("total_volume").over(preceding(window, rules.baseline_span)),
         }
 
     alerted = is_price_jump(rules.jump_threshold) | is_high_volume(rules.volume_factor)
     judged = with_nearby(bars, ["symbol"], "window_start", history, behind=rules.baseline_span)
+    seen_before = F.least(F.greatest("avg_price", "earlier_low"), "earlier_high")
     return judged.select(
         *BAR_KEY,
         F.cbrt(price_range()).alias("range"),
         (F.try_divide("avg_price", "earlier_price") - 1).alias("return"),
+        relative_change(seen_before, F.col("avg_price")).alias("new_return"),
+        relative_change(F.col("earlier_low"), F.col("earlier_high")).alias("earlier_range"),
         F.asinh("total_volume").alias("volume"),
         F.coalesce(alerted, F.lit(False)).alias("alerted"),
     )
@@ -90,10 +106,10 @@ def _norms(measured: DataFrame, min_bars: int) -> DataFrame:
     return measured.groupBy("symbol").agg(*norms)
 
 
-def _z_score(measure: str) -> Column:
-    """Deviations from the norm; zero where the measure is unknown or never varies."""
+def _z_score(measure: str, value: Column) -> Column:
+    """Deviations from a measure's norm; zero where the value is unknown or never varies."""
     norm = F.col(f"{measure}_norm")
-    return F.coalesce(F.try_divide(F.col(measure) - norm[1], (norm[2] - norm[0]) / 2), F.lit(0.0))
+    return F.coalesce(F.try_divide(value - norm[1], (norm[2] - norm[0]) / 2), F.lit(0.0))
 
 
 def _whitening(standardized: DataFrame) -> np.ndarray:

@@ -1,149 +1,183 @@
 """Telling each symbol's calm phases from its turbulent ones.
 
-A symbol is taken to switch between two hidden states, in each of which the ranges of its bars
-are log-normal (a Markov switching model; Hamilton, 1989). How wide each state's bars are and how
-long it lasts are both learned, so a lone jump does not pass for the start of a phase.
+A symbol is taken to switch between two lasting hidden states, in each of which the ranges of its
+bars are log-normal (a Markov switching model; Hamilton, 1989). In either state a bar may also be a
+lone outlier. A symbol whose wide bars do not come in runs has no turbulent state at all.
 
-Each symbol gets a model per period of a few weeks. That lets it change over time, and bounds what
-a task holds of one symbol by the minutes in a period.
+Each symbol gets one model for its whole history. It is fitted to how often each two widths occur a
+few bars apart (a pairwise likelihood), so Spark does the counting and a task holds only a small
+table, however long that history is. Bars are then labelled day by day.
 """
 
-from collections.abc import Iterable, Iterator
-from datetime import timedelta
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import DAY, micros, period_number
+from tickwright.functions.clock import DAY, period_number
 from tickwright.functions.measures import price_range
 from tickwright.operators.alerts import JUMP_THRESHOLD
-
-_FITTED = """symbol string, start long, price_range double, turbulence double,
-    expected_turbulence double, calm_range double, turbulent_range double, phase_bars double"""
-
-# Ranges count from one basis point up to a price jump, so a bad print cannot swamp a state.
-_RANGE_LIMITS = (1e-4, JUMP_THRESHOLD)
-# One bar changes the log odds of turbulence by at most this much.
-_MAX_EVIDENCE = 30.0
-_FITTING_STEPS = 20
-_SERIES_PER_FIT = 128
+from tickwright.operators.joins import join_on
+from tickwright.sources.scratch import materialize
+
+_MODEL = ("calm", "turbulent", "spread", "share", "memory")
+_BINS_PER_UNIT = 8
+_LAG = 4
+# How much of a state's excess probability is left one bar later; phases last ten bars or more.
+_MEMORY_LIMITS = (0.9, 0.999)
+# The density of the log range of a bar that belongs to neither state: a jump, or a single trade.
+_OUTLIER_DENSITY = 0.003
+# One bar multiplies the odds of turbulence by at most this, so it takes a run to change the phase.
+_MAX_EVIDENCE = 8.0
+_MIN_SPREAD = 0.1
+_TOLERANCE = 1e-5
+_DAYS_AT_ONCE = 1000
 
 
 def label_regimes(
-    bars: DataFrame,
-    period: timedelta = 28 * DAY,
-    min_contrast: float = 2.0,
-    threshold_multiple: float = 5.0,
+    bars: DataFrame, min_contrast: float = 2.0, threshold_multiple: float = 5.0
 ) -> DataFrame:
     """Label every distinct bar ``"calm"`` or ``"turbulent"``, with a jump threshold to suit.
 
-    ``turbulence`` is the probability of the turbulent state, in hindsight. ``calm_range`` and
-    ``turbulent_range`` are the states' typical ranges, at least a factor of ``min_contrast``
-    apart, and ``phase_bars`` is how long turbulence lasts on average.
+    ``regime`` and its probability, ``turbulence``, follow from the bars before this one, on its own
+    day and the symbol's previous one. ``jump_threshold`` is ``threshold_multiple`` times that
+    regime's typical range, and ``is_jump`` says whether the bar's own range exceeds it.
+    ``hindsight_regime`` also knows the bar itself and those after it.
 
-    ``jump_threshold`` is ``threshold_multiple`` times the range that the model expects from the
-    day's earlier bars, and ``is_jump`` says whether the bar's own range exceeds it.
+    ``calm_range`` and ``turbulent_range`` are at least a factor of ``min_contrast`` apart, and
+    ``phase_bars`` is how long turbulence lasts on average. The last two are null for a symbol
+    without phases. A symbol with too few bars for any model keeps the fixed threshold.
     """
-    point = F.struct(
-        F.unix_micros("window_start").alias("starts"),
-        F.when(F.col("low_price") > 0, price_range()).alias("ranges"),
+    point = F.struct("window_start", F.when(F.col("low_price") > 0, price_range()).alias("range"))
+    by_day = bars.groupBy("symbol", period_number("window_start", DAY).alias("day"))
+    days = materialize(by_day.agg(F.sort_array(F.collect_list(point)).alias("bars")), "ranges")
+    days = days.withColumn("widths", F.transform("bars.range", lambda share: F.log(share)))
+
+    def fit(pairs: pa.Table) -> pa.Table:
+        return _fit(pairs, min_contrast)
+
+    layout = ", ".join(["symbol string", *(f"{name} double" for name in _MODEL)])
+    models = _pair_counts(days).groupBy("symbol").applyInArrow(fit, layout)
+    order = Window.partitionBy("symbol").orderBy("day")
+    before, after = (F.coalesce(step("widths").over(order), F.array()) for step in (F.lag, F.lead))
+    context = {"lead_in": F.size(before), "widths": F.concat(before, "widths", after)}
+    chains = join_on(days.withColumns(context), models, ["symbol"], "left").withColumns(
+        dict.fromkeys(["foreseen", "hindsight"], F.lit(None).cast("array<double>"))
+    )
+    own_day = (
+        F.slice(name, F.col("lead_in") + 1, F.size("bars")).alias(name)
+        for name in ("foreseen", "hindsight")
     )
-    fitted = (
-        bars.groupBy("symbol", period_number("window_start", period))
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
-        .select("symbol", "points.starts", "points.ranges")
-        .mapInPandas(partial(_fit_frames, min_contrast=min_contrast), _FITTED)
+    inferred = chains.mapInArrow(_infer, chains.schema).select(
+        "symbol", *_MODEL, F.inline(F.arrays_zip("bars", *own_day))
     )
-    calm, turbulent = F.col("calm_range"), F.col("turbulent_range")
-    threshold = (calm + (turbulent - calm) * F.col("expected_turbulence")) * threshold_multiple
-    return fitted.select(
+
+    def name_of(chance: str) -> Column:
+        return F.when(F.col(chance) > 0.5, "turbulent").otherwise("calm")
+
+    typical = F.exp(F.when(F.col("foreseen") > 0.5, F.col("turbulent")).otherwise(F.col("calm")))
+    threshold = F.coalesce(typical * threshold_multiple, F.lit(JUMP_THRESHOLD))
+    return inferred.select(
         "symbol",
-        F.timestamp_micros("start").alias("window_start"),
-        "price_range",
-        F.when(F.col("turbulence") > 0.5, "turbulent").otherwise("calm").alias("regime"),
-        "turbulence",
-        calm,
-        turbulent,
-        "phase_bars",
-        F.coalesce(threshold, F.lit(JUMP_THRESHOLD)).alias("jump_threshold"),
-        F.coalesce(F.col("price_range") > threshold, F.lit(False)).alias("is_jump"),
+        "bars.window_start",
+        F.col("bars.range").alias("price_range"),
+        name_of("foreseen").alias("regime"),
+        F.col("foreseen").alias("turbulence"),
+        threshold.alias("jump_threshold"),
+        F.coalesce(F.col("bars.range") > threshold, F.lit(False)).alias("is_jump"),
+        name_of("hindsight").alias("hindsight_regime"),
+        F.exp("calm").alias("calm_range"),
+        F.exp("turbulent").alias("turbulent_range"),
+        (1 / ((1 - F.col("share")) * (1 - F.col("memory")))).alias("phase_bars"),
     )
 
 
-def _fit_frames(frames: Iterable[pd.DataFrame], min_contrast: float) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for first in range(0, len(frame), _SERIES_PER_FIT):
-            part = frame.iloc[first : first + _SERIES_PER_FIT]
-            series = np.repeat(np.arange(len(part)), part["starts"].map(len))
-            starts, ranges = (np.concatenate(part[name].tolist()) for name in ("starts", "ranges"))
-            symbols = part["symbol"].to_numpy()[series]
-            fit = _fit(series, starts // micros(DAY), ranges, min_contrast)
-            yield pd.DataFrame({"symbol": symbols, "start": starts, "price_range": ranges, **fit})
-
-
-def _fit(
-    series: np.ndarray, day: np.ndarray, ranges: np.ndarray, min_contrast: float
-) -> dict[str, np.ndarray]:
-    """Expectation maximization for several series at once; every array has one entry per bar."""
-
-    def ratio(amounts: np.ndarray, weights: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
-        """Each series' amounts per weight, as if it had one more bar that equals ``prior``."""
-        total, weight = np.bincount(series, amounts)[series], np.bincount(series, weights)[series]
-        return (total + prior) / (weight + 1)
-
-    known, contrast = ~np.isnan(ranges), np.log(min_contrast)
-    width = np.where(known, np.log(ranges.clip(*_RANGE_LIMITS)), 0.0)
-    usual = np.log(ratio(np.exp(width) * known, known, _RANGE_LIMITS[0]))
-    follows = np.r_[False, (np.diff(series) == 0) & (np.diff(day) == 0)]
-    now = (width > usual + contrast) * known.astype(float)
-    stayed = now * np.roll(now, 1) * follows
-
-    for _ in range(_FITTING_STEPS):
-        calm = ratio((1 - now) * width, (1 - now) * known, usual)
-        turbulent = np.maximum(ratio(now * width, now * known, calm + contrast), calm + contrast)
-        scatter = (1 - now) * (width - calm) ** 2 + now * (width - turbulent) ** 2
-        variance = ratio(scatter * known, known, 1.0)
-        before = np.roll(now, 1) * follows
-        stay = ratio(stayed, before, 0.5)
-        enter = ratio(now * follows - stayed, follows - before, 0.01)
-
-        evidence = known * (turbulent - calm) * (width - (calm + turbulent) / 2) / variance
-        odds_factor = np.exp(evidence.clip(-_MAX_EVIDENCE, _MAX_EVIDENCE))
-        expected, now, stayed = _infer_states(odds_factor, enter, stay, follows)
-
-    has_ranges = np.bincount(series, known)[series] > 0
-    return {
-        "turbulence": now.clip(0, 1),
-        "expected_turbulence": expected,
-        "calm_range": np.where(has_ranges, np.exp(calm), np.nan),
-        "turbulent_range": np.where(has_ranges, np.exp(turbulent), np.nan),
-        "phase_bars": 1 / (1 - stay),
-    }
-
-
-def _infer_states(
-    odds_factor: np.ndarray, enter: np.ndarray, stay: np.ndarray, follows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chances of turbulence: foreseen, in hindsight, and in both a bar and the one before.
-
-    All days are walked side by side, once forwards and once backwards (Kim, 1994).
-    """
-    expected, seen = enter / (enter + 1 - stay), np.empty_like(enter)
-    has_next = np.r_[follows[1:], False]
-    steps = [np.flatnonzero(~follows)]
-    while (bars := steps[-1]).size:
-        weight = expected[bars] * odds_factor[bars]
-        seen[bars] = weight / (weight + 1 - expected[bars])
-        later = bars[has_next[bars]] + 1
-        expected[later] = enter[later] + (stay[later] - enter[later]) * seen[later - 1]
-        steps.append(later)
-
-    now, stayed = seen.copy(), np.zeros_like(seen)
-    for bars in reversed(steps[1:]):
-        stayed[bars] = seen[bars - 1] * stay[bars] * now[bars] / expected[bars]
-        left = seen[bars - 1] * (1 - stay[bars]) * (1 - now[bars]) / (1 - expected[bars])
-        now[bars - 1] = stayed[bars] + left
-    return expected, now, stayed
+def _pair_counts(days: DataFrame) -> DataFrame:
+    """For each symbol, how often a log range in bin ``first`` is followed by one in ``second``."""
+    bins = F.transform("widths", lambda width: F.round(width * _BINS_PER_UNIT).cast("int"))
+    pairs = F.arrays_zip(bins.alias("first"), F.slice(bins, _LAG + 1, F.size(bins)).alias("second"))
+    known = days.select("symbol", F.inline(pairs)).dropna(subset=["first", "second"])
+    return known.groupBy("symbol", "first", "second").count()
+
+
+def _density(widths: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    normal = np.exp(-0.5 * ((widths - mean) / spread) ** 2) / (spread * np.sqrt(2 * np.pi))
+    return normal + _OUTLIER_DENSITY
+
+
+def _fit(pairs: pa.Table, min_contrast: float) -> pa.Table:
+    """Expectation maximization for one symbol, until no parameter moves any more."""
+    pairs = pairs.sort_by([("first", "ascending"), ("second", "ascending")])
+    counts = pairs["count"].to_numpy()
+    # Axes: bar of the pair, state, cell of the table.
+    widths = np.stack([pairs["first"], pairs["second"]])[:, None] / _BINS_PER_UNIT
+    ranks = np.searchsorted(counts.cumsum(), counts.sum() * np.array([0.2, 0.5, 0.95]))
+    (low, median, high), contrast = widths[0, 0, ranks], np.log(min_contrast)
+
+    fitted, change = np.array([low, max(high, low + contrast), 0.5, 0.2, 0.97]), 1.0
+    while change > _TOLERANCE:
+        means, (spread, share, memory) = fitted[:2], fitted[2:]
+        shares, lasting = np.array([1 - share, share]), memory**_LAG
+        states = lasting * np.diag(shares) + (1 - lasting) * np.outer(shares, shares)
+        density = _density(widths, means[:, None], spread)
+        joint = states[:, :, None] * density[0][:, None] * density[1][None]
+        likelihood = joint.sum(axis=(0, 1))
+        joint *= counts / likelihood
+
+        in_state = np.stack([joint.sum(axis=1), joint.sum(axis=0)])
+        regular = in_state * (1 - _OUTLIER_DENSITY / density)
+        masses = regular.sum(axis=(0, 2)) + 1
+        means = ((regular * widths).sum(axis=(0, 2)) + means) / masses
+        too_close = max(0, contrast - (means[1] - means[0]))
+        means += too_close * np.array([-masses[1], masses[0]]) / masses.sum()
+        spread = np.sqrt((regular * (widths - means[:, None]) ** 2).sum() / masses.sum())
+        moves = joint.sum(axis=2) + np.eye(2)
+        switched = (moves[0, 1] + moves[1, 0]) / moves.sum()
+        share = moves[1, 1] / moves.sum() + switched / 2
+        memory = max(0, 1 - switched / (2 * share * (1 - share))) ** (1 / _LAG)
+        spread, memory = max(spread, _MIN_SPREAD), np.clip(memory, *_MEMORY_LIMITS)
+        updated = np.array([*means, spread, share, memory])
+        fitted, change = updated, np.abs(updated - fitted).max()
+
+    # Phases must explain the pairs clearly better than the same widths in random order do.
+    gain = counts @ np.log(likelihood / (shares @ density).prod(axis=0))
+    model = fitted if gain > 2 * np.log(2 + counts.sum()) else [median, None, None, None, None]
+    columns = [pa.array([value], pa.float64()) for value in model]
+    return pa.table([pairs["symbol"][:1], *columns], names=["symbol", *_MODEL])
+
+
+def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill in each bar's chances of turbulence. A chain of two states is the same run backwards."""
+    parts = (b[at : at + _DAYS_AT_ONCE] for b in batches for at in range(0, len(b), _DAYS_AT_ONCE))
+    for days in parts:
+        sizes = days["widths"].value_lengths().to_numpy()
+        widths = days["widths"].flatten().to_numpy(zero_copy_only=False)
+        calm, turbulent, spread, share, memory = (
+            np.repeat(days[name].to_numpy(zero_copy_only=False), sizes) for name in _MODEL
+        )
+        evidence = _density(widths, turbulent, spread) / _density(widths, calm, spread)
+        evidence = np.nan_to_num(evidence, nan=1).clip(1 / _MAX_EVIDENCE, _MAX_EVIDENCE)
+        forwards = _foresee(sizes, evidence, share, memory)
+        backwards = _foresee(sizes[::-1], evidence[::-1], share[::-1], memory[::-1])[::-1]
+        both_ways = forwards * evidence * backwards * (1 - share) / share
+
+        columns = dict(zip(days.schema.names, days.columns, strict=True))
+        offsets = pa.array(np.r_[0, sizes.cumsum()], pa.int32())
+        for name, odds in {"foreseen": forwards, "hindsight": both_ways}.items():
+            columns[name] = pa.ListArray.from_arrays(offsets, np.nan_to_num(odds / (1 + odds)))
+        yield pa.record_batch(columns)
+
+
+def _foresee(
+    sizes: np.ndarray, evidence: np.ndarray, share: np.ndarray, memory: np.ndarray
+) -> np.ndarray:
+    """Each bar's odds of turbulence given those before it; chains are walked side by side."""
+    chance, firsts = share.copy(), sizes.cumsum() - sizes
+    for step in range(1, sizes.max()):
+        bars = firsts[sizes > step] + step
+        weight = chance[bars - 1] * evidence[bars - 1]
+        seen = weight / (weight + 1 - chance[bars - 1])
+        chance[bars] += memory[bars] * (seen - share[bars])
+    return chance / (1 - chance)

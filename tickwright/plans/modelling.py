@@ -72,6 +72,11 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_regimes(_bars(spark, data_dir))
 
 
+def history_volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phases and thresholds of the older bars that were moved out of the summary table."""
+    return label_regimes(named_bars(read_table(spark, data_dir, "bar_history")))
+
+
 def _volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_series(read_table(spark, data_dir, "stock_summary"))
 

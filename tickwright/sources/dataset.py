@@ -17,6 +17,7 @@ TABLES = {
     "bar_archive": schemas.ARCHIVED_BAR,
     "stock_summary": schemas.BAR,
     "stock_alerts": schemas.ALERT,
+    "bar_history": schemas.BAR,
 }
 
 
@@ -48,3 +49,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins against it fall away."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*nulls).where(F.lit(False))
+
+
+def checksums(rows: DataFrame, *partition: str) -> set[tuple]:
+    """For each value of a partition column, or for all rows, their count and summed hashes."""
+    digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28)")
+    return set(map(tuple, rows.groupBy(*partition).agg(F.count("*"), F.sum(digest)).collect()))
