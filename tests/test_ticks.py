@@ -31,10 +31,15 @@ PAYLOADS = {
         ("A", 1.0, None, 3, True)
     ),
     b'{"symbol":7,"price":-1,"volume":-2,"timestamp":-3}': ("7", -1.0, -2, -3, True),
+    b'{"symbol":1e3,"price":1e3}': ("1e3", 1000.0, None, None, True),
+    b'{"symbol":"1000","was":{"symbol":1e3}}': ("1000", None, None, None, True),
+    b'{"symbol":"A","dup":{"k":1,"k":2},"price":1}': ("A", 1.0, None, None, True),
     b"{}": (None, None, None, None, True),
     b'{"symbol":"A","price":01,"volume":2,"bid":1,"ask":2,"timestamp":3}': UNREADABLE,
     b'{"symbol":"A","price":1,"volume":2,"bid":1,"ask":2,"timestamp":3} more': UNREADABLE,
     b'{"symbol":"A"},{"symbol":"B"}': UNREADABLE,
+    b'{"symbol":"A"},null]': UNREADABLE,
+    b'{"symbol":"A"},{"_seal":"0"}]': UNREADABLE,
     b'{"symbol":"A","price":1,"vol': UNREADABLE,
     b'{"symbol":"\xff"}': UNREADABLE,
     b"{'symbol':'A'}": UNREADABLE,

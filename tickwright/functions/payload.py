@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwright.schemas import DOUBLE, INT, LONG, QUOTE_PAYLOAD, STRING
+from tickwright.schemas import DOUBLE, INT, LONG, QUOTE_PAYLOAD, STRING, struct_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 # Spellings of a value that are valid JSON and need no unescaping.
 _PLAIN_INTEGER = r"(?:[1-9]\d*|0)"
@@ -18,19 +19,41 @@ _PLAIN_VALUES = {
 }
 
 
-def parse_payload(payload: Column | str, layout: T.DataType) -> Column:
+def parse_payload(payload: Column, layout: T.StructType | T.MapType) -> Column:
     """Parse UTF-8 bytes into an envelope for :func:`payload_object`.
 
-    Spark stops reading after a text's first value and would accept anything behind it. Parsing
-    the payload as the first of two array elements makes it read to the end.
+    Spark stops reading after a text's first value and would accept anything behind it. So the
+    payload is parsed as the first of two array elements. The second holds the payload's own digest,
+    which no payload can supply to close the array early.
     """
-    text = F.try_validate_utf8(F.concat(F.lit(b"["), payload, F.lit(b",null]")).cast("string"))
-    return F.from_json(text, T.ArrayType(layout), _STANDARD_JSON)
+    end = F.concat(F.lit(f',{{"{_SEAL}":"'), F.md5(payload), F.lit('"}]')).cast("binary")
+    text = F.try_validate_utf8(F.concat(F.lit(b"["), payload, end).cast("string"))
+    sealed = struct_of(layout, **{_SEAL: STRING}) if isinstance(layout, T.StructType) else layout
+    return F.from_json(text, T.ArrayType(sealed), _STANDARD_JSON)
 
 
-def payload_object(envelope: Column | str) -> Column:
+def payload_object(envelope: Column | str, payload: Column) -> Column:
     """The parsed payload, or null unless it was exactly one well-formed JSON object."""
-    return F.when(F.size(envelope) == 2, F.get(envelope, 0))
+    is_sealed = F.get(envelope, 1)[_SEAL] == F.md5(payload)
+    return F.when((F.size(envelope) == 2) & is_sealed, F.get(envelope, 0))
+
+
+def as_written(payload: Column, name: str, parsed: Column) -> Column:
+    """A text field that held a number, as the payload spells it: ``1e3``, not ``1000.0``."""
+    text = payload.cast("string")
+    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    was_quoted = text.contains(F.concat(F.lit('"'), parsed, F.lit('"')))
+    is_that_number = parsed.try_cast(DOUBLE) == number.try_cast(DOUBLE)
+    return F.when(~was_quoted & is_that_number, number).otherwise(parsed)
+
+
+def with_marked_strings(payload: Column) -> Column:
+    """A payload with one more character at the start of every string, its field names included.
+
+    Read as text, its values then give away their :func:`json_type`.
+    """
+    text = F.try_validate_utf8(payload.cast("string"))
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1').cast("binary")
 
 
 def is_plain_tick(payload: Column) -> Column:
@@ -56,13 +79,14 @@ def to_payload(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}).cast("binary")
 
 
-def json_type(variant_schema: Column) -> Column:
-    """JSON's name for the type of a value, given the text of its ``schema_of_variant``."""
+def json_type(marked_value: Column) -> Column:
+    """JSON's name for the type of a value of a payload :func:`with_marked_strings`."""
+    first = F.left(marked_value, F.lit(1))
     return (
-        F.when(variant_schema.isNull() | (variant_schema == "VOID"), "null")
-        .when(variant_schema == "STRING", "string")
-        .when(variant_schema == "BOOLEAN", "boolean")
-        .when(variant_schema.startswith("ARRAY"), "array")
-        .when(variant_schema.startswith("OBJECT"), "object")
+        F.when(first.isNull(), "null")
+        .when(first == "s", "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
         .otherwise("number")
     )

@@ -17,7 +17,13 @@ from tickwright.functions.clock import (
     shifted,
     utc_date,
 )
-from tickwright.functions.payload import is_plain_tick, json_type, parse_payload, payload_object
+from tickwright.functions.payload import (
+    is_plain_tick,
+    json_type,
+    parse_payload,
+    payload_object,
+    with_marked_strings,
+)
 from tickwright.operators.joins import join_on
 from tickwright.operators.ordered import with_previous
 from tickwright.operators.ticks import decode_messages
@@ -53,25 +59,27 @@ def field_usage(messages: DataFrame) -> DataFrame:
     Nearly all messages share a handful of shapes, so shapes are counted first and only the
     distinct ones are taken apart into fields. The shape of an ordinary tick is known unparsed.
     """
-    value, is_plain, fields = F.col("msg_value"), F.col("is_plain"), payload_object("envelope")
-    any_object = T.MapType(schemas.STRING, T.VariantType())
+    value, is_plain, marked = F.col("msg_value"), F.col("is_plain"), F.col("marked")
+    any_object = T.MapType(schemas.STRING, schemas.STRING)
     shapes = (
         messages.withColumn("is_plain", is_plain_tick(value))
-        .withColumn("envelope", F.when(~is_plain, parse_payload(value, any_object)))
+        .withColumn("marked", F.when(~is_plain, with_marked_strings(value)))
+        .withColumn("envelope", parse_payload(marked, any_object))
+        .withColumn("fields", payload_object("envelope", marked))
         .groupBy(
             utc_date("received_at").alias("received_date"),
             is_plain,
-            F.map_keys(fields).alias("names"),
-            F.transform(F.map_values(fields), F.schema_of_variant).alias("types"),
+            F.transform(F.map_keys("fields"), lambda name: F.substr(name, F.lit(2))).alias("names"),
+            F.transform(F.map_values("fields"), json_type).alias("types"),
         )
         .count()
     )
 
     def typed_field(name: Column, kind: Column) -> Column:
-        return F.struct(name.alias("field_name"), json_type(kind).alias("json_type"))
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
 
     of_plain_tick = [
-        typed_field(F.lit(field.name), F.lit(field.dataType.simpleString().upper()))
+        typed_field(F.lit(field.name), F.lit("string" if field.name == "symbol" else "number"))
         for field in schemas.QUOTE_PAYLOAD
     ]
     as_parsed = F.array_distinct(F.zip_with("names", "types", typed_field))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tickwright import schemas
 from tickwright.functions.clock import from_epoch_millis, utc_date
 from tickwright.functions.payload import (
+    as_written,
     is_plain_tick,
     parse_payload,
     payload_object,
@@ -31,15 +32,20 @@ def decode_messages(messages: DataFrame, payload: StructType = schemas.TRADE_PAY
     """
     value, is_plain, tick = F.col("msg_value"), F.col("_is_plain"), F.col("_tick")
     cut_out = F.struct(*(plain_field(value, name) for name in payload.names))
-    either = F.when(is_plain, cut_out).otherwise(payload_object("_envelope"))
+    read = {name: F.col("_object")[name] for name in payload.names}
+    if "symbol" in read:
+        read["symbol"] = as_written(value, "symbol", read["symbol"])
+    parsed = F.struct(*(field.alias(name) for name, field in read.items()))
+    either = F.when(is_plain, cut_out).when(F.col("_object").isNotNull(), parsed)
     fields = {_COLUMN_NAMES.get(name, name): tick[name] for name in payload.names}
     decoded = (
         messages.withColumn("_is_plain", is_plain_tick(value))
         .withColumn("_envelope", F.when(~is_plain, parse_payload(value, payload)))
+        .withColumn("_object", payload_object("_envelope", value))
         # A filter cannot be pushed through a generator, so none can make Spark parse again.
         .withColumn("_tick", F.explode(F.array(either)))
         .withColumns({**fields, "is_well_formed": tick.isNotNull()})
-        .drop("_is_plain", "_envelope", "_tick")
+        .drop("_is_plain", "_envelope", "_object", "_tick")
     )
     return with_event_time(decoded)
 
