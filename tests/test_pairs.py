@@ -11,7 +11,13 @@ from tests.builders import alert, at, frame
 from tests.comparison import assert_rows, rows_of
 from tickwright import schemas
 from tickwright.operators.alerts import PRICE_JUMP
-from tickwright.operators.co_jumps import LinkRule, jump_minutes, linked_groups, linked_pairs
+from tickwright.operators.co_jumps import (
+    LinkRule,
+    in_tile_pairs,
+    jump_minutes,
+    linked_groups,
+    linked_pairs,
+)
 from tickwright.operators.components import connected_components
 from tickwright.operators.peers import closest_peers
 from tickwright.session import overridden
@@ -40,6 +46,22 @@ def test_pairs_are_exact_when_some_minutes_are_crowded(spark, rule):
     assert_rows(linked_pairs(jumps_of(spark, minutes), rule, jumps_per_tile=1000), expected)
 
 
+def test_symbols_far_apart_in_length_or_time_do_not_meet_but_no_pair_is_lost(spark):
+    rng, rule, minutes = random.Random(5), LinkRule(), {}
+    for number in range(400):
+        start, length = rng.randrange(8) * 30_000, rng.choice([2, 3, 19, 21, 30, 250])
+        minutes[f"S{number}"] = {start + 100 * step for step in rng.sample(range(400), length)}
+    expected = [
+        (a, b)
+        for a, b in combinations(sorted(minutes), 2)
+        if rule.is_met(len(minutes[a] & minutes[b]), len(minutes[a]) + len(minutes[b]))
+    ]
+    jumps = jumps_of(spark, minutes)
+    assert rows_of(linked_pairs(jumps, rule, 500), "symbol_a", "symbol_b") == expected
+    tiles = sum(map(len, minutes.values())) / 500
+    assert in_tile_pairs(jumps, rule, 500).count() < 0.3 * tiles * len(minutes)
+
+
 def test_pairs_are_exact_when_a_task_needs_many_steps(spark):
     jumped = np.random.default_rng(3).random((900, 400)) < 0.08
     shared = jumped.astype(float) @ jumped.T

@@ -6,6 +6,9 @@ meet every other, the count uses prefix filtering (Bayardo, Ma and Srikant, 2007
 needs ``k`` shared minutes with any partner can leave its ``k - 1`` most crowded minutes out of the
 search and will still meet every true partner in a quieter one. The minutes left out are looked up
 afterwards, for the pairs that can still qualify, so the result is exact.
+
+Tiles hold symbols with about equally many jumps, which began at about the same time. A symbol is
+sent only to the tiles whose lengths and stretch of time allow a link with it.
 """
 
 from collections.abc import Iterator
@@ -13,18 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions.clock import DAY, floor_div, micros
 from tickwright.operators.alerts import PRICE_JUMP
 from tickwright.operators.bars import BAR_KEY
 from tickwright.operators.components import connected_components
 from tickwright.operators.joins import join_on
-from tickwright.operators.tiles import by_tile_pair
+from tickwright.operators.tiles import by_tile_pair, tile_count
 from tickwright.sources.scratch import materialize
 
 JUMPS_PER_TILE = 1_000_000
 
+_WEEK = micros(7 * DAY)
 _LINK = "one string, other string, shared_minutes long, either_minutes long"
 # About how many meetings of two symbols in a minute a task holds in memory at once.
 _MEETINGS_PER_STEP = 250_000
@@ -90,9 +95,10 @@ def linked_groups(
     the rest, so one of them, their ``node``, stands for all in the search.
     """
     symbol, can_link = F.col("symbol"), F.size("minutes") >= rule.min_shared
-    firsts = jumps.groupBy("minutes").agg(F.when(can_link, F.min(symbol)).alias("node"))
+    keyed = jumps.withColumn("digest", F.unhex(F.sha2(F.col("minutes").cast("string"), 256)))
+    firsts = keyed.groupBy("digest").agg(F.min(F.when(can_link, symbol)).alias("node"))
     symbols = materialize(
-        join_on(jumps, firsts, ["minutes"]).withColumn("node", F.coalesce("node", symbol)), "jumps"
+        join_on(keyed, firsts, ["digest"]).withColumn("node", F.coalesce("node", symbol)), "jumps"
     )
     links = _links(symbols.where(symbol == F.col("node")), rule, jumps_per_tile)
     components = connected_components(links.select("one", "other"))
@@ -105,6 +111,39 @@ def linked_groups(
     return join_on(members, groups, ["component"]).drop("component")
 
 
+def in_tile_pairs(jumps: DataFrame, rule: LinkRule, jumps_per_tile: int) -> DataFrame:
+    """Each symbol in the pairs of its own tile with those that may hold a partner for it.
+
+    Symbols are counted in cells by the doubling of their length and the week of their first jump,
+    a table that only the calendar lets grow. The cells are laid end to end and cut into tiles.
+    """
+    size, first, last = F.size("minutes"), F.get("minutes", 0), F.element_at("minutes", -1)
+    keyed = jumps.withColumns({"scale": F.floor(F.log2(size)), "week": floor_div(first, _WEEK)})
+    extent = F.min(size), F.max(size), F.min(first), F.max(last)
+    found = sorted(keyed.groupBy("scale", "week").agg(F.sum(size), *extent).collect())
+    cells = np.array(found, np.int64).reshape(-1, 7)
+    ends = cells[:, 2].cumsum()
+    starts, total = ends - cells[:, 2], int(ends.max(initial=0))
+    tiles = tile_count(jumps.sparkSession, total / jumps_per_tile)
+    width = total // tiles + 1
+
+    def may_link(tile: Column) -> Column:
+        shortest, longest, earliest, latest = (F.get(limit, tile) for limit in limits)
+        lengths_fit = (shortest <= size * rule.one_in) & (size <= longest * rule.one_in)
+        return lengths_fit & (earliest <= last) & (first <= latest)
+
+    held = [cells[(starts < edge + width) & (ends > edge)] for edge in range(0, total, width)]
+    limits = [
+        F.lit(np.array([extreme(part[:, column]) for part in held], np.int64))
+        for column, extreme in enumerate([np.min, np.max, np.min, np.max], start=3)
+    ]
+    places = pa.table([*cells.T[:3], starts], names=["scale", "week", "jumps", "start"])
+    place = F.col("start") + F.pmod(F.xxhash64("symbol"), F.col("jumps"))
+    tiled = keyed.join(F.broadcast(jumps.sparkSession.createDataFrame(places)), ["scale", "week"])
+    tiled = tiled.select("symbol", "minutes", floor_div(place, width).alias("tile"))
+    return by_tile_pair(tiled, tiles, F.filter(F.sequence(F.lit(0), F.lit(tiles - 1)), may_link))
+
+
 def _links(jumps: DataFrame, rule: LinkRule, jumps_per_tile: int) -> DataFrame:
     def links_of_tile_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -119,8 +158,7 @@ def _links(jumps: DataFrame, rule: LinkRule, jumps_per_tile: int) -> DataFrame:
             yield links.filter(one < other) if is_one_tile else links
 
     linkable = jumps.where(F.size("minutes") >= rule.min_shared).select("symbol", "minutes")
-    total = linkable.agg(F.sum(F.size("minutes"))).first()[0] or 0
-    tile_pairs = by_tile_pair(linkable, total / jumps_per_tile).groupBy("tile_pair")
+    tile_pairs = in_tile_pairs(linkable, rule, jumps_per_tile).groupBy("tile_pair")
     return tile_pairs.applyInArrow(links_of_tile_pair, _LINK)
 
 

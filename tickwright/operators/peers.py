@@ -8,17 +8,17 @@ tile size, whatever the number of symbols or the length of the history.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
+from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwright.functions.clock import DAY, MINUTE, period_number, utc_minute_of_day
+from tickwright.functions.clock import DAY, period_number, utc_minute_of_day
 from tickwright.operators.ordered import first_rows
-from tickwright.operators.tiles import by_tile_pair
+from tickwright.operators.tiles import by_tile_pair, tile_count
 from tickwright.sources.scratch import materialize
 
 _CANDIDATE = "symbol string, peer string, shared_minutes long, correlation double, score double"
@@ -27,10 +27,11 @@ _CANDIDATE = "symbol string, peer string, shared_minutes long, correlation doubl
 _SCORE_DECIMALS = 12
 # A series is constant if no more than this share of its sum of squares is variation.
 _CONSTANT_SHARE = 1e-12
+_SYMBOLS_AT_ONCE = 128
 
 
 def closest_peers(
-    returns: DataFrame, count: int = 3, min_shared: int = 30, tile_symbols: int = 1024
+    returns: DataFrame, count: int = 3, min_shared: int = 30, tile_symbols: int = 2048
 ) -> DataFrame:
     """Each symbol's ``count`` peers of highest Pearson correlation over the minutes they share.
 
@@ -38,10 +39,11 @@ def closest_peers(
     """
     days = materialize(_packed_days(returns, min_shared), "returns")
     symbols = days.agg(F.approx_count_distinct("symbol")).first()[0]
+    tiles = tile_count(returns.sparkSession, symbols / tile_symbols)
     candidates = (
-        by_tile_pair(days, symbols / tile_symbols)
+        by_tile_pair(days.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles))), tiles)
         .sortWithinPartitions("tile_pair", "day")
-        .mapInPandas(partial(_best_of_tile_pairs, count=count, min_shared=min_shared), _CANDIDATE)
+        .mapInArrow(partial(_best_of_tile_pairs, count=count, min_shared=min_shared), _CANDIDATE)
     )
     return first_rows(candidates, ["symbol"], [F.desc("score"), "peer"], count, "peer_rank").select(
         "symbol", "peer_rank", "peer", "shared_minutes", "correlation"
@@ -66,48 +68,61 @@ def _packed_days(returns: DataFrame, min_returns: int) -> DataFrame:
 
 
 def _best_of_tile_pairs(
-    frames: Iterable[pd.DataFrame], count: int, min_shared: int
-) -> Iterator[pd.DataFrame]:
-    rows = (row for frame in frames for row in frame.itertuples(index=False))
-    for _, pair_rows in groupby(rows, attrgetter("tile_pair")):
+    batches: Iterable[pa.RecordBatch], count: int, min_shared: int
+) -> Iterator[pa.RecordBatch]:
+    for pair_rows in _runs(batches, "tile_pair"):
         left, right, sums = _pairwise_sums(pair_rows)
-        correlation = _correlation(sums, min_shared)
-        if left == right:
-            np.fill_diagonal(correlation, np.nan)
-        else:
-            yield _best_peers(right, left, sums[0].T, correlation.T, count)
-        yield _best_peers(left, right, sums[0], correlation, count)
+        sides = [(left, right, sums)]
+        if not left.equals(right):
+            sides.append((right, left, sums.transpose(0, 2, 1)))
+        for symbols, peers, own_sums in sides:
+            for first in range(0, len(symbols), _SYMBOLS_AT_ONCE):
+                some = slice(first, first + _SYMBOLS_AT_ONCE)
+                correlation = _correlation(own_sums[:, some], min_shared)
+                if len(sides) == 1:
+                    np.fill_diagonal(correlation[:, some], np.nan)
+                yield _best_peers(symbols[some], peers, own_sums[0, some], correlation, count)
 
 
-def _pairwise_sums(rows: Iterable) -> tuple[list[str], list[str], np.ndarray]:
+def _runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The batches of each run of equal values in a sorted column."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cuts = np.flatnonzero(np.diff(batch[column].to_numpy())) + 1
+        return (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+    cut_up = (piece for batch in batches for piece in pieces(batch))
+    return (run for _, run in groupby(cut_up, lambda piece: piece[column][0].as_py()))
+
+
+def _pairwise_sums(rows: Iterable[pa.RecordBatch]) -> tuple[pa.Array, pa.Array, np.ndarray]:
     """Both tiles' symbols, and each pair's sums of 1, x, y, xx, yy and xy over shared minutes."""
-    left: dict[str, int] = {}
-    right: dict[str, int] = {}
+    left = right = pa.array([], pa.string())
     sums = np.zeros((6, 0, 0))
-    for _, day_rows in groupby(rows, attrgetter("day")):
-        day = list(day_rows)
-        x, has_x = _day_matrix([row for row in day if row.is_left], left)
-        y, has_y = _day_matrix([row for row in day if row.is_right], right)
-        shared = has_x.any(axis=0) & has_y.any(axis=0)
-        x, has_x, y, has_y = (matrix[:, shared] for matrix in (x, has_x, y, has_y))
+    for day_rows in _runs(rows, "day"):
+        day = pa.concat_batches(list(day_rows))
+        in_use = np.flatnonzero(np.bincount(day["minutes"].flatten()))
+        left, x, has_x = _day_matrix(day.filter(day["is_left"]), left, in_use)
+        right, y, has_y = _day_matrix(day.filter(day["is_right"]), right, in_use)
         if sums.shape[1:] != (len(left), len(right)):
             growth = [(0, 0), (0, len(left) - sums.shape[1]), (0, len(right) - sums.shape[2])]
             sums = np.pad(sums, growth)
         factors = [(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]
         for total, (of_left, of_right) in zip(sums, factors, strict=True):
             total += of_left @ of_right.T
-    return list(left), list(right), sums
+    return left, right, sums
 
 
-def _day_matrix(rows: list, positions: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """A day's returns by symbol and minute, and ones where there is one; adds new symbols."""
-    for row in rows:
-        positions.setdefault(row.symbol, len(positions))
-    values, present = np.zeros((2, len(positions), DAY // MINUTE))
-    for row in rows:
-        values[positions[row.symbol], row.minutes] = row.returns
-        present[positions[row.symbol], row.minutes] = 1.0
-    return values, present
+def _day_matrix(
+    rows: pa.RecordBatch, known: pa.Array, minutes: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The symbols so far, a day's returns by symbol and minute, and ones where there is one."""
+    symbols = pc.unique(pa.concat_arrays([known, rows["symbol"].cast(known.type)]))
+    owners = pc.index_in(rows["symbol"], symbols).take(rows["minutes"].value_parent_indices())
+    cells = owners.to_numpy(), np.searchsorted(minutes, rows["minutes"].flatten())
+    values, present = np.zeros((2, len(symbols), len(minutes)))
+    values[cells], present[cells] = rows["returns"].flatten(), 1.0
+    return symbols, values, present
 
 
 def _correlation(sums: np.ndarray, min_shared: int) -> np.ndarray:
@@ -124,18 +139,17 @@ def _correlation(sums: np.ndarray, min_shared: int) -> np.ndarray:
 
 
 def _best_peers(
-    symbols: list[str], peers: list[str], shared: np.ndarray, correlation: np.ndarray, count: int
-) -> pd.DataFrame:
-    names = np.array(peers, dtype=object)
-    by_name = np.argsort(names)
+    symbols: pa.Array, peers: pa.Array, shared: np.ndarray, correlation: np.ndarray, count: int
+) -> pa.RecordBatch:
+    by_name = pc.sort_indices(peers).to_numpy()
     score = correlation.round(_SCORE_DECIMALS)
     best = by_name[np.argsort(-score[:, by_name], axis=1, kind="stable")[:, :count]]
     row, column = np.repeat(np.arange(len(symbols)), best.shape[1]), best.ravel()
     candidates = {
-        "symbol": np.array(symbols, dtype=object)[row],
-        "peer": names[column],
+        "symbol": symbols.take(row),
+        "peer": peers.take(column),
         "shared_minutes": shared[row, column].astype(np.int64),
         "correlation": correlation[row, column],
         "score": score[row, column],
     }
-    return pd.DataFrame(candidates).dropna(subset="score")
+    return pa.record_batch(candidates).filter(~np.isnan(candidates["score"]))

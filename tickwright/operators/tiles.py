@@ -1,13 +1,13 @@
 """Comparing symbols with each other the way a large matrix product is done: tile by tile.
 
 Joining a table to itself on the minute would produce, and shuffle, a row for every two symbols
-of every minute. Here symbols are hashed into tiles of a size that fits in memory. A task takes two
+of every minute. Here symbols are dealt into tiles of a size that fits in memory. A task takes two
 tiles, compares them with array arithmetic, and emits only the pairs that belong in the result.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.clock import floor_div
@@ -15,22 +15,27 @@ from tickwright.functions.clock import floor_div
 _MAX_TASKS_PER_CORE = 16
 
 
-def by_tile_pair(rows: DataFrame, min_tiles: float) -> DataFrame:
-    """Copy each symbol's rows to every ``tile_pair`` that holds its tile, spread evenly over tasks.
+def tile_count(spark: SparkSession, at_least: float) -> int:
+    """``at_least`` tiles, or more if it takes more for their pairs to occupy every core."""
+    return max(math.ceil(at_least), math.isqrt(2 * spark.sparkContext.defaultParallelism - 1))
+
+
+def by_tile_pair(rows: DataFrame, tiles: int, partners: Column | None = None) -> DataFrame:
+    """Copy each row to the ``tile_pair`` of its ``tile`` with all tiles, or with its ``partners``.
 
     ``is_left`` and ``is_right`` say which of the two tiles a row is in; both hold where a tile is
-    paired with itself. There are more than ``min_tiles`` if it takes more to occupy every core.
+    paired with itself. The pairs are spread evenly over the tasks.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tiles = max(math.ceil(min_tiles), math.isqrt(2 * cores - 1))
     tasks = min(tiles * (tiles + 1) // 2, max(tiles, _MAX_TASKS_PER_CORE * cores))
-    own, other = F.pmod(F.xxhash64("symbol"), F.lit(tiles)), F.col("other_tile")
+    everyone = F.sequence(F.lit(0), F.lit(tiles - 1))
+    own, other = F.col("tile"), F.col("other_tile")
     lower, higher = F.least(own, other), F.greatest(own, other)
     number = floor_div(higher * (higher + 1), 2) + lower
     return (
-        rows.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        rows.withColumn("other_tile", F.explode(everyone if partners is None else partners))
         .withColumn("tile_pair", number.cast("int"))
         .withColumns({"is_left": own <= other, "is_right": own >= other})
-        .drop("other_tile")
+        .drop("tile", "other_tile")
         .repartitionById(tasks, "tile_pair")
     )
