@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.builders import arrow_table, millis
-from tickwright.functions.clock import DAY, MILLISECOND, MINUTE, SECOND
+from tickwright.functions.clock import DAY, EPOCH, MILLISECOND, MINUTE, SECOND
 from tickwright.sources.dataset import TABLES
 
 SYMBOLS = ["HOT"] * 6 + ["AAA"] * 3 + ["BBB"] * 3 + ["aaa", "AAA ", "", "ＡＡＡ", "Ê", None]
@@ -20,10 +20,13 @@ PRICES = [100.0] * 4 + [101.0, 102.5, 105.0, 106.0, 120.0, 1000.0, 0.0, -0.0, -1
 VOLUMES = [10] * 4 + [20, 30, 31, 100, 1000, 0, -10, 2**31 - 1, None]
 # Deliberately broken payloads, made up for the test.
 BROKEN = [None, b"", b"heartbeat", b"[1,2]", b"{}", b'{"symbol":"AAA","pri', b'{"symbol":7}']
+BROKEN += [b'{"symbol":"AAA","price":1},null]', b'{"symbol":"A","dup":{"k":1,"k":2},"after":1}']
+# No time, one given in seconds, and times at and before the epoch.
+STRAY_TIMES = [None, EPOCH + 1_735_230 * SECOND, EPOCH, EPOCH - MILLISECOND, EPOCH - 400 * DAY]
 
 
 def write_awkward_data(folder: Path, seed: int = 7) -> None:
-    """Write the six tables, each as a folder of two files."""
+    """Write all tables, each as a folder of two files."""
     rng = random.Random(seed)
     tables = {
         "tick_messages": _messages(rng),
@@ -33,6 +36,7 @@ def write_awkward_data(folder: Path, seed: int = 7) -> None:
         "stock_summary": _with_repeats(rng, [_bar(rng, _summary_time(rng)) for _ in range(3000)]),
         "stock_alerts": _with_repeats(rng, [_alert(rng) for _ in range(500)]),
     }
+    tables["bar_history"] = list(tables["stock_summary"])
     also_stored = tables["bar_archive"][::3]
     tables["stock_summary"] += [(*row[0].values(), *row[1:-1]) for row in also_stored]
     for name, rows in tables.items():
@@ -50,8 +54,7 @@ def _time(rng: random.Random, month: int, days: list[int]) -> datetime:
 
 
 def _tick_time(rng: random.Random, month: int, days: list[int]) -> datetime | None:
-    strays = [None, datetime(1970, 1, 21, 2, 0, 30, tzinfo=UTC)]
-    return rng.choice(strays) if rng.random() < 0.02 else _time(rng, month, days)
+    return rng.choice(STRAY_TIMES) if rng.random() < 0.03 else _time(rng, month, days)
 
 
 def _summary_time(rng: random.Random) -> datetime:
@@ -111,5 +114,7 @@ def _archived_bar(rng: random.Random) -> tuple:
 
 def _alert(rng: random.Random) -> tuple:
     time = rng.choice([_time(rng, 5, [26, 27]), _time(rng, 6, [16])])
+    if rng.random() < 0.08:
+        time = EPOCH + rng.randint(-4, 2) * MINUTE
     kind, change = rng.choice(["PRICE_JUMP", "HIGH_VOLUME"]), rng.choice([6.0, 300.0, None])
     return time.replace(second=0, microsecond=0), rng.choice(SYMBOLS), kind, 1.0, 2.0, change

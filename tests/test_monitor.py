@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,8 @@ from tests.builders import Inbox, at, messages, payload
 from tests.comparison import assert_rows
 from tickwright import schemas
 from tickwright.functions.clock import DAY, MINUTE, SECOND
-from tickwright.operators.alerts import AlertRules
+from tickwright.operators.alerts import HIGH_VOLUME, PRICE_JUMP, AlertRules
+from tickwright.plans.live import anchored_monitor_run
 from tickwright.sources.jdbc import JdbcTable
 from tickwright.sources.tables import ALERTS, SUMMARY, FolderTable
 from tickwright.sources.topics import FolderTopic
@@ -135,3 +137,38 @@ def test_a_restart_must_keep_what_the_first_start_fixed(spark, monitor):
     for change in ({"chained": True}, {"bar_width": 30 * SECOND}):
         with pytest.raises(CheckpointMismatch):
             replace(monitor, **change).start(spark)
+
+
+def test_a_session_run_works_until_two_batches_after_the_close(spark, inbox, monitor):
+    close = datetime.now(UTC) + 3 * SECOND
+    calendar = SimpleNamespace(next_close=lambda now: close)
+    live = replace(monitor, calendar=calendar, settings=replace(monitor.settings, trigger=SECOND))
+    inbox.deliver(messages(QUIET_MINUTE))
+    live.run_session(spark)
+    assert datetime.now(UTC) >= close + 2 * SECOND and not spark.streams.active
+    monitor.run(spark)
+    assert_rows(monitor.sink_counts(spark), [("A", 1, 1, 1, 0, 0), ("B", 1, 0, 0, 0, 0)])
+
+
+def test_an_anchored_run_judges_each_batch_by_one_baseline(spark, inbox, tmp_path, capsys):
+    first = [payload("A", at(minute), volume=10) for minute in (0, 1)] + [payload("B", at(3))]
+    second = [
+        payload("A", at(1), volume=9000),
+        payload("A", at(2), volume=200),
+        payload("A", at(3), 100.0, 5),
+        payload("A", at(3), 110.0, 5),
+        payload("A", at(4), volume=40),
+        payload("B", at(6)),
+    ]
+    inbox.deliver(messages(first, received_at=at(3)) + messages(second, received_at=at(6)))
+    inbox.folder.rename(tmp_path / "tick_messages.parquet")
+    # The tick for minute 1 is late, so the anchor at minute 4 sees (10 + 10 + 200 + 10) / 4.
+    assert_rows(
+        anchored_monitor_run(spark, str(tmp_path), stops=[at(4)]),
+        [
+            (at(2), "A", HIGH_VOLUME, 57.5, 200.0, 247.83, at(4)),
+            (at(3), "A", PRICE_JUMP, 100.0, 110.0, 10.0, at(4)),
+        ],
+    )
+    titles = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Batch")]
+    assert titles == ["Batch 1, bars: 2", "Batch 3, bars: 4", "Batch 3, alerts: 2"]

@@ -5,15 +5,21 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.builders import OPEN, frame, millis
+from tests.builders import OPEN, Inbox, frame, millis
 from tests.comparison import assert_rows, rows_of
 from tickwright import schemas
+from tickwright.sources import files
 from tickwright.sources.folders import PartitionedFolder
-from tickwright.sources.scratch import cleaned_up, materialize, new_folder, shared_root
+from tickwright.sources.scratch import Workbench, cleaned_up, materialize, new_folder, shared_root
 from tickwright.sources.topics import FolderTopic, KafkaTopic
+from tickwright.streaming.control import run_to_end
+from tickwright.streaming.sinks import to_parquet
 
+RECORD = "key binary, value binary, partition int, offset long, timestamp timestamp"
 NUMBERS = schemas.struct_of(part=schemas.INT, value=schemas.INT)
 
 
@@ -66,6 +72,20 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark,
     assert older.exists() and not list(root.glob("*-numbers-*"))
 
 
+def test_a_workbench_leaves_only_its_result_even_after_a_failure(spark, numbers):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    with pytest.raises(ZeroDivisionError), Workbench(spark) as bench:
+        result = bench.deliver(bench.store(numbers((1, 10)), "interim"), "result")
+        raise ZeroDivisionError
+    assert not list(root.glob("*-interim-*"))
+    assert_rows(result, [(1, 10)])
+
+
+def test_scratch_folders_end_with_the_application(spark):
+    system, location = files.locate(spark, new_folder(spark, "replay"))
+    assert system.cancelDeleteOnExit(location)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -94,9 +114,36 @@ def test_a_broker_is_read_from_the_chosen_start_despite_lost_offsets():
 
 
 def test_a_brokers_records_become_messages(spark):
-    layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
-    records = frame(spark, layout, [(b"A", b"{}", 3, 7, OPEN)])
+    records = frame(spark, RECORD, [(b"A", b"{}", 3, 7, OPEN)])
     connected = SimpleNamespace(read=SimpleNamespace(load=lambda **options: records))
     received = KafkaTopic("broker.example.com:9092").read(connected)
     assert received.schema == schemas.MESSAGE
     assert_rows(received, [(3, 7, b"A", b"{}", OPEN)])
+
+
+def test_a_brokers_stream_is_opened_with_the_topics_options(spark, tmp_path, settings):
+    inbox, opened = Inbox(spark, tmp_path, StructType.fromDDL(RECORD)), {}
+    connector = SimpleNamespace(load=lambda **options: opened.update(options) or inbox.stream())
+    topic = KafkaTopic("broker.example.com:9092")
+    stream = topic.stream(SimpleNamespace(readStream=connector), settings.checkpoint, "earliest")
+    inbox.deliver([(b"A", b"{}", 3, 7, OPEN)])
+    run_to_end(to_parquet(stream, str(tmp_path / "received"), settings))
+    assert opened == {"format": "kafka", **topic.read_options("earliest")}
+    assert_rows(spark.read.parquet(str(tmp_path / "received")), [(3, 7, b"A", b"{}", OPEN)])
+
+
+def test_messages_reach_a_broker_as_keys_and_values(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(
+        DataFrameWriter, "save", lambda to, **options: sent.extend([to._df, options])
+    )
+    message = frame(spark, schemas.MESSAGE, [(3, 7, b"A", b"{}", OPEN)])
+    KafkaTopic("broker.example.com:9092", "ticks").publish(message)
+    records, options = sent
+    assert records.toArrow().to_pylist() == [{"key": b"A", "value": b"{}"}]
+    assert options == {
+        "format": "kafka",
+        "mode": "append",
+        "kafka.bootstrap.servers": "broker.example.com:9092",
+        "topic": "ticks",
+    }

@@ -9,10 +9,12 @@ import pytest
 from tests.builders import Inbox, alert, at, messages, payload, tick
 from tests.comparison import assert_rows, rows_of
 from tickwright import schemas
+from tickwright.functions.clock import DAY, EPOCH, MINUTE
 from tickwright.operators.alerts import HIGH_VOLUME, PRICE_JUMP
-from tickwright.operators.bars import flatten_window
+from tickwright.operators.bars import build_bars, flatten_window
 from tickwright.operators.lateness import late_ticks
 from tickwright.operators.ticks import decode_messages
+from tickwright.streaming import control
 from tickwright.streaming.alerting import alerts_from_state
 from tickwright.streaming.bars import LiveBars, closed_bars
 from tickwright.streaming.control import run_to_end
@@ -50,9 +52,16 @@ def alerts(spark, tmp_path):
     return Inbox(spark, tmp_path, schemas.ALERT)
 
 
-@pytest.mark.parametrize("state_on_disk", [True, False])
-def test_a_bar_closes_once_and_later_ticks_miss_it(ticks, settings, state_on_disk):
-    stream = Restarted(ticks, closed_bars, replace(settings, state_on_disk=state_on_disk))
+@pytest.fixture(params=["disk", "heap"])
+def either_store(request, settings, monkeypatch):
+    """Settings for each kind of state store, both of which count their rows here."""
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    monkeypatch.setitem(control._STATE_ON_DISK, counting, "true")
+    return replace(settings, state_on_disk=request.param == "disk")
+
+
+def test_a_bar_closes_once_and_later_ticks_miss_it(ticks, either_store):
+    stream = Restarted(ticks, closed_bars, either_store)
     steps = [
         ([10, 70], []),
         ([20, 119.999], []),
@@ -64,6 +73,14 @@ def test_a_bar_closes_once_and_later_ticks_miss_it(ticks, settings, state_on_dis
         assert rows_of(flatten_window(bars), "window_start", "total_volume") == closed
 
 
+@pytest.mark.parametrize("width", [MINUTE, 11 * MINUTE])
+def test_ticks_from_before_1970_are_not_late(spark, ticks, settings, width):
+    times = [EPOCH - 20_000 * DAY, EPOCH - 20 * MINUTE, EPOCH - MINUTE / 2, EPOCH, at(0)]
+    stream = Restarted(ticks, lambda rows: flatten_window(closed_bars(rows, width)), settings)
+    bars = stream.after(tick("A", time) for time in times)
+    assert_rows(bars, rows_of(build_bars(spark.read.parquet(str(ticks.folder)), width))[:-1])
+
+
 def test_the_lateness_audit_names_the_ticks_that_a_real_stream_drops(spark, tmp_path, settings):
     inbox, rng = Inbox(spark, tmp_path, schemas.MESSAGE), random.Random(9)
     stream = Restarted(inbox, lambda rows: closed_bars(decode_messages(rows)), settings)
@@ -77,7 +94,7 @@ def test_the_lateness_audit_names_the_ticks_that_a_real_stream_drops(spark, tmp_
 
 
 def test_alerts_from_state_come_as_soon_as_their_bar_closes(ticks, settings):
-    stream = Restarted(ticks, lambda rows: alerts_from_state(closed_bars(rows)), settings)
+    stream = Restarted(ticks, alerts_from_state, settings)
     assert_rows(stream.after([tick("A", at(0), volume=10), tick("A", at(5), volume=31)]), [])
     assert_rows(stream.after([tick("B", at(7))]), [(at(5), "A", HIGH_VOLUME, 10.0, 31.0, 210.0)])
 
@@ -91,25 +108,25 @@ def test_an_output_is_refused_with_any_checkpoint_but_its_own(ticks, settings, t
         to_parquet(ticks.stream(), str(tmp_path / "new"), settings)
 
 
-def test_distinct_ticks_forget_what_is_too_old(spark, tmp_path, settings):
+def test_distinct_ticks_forget_what_is_too_old(spark, tmp_path, either_store):
     inbox = Inbox(spark, tmp_path, schemas.QUOTE)
-    stream = Restarted(inbox, distinct_ticks, replace(settings, state_on_disk=False))
+    stream = Restarted(inbox, distinct_ticks, either_store)
     old, late, recent, newest = ((None, 1.0, 1, None, 2.0, at(minute)) for minute in (0, 4, 5, 9))
     assert_rows(stream.after([old, old, recent]), [old, recent])
     assert_rows(stream.after([old, late, recent, newest]), [old, recent, newest])
     assert stream.rows_in_state() == [1]
 
 
-def test_a_pause_and_its_muted_count_survive_restarts(alerts, settings):
-    stream = Restarted(alerts, notifications, settings)
+def test_a_pause_and_its_muted_count_survive_restarts(alerts, either_store):
+    stream = Restarted(alerts, notifications, either_store)
     stream.after(alert(None, minute, PRICE_JUMP) for minute in (10, 0, 10))
     notified = stream.after(alert(None, minute, PRICE_JUMP) for minute in (10, 14, 15, 29, 31))
     expected = [(at(0), 0), (at(15), 2), (at(31), 1)]
     assert rows_of(notified, "window_start", "muted_before") == expected
 
 
-def test_a_surge_waits_five_minutes_for_jumps_and_is_then_forgotten(alerts, settings):
-    stream = Restarted(alerts, jumps_after_surges, replace(settings, state_on_disk=False))
+def test_a_surge_waits_five_minutes_for_jumps_and_is_then_forgotten(alerts, either_store):
+    stream = Restarted(alerts, jumps_after_surges, either_store)
     stream.after([alert("A", 3, HIGH_VOLUME), alert("A", 3, PRICE_JUMP)])
     stream.after(alert("A", minute, PRICE_JUMP) for minute in (4, 4, 8, 9))
     pairs = stream.after([alert("A", 60, PRICE_JUMP)])
@@ -138,6 +155,18 @@ def test_a_late_tick_does_not_overwrite_the_board(spark, tmp_path, settings):
     assert rows_of(board.read(spark), "price", "tick_count") == [(2.0, 3)]
 
 
+def test_a_small_batch_writes_only_its_own_symbols_to_the_board(spark, tmp_path, settings):
+    inbox, board = Inbox(spark, tmp_path, schemas.MESSAGE), PriceBoard(str(tmp_path / "board"))
+    quotes, stored = decode_messages(inbox.stream(), schemas.QUOTE_PAYLOAD), []
+    for batch in range(9):
+        symbols = ["S0"] if batch else [f"S{number}" for number in range(100)]
+        inbox.deliver(messages(payload(symbol, at(batch), float(batch)) for symbol in symbols))
+        run_to_end(board.follow(quotes, settings))
+        stored.append(board.folder.read(spark).count())
+    assert stored == [100, 101, 102, 103, 104, 105, 106, 100, 101]
+    assert rows_of(board.read(spark), "price", "tick_count") == [(0.0, 1)] * 99 + [(8.0, 9)]
+
+
 def test_a_silence_is_reported_while_open_and_closed_by_the_next_tick(
     spark, ticks, settings, tmp_path
 ):

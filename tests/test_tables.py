@@ -95,6 +95,16 @@ def test_a_folder_reads_only_the_day_and_times_asked_for(spark, tmp_path, bars):
     assert "GreaterThanOrEqual(window_start" in plan_of(recent)
 
 
+def test_a_day_of_one_minute_batches_leaves_few_files_to_read(spark, tmp_path, bars):
+    summary, minutes = FolderTable(str(tmp_path), SUMMARY, rebalance=False), range(270)
+    day, most_files = bars(*(bar("A", minute) for minute in minutes)).coalesce(1), 0
+    for minute in minutes:
+        summary.append(day.where(F.col("window_start") == at(minute)))
+        most_files = max(most_files, len(list(tmp_path.rglob("*.parquet"))))
+    assert most_files <= 21 and len(summary.read(spark).inputFiles()) == 11
+    assert_rows(summary.read(spark), rows_of(day))
+
+
 def test_a_database_may_name_columns_its_own_way(spark, database_url, bars):
     summary = JdbcTable(database_url, "summary", SUMMARY, column_names={"window_start": "minute"})
     summary.upsert(bars(bar("A", 0)))

@@ -14,8 +14,8 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# A timestamp is a 64-bit count of microseconds; a year is left spare for window arithmetic.
-_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000 - 366 * DAY // MILLISECOND
+# A timestamp is a 64-bit count of microseconds; room is left for streams to run their clock ahead.
+_MAX_EPOCH_MILLIS = (2**63 - 1) // 1000 - 2001 * 366 * DAY // MILLISECOND
 
 
 def micros(span: timedelta) -> int:

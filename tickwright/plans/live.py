@@ -1,7 +1,8 @@
 """The market monitor and each of its parts, run on a recording of the tick topic."""
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from tickwright import schemas
 from tickwright.functions.clock import EPOCH, MICROSECOND, SECOND
 from tickwright.functions.trading_hours import VIETNAM
+from tickwright.operators.alerts import AlertRules
 from tickwright.operators.bars import flatten_window
 from tickwright.operators.ticks import decode_messages, encode_ticks
 from tickwright.plans.workspace import own_table, work_path, working_copy
 from tickwright.sources.dataset import read_table
-from tickwright.sources.tables import Table
+from tickwright.sources.tables import ANCHORED_ALERTS, FolderTable, Table
 from tickwright.sources.topics import FolderTopic, Topic
 from tickwright.streaming.alerting import BarRecorder, alerts_from_state
 from tickwright.streaming.archives import (
@@ -27,6 +29,11 @@ from tickwright.streaming.control import run_to_end
 from tickwright.streaming.monitor import Monitor
 from tickwright.streaming.replay import Replay
 
+# Where a run in several batches cuts the recording unless the caller names other moments.
+DELIVERY_STOPS = tuple(
+    datetime(2025, 7, 18, hour, minute, tzinfo=UTC) for hour, minute in [(2, 9), (2, 10), (9, 0)]
+)
+
 _MONITOR_TABLES = ("stock_summary", "stock_alerts")
 
 
@@ -76,7 +83,7 @@ def stream_alert_table(
 def stream_alert_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream ticks straight into both kinds of alert, with no summary table to keep or read."""
     replay = Replay(spark, data_dir, "tick_messages", work_dir)
-    return replay.appended([alerts_from_state(closed_bars(decode_messages(replay.whole())))])
+    return replay.appended([alerts_from_state(decode_messages(replay.whole()))])
 
 
 def market_monitor_app(
@@ -90,6 +97,28 @@ def market_monitor_app(
     return monitor.sink_counts(spark)
 
 
+def anchored_monitor_run(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    stops: Sequence[datetime] = DELIVERY_STOPS,
+    summary: Table | None = None,
+    alerts: Table | None = None,
+) -> DataFrame:
+    """Run three independent streams batch by batch, with one volume baseline for each batch.
+
+    The recording arrives in deliveries that end at the ``stops``, and every batch is printed.
+    Returns the alert table; both tables are new folders unless the caller gives its own.
+    """
+    replay = Replay(spark, data_dir, "tick_messages", work_dir)
+    summary = summary or own_table(spark, replay.work_dir, "stock_summary")
+    alerts = alerts or FolderTable(replay.path("stock_alerts"), ANCHORED_ALERTS)
+    form = {"chained": False, "rules": AlertRules(baseline="anchored"), "show_batches": True}
+    for topic in replay.topics(stops):
+        replace(_monitor(replay, summary, alerts), topic=topic, **form).run(spark)
+    return alerts.read(spark)
+
+
 def live_session_run(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, trigger: timedelta = SECOND / 2
 ) -> DataFrame:
@@ -130,6 +159,7 @@ def _monitor(replay: Replay, summary: Table, alerts: Table) -> Monitor:
         settings=replay.settings,
         start_from="earliest",
         chained=True,
+        show_batches=False,
     )
 
 

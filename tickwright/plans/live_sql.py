@@ -73,3 +73,26 @@ UNION ALL
 FROM {alerts_of("judged")} AS new ANTI JOIN stock_alerts AS stored
 ON stored.window_start = new.window_start AND stored.alert_type = new.alert_type
     AND stored.symbol IS NOT DISTINCT FROM new.symbol"""
+
+ANCHORED_MONITOR_RUN = f"""
+WITH ticks AS (
+    SELECT *, (received_at >= TIMESTAMPTZ '2025-07-18 02:09:00+00')::INT
+            + (received_at >= TIMESTAMPTZ '2025-07-18 02:10:00+00')::INT
+            + (received_at >= TIMESTAMPTZ '2025-07-18 09:00:00+00')::INT AS run
+    FROM {DECODED_MESSAGES}),
+runs AS (SELECT run, max(event_time) AS newest FROM ticks GROUP BY run),
+on_time AS (
+    FROM ticks ANTI JOIN runs
+    ON runs.run < ticks.run AND {minute("event_time")} + INTERVAL 2 MINUTE <= runs.newest),
+closed AS (
+    SELECT bar.*, min(run) AS batch FROM {bars_of("on_time")} AS bar
+    JOIN runs ON window_end + INTERVAL 1 MINUTE <= newest GROUP BY ALL),
+batched AS (SELECT *, max(window_start) OVER (PARTITION BY batch) AS batch_anchor FROM closed),
+judged AS (
+    SELECT bar.*, (
+        SELECT sum(past.total_volume)::DOUBLE / count(past.total_volume) FROM closed AS past
+        WHERE past.symbol = bar.symbol AND past.window_start < batch_anchor
+          AND past.window_start >= batch_anchor - INTERVAL 5 MINUTE) AS baseline_volume
+    FROM batched AS bar)
+FROM {alerts_of("judged")}
+JOIN (SELECT DISTINCT window_start, batch_anchor FROM batched) USING (window_start)"""

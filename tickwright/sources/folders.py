@@ -12,6 +12,7 @@ There is one writer at a time.
 
 import uuid
 from collections.abc import Callable, Collection
+from itertools import chain, count
 from posixpath import dirname
 from typing import Any, NamedTuple
 
@@ -20,12 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickwright.sources import files
-from tickwright.sources.dataset import no_rows, write_parquet
+from tickwright.sources.dataset import checksums, no_rows, write_parquet
 from tickwright.sources.scratch import cached
 
 # The name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How many folders are rewritten as one, and the mark in a name for each time that has happened.
+_FAN_IN, _MERGED = 8, "m"
+
+Combine = Callable[[DataFrame], DataFrame]
 # For each partition, the subfolders that hold its rows.
 _Contents = dict[str, list[str]]
 
@@ -69,11 +74,7 @@ class PartitionedFolder:
 
     def read(self, spark: SparkSession, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; other partitions' files are not listed."""
-        paths = [files.literal_glob(path) for path in self._folders(spark, partitions)]
-        if not paths:
-            return no_rows(spark, self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._scan(spark, self._folders(spark, partitions))
 
     def append(self, rows: DataFrame, progress: Any = None, emptying: Collection[str] = ()) -> None:
         """Empty some partitions, add rows to theirs and record ``progress``, in one step."""
@@ -83,19 +84,50 @@ class PartitionedFolder:
             longer = {name: kept.get(name, []) + new for name, new in written.items()}
             self._commit(rows.sparkSession, last, kept | longer, progress)
 
+    def extend(
+        self, rows: DataFrame, combine: Combine = lambda rows: rows, progress: Any = None
+    ) -> None:
+        """:meth:`append` one of many small batches, and keep the number of folders small.
+
+        Eight appends to a partition are rewritten as one folder, eight of those as one again, and
+        so on. Each row is thus copied only a few times. ``combine`` may shrink what is rewritten.
+        """
+        spark = rows.sparkSession
+        # Readers have had a whole batch's time to finish with what was rewritten before.
+        self.prune(spark)
+        self.append(rows, progress)
+        for level in count():
+            contents = self._manifest(spark).contents
+            due = {
+                name: held
+                for name, folders in contents.items()
+                if len(held := [one for one in folders if _level(one) == level]) >= _FAN_IN
+            }
+            if not due:
+                return
+            merged = self._scan(spark, [f"{self.path}/{one}" for one in chain(*due.values())])
+            last, written = self._write(combine(merged), level + 1)
+            for name, held in due.items():
+                contents[name] = [one for one in contents[name] if one not in held] + written[name]
+            self._commit(spark, last, contents)
+
     def replace(self, rows: DataFrame, progress: Any = None) -> None:
         """Make ``rows`` the content of their partitions and record ``progress``, in one step."""
         last, written = self._write(rows)
         self._commit(rows.sparkSession, last, last.contents | written, progress)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the whole folder, in one step."""
-        last, written = self._write(rows)
-        self._commit(rows.sparkSession, last, written)
+        """Make ``rows`` the content of the whole folder, in one step.
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: Any = None
-    ) -> None:
+        If that is what it holds already, the new files are discarded, so a rerun takes no room.
+        """
+        spark, (last, written) = rows.sparkSession, self._write(rows)
+        new = self._scan(spark, [f"{self.path}/{one}" for one in chain(*written.values())])
+        if not last.contents or checksums(new) != checksums(self.read(spark)):
+            self._commit(spark, last, written)
+        self.prune(spark)
+
+    def merge(self, rows: DataFrame, combine: Combine, progress: Any = None) -> None:
         """Replace the partitions that ``rows`` touch by ``combine`` of stored and new rows.
 
         ``rows`` must be combined among themselves already.
@@ -133,12 +165,18 @@ class PartitionedFolder:
         wanted = contents.keys() if partitions is None else contents.keys() & partitions
         return [f"{self.path}/{folder}" for name in sorted(wanted) for folder in contents[name]]
 
-    def _write(self, rows: DataFrame) -> tuple[_Manifest, _Contents]:
+    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(spark, self.schema)
+        reader = spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(files.literal_glob, folders)).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, level: int = 0) -> tuple[_Manifest, _Contents]:
         """Write rows where no reader looks yet; gives the manifest before, and what was written."""
         spark, column = rows.sparkSession, self.partition_column
-        last, write = self._manifest(spark), f"write=w{uuid.uuid4().hex[:16]}"
+        last, write = self._manifest(spark), f"write=w{uuid.uuid4().hex[:16]}{_MERGED * level}"
         rows = rows.select(*self.schema.names)
-        if self.rebalance:
+        if self.rebalance or level:
             rows = rows.hint("rebalance", column)
         write_parquet(rows, f"{self.path}/{write}", [column])
         folders = files.matching(spark, self.path, f"{write}/{column}=*")
@@ -169,5 +207,9 @@ class PartitionedFolder:
             system.delete(location, False)
 
 
+def _level(folder: str) -> int:
+    return dirname(folder).count(_MERGED)
+
+
 def _without(contents: _Contents, partitions: Collection[str]) -> _Contents:
     return {name: held for name, held in contents.items() if name not in partitions}

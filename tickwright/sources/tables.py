@@ -32,6 +32,9 @@ class Layout:
 
 SUMMARY = Layout(schemas.BAR, ("window_start", "symbol"))
 ALERTS = Layout(schemas.ALERT, ("window_start", "symbol", "alert_type"))
+ANCHORED_ALERTS = Layout(
+    schemas.struct_of(schemas.ALERT, batch_anchor=schemas.TIMESTAMP), ALERTS.key
+)
 
 
 class Slice(NamedTuple):
@@ -137,7 +140,7 @@ class FolderTable(Table):
         return days.where(F.col("window_start").between(first, last)).drop("window_date")
 
     def append(self, rows: DataFrame) -> None:
-        self.folder.append(self._dated(rows))
+        self.folder.extend(self._dated(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         if not self.folder.partitions(rows.sparkSession):

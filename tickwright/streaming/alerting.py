@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwright.functions.clock import MINUTE, interval_text
 from tickwright.operators.alerts import DEFAULT_RULES, AlertRules, batch_alerts, both_alerts
-from tickwright.operators.bars import flatten_window
+from tickwright.operators.bars import bar_measures, flatten_window
 from tickwright.sources.console import preview
 from tickwright.sources.scratch import cached
 from tickwright.sources.tables import Slice, Table, slices_of
+from tickwright.streaming.bars import LATENESS, bars_ahead
 from tickwright.streaming.control import StreamSettings
 from tickwright.streaming.sinks import to_handler
+from tickwright.streaming.watermarks import set_back
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +29,8 @@ class BarRecorder:
 
     The two tables share no transaction, so each write adds only what is missing. A batch that
     failed at any point can simply be handed over again. Without an alert table, only bars are
-    stored. With ``show``, every batch's first bars and alerts are printed.
+    stored. An alert table with the column ``batch_anchor`` also gets the start of each batch's
+    newest bar. With ``show``, every batch's first bars and alerts are printed.
     """
 
     summary: Table
@@ -48,7 +51,9 @@ class BarRecorder:
             self._store(bars, self.summary, slices, f"Batch {batch_id}, bars")
             if self.alerts is not None:
                 history = self.summary.read_slices(bars.sparkSession, slices)
-                alerts = batch_alerts(bars, history, self.rules)
+                anchor = F.timestamp_micros(F.lit(max(part.last for part in slices)))
+                alerts = batch_alerts(bars, history, self.rules).withColumn("batch_anchor", anchor)
+                alerts = alerts.select(*self.alerts.layout.schema.names)
                 self._store(alerts, self.alerts, slices, f"Batch {batch_id}, alerts")
         log.info("recorded batch %d", batch_id)
 
@@ -60,7 +65,10 @@ class BarRecorder:
 
 
 def alerts_from_state(
-    closed_bars: DataFrame, rules: AlertRules = DEFAULT_RULES, width: timedelta = MINUTE
+    ticks: DataFrame,
+    rules: AlertRules = DEFAULT_RULES,
+    width: timedelta = MINUTE,
+    lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Both kinds of alert as a stream, with the trailing baseline kept in the stream's own state.
 
@@ -71,11 +79,12 @@ def alerts_from_state(
     is_last = F.col("bar_window.end") == F.col("reach.end")
     is_history = ~is_last & F.col("symbol").isNotNull()
     own_columns = {
-        "window_start": F.col("bar_window.start"),
+        "window_start": set_back("bar_window.start", width),
         **{name: F.col(name) for name in ("total_volume", "high_price", "low_price")},
     }
     bars = (
-        closed_bars.withColumn("reach", reach)
+        bars_ahead(ticks, width, width, lateness, bar_measures())
+        .withColumn("reach", reach)
         .groupBy("reach", "symbol")
         .agg(
             *(F.max(F.when(is_last, value)).alias(name) for name, value in own_columns.items()),

@@ -21,6 +21,7 @@ from tickwright.operators.totals import add_totals, tick_totals, with_mean_price
 from tickwright.sources.folders import PartitionedFolder
 from tickwright.streaming.control import StreamSettings
 from tickwright.streaming.sinks import to_folder
+from tickwright.streaming.watermarks import set_back, watermarked
 
 LATENESS = MINUTE
 
@@ -30,11 +31,9 @@ def closed_bars(
 ) -> DataFrame:
     """Each bar once, with a nested ``bar_window``, when any tick is ``lateness`` past its end.
 
-    Ticks for a closed bar are dropped, as are those before 1970, where Spark's watermark starts.
-    Open bars wait in the checkpoint across a stop.
+    Ticks for a closed bar are dropped. Open bars wait in the checkpoint across a stop.
     """
-    window = F.window("event_time", interval_text(width))
-    return _aggregate(ticks, window, lateness, bar_measures())
+    return _in_true_time(bars_ahead(ticks, width, width, lateness, bar_measures()), width)
 
 
 def sliding_bars(
@@ -44,20 +43,23 @@ def sliding_bars(
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
     """Overlapping bars that start every ``step``, with tick counts, each once when it closes."""
-    window = F.window("event_time", interval_text(width), interval_text(step))
-    return flatten_window(_aggregate(ticks, window, lateness, [*bar_measures(), tick_count()]))
+    bars = bars_ahead(ticks, width, step, lateness, [*bar_measures(), tick_count()])
+    return flatten_window(_in_true_time(bars, step))
 
 
-def _aggregate(
-    ticks: DataFrame, window: Column, lateness: timedelta, measures: list[Column]
+def bars_ahead(
+    ticks: DataFrame, width: timedelta, step: timedelta, lateness: timedelta, measures: list[Column]
 ) -> DataFrame:
-    return (
-        ticks.select("symbol", "price", "volume", "event_time")
-        .where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", interval_text(lateness))
-        .groupBy(window.alias("bar_window"), "symbol")
-        .agg(*measures)
-    )
+    """Closed bars on the clock of :mod:`watermarks`, which a further stateful step needs."""
+    timed = ticks.select("symbol", "price", "volume", "event_time").dropna(subset="event_time")
+    window = F.window("event_time", interval_text(width), interval_text(step))
+    watched = watermarked(timed, "event_time", lateness, step)
+    return watched.groupBy(window.alias("bar_window"), "symbol").agg(*measures)
+
+
+def _in_true_time(bars: DataFrame, step: timedelta) -> DataFrame:
+    edges = (set_back(f"bar_window.{edge}", step).alias(edge) for edge in ("start", "end"))
+    return bars.withColumn("bar_window", F.struct(*edges))
 
 
 class LiveBars:

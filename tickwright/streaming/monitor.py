@@ -28,6 +28,7 @@ from tickwright.streaming.archives import (
 from tickwright.streaming.bars import LATENESS, closed_bars
 from tickwright.streaming.control import StreamGroup, StreamSettings
 from tickwright.streaming.sinks import CheckpointMismatch
+from tickwright.streaming.watermarks import LEAD_YEARS
 
 # How often per trigger interval a chained stream looks for the output of the one before it.
 _LOOKS = 6
@@ -46,6 +47,8 @@ class Monitor:
     follow the tick archive and the tables follow the bar archive. Every message is then fetched
     and parsed once instead of three times, and all sinks are given the same ticks and bars. The
     first start fixes the choice.
+
+    Every batch's first bars and alerts are printed, unless ``show_batches`` is turned off.
     """
 
     topic: Topic
@@ -62,7 +65,7 @@ class Monitor:
     trading_hours_only: bool = False
     max_ahead: timedelta | None = None
     chained: bool = False
-    show_batches: bool = False
+    show_batches: bool = True
 
     def __post_init__(self) -> None:
         check_start(self.start_from)
@@ -71,7 +74,11 @@ class Monitor:
 
     def start(self, spark: SparkSession) -> StreamGroup:
         """Start the three streams; chained streams without a trigger run one after the other."""
-        fixed = {"chained": self.chained, "bar_seconds": self.bar_width.total_seconds()}
+        fixed = {
+            "chained": self.chained,
+            "bar_seconds": self.bar_width.total_seconds(),
+            "clock_lead_years": LEAD_YEARS,
+        }
         first = files.first_choice(spark, f"{self.settings.checkpoint}/monitor.json", lambda: fixed)
         if first != fixed:
             raise CheckpointMismatch(f"{self.settings.checkpoint} is for {first}, not {fixed}")

@@ -22,6 +22,7 @@ from tickwright.functions.clock import (
 from tickwright.operators.alerts import HIGH_VOLUME, PRICE_JUMP
 from tickwright.streaming.bars import LATENESS
 from tickwright.streaming.repeats import first_occurrences
+from tickwright.streaming.watermarks import set_back
 
 _NOTIFICATION = "symbol string, alert_type string, start long, muted_before long"
 _COOLDOWN_STATE = "last_start long, quiet_until long, muted long"
@@ -41,7 +42,7 @@ def notifications(
     keys = alerts.select("symbol", "alert_type", "window_start")
     notified = (
         first_occurrences(keys, "window_start", lateness)
-        .select("symbol", "alert_type", F.unix_micros("window_start").alias("start"))
+        .select("symbol", "alert_type", F.unix_micros(set_back("window_start")).alias("start"))
         .groupBy("symbol", "alert_type")
         .applyInPandasWithState(
             partial(_notify, pause=micros(pause)),
@@ -100,4 +101,5 @@ def jumps_after_surges(
         # Spark reads from these bounds when an alert is too old to pair and can be forgotten.
         .where((jump > surge) & (jump <= surge + F.expr(f"INTERVAL {interval_text(within)}")))
         .select("symbol", surge, jump, lead.cast("int").alias("lead_seconds"))
+        .withColumns({"volume_start": set_back(surge), "jump_start": set_back(jump)})
     )

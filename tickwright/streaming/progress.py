@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql.streaming import listener
 
+from tickwright.streaming.watermarks import LEAD_YEARS
+
 log = logging.getLogger(__name__)
 
 
@@ -16,7 +18,8 @@ class ProgressLog(listener.StreamingQueryListener):
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
         batch = event.progress
         title = f"{batch.name}, batch {batch.batchId}"
-        watermark = batch.eventTime.get("watermark", "none")
+        year, _, rest = batch.eventTime.get("watermark", "1970").partition("-")
+        watermark = f"{int(year) - LEAD_YEARS:04}-{rest}" if int(year) > LEAD_YEARS else "none"
         log.info(
             "%s: %d rows in %d ms, watermark %s",
             title,

@@ -13,6 +13,7 @@ from tickwright.streaming.bars import LATENESS
 from tickwright.streaming.control import StreamSettings
 from tickwright.streaming.repeats import first_occurrences
 from tickwright.streaming.sinks import to_folder
+from tickwright.streaming.watermarks import set_back
 
 
 def distinct_ticks(ticks: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
@@ -20,13 +21,17 @@ def distinct_ticks(ticks: DataFrame, lateness: timedelta = LATENESS) -> DataFram
     # The state store compares doubles bit by bit; adding zero turns -0.0 into 0.0.
     prices = {name: F.col(name) + 0.0 for name in ("price", "bid", "ask")}
     timed = ticks.where(F.col("event_time") > F.timestamp_millis(F.lit(0))).withColumns(prices)
-    return first_occurrences(timed.select(*schemas.QUOTE.names), "event_time", lateness)
+    firsts = first_occurrences(timed.select(*schemas.QUOTE.names), "event_time", lateness)
+    return firsts.withColumn("event_time", set_back("event_time"))
 
 
 class PriceBoard:
-    """A table of each symbol's newest priced tick, which a late tick never overwrites."""
+    """A table of each symbol's newest priced tick, which a late tick never overwrites.
+
+    A batch writes only the symbols that it changes. Reading takes the newest of a symbol's rows,
+    of which there are only a few, because older batches are merged as they pile up.
+    """
 
-    _BUCKETS = 8
     # What makes one tick newer than another, and then what the board shows of it.
     _RECENCY = ("event_time", "received_at", "partition_id", "msg_offset")
     _SHOWN = ("price", "volume", "bid", "ask")
@@ -38,9 +43,9 @@ class PriceBoard:
             partition_id=schemas.LONG,
             msg_offset=schemas.LONG,
             tick_count=schemas.LONG,
-            bucket=schemas.INT,
+            section=schemas.STRING,
         )
-        self.folder = PartitionedFolder(path, schema, "bucket")
+        self.folder = PartitionedFolder(path, schema, "section")
 
     def follow(self, ticks: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Keep the board up to date from a stream of decoded messages."""
@@ -51,10 +56,10 @@ class PriceBoard:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each symbol's newest tick, and how many priced ticks it has had."""
-        return self.folder.read(spark).select(*schemas.QUOTE.names, "tick_count")
+        return self._newest(self.folder.read(spark)).select(*schemas.QUOTE.names, "tick_count")
 
     def _absorb(self, entries: DataFrame, batch_id: int) -> None:
-        self.folder.merge(self._newest(entries), self._newest, progress=batch_id)
+        self.folder.extend(self._newest(entries), self._newest, progress=batch_id)
 
     def _newest(self, entries: DataFrame) -> DataFrame:
         return (
@@ -64,5 +69,5 @@ class PriceBoard:
                 F.sum("tick_count").alias("tick_count"),
             )
             .select("symbol", "newest.*", "tick_count")
-            .withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(self._BUCKETS)))
+            .withColumn("section", F.lit("board"))
         )

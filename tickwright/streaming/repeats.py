@@ -6,11 +6,11 @@ from datetime import timedelta
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickwright.functions.clock import interval_text
+from tickwright.streaming.watermarks import watermarked
 
 
 def first_occurrences(rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
-    """Each distinct row once, as soon as it arrives.
+    """Each distinct row once, as soon as it arrives, with ``time`` on the watermark's clock.
 
     Rows are remembered until the newest ``time`` is ``lateness`` past theirs, and whatever
     arrives that far behind is dropped.
@@ -20,7 +20,7 @@ def first_occurrences(rows: DataFrame, time: str, lateness: timedelta) -> DataFr
     in the same Arrow batch are therefore dropped before the shuffle.
     """
     thinned = rows.mapInArrow(_distinct_per_batch, rows.schema)
-    return thinned.withWatermark(time, interval_text(lateness)).dropDuplicates()
+    return watermarked(thinned, time, lateness).dropDuplicates()
 
 
 def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,9 +16,11 @@ from tickwright.sources.topics import FolderTopic, Topic
 from tickwright.streaming.control import StreamSettings, run_to_end
 from tickwright.streaming.sinks import to_parquet
 
-# How many rows of a recording make one state partition, and how many one may hold on the heap.
-_ROWS_PER_STATE_PARTITION = 4_000_000
-_MAX_HEAP_PARTITION_ROWS = 500_000
+# The session setting that makes replays keep their state in RocksDB instead of on the heap.
+STATE_ON_DISK_SETTING = "spark.tickwright.replay.stateOnDisk"
+
+# How many rows of a recording make one state partition, in either kind of store.
+_ROWS_ON_DISK, _ROWS_ON_HEAP = 4_000_000, 500_000
 # Beyond this, the partitions' files and shuffle blocks cost more than larger partitions do.
 _MAX_STATE_PARTITIONS = 50_000
 # Spark never lists a file whose name starts with a dot.
@@ -40,13 +42,14 @@ class Replay:
         self.work_dir = work_dir or new_folder(spark, "replay")
         # Spark cannot resize state while a stream runs, but a recording's size is known up front.
         rows = read_table(spark, data_dir, table).count()
-        wanted = min(math.ceil(rows / _ROWS_PER_STATE_PARTITION), _MAX_STATE_PARTITIONS)
-        partitions = max(wanted, spark.sparkContext.defaultParallelism)
+        on_disk = spark.conf.get(STATE_ON_DISK_SETTING, "false").lower() == "true"
+        wanted = math.ceil(rows / (_ROWS_ON_DISK if on_disk else _ROWS_ON_HEAP))
+        partitions = max(min(wanted, _MAX_STATE_PARTITIONS), spark.sparkContext.defaultParallelism)
         self.settings = StreamSettings(
             checkpoint=self.path("checkpoint"),
             trigger=None,
             state_partitions=partitions,
-            state_on_disk=rows / partitions > _MAX_HEAP_PARTITION_ROWS,
+            state_on_disk=on_disk,
         )
 
     def path(self, name: str) -> str:
