@@ -11,7 +11,9 @@ from tests.builders import arrow_table
 from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 from tickwright import schemas
 from tickwright.plans.catalog import PLANS
+from tickwright.session import overridden
 from tickwright.sources.dataset import TABLES, read_table
+from tickwright.streaming.replay import STATE_ON_DISK_SETTING
 
 
 def sql_for(name: str) -> str | None:
@@ -28,6 +30,18 @@ FITTED = [name for name, plan in PLANS.items() if plan.__module__.endswith("mode
     "correlated_peers",
     "incremental_daily_totals",
     "stream_feed_silences",
+    "archive_compact_by_event_date",
+    "batch_alert_report",
+    "curate_tick_archive",
+]
+# One plan for each kind of stream state.
+STATEFUL = [
+    "scheduled_restart_bars",
+    "stream_sliding_bars",
+    "stream_alert_feed",
+    "stream_dedupe_ticks",
+    "stream_alert_cooldown",
+    "stream_volume_then_jump",
 ]
 
 
@@ -47,6 +61,14 @@ def test_matches_sql_on_awkward_data_also_when_run_again(spark, awkward_data, tm
         assert_matches_sql(result, sql_for(name), awkward_data)
 
 
+@pytest.mark.parametrize("name", STATEFUL)
+def test_matches_sql_also_with_state_on_disk(spark, awkward_data, tmp_path, name):
+    with overridden(spark, {STATE_ON_DISK_SETTING: "true"}):
+        result = PLANS[name](spark, awkward_data, str(tmp_path))
+    assert list(tmp_path.rglob("*.zip")) and not list(tmp_path.rglob("*.delta"))
+    assert_matches_sql(result, sql_for(name), awkward_data)
+
+
 @pytest.mark.parametrize("name", FITTED)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
     for table, schema in TABLES.items():
@@ -75,6 +97,31 @@ def test_the_alerting_steps_scan_once_and_shuffle_little(
     assert plan.count("from_json(") <= 1
 
 
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [("anchored_volume_alerts", 2), ("false_jump_alerts", 2), ("batch_alert_report", 3)],
+    ids=["anchored", "false jumps", "report with its preview of the newest minutes"],
+)
+def test_passes_over_the_table_are_few_also_counting_eager_jobs(
+    spark, market_data, monkeypatch, name, passes
+):
+    rows_read, sizes = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_counted(*where):
+        table = read_table(*where)
+        sizes.append(table.count())
+        return table.mapInArrow(counted, table.schema)
+
+    monkeypatch.setattr(f"{PLANS[name].__module__}.read_table", read_counted)
+    assert rows_of(PLANS[name](spark, market_data))
+    assert rows_read.value == passes * sizes[0]
+
+
 def test_published_ticks_decode_to_the_feed(spark, awkward_data):
     published = PLANS["publish_ticks"](spark, awkward_data)
     feed = read_table(spark, awkward_data, "feed_ticks")

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from tickwright.config import ConfigError, load_monitor
 from tickwright.functions.clock import DAY
 from tickwright.jobs import backfill
-from tickwright.jobs.archive_care import DailyTotals, EventDayArchive, TieredArchive
+from tickwright.jobs.archive_care import (
+    ArchiveMismatch,
+    DailyTotals,
+    EventDayArchive,
+    TieredArchive,
+)
+from tickwright.jobs.curation import CuratedArchive
 from tickwright.jobs.screening import ScreenedMessages
 from tickwright.operators.baselines import newest_start
 from tickwright.operators.ticks import decode_messages, encode_ticks
@@ -47,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with nullcontext(running) if running else build_session() as spark, cleaned_up(spark):
         try:
             args.command(spark, args)
-        except (AnalysisException, CheckpointMismatch) as error:
+        except (AnalysisException, ArchiveMismatch, CheckpointMismatch) as error:
             raise SystemExit(f"tickwright: {str(error).splitlines()[0]}") from error
 
 
@@ -111,17 +117,25 @@ def backfill_alerts(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the tick archive into a folder of compact partitions by event day."""
-    EventDayArchive(args.folder).rewrite(read_tick_archive(spark, args.site.tick_archive))
+    """Copy the tick archive to a plain Parquet folder of compact partitions by event day."""
+    EventDayArchive(args.folder).refile(read_tick_archive(spark, args.site.tick_archive))
+
+
+def curate(spark: SparkSession, args: Namespace) -> None:
+    """Split the tick archive into clean ticks and a quarantine, and build clean bars."""
+    ticks = read_tick_archive(spark, args.site.tick_archive)
+    CuratedArchive(args.folder, args.site.rules).curate(ticks)
 
 
 def retain(spark: SparkSession, args: Namespace) -> None:
-    """Copy finished archive days to a folder that keeps recent days as ticks and older as bars."""
+    """Copy finished archive days to a folder that keeps recent days as ticks and older as bars.
+
+    Prints the folders of expired ticks that earlier runs wrote, one per line, for removal.
+    """
     archive = TieredArchive(args.folder)
     archive.load(_finished_days(spark, args.site))
-    archive.expire(spark, args.keep_days)
-    for folder in archive.ticks.superseded(spark):
-        print(f"no longer used: {folder}")
+    for folder in archive.expire(spark, args.keep_days):
+        print(folder)
 
 
 def daily_totals(spark: SparkSession, args: Namespace) -> None:
@@ -204,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     mending = (backfill_summary, restore_summary, repair_summary, backfill_alerts, repair_alerts)
     for command in mending:
         add(command).add_argument("--since", type=_midnight, help="first UTC day, as YYYY-MM-DD")
-    for command in (screen, compact, daily_totals, retain):
+    for command in (screen, compact, curate, daily_totals, retain):
         options = add(command)
         options.add_argument("folder", help="the folder that the job maintains")
         if command is retain:

@@ -18,23 +18,49 @@ from tickwright.operators.bars import (
     with_window_start,
 )
 from tickwright.operators.totals import add_totals, tick_totals, with_mean_price
+from tickwright.sources import files
+from tickwright.sources.dataset import checksums, write_parquet
 from tickwright.sources.folders import PartitionedFolder
 
 
+class ArchiveMismatch(RuntimeError):
+    """A folder holds rows that are not in the archive it is meant to be a copy of."""
+
+
 class EventDayArchive:
-    """Archived ticks filed by the UTC day of the event, in files of a healthy size."""
+    """Archived ticks as plain Parquet by UTC day of the event, in files of a healthy size."""
+
+    _SCHEMA = schemas.struct_of(schemas.ARCHIVED_TICK, event_date=schemas.DATE)
 
     def __init__(self, path: str) -> None:
-        schema = schemas.struct_of(schemas.ARCHIVED_TICK, event_date=schemas.DATE)
-        self.folder = PartitionedFolder(path, schema, "event_date")
+        self.path = path
+
+    def refile(self, ticks: DataFrame) -> None:
+        """Make the folder hold exactly ``ticks``, each as often as it occurs there.
 
-    def rewrite(self, ticks: DataFrame) -> None:
-        """Make ``ticks`` the archive's whole content."""
-        self.folder.replace_all(ticks.withColumn("event_date", utc_date("event_time")))
+        An archive only grows, so it is enough to write the rows that the folder lacks. A rerun
+        writes nothing, one after a failure completes the work, and no file is ever deleted. A
+        folder that holds other rows is refused and left as it is.
+        """
+        spark = ticks.sparkSession
+        wanted = ticks.withColumn("event_date", utc_date("event_time")).select(*self._SCHEMA.names)
+        files.make_folder(spark, self.path)
+        if not files.matching(spark, self.path, "event_date=*"):
+            self._add(wanted)
+            return
+        stored = self.read(spark)
+        changed = F.col("archive_date").isin(_days_that_differ(wanted, stored))
+        wanted, stored = wanted.where(changed), stored.where(changed)
+        if not stored.exceptAll(wanted).isEmpty():
+            raise ArchiveMismatch(f"{self.path} holds ticks of another archive; use a new folder")
+        self._add(wanted.exceptAll(stored))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All ticks, with their ``event_date``."""
-        return self.folder.read(spark)
+        return spark.read.schema(self._SCHEMA).parquet(files.literal_glob(self.path))
+
+    def _add(self, rows: DataFrame) -> None:
+        write_parquet(rows.hint("rebalance", "event_date"), self.path, ["event_date"])
 
 
 class TieredArchive:
@@ -53,24 +79,26 @@ class TieredArchive:
         held = [*self.ticks.partitions(spark), *self.bars.partitions(spark)]
         self.ticks.replace(_other_days(ticks, held))
 
-    def expire(self, spark: SparkSession, keep_days: int = 3) -> None:
+    def expire(self, spark: SparkSession, keep_days: int = 3) -> list[str]:
         """Turn the days that lie ``keep_days`` or more before the newest day into bars.
 
-        Bars are committed before ticks are dropped, so a failure in between loses nothing.
+        Bars are committed before ticks are dropped, so a failure in between loses nothing. Tick
+        files that this run wrote are deleted. Those of earlier runs are not the library's to
+        delete: their folders are returned, and removing exactly those frees all expired ticks.
         """
         days = {name: date.fromisoformat(name) for name in self.ticks.partitions(spark)}
         newest = max(days.values(), default=None)
         expired = [name for name, day in days.items() if (newest - day).days >= keep_days]
-        if not expired:
-            return
-        bars = (
-            with_window_start(self.ticks.read(spark, expired))
-            .groupBy("archive_date", *BAR_KEY)
-            .agg(*bar_measures(), tick_count())
-        )
-        self.bars.replace(with_window_end(bars))
-        self.ticks.drop(spark, expired)
-        self.ticks.prune(spark)
+        if expired:
+            bars = (
+                with_window_start(self.ticks.read(spark, expired))
+                .groupBy("archive_date", *BAR_KEY)
+                .agg(*bar_measures(), tick_count())
+            )
+            self.bars.replace(with_window_end(bars))
+            self.ticks.drop(spark, expired)
+            self.ticks.prune(spark)
+        return self.ticks.superseded(spark)
 
     def holdings(self, spark: SparkSession) -> DataFrame:
         """By day and symbol: the tier, the rows held, and the ticks and volume behind them."""
@@ -131,6 +159,11 @@ class DailyTotals:
         return totals.select(*self._KEY, "tick_count", *schemas.BAR_MEASURES)
 
 
+def _days_that_differ(one: DataFrame, other: DataFrame) -> list[date]:
+    ours, theirs = (checksums(ticks, "archive_date") for ticks in (one, other))
+    return list({day for day, *_ in ours ^ theirs})
+
+
 def _other_days(ticks: DataFrame, days: Iterable[str]) -> DataFrame:
     """The ticks of all archive days but these; the scan skips the rest unread."""
     return ticks.where(~F.col("archive_date").isin([date.fromisoformat(day) for day in days]))

@@ -12,6 +12,7 @@ from tickwright.jobs.backfill import (
     repair_summary,
     restore_summary,
 )
+from tickwright.jobs.curation import CuratedArchive
 from tickwright.jobs.screening import ScreenedMessages
 from tickwright.operators.tick_audits import archive_inventory
 from tickwright.plans.workspace import own_table, work_path, working_copy
@@ -67,7 +68,7 @@ def archive_compact_by_event_date(
 ) -> DataFrame:
     """Refile the tick archive by event day, and count what each day holds and what moved."""
     archive = EventDayArchive(work_path(spark, work_dir, "ticks_by_event_date"))
-    archive.rewrite(read_table(spark, data_dir, "tick_archive"))
+    archive.refile(read_table(spark, data_dir, "tick_archive"))
     moved = F.count_if(F.col("archive_date") != F.col("event_date")).alias("moved_rows")
     return archive_inventory(archive.read(spark), "event_date", moved)
 
@@ -99,3 +100,12 @@ def validate_messages(spark: SparkSession, data_dir: str, work_dir: str | None =
     screened = ScreenedMessages(work_path(spark, work_dir, "screened"))
     screened.screen(read_table(spark, data_dir, "tick_messages"))
     return screened.statuses(spark)
+
+
+def curate_tick_archive(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Split the tick archive into clean ticks and a quarantine, and return the clean bars."""
+    archive = CuratedArchive(work_path(spark, work_dir, "curated"))
+    archive.curate(read_table(spark, data_dir, "tick_archive"))
+    return archive.bars(spark)

@@ -5,6 +5,7 @@ from tickwright.plans.shared_sql import (
     BAR_COLUMNS,
     BAR_MEASURES,
     DECODED_MESSAGES,
+    PRICE_RANGE,
     alerts_of,
     bars_of,
     distinct_bars_of,
@@ -82,3 +83,33 @@ SELECT partition_id, msg_offset, CASE
         OR abs(timestamp_ms::HUGEINT * 1000 - epoch_us(received_at)) > 7 * 86400e6 THEN 'bad_time'
     ELSE 'ok' END AS status
 FROM {DECODED_MESSAGES}"""
+
+# DuckDB has no NFKC. For ticker symbols, NFC and narrowing the full-width forms come to the same.
+_FULL_WIDTH = "chr(12288) || array_to_string([chr(code::INT) FOR code IN range(65281, 65375)], '')"
+_NARROW = "array_to_string([chr(code::INT) FOR code IN range(32, 127)], '')"
+
+CURATE_TICK_ARCHIVE = f"""
+WITH spelt AS (
+    SELECT * REPLACE (translate(
+        trim(nfc_normalize(translate(symbol, {_FULL_WIDTH}, {_NARROW})), ' '),
+        'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS symbol)
+    FROM tick_archive),
+prints AS (
+    SELECT symbol, event_time, price, volume, {minute("event_time")} AS window_start,
+           count(*) AS copies
+    FROM spelt WHERE symbol <> '' AND price > 0 AND volume >= 0
+        AND abs({utc_date("event_time")} - archive_date) <= 7
+    GROUP BY ALL),
+judged AS (
+    SELECT *, count(*) OVER bar < 3
+              OR 5 * abs(price - median(price) OVER bar) <= median(price) OVER bar AS kept
+    FROM prints WINDOW bar AS (PARTITION BY symbol, window_start)),
+bars AS (
+    SELECT symbol, window_start, count(*) FILTER (kept) AS tick_count,
+           sum(copies - 1)::BIGINT AS repeat_count, count(*) FILTER (NOT kept) AS stray_count,
+           avg(price) FILTER (kept) AS avg_price, max(price) FILTER (kept) AS high_price,
+           min(price) FILTER (kept) AS low_price, sum(volume) FILTER (kept)::BIGINT AS total_volume
+    FROM judged GROUP BY ALL)
+SELECT * EXCLUDE (baseline_volume), coalesce({PRICE_RANGE} > 0.05, false) AS price_jump,
+       coalesce(total_volume > 3 * baseline_volume, false) AS high_volume
+FROM {with_baseline("bars", "bars")}"""
