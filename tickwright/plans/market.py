@@ -18,6 +18,7 @@ from tickwright.operators.market import (
     risk_by_day,
     top_movers,
 )
+from tickwright.operators.order_flow import order_flow
 from tickwright.operators.peers import closest_peers
 from tickwright.operators.ticks import with_event_time
 from tickwright.sources.dataset import read_table
@@ -38,6 +39,11 @@ def quote_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_spreads(with_event_time(read_table(spark, data_dir, "feed_ticks")))
 
 
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's volume split into buying and selling, by the quotes that ticks carry."""
+    return order_flow(with_event_time(read_table(spark, data_dir, "feed_ticks")))
+
+
 def bar_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars rolled up to five minutes, a quarter of an hour, an hour and a day."""
     return roll_up_bars(distinct_bars(read_table(spark, data_dir, "stock_summary")))

@@ -5,6 +5,7 @@ from tickwright.plans.shared_sql import (
     PRICE_SERIES,
     PRICED_TICKS,
     distinct_bars_of,
+    minute,
     session_name,
     trade_date,
 )
@@ -136,3 +137,29 @@ SELECT symbol,
            PARTITION BY symbol ORDER BY round(correlation, 12) DESC, peer))::INTEGER AS peer_rank,
        peer, shared_minutes, correlation
 FROM pairs QUALIFY peer_rank <= 3"""
+
+ORDER_FLOW_IMBALANCE = f"""
+WITH ticks AS (
+    SELECT *, timezone('UTC', epoch_ms(timestamp_ms)) AS event_time FROM feed_ticks
+    WHERE symbol IS NOT NULL AND timestamp_ms IS NOT NULL AND price > 0 AND volume > 0),
+instants AS (
+    SELECT symbol, event_time, {trade_date("event_time")} AS day, max(price) AS highest
+    FROM ticks GROUP BY ALL),
+changes AS (
+    SELECT symbol, day, event_time AS changed_at,
+           sign(highest - lag(highest) OVER (PARTITION BY symbol, day ORDER BY event_time))
+           AS change
+    FROM instants QUALIFY change <> 0),
+sided AS (
+    SELECT ticks.*, coalesce(
+        CASE WHEN 0 < bid AND bid <= ask THEN nullif(sign(2 * price - (bid + ask)), 0) END,
+        change, 0) AS side
+    FROM ticks ASOF LEFT JOIN changes
+    ON changes.symbol = ticks.symbol AND day = {trade_date("event_time")}
+        AND event_time >= changed_at)
+SELECT symbol, {minute("event_time")} AS window_start,
+       sum(if(side = 1, volume, 0))::BIGINT AS buy_volume,
+       sum(if(side = -1, volume, 0))::BIGINT AS sell_volume,
+       sum(if(side = 0, volume, 0))::BIGINT AS unknown_volume,
+       (buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS imbalance
+FROM sided GROUP BY symbol, window_start"""
