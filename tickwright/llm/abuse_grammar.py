@@ -39,6 +39,7 @@ SEED_INSULTS = """
 
 _TOKEN = re.compile(r"""[^\W_]++(?:'[^\W_]++)?|[.!?;"“”„«»]""")
 _CLAUSE_ENDS, _QUOTES = set(".!?;"), set('"“”„«»')
+_ORDINARY = [(OTHER, 1.0)]
 # For how many words an intent, a target or a negation stays in force.
 _SCOPE = 4
 _PLAIN_INSULT, _HARM_WITHOUT_INTENT = 0.9, 0.5
@@ -116,7 +117,7 @@ class AbuseGrammar:
 
     def __init__(self, insults: Mapping[str, float]) -> None:
         self._automaton = Automaton(reduce(Transducer.compose, CASCADE), [OTHER, INSULT, *WORDS])
-        self._readings = {word: [(INSULT, weight), (OTHER, 1.0)] for word, weight in insults.items()}
+        self._readings = {word: [(INSULT, insults[word]), *_ORDINARY] for word in insults}
         for symbol, words in WORDS.items():
             self._readings |= dict.fromkeys(words.split(), [(symbol, 1.0)])
         self._readings |= {"“": [(REPORT, 1.0)], "”": [(CONTRAST, 1.0)]}
@@ -129,7 +130,7 @@ class AbuseGrammar:
             length += len(tokens)
             for clause in () if self._triggers.isdisjoint(tokens) else _clauses(tokens):
                 if not self._triggers.isdisjoint(clause):
-                    lattice = (self._readings.get(word, [(OTHER, 1.0)]) for word in clause)
+                    lattice = (self._readings.get(word, _ORDINARY) for word in clause)
                     matches.append(Match(self._automaton.best_weight(lattice), " ".join(clause)))
         return length, matches
 

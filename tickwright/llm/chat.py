@@ -34,11 +34,12 @@ _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 def part(kind: str, **fields: Column) -> Column:
     """A part of the given kind, such as ``part("image", uri=…, width=…, height=…)``."""
     given = {"kind": F.lit(kind), **fields}
-    return record(**{name: given.get(name, F.lit(None)).cast(to) for name, to in PART_FIELDS.items()})
+    typed = {name: given.get(name, F.lit(None)).cast(to) for name, to in PART_FIELDS.items()}
+    return record(**typed)
 
 
 def with_text_parts(turns: DataFrame) -> DataFrame:
-    """Give turns that hold a plain ``text`` the column ``parts``, with that text as its one part."""
+    """Give turns that hold a plain ``text`` the column ``parts``, with that as its one part."""
     return turns.withColumn("parts", F.array(part("text", text=or_empty("text"))))
 
 
@@ -96,7 +97,8 @@ class Flattener(PartVisitor):
         return record(text=escape(or_empty(part["text"])), tokens=F.lit(0).cast("long"))
 
     def image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across = _at_least_one(part["width"] / self.patch_pixels)
+        down = _at_least_one(part["height"] / self.patch_pixels)
         return _placeholder(part, across * down)
 
     def audio(self, part: Column) -> Column:
@@ -115,7 +117,7 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts``, one row per section.
 
     A ``section`` spans ``turns_per_section`` turn numbers. An ordinary conversation is one section;
-    a runaway one is spread over many tasks, and its sections' texts, joined in order, give the whole.
+    a runaway one is spread over many tasks, and its sections, joined in order, give the whole.
 
     - ``n_turns`` and ``formatted``, the text
     - ``loss_spans``: ``start`` and ``length``, in code points from 0, of each text part of
@@ -152,7 +154,7 @@ def format_conversations(
         _written,
     )
 
-    earlier = Window.partitionBy(*keys).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = before.orderBy("position")
     turn_start = F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))
     located = derive(
         written.withColumn("body_start", turn_start + F.length("header")),

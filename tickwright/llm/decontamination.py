@@ -68,7 +68,8 @@ def find_leaks(
     Items too short for one shingle, null ones included, match nothing, and repeated items count
     once. Documents are judged one by one, and need no id.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), or_empty("text").alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), or_empty("text").alias("text"))
+    items = items.distinct()
     n_items, chars = items.agg(F.count("*"), F.sum(F.length("text") + _ITEM_CHARS)).first()
     blocks = (chars or 0) // settings.block_chars + 1
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))

@@ -69,7 +69,7 @@ class _Element(NamedTuple):
 
 
 def read_page(source: str) -> Page:
-    """Split HTML, however broken, into lines: one per block, decoded, with white space collapsed."""
+    """Split HTML, however broken, into one line per block, decoded and evenly spaced."""
     reader = _Reader()
     blocks = list(reader.blocks(_OVERLONG_REFERENCE.sub("�", source)))
     content = [(line, element) for line, element in blocks if not element.furniture]
@@ -118,7 +118,8 @@ class _Reader:
             self._close(tag)
         elif tag and tag not in _VOID_TAGS:
             block = self._stack[-1].block
-            if (block == "p" and tag in _BLOCK_TAGS) or (block == tag and tag in _ENDED_BY_A_SIBLING):
+            ends_paragraph = block == "p" and tag in _BLOCK_TAGS
+            if ends_paragraph or (block == tag and tag in _ENDED_BY_A_SIBLING):
                 self._close(block)
             if tag in _BLOCK_TAGS or not markup["attributes"].endswith("/"):
                 self._stack.append(_child(self._stack[-1], tag, markup["attributes"]))

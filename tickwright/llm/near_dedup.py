@@ -81,7 +81,7 @@ def group_near_duplicates(documents: DataFrame, settings: NearDedup = NearDedup(
 
 
 def drop_near_duplicates(documents: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
-    """Exactly one row of each group of :func:`group_near_duplicates`, with its columns unchanged."""
+    """Exactly one row of each group of :func:`group_near_duplicates`, with no added column."""
     key, copy = free_name(documents, "key"), free_name(documents, "copy")
     leaders = _group_texts(documents, settings).where("leads")
     wanted = leaders.select(record(text=F.col("key"), id=F.col("cluster_id")).alias(key))
@@ -110,7 +110,8 @@ def _group_texts(documents: DataFrame, settings: NearDedup) -> DataFrame:
         links = bench.store(links.union(_links_around_hubs(spokes, vectors, settings)), "links")
 
         members = texts.drop("text").join(connected_components(links), "node", "left")
-        members = bench.store(members.withColumn("group", F.coalesce("component", "node")), "members")
+        group = F.coalesce("component", "node")
+        members = bench.store(members.withColumn("group", group), "members")
         rank = record(unnamed=F.isnull("first_id"), id=F.col("first_id"), key=F.col("key"))
         groups = members.groupBy("group").agg(
             F.min(rank).alias("leader"), F.sum("copies").alias("cluster_size")
@@ -154,7 +155,7 @@ def _weigh(
         if total and weights[shared].sum() / total >= settings.threshold - _ROUNDING:
             yield {
                 "node": node,
-                # The cosine with the sum of all texts, which is highest for the original of a crowd.
+                # The cosine with the sum of all texts; the original of a crowd has the highest.
                 "centrality": holders.sum() / np.sqrt(len(holders)),
                 "bands": sampler.band_keys(shingles, weights),
                 "total": total,
@@ -164,10 +165,11 @@ def _weigh(
 
 
 def _verified_spokes(vectors: DataFrame, settings: NearDedup) -> DataFrame:
-    """Each ``node`` with each distinct ``hub`` of its buckets, and whether the two are ``linked``."""
+    """Each ``node`` with each distinct ``hub`` of its buckets, and whether they are ``linked``."""
     buckets = vectors.select("node", "centrality", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
-    spokes = join_on(buckets, hubs, ["bucket"]).where("node != hub").select("node", "hub").distinct()
+    around = join_on(buckets, hubs, ["bucket"]).where(F.col("node") != F.col("hub"))
+    spokes = around.select("node", "hub").distinct()
     weights = vectors.select("node", "total", "shingles", "weights")
     hub_weights = weights.toDF("hub", "hub_total", "hub_shingles", "hub_weights")
     return (
@@ -226,7 +228,9 @@ def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int
     groups = np.where(linked, -1, np.arange(len(tile)))
 
     for probe in np.flatnonzero(probing):
-        others = np.flatnonzero(member & (groups != groups[probe]) & (linked | (nodes < nodes[probe])))
+        # Two probes meet twice, once in each role; only the later one does the work.
+        unconnected = member & (groups != groups[probe])
+        others = np.flatnonzero(unconnected & (linked | (nodes < nodes[probe])))
         others = others[(bands[others] == bands[probe]).any(axis=1)]
         own, cells = slice(bounds[probe], bounds[probe + 1]), ranges(bounds[others], sizes[others])
         spread[columns[own]] = weights[own]

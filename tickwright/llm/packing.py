@@ -72,7 +72,8 @@ def pack_examples(
     )
     # A token stands for a byte or more, which bounds the pieces before anything is tokenized.
     text_bytes = F.octet_length("prompt") + F.octet_length("text")
-    most_pieces = texts.agg(F.sum(1 + text_bytes / min(limits.tokens, limits.loss_tokens))).first()[0]
+    shortest_cut = min(limits.tokens, limits.loss_tokens)
+    most_pieces = texts.agg(F.sum(1 + text_bytes / shortest_cut)).first()[0]
     pools = int(most_pieces or 0) // pool_pieces + 1
 
     def place(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
@@ -94,11 +95,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
         free = piece["length"].cast("int") - loss
         return F.concat(F.array_repeat(F.lit(False), free), F.array_repeat(F.lit(True), loss))
 
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "token_ids")))
+    piece = F.struct("offset", "length", "loss_tokens", "token_ids")
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         pieces.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
             "sequence_id",
             joined.alias("token_ids"),
@@ -141,16 +142,23 @@ def _pieces(
         pieces = []
         for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts, strict=True):
             ids = b"".join([prompt, text, end.tobytes()])
-            start, total = 0, len(ids) // width
-            while start < total:
-                loss_from = max(start, len(prompt) // width)
-                stop = min(total, start + limits.tokens, loss_from + limits.loss_tokens)
+            total = len(ids) // width
+            for start, stop, loss in _cuts(total, len(prompt) // width, limits):
                 own_ids = ids[start * width : stop * width]
-                pieces.append((doc_id, start, stop - start, max(stop - loss_from, 0), total, own_ids))
-                start = stop
+                pieces.append((doc_id, start, stop - start, loss, total, own_ids))
         yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE)
 
 
+def _cuts(tokens: int, prompt_tokens: int, limits: Limits) -> Iterator[tuple[int, int, int]]:
+    """The start, end and loss-bearing tokens of the longest pieces that each fit a sequence."""
+    start = 0
+    while start < tokens:
+        loss_from = max(start, prompt_tokens)
+        stop = min(tokens, start + limits.tokens, loss_from + limits.loss_tokens)
+        yield start, stop, max(stop - loss_from, 0)
+        start = stop
+
+
 def _place(pool: pa.Table, number: int, limits: Limits) -> pa.Table:
     pool = pool.sort_by([(name, "ascending") for name in _PIECE.names])
     lengths = pool["length"].to_numpy()

@@ -32,15 +32,23 @@ _IDENTITY = {"page_id": pa.int64(), "url": pa.string()}
 _PARSED = pa.schema(
     {
         **_IDENTITY,
-        **{"host": pa.string(), "key": pa.string(), "title": pa.string()},
-        **{"lines": pa.string(), "labels": pa.binary(), "stretch": pa.int32(), "home": pa.bool_()},
+        "host": pa.string(),
+        "key": pa.string(),
+        "title": pa.string(),
+        "lines": pa.string(),
+        "labels": pa.binary(),
+        "stretch": pa.int32(),
+        "home": pa.bool_(),
     }
 )
 _EXTRACTED = pa.schema(
     {
         **_IDENTITY,
         "text": pa.string(),
-        **dict.fromkeys(["n_chars", "neighbour_id", "n_shared_lines", "n_labelled_lines"], pa.int64()),
+        "n_chars": pa.int64(),
+        "neighbour_id": pa.int64(),
+        "n_shared_lines": pa.int64(),
+        "n_labelled_lines": pa.int64(),
     }
 )
 
@@ -53,7 +61,7 @@ def extract_main_text(pages: DataFrame, stretches: int | None = None) -> DataFra
     were deleted as shared with it, and ``n_labelled_lines`` more as labelled furniture. Paragraphs
     of a declared ``<article>`` always stay, since two articles may well quote the same passage.
 
-    A page without a neighbour, as one without a host, is judged by its markup alone. Null HTML gives
+    A page without a neighbour or a host is judged by its markup alone. Null HTML gives
     an empty text. Repeated rows each get a result, and other columns are ignored.
 
     The sorted pages are cut into ``stretches`` of equal size, by default one per shuffle partition,
@@ -78,7 +86,8 @@ def common_subsequence(ours: Sequence[str], theirs: Sequence[str]) -> list[int]:
     """The positions in ``ours`` of a longest common subsequence, in linear space (Hirschberg)."""
     codes = {line: code for code, line in enumerate(set(ours).intersection(theirs))}
     positions = [at for at, line in enumerate(ours) if line in codes]
-    one, other = (np.array([codes[line] for line in side if line in codes]) for side in (ours, theirs))
+    one = np.array([codes[ours[at]] for at in positions])
+    other = np.array([codes[line] for line in theirs if line in codes])
     return [positions[at] for at in _align(one, other, 0)]
 
 
@@ -102,7 +111,7 @@ def _lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
 
 
 def _seams(keys: DataFrame, stretches: int) -> list[list[str]]:
-    """Where one stretch gives way to the next: a few consecutive keys, with the cut in the middle."""
+    """Where each stretch meets the next: a few consecutive keys, with the cut in their middle."""
     position = F.monotonically_increasing_id() % 2**33
     openings = (
         keys.repartitionByRange(stretches, "key")
@@ -148,7 +157,8 @@ def _with_nearby(pages: Iterator[dict]) -> Iterator[tuple[dict, list[dict]]]:
         page, *others = (window[at] for at in outwards)
         if page:
             nearby = [other for other in others if other and other["host"] == page["host"] != ""]
-            yield page, sorted(nearby, key=lambda near: -len(commonprefix([page["key"], near["key"]])))
+            nearby.sort(key=lambda other: -len(commonprefix([page["key"], other["key"]])))
+            yield page, nearby
 
 
 def _main_text(page: dict, nearby: list[dict]) -> dict:

@@ -113,12 +113,16 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     ledger = quality.build_ledger(documents).drop("text")
     base_failed = ~quality.BASE_POLICY.keeps(F.col("failure_bits"))
-    return quality.apply_policy(ledger.withColumn("base_failed", base_failed))
+    judged = quality.apply_policy(ledger.withColumn("base_failed", base_failed))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    first += ["base_failed", "kept"]
+    return judged.select(*first, *judged.drop(*first).columns)
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations as training text, with the spans that bear loss."""
-    return chat.format_conversations(chat.with_text_parts(read_corpus(spark, data_dir, "conversations")))
+    turns = read_corpus(spark, data_dir, "conversations")
+    return chat.format_conversations(chat.with_text_parts(turns))
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

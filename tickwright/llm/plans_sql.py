@@ -9,8 +9,10 @@ WITH split AS (
            regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS characters
     FROM documents
 ), phrases AS (
-    SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, words[start:start + 2]) AS times
-    FROM split, range(1, len(words) - 1) AS starts(start)
+    SELECT doc_id, start, count(phrase) OVER (PARTITION BY doc_id, phrase) AS times
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS start,
+                 unnest(words) || ' ' || unnest(words[2:]) || ' ' || unnest(words[3:]) AS phrase
+          FROM split)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS covered
     FROM phrases, range(3) AS steps(step) WHERE times > 1 GROUP BY doc_id
@@ -40,8 +42,11 @@ WITH split AS (
            + 2048 * (100 * n_finished_lines < 12 * n_lines)::INT)::BIGINT AS failure_bits
     FROM measured
 )
-SELECT *, failure_bits % 4 > 0 AS base_failed, 2 AS policy_version,
-       failure_bits % 128 = 0 AND bit_count(failure_bits) <= 1 AS kept
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       failure_bits % 4 > 0 AS base_failed,
+       failure_bits % 128 = 0 AND bit_count(failure_bits) <= 1 AS kept,
+       n_letters, n_capitals, n_garbled, n_lines, n_finished_lines, failure_bits,
+       2 AS policy_version
 FROM judged
 """
 
@@ -62,7 +67,8 @@ WITH lines AS (
     HAVING 5 * count(*) >= 4 * (later.size + earlier.size - count(*))
 ), rebuilt AS (
     SELECT doc_id,
-           coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (removed IS NULL), '') AS text,
+           coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (removed IS NULL), '')
+           AS text,
            count(*) FILTER (len(words) > 0) AS n_lines, count(removed) AS n_removed_lines
     FROM lines LEFT JOIN repeats USING (position) GROUP BY doc_id
 )

@@ -169,7 +169,7 @@ def _iban(characters: Column, cipher: Feistel) -> Column:
 
 
 def _north_american_phone(digits: Column, cipher: Feistel) -> Column:
-    """No area code or exchange in use begins with 0 or 1; a pseudonym's does only if the old did."""
+    """Real area codes and exchanges begin with 2 to 9, and so do their pseudonyms."""
 
     def as_cell(digit: Column, index: Column) -> Column:
         leading = F.when(digit < "2", cell(digit, 0, 1)).otherwise(cell(digit, 2, 9))

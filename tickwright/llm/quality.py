@@ -122,7 +122,7 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
 
 
 def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
-    """The ``documents`` and ``words`` for each combination of ``kept_before`` and ``kept_after``."""
+    """The ``documents`` and ``words`` for each case of ``kept_before`` and ``kept_after``."""
     bits = F.col("failure_bits")
     return (
         _histogram(ledger)

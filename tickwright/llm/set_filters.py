@@ -8,7 +8,7 @@ Sets of sizes n and m reach similarity t only if they share t (n + m) / (1 + t)
 - **Bitmap.** Bitmaps in which each token flips one bit differ in no more bits than the sets differ
   in tokens.
 
-See Xiao, Wang, Lin and Yu (2008) for the first three and Sandes, Teodoro and Melo (2020) for the last.
+The first three follow Xiao, Wang, Lin and Yu (2008), the last Sandes, Teodoro and Melo (2020).
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from tickwright.llm.arrays import MAX_SLICE_ROWS, ranges, run_bounds
 from tickwright.llm.words import mix
 
 RARITY_BITS = 20
-# An ordered token is its rarity followed by bits of its hash. Above it there is room for a row number.
+# An ordered token is its rarity, then bits of its hash. Above it there is room for a row number.
 _TOKEN_BITS = 64 - (MAX_SLICE_ROWS - 1).bit_length()
 _TIE_BITS = _TOKEN_BITS - RARITY_BITS
 
@@ -62,7 +62,7 @@ def rarity_of(ordered_tokens: np.ndarray) -> np.ndarray:
 def prefix_entries(
     tokens: np.ndarray, bounds: np.ndarray, ids: Entries, ranks: np.ndarray, threshold: Fraction
 ) -> Entries:
-    """The entries of at most ``MAX_SLICE_ROWS`` sets; ``ranks`` orders the counters, rarest first."""
+    """The entries of up to ``MAX_SLICE_ROWS`` sets; ``ranks`` orders counters, rarest first."""
     sizes = np.diff(bounds)
     keys = np.repeat(np.arange(len(sizes), dtype=np.uint64) << _TOKEN_BITS, sizes)
     keys |= ranks[counter_of(tokens)].astype(np.uint64) << _TIE_BITS
@@ -96,15 +96,17 @@ def screen(entries: Entries, threshold: Fraction, wanted: int) -> Screening:
     listed = {name: values[members] for name, values in entries.items()}
     involved = np.zeros(len(entries["token"]), bool)
     found = [np.empty((3, 0), np.int64)]
-    for chosen in _blocks(np.flatnonzero(begin < end)):
+    busy = np.flatnonzero(begin < end)
+    for chosen in np.array_split(busy, len(busy) // _PROBES_AT_ONCE + 1):
         asking = {name: values[probes[chosen]] for name, values in entries.items()}
-        counts, cursor = np.zeros(len(chosen), np.int64), begin[chosen]
-        while (widths := (counts < wanted) * np.minimum(end[chosen] - cursor, _PARTNERS_AT_ONCE)).any():
+        lacking, cursor, stop = np.full(len(chosen), wanted), begin[chosen], end[chosen]
+        while (widths := (lacking > 0) * np.minimum(stop - cursor, _PARTNERS_AT_ONCE)).any():
             ours, theirs, distances = _passing(asking, widths, listed, cursor, threshold)
-            involved[probes[chosen[ours]]] = involved[members[theirs]] = True
-            best = _closest(ours, distances, wanted - counts)
-            found.append(np.stack([probes[chosen[ours[best]]], members[theirs[best]], distances[best]]))
-            counts += np.bincount(ours[best], minlength=len(chosen))
+            pairs = np.stack([probes[chosen[ours]], members[theirs], distances])
+            involved[pairs[:2]] = True
+            best = _closest(ours, distances, lacking)
+            found.append(pairs[:, best])
+            lacking -= np.bincount(ours[best], minlength=len(chosen))
             cursor += widths
         begin[chosen] = cursor
 
@@ -124,10 +126,6 @@ def _largest_partner(sizes: np.ndarray, positions: np.ndarray, threshold: Fracti
     return left * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes
 
 
-def _blocks(items: np.ndarray) -> Iterator[np.ndarray]:
-    return (items[start : start + _PROBES_AT_ONCE] for start in range(0, len(items), _PROBES_AT_ONCE))
-
-
 def _fitting_sizes(entries: Entries, threshold: Fraction) -> tuple[np.ndarray, ...]:
     """The members by list and size, the probes, and the range of members that suits each probe."""
     names = entries["token"].view(np.uint64) ^ mix(entries["tile"].astype(np.uint64))
@@ -147,7 +145,7 @@ def _fitting_sizes(entries: Entries, threshold: Fraction) -> tuple[np.ndarray, .
 def _passing(
     asking: Entries, widths: np.ndarray, listed: Entries, starts: np.ndarray, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs within the given ranges that pass the remaining filters, and their bit distances."""
+    """The pairs in the given ranges that pass the remaining filters, and their bit distances."""
     ours, theirs = np.repeat(np.arange(len(widths)), widths), ranges(starts, widths)
     distances = sum(
         np.bitwise_count((asking[half][ours] ^ listed[half][theirs]).view(np.uint64))

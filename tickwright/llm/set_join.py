@@ -188,10 +188,11 @@ def _verify(screened: DataFrame, sets: DataFrame, threshold: Fraction, quota: in
     pairs = screened.select(*ID, F.explode("candidates").alias("candidate")).distinct()
     ranked = first_rows(pairs, ID, ["candidate.distance", "candidate"], quota + 1, "rank")
     partner = F.struct(*(F.col("candidate")[name].alias(name) for name in ID))
+    partners = sets.select(F.struct(*ID).alias("partner"), F.col("tokens").alias("theirs"))
     tried = (
         ranked.join(sets, ID)
         .withColumn("partner", partner)
-        .join(sets.select(F.struct(*ID).alias("partner"), F.col("tokens").alias("theirs")), "partner")
+        .join(partners, "partner")
         .select(*ID, similar("tokens", "theirs"), F.col("rank") > quota)
     )
     unfinished = screened.where("split").select(*ID, F.lit(False), F.lit(True))

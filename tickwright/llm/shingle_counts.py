@@ -13,7 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickwright.llm.arrays import from_blobs, parcels, run_bounds, small_batches, small_slices, texts_of
+from tickwright.llm.arrays import (
+    from_blobs,
+    parcels,
+    run_bounds,
+    small_batches,
+    small_slices,
+    texts_of,
+)
 from tickwright.llm.words import shingles, split_words
 
 # Text, in bytes, whose shingles make one shard: some 700,000 in ordinary prose.

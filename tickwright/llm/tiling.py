@@ -16,7 +16,9 @@ def by_address(rows: DataFrame, addresses: int) -> GroupedData:
     return numbered.repartitionById(tasks, "address").groupBy("address")
 
 
-def in_tiles(rows: DataFrame, group: str, identity: Column, load: Column, capacity: int) -> DataFrame:
+def in_tiles(
+    rows: DataFrame, group: str, identity: Column, load: Column, capacity: int
+) -> DataFrame:
     """Deal each group into tiles, so that every ``probing`` row meets every row in exactly one.
 
     A group's probes and its rows are each cut into parts of about ``capacity``, measured by

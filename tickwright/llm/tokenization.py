@@ -34,12 +34,14 @@ class Encoder:
 
     def _encode(self, text: str) -> bytes:
         if self._fast and len(text) <= 2 * _STRETCH_CHARS:
-            return self._fast.encode_to_numpy(text, allowed_special="all").astype(TOKEN_ID).tobytes()
+            ids = self._fast.encode_to_numpy(text, allowed_special="all")
+            return ids.astype(TOKEN_ID).tobytes()
         if self._general is None:
             self._general = Tokenizer.from_str(self._definition)
             self._general.no_truncation()
             self._general.no_padding()
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
+        ids = self._general.encode(text, add_special_tokens=False).ids
+        return np.array(ids, TOKEN_ID).tobytes()
 
 
 def _stretches(text: str) -> Iterator[str]:

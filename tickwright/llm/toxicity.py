@@ -45,15 +45,17 @@ class ToxicityModel:
     ln(1 + tokens). The defaults make a usable model without any training.
     """
 
-    insults: dict[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, _SEED_WEIGHT))
+    insults: dict[str, float] = field(
+        default_factory=lambda: dict.fromkeys(SEED_INSULTS, _SEED_WEIGHT)
+    )
     calibration: tuple[float, float, float] = (-2.5, 8.0, -0.3)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, and what it rests on, from each whole ``text`` and nothing else.
 
-    ``evidence`` sums the weights of the ``n_matches`` matched clauses among ``n_tokens`` tokens, and
-    ``worst_clause`` is the heaviest of them. A null or empty text has no match, and so a low score.
+    ``evidence`` sums the weights of the ``n_matches`` matched clauses among ``n_tokens`` tokens,
+    and ``worst_clause`` is the heaviest. A null or empty text has no match, and so a low score.
     """
     insults = documents.sparkSession.sparkContext.broadcast(model.insults)
 
@@ -91,7 +93,8 @@ def train_toxicity(
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with Workbench(documents.sparkSession) as bench:
-        examples = bench.store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
+        distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+        examples = bench.store(distinct, "examples")
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         if not 0 < n_toxic < n_examples:
             return ToxicityModel()
@@ -182,13 +185,15 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, f
 
     def loss(slopes: np.ndarray) -> float:
         odds = features @ slopes
-        return np.sum(np.logaddexp(0, odds) - toxic * odds) + _RIDGE * np.sum((slopes - default) ** 2) / 2
+        penalty = _RIDGE * np.sum((slopes - default) ** 2) / 2
+        return np.sum(np.logaddexp(0, odds) - toxic * odds) + penalty
 
     slopes, step = default, np.ones(3)
     while np.abs(step).max() > 1e-8:
         chances = np.exp(-np.logaddexp(0, -features @ slopes))
         curvature = features.T * (chances * (1 - chances)) @ features + _RIDGE * np.eye(3)
-        step = np.linalg.solve(curvature, features.T @ (toxic - chances) + _RIDGE * (default - slopes))
+        downhill = features.T @ (toxic - chances) + _RIDGE * (default - slopes)
+        step = np.linalg.solve(curvature, downhill)
         while loss(slopes + step) > loss(slopes):
             step /= 2
         slopes = slopes + step

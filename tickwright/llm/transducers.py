@@ -13,7 +13,7 @@ Readings = Sequence[tuple[str, float]]
 
 
 class Transducer(NamedTuple):
-    """A ``start`` state, the ``arcs`` for a state and symbol, and the weight of ending in a state."""
+    """A ``start`` state, the ``arcs`` for a state and symbol, and each state's ``final`` weight."""
 
     start: Hashable
     arcs: Callable[[Hashable, str], Iterable[Arc]]

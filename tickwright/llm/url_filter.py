@@ -68,16 +68,16 @@ def learn_segmenter(pages: DataFrame, max_words: int = 200_000) -> Segmenter:
     pattern = rf"(?<!\p{{L}})[a-z]{{1,{MAX_WORD_LETTERS}}}+(?!\p{{L}})"
     word = F.explode(F.regexp_extract_all(text, F.lit(pattern), 0))
     frequent = (
-        pages.select(host_of("url").alias("host"), "html")
+        pages.select(F.xxhash64(host_of("url")).alias("host"), "html")
         .select("host", word.alias("word"))
         .groupBy("word")
-        .agg(F.count("*").alias("uses"), (F.min(F.hash("host")) < F.max(F.hash("host"))).alias("spread"))
+        .agg(F.count("*").alias("uses"), (F.min("host") < F.max("host")).alias("spread"))
         .where("spread")
         .orderBy(F.desc("uses"), "word")
         .limit(max_words)
         .toArrow()
     )
-    counts = Counter(dict(zip(texts_of(frequent["word"]), frequent["uses"].to_pylist(), strict=True)))
+    counts = Counter(dict(zip(*frequent.to_pydict().values(), strict=True)))
     least = max(1.0, _NAME_WORD_SHARE * counts.total())
     return Segmenter(counts | Counter(dict.fromkeys([*TELLTALE_WORDS, *NAME_WORDS], least)))
 
@@ -90,8 +90,10 @@ def label_by_telltales(
     return urls.withColumn("blocked", F.arrays_overlap(words, F.lit(sorted(telltales))))
 
 
-def train_url_model(examples: DataFrame, segmenter: Segmenter, max_words: int = 200_000) -> UrlModel:
-    """Fit naive Bayes to all rows of ``url`` and ``blocked``, on their ``max_words`` commonest words.
+def train_url_model(
+    examples: DataFrame, segmenter: Segmenter, max_words: int = 200_000
+) -> UrlModel:
+    """Fit naive Bayes to all rows of ``url`` and ``blocked``, on the ``max_words`` commonest words.
 
     Rows with a null label are ignored. Without examples of both kinds, only the prior is learned.
     """
@@ -123,7 +125,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
     Of the rules that fit, the longest decides, and a block wins a tie; ``rule`` is its host and
     path. If none fits, the model blocks above a probability of one half. A URL that is null or
-    lacks ``://`` has an empty host and path, and is judged by the prior. Rows are judged one by one.
+    lacks ``://`` has an empty host and path, and is judged by the prior. No row affects another.
     """
     weights = pages.sparkSession.sparkContext.broadcast(model.weights)
 
@@ -139,11 +141,12 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
     def decide(url: Column) -> Column:
         ruling = _ruling(rules, url["host"], url["path"])
+        by_model = F.when(url["odds"] > 0, "block").otherwise("allow")
         return record(
             host=url["host"],
             path=url["path"],
             rule=ruling["rule"],
-            verdict=F.coalesce(ruling["verdict"], F.when(url["odds"] > 0, "block").otherwise("allow")),
+            verdict=F.coalesce(ruling["verdict"], by_model),
             tokens=url["tokens"],
             block_probability=1 / (1 + F.exp(-url["odds"])),
         )
@@ -155,7 +158,8 @@ def _ruling(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     ruling = F.when(F.lit(False), record(rule=F.lit(""), verdict=F.lit("")))
     for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block")):
         fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
-        ruling = ruling.when(fits, record(rule=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict)))
+        decision = record(rule=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict))
+        ruling = ruling.when(fits, decision)
     return ruling
 
 
@@ -170,7 +174,8 @@ def _tokens(spark: SparkSession, segmenter: Segmenter, names: Column) -> Column:
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split = lru_cache(2**16)(Segmenter(counts.value).tokens)
         for column in columns:
-            lists = [[w for part in name.split("/") for w in split(part)] for name in texts_of(column)]
+            parts = (name.split("/") for name in texts_of(column))
+            lists = [[word for part in own for word in split(part)] for own in parts]
             yield pa.array(lists, pa.list_(pa.string()))
 
     return tokens(names)

@@ -20,18 +20,18 @@ _UNKNOWN_LETTER_COST = math.log(10)
 
 
 def host_of(url: Column | str) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
     host = F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1)
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column | str) -> Column:
-    """What follows the host up to ``?`` or ``#``; else empty."""
+    """What follows the host up to ``?`` or ``#``. Both are empty where there is no ``://``."""
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
 class Segmenter:
-    """Splits names such as ``cheappillsonline`` into their likeliest words under a unigram model."""
+    """Splits names such as ``cheappillsonline`` into the likeliest words of a unigram model."""
 
     def __init__(self, counts: Mapping[str, float]) -> None:
         self.counts = counts

@@ -27,7 +27,7 @@ class WeightedSampler:
         self._runs = [sliding_window_view(pool.astype(np.float32), self._samples) for pool in pools]
 
     def sample(self, elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Each sample of a set of 64-bit hashes: the element drawn, hashed with its weight level."""
+        """Each sample of a set of 64-bit hashes: the element drawn, hashed with its level."""
         columns = np.arange(self._samples)
         lowest = np.full(self._samples, np.inf, np.float32)
         drawn, levels = np.zeros(self._samples, np.uint64), np.zeros(self._samples, np.int64)
