@@ -36,18 +36,24 @@ def remove_repeated_lines(
     first_of_each_set = (
         documents.select(document.alias("document"), "text")
         .mapInArrow(_word_sets, "major long, minor long, tokens binary")
-        .groupBy("tokens")
+        # Spark sorts these groups, and most sets begin alike; their hashes do not.
+        .groupBy(F.xxhash64("tokens"), "tokens")
         .agg(F.min(F.struct(*ID)).alias("id"))
         .select("id.*", "tokens")
     )
     with Workbench(documents.sparkSession) as bench:
         sets = bench.store(first_of_each_set, "line-sets")
         repeats = later_matches(bench, sets, threshold, list_limit)
-        owner = record(major=F.col("major"), variant=F.shiftright("minor", 32).cast("int"))
+        number = F.pmod("minor", F.lit(2**32)).cast("int")
+        firsts, repeated = F.collect_list(number), F.collect_list(F.when(F.col("repeat"), number))
         survivors = (
-            sets.join(repeats, ID, "left_anti")
-            .groupBy(owner.alias("key"))
-            .agg(F.collect_list(F.pmod("minor", F.lit(2**32)).cast("int")).alias("lines"))
+            sets.select(*ID, F.lit(False).alias("repeat"))
+            .union(repeats.withColumn("repeat", F.lit(True)))
+            .withColumn("variant", F.shiftright("minor", 32).cast("int"))
+            .repartition("major", "variant")
+            .groupBy("major", "variant")
+            .agg(F.array_except(firsts, repeated).alias("lines"))
+            .select(F.struct("major", "variant").alias("key"), "lines")
         )
         return attach(documents, document, bench.deliver(survivors, "kept-lines"), _split, _rebuilt)
 

@@ -65,13 +65,12 @@ def later_matches(
     shards = int(int(counts.sum()) * (1 - exact) + sets.count()) // _SHARD_ENTRIES + 1
 
     screened = bench.store(_screen_all(sets, counts, exact, shards, list_limit), "screened")
-    ids = sized_for_joining(bench.store(screened.select(*ID).distinct(), "contested-ids"))
-    contested = bench.store(sets.join(ids, ID, "left_semi"), "contested")
+    contested = bench.store(_among(bench, sets, screened.select(*ID)), "contested")
     outcome = settled = bench.store(_verify(screened, contested, exact, quota), "verified")
     while not (waiting := outcome.where(F.col("more") & ~F.col("matched"))).isEmpty():
         quota *= _QUOTA_GROWTH
-        again = _screen_again(screened, waiting, exact, quota, shards, list_limit)
-        screened = bench.store(again, "screened")
+        entries = _open_lists(bench, screened, waiting.select(*ID))
+        screened = bench.store(_screen_again(entries, exact, quota, shards, list_limit), "screened")
         outcome = bench.store(_verify(screened, contested, exact, quota), "verified")
         settled = settled.union(outcome)
     return settled.where("matched").select(*ID)
@@ -98,8 +97,7 @@ def _count_tokens(sets: DataFrame) -> np.ndarray:
         yield pa.record_batch({"address": batch["address"][:1], "totals": [totals.tobytes()]})
 
     mail = sets.select("tokens").mapInArrow(count, "address long, counters binary, counts binary")
-    parts = by_address(mail, 2**RARITY_BITS // _COUNTERS_PER_TASK)
-    table = parts.applyInArrow(add_up, "address int, totals binary").toArrow()
+    table = mail.groupBy("address").applyInArrow(add_up, "address long, totals binary").toArrow()
     totals = np.zeros(2**RARITY_BITS, np.int64).reshape(-1, _COUNTERS_PER_TASK)
     for address, blob in zip(*table.to_pydict().values(), strict=True):
         totals[address] = np.frombuffer(blob, np.int64)
@@ -140,29 +138,35 @@ def _post_entries(
         yield parcels((entries["token"] + tile) % shards, **entries, tile=tile)
 
 
+def _among(bench: Workbench, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys. They are shuffled only if the keys measure too large."""
+    stored = bench.store(keys.distinct(), "keys")
+    return rows.join(sized_for_joining(stored), keys.columns, "left_semi")
+
+
+def _open_lists(bench: Workbench, screened: DataFrame, waiting: DataFrame) -> DataFrame:
+    """What is left of the lists that hold a waiting set, whose own entries are ``probing``."""
+    tokens = _among(bench, screened, waiting).select("token")
+    entries = _among(bench, screened, tokens).select(*ENTRY_FIELDS).distinct()
+    marked = entries.join(waiting.withColumn("probing", F.lit(True)), ID, "left")
+    return marked.fillna({"probing": False})
+
+
 def _screen_again(
-    screened: DataFrame,
-    waiting: DataFrame,
-    threshold: Fraction,
-    quota: int,
-    shards: int,
-    list_limit: int,
+    entries: DataFrame, threshold: Fraction, quota: int, shards: int, list_limit: int
 ) -> DataFrame:
     """A later round, in which the waiting sets alone probe, but through whole lists."""
 
     def screen_rows(rows: pa.Table) -> pa.Table:
-        entries = {name: rows[name].to_numpy() for name in rows.column_names}
-        return _screened(entries, threshold, quota, split=np.zeros(len(rows), bool))
-
-    entries = (
-        screened.select(*ENTRY_FIELDS)
-        .distinct()
-        .join(waiting.select(*ID, F.lit(True).alias("probing")), ID, "left")
-        .fillna({"probing": False})
+        columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        return _screened(columns, threshold, quota, split=np.zeros(len(rows), bool))
+
+    return (
+        in_tiles(entries, "token", F.struct(*ID), F.lit(1), list_limit)
+        .withColumn("address", (F.col("token") + F.col("tile")) % shards)
+        .groupBy("address")
+        .applyInArrow(screen_rows, from_arrow_schema(_SCREENED))
     )
-    tiled = in_tiles(entries, "token", F.struct(*ID), F.lit(1), list_limit)
-    addressed = tiled.withColumn("address", (F.col("token") + F.col("tile")) % shards)
-    return by_address(addressed, shards).applyInArrow(screen_rows, from_arrow_schema(_SCREENED))
 
 
 def _screened(entries: Entries, threshold: Fraction, quota: int, split: np.ndarray) -> pa.Table:
