@@ -1,9 +1,11 @@
 """The array, word and tiling helpers that several operators rest on."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -66,22 +68,33 @@ def test_portions_cover_everything_within_the_limit(sizes):
     assert all(sum(part) <= 10 or len(part) == 1 for part in parts)
 
 
-def test_every_probe_meets_every_row_of_its_group_once_in_small_tiles(spark):
-    rows = [(0, n, n % 5 == 0) for n in range(200)] + [(1, 200, True), (2, 201, False)]
-    tiled = in_tiles(
-        table(spark, rows, "g int, n int, probing boolean"), "g", F.col("n"), F.lit(1), 20
-    )
+def tiled(spark, rows: list[tuple]) -> list[list[dict]]:
+    marked = table(spark, rows, "g int, n int, probing boolean, promising boolean")
     tiles = defaultdict(list)
-    for row in dicts(tiled):
+    for row in dicts(in_tiles(marked, "g", F.col("n"), F.lit(1), 20)):
         tiles[row["g"], row["tile"]].append(row)
+    return list(tiles.values())
+
+
+def test_every_probe_meets_every_row_that_may_suit_it_once_in_small_tiles(spark):
+    rows = [(0, n, n % 5 == 0, n % 3 > 0) for n in range(200)]
+    rows += [(1, 200, True, True), (2, 201, False, True)]
+    tiles = tiled(spark, rows)
     met = [
         (probe["n"], member["n"])
-        for tile in tiles.values()
-        for probe in tile
-        for member in tile
+        for tile in tiles
+        for probe, member in product(tile, tile)
         if probe["probing"] and member["member"]
     ]
     assert sorted(met) == [
-        (p, m) for g, p, probing in rows for h, m, _ in rows if probing and g == h
+        (one, other)
+        for (group, one, probing, hopeful), (same, other, _, promising) in product(rows, rows)
+        if probing and group == same and (hopeful or promising)
     ]
-    assert max(map(len, tiles.values())) < 60
+    assert max(map(len, tiles)) < 60
+
+
+@pytest.mark.parametrize("rare_probes", [True, False])
+def test_a_crowd_with_few_probes_or_few_promising_rows_is_hardly_copied(spark, rare_probes):
+    rows = [(0, n, n < 3 or not rare_probes, n < 3 or rare_probes) for n in range(2000)]
+    assert sum(map(len, tiled(spark, rows))) < 2.5 * len(rows)

@@ -115,3 +115,7 @@ def test_odd_tables(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert dicts(group_near_duplicates(documents(spark, []))) == []
+
+
+def test_texts_that_share_nothing_each_stay(spark):
+    assert len(dicts(drop_near_duplicates(documents(spark, ["one text", "another"])))) == 2

@@ -29,6 +29,8 @@ from tickwright.operators.joins import join_on
 from tickwright.operators.ordered import first_rows
 from tickwright.sources.scratch import Workbench
 
+Amount = np.ndarray | Column
+
 _BLOCK_BITS = 11
 # Sums of weights are rounded, and a similarity of exactly the threshold must still count.
 _ROUNDING = 1e-9
@@ -38,6 +40,7 @@ _VECTOR = pa.schema(
         "centrality": pa.float64(),
         "bands": pa.list_(pa.int64()),
         "total": pa.float64(),
+        "shareable": pa.float64(),
         "shingles": pa.binary(),
         "weights": pa.binary(),
     }
@@ -151,14 +154,16 @@ def _weigh(
     for node, (shingles, counts) in zip(block["node"].to_pylist(), counted, strict=True):
         holders = frequencies.of(shingles)
         weights = counts * (1 + np.log((1 + corpus_size) / (1 + holders)))
-        shared, total = holders > 1, weights.sum()
-        if total and weights[shared].sum() / total >= settings.threshold - _ROUNDING:
+        shared = holders > 1
+        total, shareable = weights.sum(), weights[shared].sum()
+        if total and _similar(shareable, total + shareable, settings.threshold):
             yield {
                 "node": node,
                 # The cosine with the sum of all texts; the original of a crowd has the highest.
                 "centrality": holders.sum() / np.sqrt(len(holders)),
                 "bands": sampler.band_keys(shingles, weights),
                 "total": total,
+                "shareable": shareable,
                 "shingles": shingles[shared].tobytes(),
                 "weights": weights[shared].tobytes(),
             }
@@ -195,7 +200,7 @@ def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield batch.select(["node", "hub"]).append_column("linked", verdicts)
 
 
-def _similar(overlap: np.ndarray, both_totals: np.ndarray, threshold: float) -> np.ndarray:
+def _similar(overlap: Amount, both_totals: Amount, threshold: float) -> Amount:
     return overlap / (both_totals - overlap) >= threshold - _ROUNDING
 
 
@@ -206,7 +211,10 @@ def _links_around_hubs(spokes: DataFrame, vectors: DataFrame, settings: NearDedu
         ends = np.array(list(_spanning_links(tile, settings.threshold)), np.int64).reshape(-1, 2)
         return pa.table({"node": ends[:, 0], "hub": ends[:, 1]})
 
-    sizes = vectors.select("node", (2 * F.length("shingles") + 8 * settings.bands).alias("bytes"))
+    # Of two linked texts, at least one would match a twin with as much weight that is its alone.
+    promising = _similar(F.col("shareable"), 2 * F.col("total"), settings.threshold)
+    load = 2 * F.length("shingles") + 8 * settings.bands
+    sizes = vectors.select("node", promising.alias("promising"), load.alias("bytes"))
     sized = spokes.join(sizes, "node").withColumn("probing", ~F.col("linked"))
     return (
         in_tiles(sized, "hub", F.col("node"), F.col("bytes"), settings.tile_bytes)
@@ -218,9 +226,8 @@ def _links_around_hubs(spokes: DataFrame, vectors: DataFrame, settings: NearDedu
 
 def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int]]:
     """Verify a tile's pairs that share a band, unless links found so far already connect them."""
-    nodes, totals, linked, probing, member = (
-        tile[name].to_numpy() for name in ("node", "total", "linked", "probing", "member")
-    )
+    nodes, totals, shareable = (tile[name].to_numpy() for name in ("node", "total", "shareable"))
+    linked, probing, member = (tile[name].to_numpy() for name in ("linked", "probing", "member"))
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     weights, bounds = from_blobs(tile["weights"], np.float64)
     vocabulary, columns = np.unique(from_blobs(tile["shingles"], np.uint64)[0], return_inverse=True)
@@ -229,8 +236,9 @@ def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int
 
     for probe in np.flatnonzero(probing):
         # Two probes meet twice, once in each role; only the later one does the work.
-        unconnected = member & (groups != groups[probe])
-        others = np.flatnonzero(unconnected & (linked | (nodes < nodes[probe])))
+        unconnected = member & (groups != groups[probe]) & (linked | (nodes < nodes[probe]))
+        at_best = np.minimum(shareable, shareable[probe])
+        others = np.flatnonzero(unconnected & _similar(at_best, totals + totals[probe], threshold))
         others = others[(bands[others] == bands[probe]).any(axis=1)]
         own, cells = slice(bounds[probe], bounds[probe + 1]), ranges(bounds[others], sizes[others])
         spread[columns[own]] = weights[own]

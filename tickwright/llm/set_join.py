@@ -161,6 +161,11 @@ def _screen_again(
         columns = {name: rows[name].to_numpy() for name in rows.column_names}
         return _screened(columns, threshold, quota, split=np.zeros(len(rows), bool))
 
+    # Of two similar sets, the smaller has enough tokens left for a partner of its own size.
+    above, below = threshold.as_integer_ratio()
+    size = F.col("size").cast("long")
+    promising = (size - F.col("position")) * (above + below) >= 2 * size * above
+    entries = entries.withColumn("promising", promising)
     return (
         in_tiles(entries, "token", F.struct(*ID), F.lit(1), list_limit)
         .withColumn("address", (F.col("token") + F.col("tile")) % shards)

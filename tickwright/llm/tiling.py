@@ -21,27 +21,41 @@ def in_tiles(
 ) -> DataFrame:
     """Deal each group into tiles, so that every ``probing`` row meets every row in exactly one.
 
-    A group's probes and its rows are each cut into parts of about ``capacity``, measured by
-    ``load``, and a ``tile`` holds one part of each. In the result, ``probing`` and ``member`` say
-    in which of the two roles a row is there. Groups without a probe are left out. A row is copied
-    once for each part of the probes, so a huge group with few probes is not copied at all.
+    Only pairs in which neither row is ``promising`` never meet; the caller knows that they fail.
+
+    Probes and their partners are each cut into parts of about ``capacity``, measured by ``load``,
+    and a ``tile`` holds one part of each. In the result, ``probing`` and ``member`` say in which of
+    the two roles a row is there. A row is copied once for each part that it has to meet, so a huge
+    group costs no more than its size if few of its rows are probes, or few are promising.
     """
-    sizes = rows.groupBy(group).agg(
-        F.ceil(F.sum(F.when(F.col("probing"), load)) / capacity).alias("probe_parts"),
-        F.ceil(F.sum(load) / capacity).alias("member_parts"),
+    probing, member, promising = F.col("probing"), F.col("member"), F.col("promising")
+    # One grid sets the promising probes against all rows, the other the rest against the promising.
+    in_first = F.col("grid") == 0
+    sides = (
+        rows.withColumn("grid", F.explode(F.lit([0, 1])))
+        .withColumns({"probing": probing & (promising == in_first), "member": in_first | promising})
+        .where(probing | member)
+    )
+
+    def parts(role: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(role, load)) / capacity), F.count_if(role))
+
+    sizes = sides.groupBy(group, "grid").agg(
+        parts(probing).alias("down"), parts(member).alias("across")
     )
-    down, across = F.col("probe_parts"), F.col("member_parts")
+    down, across, tile = F.col("down"), F.col("across"), F.col("tile")
     own_row, own_column = F.pmod(F.xxhash64(identity), down), F.pmod(F.xxhash64(identity), across)
-    as_member = F.sequence(own_column, own_column + (down - 1) * across, across)
-    as_probe = F.sequence(own_row * across, (own_row + 1) * across - 1)
-    tiles = F.when(F.col("probing"), F.array_union(as_member, as_probe)).otherwise(as_member)
-    roles = {
-        "probing": F.col("probing") & (F.floor(F.col("tile") / across) == own_row),
-        "member": F.col("tile") % across == own_column,
+    as_member = F.when(member, F.sequence(own_column, own_column + (down - 1) * across, across))
+    as_probe = F.when(probing, F.sequence(own_row * across, (own_row + 1) * across - 1))
+    tiles = F.array_union(as_member.otherwise(F.array()), as_probe.otherwise(F.array()))
+    placed = {
+        "probing": probing & (F.floor(tile / across) == own_row),
+        "member": member & (tile % across == own_column),
+        "tile": 2 * tile + F.col("grid"),
     }
     return (
-        join_on(rows, sizes.where(down > 0), [group])
+        join_on(sides, sizes.where((down > 0) & (across > 0)), [group, "grid"])
         .withColumn("tile", F.explode(tiles))
-        .withColumns(roles)
-        .drop("probe_parts", "member_parts")
+        .withColumns(placed)
+        .drop("grid", "down", "across", "promising")
     )
