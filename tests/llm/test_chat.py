@@ -47,21 +47,7 @@ def test_the_stored_conversations_round_trip_with_one_shuffle(spark, corpus):
 
 def test_hostile_roles_and_texts_round_trip(spark):
     rng = random.Random(3)
-    pieces = [
-        "<",
-        ">",
-        "/",
-        "\\",
-        "turn",
-        "role",
-        "image 1",
-        "</turn>\n",
-        "<turn><role>",
-        "\n",
-        "😀",
-        "\ufeff",
-        "$1",
-    ]
+    pieces = [*"<>/\\\n😀\ufeff", "turn", "role", "image 1", "</turn>\n", "<turn><role>", "$1"]
 
     def noise() -> str:
         return "".join(rng.choices(pieces, k=rng.randrange(7)))

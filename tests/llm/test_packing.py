@@ -113,12 +113,9 @@ def test_instruction_data_keeps_all_three_limits_and_its_loss_mask(spark, tokeni
 
     ids = np.concatenate([np.frombuffer(sequence["token_ids"], TOKEN_ID) for sequence in sequences])
     mask = np.concatenate([sequence["loss_mask"] for sequence in sequences])
-    assert sorted(ids[~mask]) == sorted(
-        i for _, question, _ in rows for i in ids_of(tokenizer, question)
-    )
-    assert sorted(ids[mask]) == sorted(
-        i for *_, answer in rows for i in [*ids_of(tokenizer, answer), 0]
-    )
+    asked = [token for _, question, _ in rows for token in ids_of(tokenizer, question)]
+    answered = [token for *_, answer in rows for token in [*ids_of(tokenizer, answer), 0]]
+    assert sorted(ids[~mask]) == sorted(asked) and sorted(ids[mask]) == sorted(answered)
     again = pack_examples(
         examples.repartition(7), plans.default_tokenizer(), limits, "question", pool_pieces=300
     )

@@ -95,6 +95,21 @@ def test_differencing_alone_removes_the_template_of_each_section(spark):
     assert rows_of(extract_main_text(pages, 16)) == rows_of(extract_main_text(pages, 1))
 
 
+def test_the_template_fences_off_adverts_and_comments_that_differ_on_each_page(spark):
+    rng, rows, expected = random.Random(15), [], []
+    for page_id in range(6):
+        advert, link, title, sequel, comment = (" ".join(prose(rng, 5)) for _ in range(5))
+        story = " ".join(prose(rng, 40))
+        source = f"""
+            <div><div>{advert}</div><div>Welcome</div><div><a>{link}</a> | <a>Home</a></div></div>
+            <div><div><h1>{title}</h1><div>Tell your friends</div><p>{story}</div><p>{sequel}</div>
+            <div><h3>What readers say</h3><p>{comment}</div>"""
+        rows.append((page_id, f"http://a.test/{page_id}", source))
+        expected.append(f"{title}\n{story}\n{sequel}")
+    extracted = dicts(extract_main_text(table(spark, rows, PAGES)), "page_id")
+    assert [row["text"] for row in extracted] == expected
+
+
 def test_copies_of_a_page_are_not_taken_for_its_template(spark):
     story = ["The long first paragraph of the story.", "Its end."]
     rows = [

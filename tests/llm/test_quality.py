@@ -42,9 +42,8 @@ def test_the_ledger_matches_sql_on_real_and_awkward_texts(spark, corpus, tmp_pat
     texts = [row["text"] for row in stored(corpus, "documents")] + AWKWARD_TEXTS + noise
     rows = documents(spark, texts).toArrow()
     pq.write_table(rows, tmp_path / "documents.parquet")
-    result, expected = plans.quality_ledger(spark, str(tmp_path)), run_sql(
-        plans_sql.QUALITY_LEDGER, rows
-    )
+    result = plans.quality_ledger(spark, str(tmp_path))
+    expected = run_sql(plans_sql.QUALITY_LEDGER, rows)
     assert_no_python(result)
     assert result.columns == expected.schema.names
     assert_rows(result, rows_of(expected))

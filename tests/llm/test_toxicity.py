@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from functools import reduce
 from itertools import product
 
 import pyarrow as pa
@@ -42,6 +43,10 @@ HARMLESS = [
 ]
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
 def outputs(transducer: Transducer, symbols: tuple[str, ...]) -> list[tuple[tuple, float]]:
     """Every output of one transducer with its weight, by following all paths."""
     paths = [((), 1.0, transducer.start)]
@@ -55,12 +60,8 @@ def outputs(transducer: Transducer, symbols: tuple[str, ...]) -> list[tuple[tupl
 
 
 def test_the_composition_equals_running_the_transducers_one_after_another():
-    alphabet, composed = [
-        abuse_grammar.OTHER, abuse_grammar.INSULT, *abuse_grammar.WORDS
-    ], CASCADE[0]
-    for transducer in CASCADE[1:]:
-        composed = composed.compose(transducer)
-    automaton, rng = Automaton(composed, alphabet), random.Random(12)
+    alphabet = [abuse_grammar.OTHER, abuse_grammar.INSULT, *abuse_grammar.WORDS]
+    automaton, rng = Automaton(reduce(Transducer.compose, CASCADE), alphabet), random.Random(12)
     for clause in [*product(alphabet, repeat=3), *(rng.choices(alphabet, k=9) for _ in range(300))]:
         readings = [(tuple(clause), 1.0)]
         for transducer in CASCADE:
@@ -100,9 +101,7 @@ def test_training_blames_the_insults_and_not_the_words_beside_them(spark):
 def test_held_out_documents_are_judged_well(spark, large_corpus):
     truth = {row["doc_id"]: row["toxic"] for row in stored(large_corpus, "labels")}
     scored = dicts(plans.toxicity_scores(spark, large_corpus))
-    assert all(
-        row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in scored
-    )
+    assert all(row["held_out"] == is_held_out(row["doc_id"]) for row in scored)
     pairs = [(row["predicted"], truth.get(row["doc_id"])) for row in scored if row["held_out"]]
     found, false_alarms, missed = (pairs.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
     assert found / (found + false_alarms) > 0.95 and found / (found + missed) > 0.85
@@ -110,15 +109,13 @@ def test_held_out_documents_are_judged_well(spark, large_corpus):
 
 def test_held_out_labels_have_no_influence(spark, corpus, tmp_path):
     labels = [
-        row
-        | {"toxic": 1 - row["toxic"]} if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0 else row
+        row | {"toxic": 1 - row["toxic"]} if is_held_out(row["doc_id"]) else row
         for row in stored(corpus, "labels")
     ]
     for name, rows in {"labels": labels, "documents": stored(corpus, "documents")[::-1]}.items():
         pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
-    assert rows_of(plans.toxicity_scores(spark, str(tmp_path))) == rows_of(
-        plans.toxicity_scores(spark, corpus)
-    )
+    flipped, original = (plans.toxicity_scores(spark, folder) for folder in (str(tmp_path), corpus))
+    assert rows_of(flipped) == rows_of(original)
 
 
 def test_odd_tables(spark):
@@ -132,14 +129,12 @@ def test_odd_tables(spark):
     ]
     odd = with_clashing_columns(table(spark, rows, "doc_id long, text string"), "score", "toxic")
     labels = table(spark, [(1, 0), (2, None), (3, 1), (3, 0), (None, 1), (99, 1)], LABELS)
-    scored = dicts(
-        score_toxicity(odd, train_toxicity(odd, with_clashing_columns(labels, "text"))), "doc_id"
-    )
+    model = train_toxicity(odd, with_clashing_columns(labels, "text"))
+    scored = dicts(score_toxicity(odd, model), "doc_id")
     assert [row["n_matches"] for row in scored] == [0, 0, 1, 1, 1, 0]
     assert [row["score"] > 0.5 for row in scored[:4]] == [False, False, True, True]
     assert_clashing_columns_survive(scored)
     nothing = documents(spark, [])
-    assert train_toxicity(nothing, labels) == train_toxicity(
-        odd, table(spark, [], LABELS)
-    ) == ToxicityModel()
+    assert train_toxicity(nothing, labels) == ToxicityModel()
+    assert train_toxicity(odd, table(spark, [], LABELS)) == ToxicityModel()
     assert dicts(score_toxicity(nothing, ToxicityModel())) == []

@@ -53,9 +53,8 @@ def test_the_segmenter_learns_words_from_pages_but_not_a_sites_own_name(spark):
     html = "<script>hidden</script><p class=x>A therapist in Essex grows garden tools.</p>"
     rows = [("http://gardentools.test/", html + " gardentools" * 50), ("http://b.test/", html)]
     segmenter = learn_segmenter(table(spark, rows, "url string, html string"))
-    assert segmenter.tokens("CheapGardenTools24/free%20bets") == [
-        "cheap", "garden", "tools", "free", "bets"
-    ]
+    tokens = segmenter.tokens("CheapGardenTools24/free%20bets")
+    assert tokens == ["cheap", "garden", "tools", "free", "bets"]
     assert segmenter.tokens("essextherapist") == ["essex", "therapist"]
     assert not {"hidden", "class"} & segmenter.counts.keys()
 

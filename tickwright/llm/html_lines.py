@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 # A line is labelled as page furniture, as the prose of a declared article, or not at all.
@@ -46,15 +47,20 @@ _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # A name such as "has-sidebar" or "content-with-ads" describes a wrapper, not furniture.
 _WRAPPER_SUFFIX = re.compile(r"(?<![a-z])(?:has|with|without|no|and|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WORD_CHARACTER = re.compile(r"\w")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Page(NamedTuple):
-    """A page's title, its lines in order, and one label for each line."""
+    """A page's title and its lines in order, with one byte of each kind for each line.
+
+    ``closeness`` is how many elements enclose both that line and the headline; zero without one.
+    """
 
     title: str
     lines: list[str]
     labels: bytes
+    closeness: bytes
 
 
 class _Element(NamedTuple):
@@ -68,25 +74,48 @@ class _Element(NamedTuple):
     in_main: bool = False
 
 
+class _Line(NamedTuple):
+    """A line, the element open at its end, and how many elements also held the line before."""
+
+    text: str
+    element: _Element
+    shared_depth: int
+    only_links: bool
+
+
 def read_page(source: str) -> Page:
     """Split HTML, however broken, into one line per block, decoded and evenly spaced."""
     reader = _Reader()
-    blocks = list(reader.blocks(_OVERLONG_REFERENCE.sub("�", source)))
-    content = [(line, element) for line, element in blocks if not element.furniture]
-    article = [(line, element) for line, element in content if element.in_article]
+    lines = list(reader.lines(_OVERLONG_REFERENCE.sub("\ufffd", source)))
+    content = [line for line in lines if not line.element.furniture]
+    article = [line for line in content if line.element.in_article]
     # An article without a headline that holds little of the text is only a teaser for another page.
-    has_article = any(element.block == "h1" for _, element in article) or (
-        3 * sum(len(line) for line, _ in article) > sum(len(line) for line, _ in content)
+    has_article = any(line.element.block == "h1" for line in article) or (
+        3 * sum(len(line.text) for line in article) > sum(len(line.text) for line in content)
     )
-    has_main = any(element.in_main for _, element in content)
+    has_main = any(line.element.in_main for line in content)
 
-    def label(element: _Element) -> int:
-        inside = element.in_article if has_article else element.in_main or not has_main
-        if element.furniture or not inside:
+    def label(line: _Line) -> int:
+        at = line.element
+        if at.furniture or not (at.in_article if has_article else at.in_main or not has_main):
             return FURNITURE
-        return PROSE if has_article and element.block in _PROSE_TAGS else UNLABELLED
+        if has_article and at.block in _PROSE_TAGS:
+            return PROSE
+        return FURNITURE if line.only_links and at.block not in {"p", *_HEADINGS} else UNLABELLED
+
+    texts = [line.text for line in lines]
+    return Page(reader.title, texts, bytes(map(label, lines)), _closeness(lines))
+
 
-    return Page(reader.title, [line for line, _ in blocks], bytes(label(at) for _, at in blocks))
+def _closeness(lines: list[_Line]) -> bytes:
+    elements = enumerate(line.element for line in lines)
+    headlines = [at for at, element in elements if element.block == "h1" and not element.furniture]
+    if not headlines:
+        return bytes(len(lines))
+    headline = max(headlines, key=lambda at: len(lines[at].text))
+    depths = [line.shared_depth for line in lines]
+    _, *before = accumulate(depths[headline:0:-1], min, initial=255)
+    return bytes([*before[::-1], *accumulate(depths[headline + 1 :], min, initial=255)])
 
 
 class _Reader:
@@ -94,19 +123,22 @@ class _Reader:
 
     def __init__(self) -> None:
         self.title = ""
-        self._stack, self._open = [_Element()], Counter()
+        self._stack, self._open, self._shared_depth = [_Element()], Counter(), 0
 
-    def blocks(self, source: str) -> Iterator[tuple[str, _Element]]:
-        """Each line, with the innermost element that is open at its end."""
-        pieces, position = [], 0
+    def lines(self, source: str) -> Iterator[_Line]:
+        """The lines of a page in order."""
+        pieces, only_links, position = [], True, 0
         for markup in [*_MARKUP.finditer(source), None]:
             if not self._stack[-1].unseen:
                 pieces.append(html.unescape(source[position : markup and markup.start()]))
+                only_links &= bool(self._open["a"]) or not _WORD_CHARACTER.search(pieces[-1])
             tag = (markup["tag"] or "").lower() if markup else "html"
             if tag in _BLOCK_TAGS:
-                if line := " ".join("".join(pieces).split()):
-                    yield line, self._stack[-1]
-                pieces = []
+                if text := " ".join("".join(pieces).split()):
+                    only_links &= bool(_WORD_CHARACTER.search(text))
+                    yield _Line(text, self._stack[-1], self._shared_depth, only_links)
+                    self._shared_depth = len(self._stack)
+                pieces, only_links = [], True
             if markup:
                 self._follow(tag, markup)
                 position = markup.end()
@@ -129,6 +161,7 @@ class _Reader:
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
             self._open[self._stack.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, len(self._stack))
 
 
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:

@@ -1,16 +1,17 @@
 """Extracting the main text of web pages by comparing each with its nearest neighbour on the site.
 
 Pages with similar paths come from the same template. Sorting by host and path puts them next to
-each other, and the longest common subsequence of two such pages' lines is that template. What
-differs from page to page and still is no content, such as adverts and comments, is beyond any
-comparison; it is removed afterwards wherever the markup labels it.
+each other, and the longest common subsequence of two such pages' lines is that template.
+
+Adverts and comments differ from page to page and still are no content. They go if the template
+fences them off from the article, or if the markup labels them.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, compress, islice
 from os.path import commonprefix
 
 import numpy as np
@@ -37,6 +38,7 @@ _PARSED = pa.schema(
         "title": pa.string(),
         "lines": pa.string(),
         "labels": pa.binary(),
+        "closeness": pa.binary(),
         "stretch": pa.int32(),
         "home": pa.bool_(),
     }
@@ -48,7 +50,7 @@ _EXTRACTED = pa.schema(
         "n_chars": pa.int64(),
         "neighbour_id": pa.int64(),
         "n_shared_lines": pa.int64(),
-        "n_labelled_lines": pa.int64(),
+        "n_other_lines": pa.int64(),
     }
 )
 
@@ -58,7 +60,7 @@ def extract_main_text(pages: DataFrame, stretches: int | None = None) -> DataFra
 
     A page's neighbour, ``neighbour_id``, is the nearby page of its host with the longest common
     start of path. Empty pages and copies of the page itself are passed over. ``n_shared_lines``
-    were deleted as shared with it, and ``n_labelled_lines`` more as labelled furniture. Paragraphs
+    were deleted as shared with it, and ``n_other_lines`` as fenced off or labelled. Paragraphs
     of a declared ``<article>`` always stay, since two articles may well quote the same passage.
 
     A page without a neighbour or a host is judged by its markup alone. Null HTML gives
@@ -131,7 +133,7 @@ def _parse(seams: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         rows, sources = [], texts_of(batch["html"])
         for row, source in zip(batch.drop_columns("html").to_pylist(), sources, strict=True):
             page, key = read_page(source), row["key"]
-            row.update(title=page.title, lines="\n".join(page.lines), labels=page.labels)
+            row.update(page._asdict(), lines="\n".join(page.lines))
             for stretch in range(bisect_left(lasts, key), bisect_right(firsts, key) + 1):
                 rows.append(row | {"stretch": stretch, "home": stretch == bisect_right(cuts, key)})
         yield pa.RecordBatch.from_pylist(rows, _PARSED)
@@ -166,8 +168,9 @@ def _main_text(page: dict, nearby: list[dict]) -> dict:
     neighbour = _neighbour(page, [other for other in nearby if other["lines"]])
     aligned = common_subsequence(lines, neighbour.get("lines", []))
     shared = {at for at in aligned if labels[at] != PROSE}
-    kept = [line for at, line in enumerate(lines) if at not in shared and labels[at] != FURNITURE]
-    text = "\n".join(kept)
+    own = [at for at, label in enumerate(labels) if at not in shared and label != FURNITURE]
+    kept = _beside_the_article(page, own)
+    text = "\n".join(lines[at] for at in kept)
     return {
         "page_id": page["page_id"],
         "url": page["url"],
@@ -175,10 +178,27 @@ def _main_text(page: dict, nearby: list[dict]) -> dict:
         "n_chars": len(text),
         "neighbour_id": neighbour.get("page_id"),
         "n_shared_lines": len(shared),
-        "n_labelled_lines": len(lines) - len(shared) - len(kept),
+        "n_other_lines": len(lines) - len(shared) - len(kept),
     }
 
 
+def _beside_the_article(page: dict, own: list[int]) -> list[int]:
+    """Of a page's own lines, those that no deleted line parts from its article.
+
+    Besides declared prose, the article is the smallest element around the headline that holds
+    another line and half of the page's own text.
+    """
+    if len(own) < 2:
+        return own
+    closeness = np.frombuffer(page["closeness"], np.uint8)[own]
+    outwards = np.argsort(closeness)[::-1]
+    held = np.cumsum([len(page["lines"][own[at]]) for at in outwards])
+    least = closeness[outwards[max(1, np.searchsorted(held, held[-1] / 2))]]
+    in_article = (closeness >= least) | (np.frombuffer(page["labels"], np.uint8)[own] == PROSE)
+    runs = np.subtract(own, range(len(own)))
+    return list(compress(own, np.isin(runs, runs[in_article])))
+
+
 def _neighbour(page: dict, nearby: list[dict]) -> dict:
     """The first of the nearby pages that is no copy of this one, or an empty row.
 

@@ -2,7 +2,7 @@
 
 Sets meet in the lists of their rarest tokens, where :mod:`set_filters` rules out nearly all pairs;
 only the rest are verified on the sets themselves. One verified match settles a set, so the join
-works in rounds: each unsettled set tries its closest candidate, then its closest 32, and so on,
+works in passes: each unsettled set tries its closest candidate, then its closest 32, and so on,
 until it is matched or has none left. A crowd of near copies thus never yields all of its pairs.
 """
 
@@ -107,7 +107,7 @@ def _count_tokens(sets: DataFrame) -> np.ndarray:
 def _screen_all(
     sets: DataFrame, counts: np.ndarray, threshold: Fraction, shards: int, list_limit: int
 ) -> DataFrame:
-    """The first round, in which a long list is split and its parts are screened separately."""
+    """The first pass, in which a long list is split and its parts are screened separately."""
     rarest_first = np.argsort(counts, kind="stable")
     ranks = np.argsort(rarest_first).astype(np.int32)
     parts = (counts[rarest_first] // list_limit + 1).astype(np.int32)
@@ -155,7 +155,7 @@ def _open_lists(bench: Workbench, screened: DataFrame, waiting: DataFrame) -> Da
 def _screen_again(
     entries: DataFrame, threshold: Fraction, quota: int, shards: int, list_limit: int
 ) -> DataFrame:
-    """A later round, in which the waiting sets alone probe, but through whole lists."""
+    """A later pass, in which the waiting sets alone probe, but through whole lists."""
 
     def screen_rows(rows: pa.Table) -> pa.Table:
         columns = {name: rows[name].to_numpy() for name in rows.column_names}

@@ -37,8 +37,8 @@ def count_shingles(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np
 def shared_shingles(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
     """Parcels that tell each ``block`` of ``text`` rows which of its shingles other rows hold too.
 
-    ``text_bytes``, the size of all texts, sets the number of shards. Rows of a block should lie
-    together, or the parcels get small. Read a block's parcels with :class:`Frequencies`.
+    ``text_bytes``, the size of all texts, sets the number of shards. A block has at most 65,535
+    rows, which should lie together. Read its parcels with :class:`Frequencies`.
     """
     shards = text_bytes // _SHARD_TEXT_BYTES + 1
 
