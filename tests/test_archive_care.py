@@ -57,11 +57,13 @@ def test_retention_frees_its_own_ticks_and_names_those_of_earlier_runs(spark, ti
         return rows_of(spark.read.parquet(str(tmp_path / "ticks")), *schemas.ARCHIVED_TICK.names)
 
     assert run(days=3) == [] and on_disk() == [archived(1), archived(2)]
+    (tmp_path / "ticks" / "_notes.txt").write_text("not the job's")
+    assert run(days=6) == run(days=6) != []
+    tiers = rows_of(TieredArchive(str(tmp_path)).holdings(spark), "tier", "tick_count")
+    assert tiers == [("bars", 1)] * 4 + [("ticks", 1)] * 2
     for folder in run(days=6):
         shutil.rmtree(folder)
-    assert on_disk() == [archived(4), archived(5)]
-    tiers = rows_of(TieredArchive(str(tmp_path)).holdings(spark), "tier")
-    assert tiers == [("bars",)] * 4 + [("ticks",)] * 2
+    assert on_disk() == [archived(4), archived(5)] and (tmp_path / "ticks" / "_notes.txt").exists()
 
 
 def test_curation_gives_each_row_its_table_and_reason(spark, ticks, tmp_path):

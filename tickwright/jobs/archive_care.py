@@ -1,11 +1,13 @@
 """Keeping the tick archive compact, bounded in size, and summed up by day."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwright import schemas
 from tickwright.functions.clock import utc_date
@@ -57,59 +59,79 @@ class EventDayArchive:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All ticks, with their ``event_date``."""
-        return spark.read.schema(self._SCHEMA).parquet(files.literal_glob(self.path))
+        return _scan(spark, self.path, self._SCHEMA)
 
     def _add(self, rows: DataFrame) -> None:
         write_parquet(rows.hint("rebalance", "event_date"), self.path, ["event_date"])
 
 
 class TieredArchive:
-    """An archive that keeps recent days as ticks and older days as one-minute bars."""
+    """An archive that keeps recent days as ticks and older days as one-minute bars.
+
+    The two tiers are plain Parquet folders, ``ticks`` and ``bars``, partitioned by archive day. A
+    day appears in either all at once, and one that is in both counts as bars.
+    """
+
+    _BAR = schemas.struct_of(schemas.COUNTED_BAR, archive_date=schemas.DATE)
 
     def __init__(self, path: str) -> None:
-        bar = schemas.struct_of(schemas.COUNTED_BAR, archive_date=schemas.DATE)
-        self.ticks = PartitionedFolder(
-            f"{path}/ticks", schemas.ARCHIVED_TICK, "archive_date", rebalance=False
-        )
-        self.bars = PartitionedFolder(f"{path}/bars", bar, "archive_date")
+        self.tick_path, self.bar_path = f"{path}/ticks", f"{path}/bars"
+        self._days_loaded: set[date] = set()
 
     def load(self, ticks: DataFrame) -> None:
         """Add finished days of archived ticks, skipping the days that either tier holds."""
         spark = ticks.sparkSession
-        held = [*self.ticks.partitions(spark), *self.bars.partitions(spark)]
-        self.ticks.replace(_other_days(ticks, held))
+        held = _days_in(spark, self.tick_path) | _days_in(spark, self.bar_path)
+        self._days_loaded |= _add_days(_other_days(ticks, held), self.tick_path)
+        files.make_folder(spark, self.bar_path)
 
     def expire(self, spark: SparkSession, keep_days: int = 3) -> list[str]:
         """Turn the days that lie ``keep_days`` or more before the newest day into bars.
 
-        Bars are committed before ticks are dropped, so a failure in between loses nothing. Tick
+        Bars are in place before ticks are dropped, so a failure in between loses nothing. Tick
         files that this run wrote are deleted. Those of earlier runs are not the library's to
         delete: their folders are returned, and removing exactly those frees all expired ticks.
         """
-        days = {name: date.fromisoformat(name) for name in self.ticks.partitions(spark)}
-        newest = max(days.values(), default=None)
-        expired = [name for name, day in days.items() if (newest - day).days >= keep_days]
-        if expired:
+        days = _days_in(spark, self.tick_path)
+        newest = max(days, default=None)
+        due = {day for day in days if (newest - day).days >= keep_days}
+        if due := due - _days_in(spark, self.bar_path):
             bars = (
-                with_window_start(self.ticks.read(spark, expired))
+                with_window_start(self.ticks(spark).where(F.col("archive_date").isin(due)))
                 .groupBy("archive_date", *BAR_KEY)
                 .agg(*bar_measures(), tick_count())
             )
-            self.bars.replace(with_window_end(bars))
-            self.ticks.drop(spark, expired)
-            self.ticks.prune(spark)
-        return self.ticks.superseded(spark)
+            _add_days(with_window_end(bars).hint("rebalance", "archive_date"), self.bar_path)
+
+        left_behind = []
+        for day in sorted(days & _days_in(spark, self.bar_path)):
+            folder = f"{self.tick_path}/archive_date={day}"
+            if day in self._days_loaded:
+                system, location = files.locate(spark, folder)
+                system.delete(location, True)
+            else:
+                left_behind.append(folder)
+        return left_behind
+
+    def ticks(self, spark: SparkSession) -> DataFrame:
+        """The ticks of the days that have not expired."""
+        stored = _scan(spark, self.tick_path, schemas.ARCHIVED_TICK)
+        return _other_days(stored, _days_in(spark, self.bar_path))
+
+    def bars(self, spark: SparkSession) -> DataFrame:
+        """The bars of the expired days, with their tick counts."""
+        return _scan(spark, self.bar_path, self._BAR)
 
     def holdings(self, spark: SparkSession) -> DataFrame:
         """By day and symbol: the tier, the rows held, and the ticks and volume behind them."""
         keys = ("archive_date", "symbol")
-        ticks = self.ticks.read(spark).select(
+        ticks = self.ticks(spark).select(
             *keys,
             F.lit("ticks").alias("tier"),
             F.lit(1).alias("tick_count"),
             F.col("volume").alias("total_volume"),
         )
-        bars = self.bars.read(spark).select(
+        bars = self.bars(spark).select(
             *keys, F.lit("bars").alias("tier"), "tick_count", "total_volume"
         )
         return (
@@ -140,7 +162,7 @@ class DailyTotals:
         together with the totals, so no day can be counted twice.
         """
         loaded = self.folder.progress(ticks.sparkSession) or []
-        new = _other_days(ticks, loaded)
+        new = _other_days(ticks, map(date.fromisoformat, loaded))
         days = [row.archive_date for row in new.select("archive_date").distinct().collect()]
         if not days:
             return
@@ -159,11 +181,34 @@ class DailyTotals:
         return totals.select(*self._KEY, "tick_count", *schemas.BAR_MEASURES)
 
 
+def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(files.literal_glob(path))
+
+
+def _days_in(spark: SparkSession, path: str) -> set[date]:
+    names = files.matching(spark, path, "archive_date=*")
+    return {date.fromisoformat(name.partition("=")[2]) for name in names}
+
+
+def _add_days(rows: DataFrame, path: str) -> set[date]:
+    """Write new days where no reader looks, then move each into place in one step."""
+    spark, staging = rows.sparkSession, f"{path}/_staging-{uuid.uuid4().hex}"
+    system, location = files.locate(spark, staging)
+    try:
+        write_parquet(rows, staging, ["archive_date"])
+        days = _days_in(spark, staging)
+        for day in days:
+            files.publish(spark, f"{staging}/archive_date={day}", f"{path}/archive_date={day}")
+        return days
+    finally:
+        system.delete(location, True)
+
+
 def _days_that_differ(one: DataFrame, other: DataFrame) -> list[date]:
     ours, theirs = (checksums(ticks, "archive_date") for ticks in (one, other))
     return list({day for day, *_ in ours ^ theirs})
 
 
-def _other_days(ticks: DataFrame, days: Iterable[str]) -> DataFrame:
+def _other_days(ticks: DataFrame, days: Iterable[date]) -> DataFrame:
     """The ticks of all archive days but these; the scan skips the rest unread."""
-    return ticks.where(~F.col("archive_date").isin([date.fromisoformat(day) for day in days]))
+    return ticks.where(~F.col("archive_date").isin(list(days)))

@@ -68,13 +68,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that readers see whole or not at all; none is ever replaced."""
-    system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path.rpartition('/')[0]}/draft-{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{path.rpartition('/')[0]}/draft-{uuid.uuid4().hex}"
+    system, location = locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(json.dumps(content).encode())
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which must not be taken."""
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
-    if not system.rename(draft, location):
+    if not system.rename(locate(spark, draft)[1], location):
         raise OSError(f"could not rename {draft} to {path}")
 
 
