@@ -21,6 +21,7 @@ from tickwright.operators.alerts import (
 from tickwright.operators.bars import BAR_KEY, with_window_start
 from tickwright.operators.baselines import with_batched_baseline, with_trailing_baseline
 from tickwright.operators.charts import candles
+from tickwright.operators.joins import look_up
 from tickwright.operators.ordered import first_rows, with_nearby
 from tickwright.operators.ticks import placed_ticks
 from tickwright.sources.scratch import materialize
@@ -185,11 +186,9 @@ def largest_ticks_behind_surges(
         is_high_volume(rules.volume_factor)
     )
     by_size = [F.desc("volume"), F.asc("event_time"), F.asc_nulls_last("price")]
-    return (
-        first_rows(sized, BAR_KEY, by_size, count, "tick_rank")
-        .join(surges, [*BAR_KEY])
-        .select(*BAR_KEY, "total_volume", "tick_rank", "event_time", "price", "volume")
-    )
+    behind = look_up(sized, surges.select(*BAR_KEY, "total_volume"), BAR_KEY)
+    ranked = first_rows(behind, BAR_KEY, by_size, count, "tick_rank")
+    return ranked.select(*BAR_KEY, "total_volume", "tick_rank", "event_time", "price", "volume")
 
 
 def price_aftermath(
