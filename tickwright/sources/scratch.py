@@ -14,7 +14,7 @@ from tickwright.sources.dataset import write_parquet
 # Tables on a workbench are large: they are packed tightly, and the shuffles that fed them go.
 _BULK_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
+    "parquet.compression.codec.zstd.level": "2",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
