@@ -73,6 +73,7 @@ def learn_segmenter(pages: DataFrame, max_words: int = 200_000) -> Segmenter:
         .groupBy("word")
         .agg(F.count("*").alias("uses"), (F.min("host") < F.max("host")).alias("spread"))
         .where("spread")
+        .select("word", "uses")
         .orderBy(F.desc("uses"), "word")
         .limit(max_words)
         .toArrow()
