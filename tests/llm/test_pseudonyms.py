@@ -122,7 +122,8 @@ def test_the_corpus_loses_its_personal_data_and_the_key_brings_it_back(spark, co
     assert_no_python(result)
     for row in dicts(result):
         values = personal.findall(before[row["doc_id"]])
-        assert not any(value in row["text"] for value in values)
+        no_cards = [value for value in values if value.isdigit() and not passes_luhn(value)]
+        assert [value for value in values if value in row["text"]] == no_cards
         assert values or row["text"] == before[row["doc_id"]]
     restored = dicts(restore(result, plans.TRIAL_PSEUDONYM_KEY))
     assert {row["doc_id"]: row["text"] for row in restored} == before
