@@ -29,7 +29,7 @@ from tickwright.plans.catalog import PLANS, purpose
 from tickwright.schemas import QUOTE_PAYLOAD
 from tickwright.session import build_session
 from tickwright.sources.console import PREVIEW_ROWS, preview
-from tickwright.sources.dataset import TABLES, table_path
+from tickwright.sources.dataset import TABLES, no_rows, table_path
 from tickwright.sources.scratch import cleaned_up
 from tickwright.sources.tables import Table
 from tickwright.streaming.archives import read_bar_archive, read_tick_archive
@@ -152,6 +152,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
         "bar_archive": read_bar_archive(spark, site.bar_archive),
         "stock_summary": site.summary.read(spark),
         "stock_alerts": site.alerts.read(spark),
+        # The monitor never moves bars out of its summary table.
+        "bar_history": no_rows(spark, TABLES["bar_history"]),
     }
     stores["feed_ticks"] = decode_messages(stores["tick_messages"], QUOTE_PAYLOAD)
     for name, rows in stores.items():
