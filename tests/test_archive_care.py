@@ -66,6 +66,13 @@ def test_retention_frees_its_own_ticks_and_names_those_of_earlier_runs(spark, ti
     assert on_disk() == [archived(4), archived(5)] and (tmp_path / "ticks" / "_notes.txt").exists()
 
 
+def test_a_day_of_ticks_without_a_time_expires_to_nothing(spark, ticks, tmp_path):
+    archive = TieredArchive(str(tmp_path))
+    archive.load(ticks([(*tick("A", None), at().date()), archived(3)]))
+    assert archive.expire(spark) == []
+    assert rows_of(archive.holdings(spark), "tier", "tick_count") == [("ticks", 1)]
+
+
 def test_curation_gives_each_row_its_table_and_reason(spark, ticks, tmp_path):
     kept = [archived(0, "AB", 0), archived(0, "AB", 1, price=120.0), archived(0, "Éé", days_late=7)]
     as_archived = [kept[0], archived(0, " ａb", 1, price=120.0), archived(0, "Éé", days_late=7)]

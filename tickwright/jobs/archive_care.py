@@ -102,6 +102,9 @@ class TieredArchive:
                 .agg(*bar_measures(), tick_count())
             )
             _add_days(with_window_end(bars).hint("rebalance", "archive_date"), self.bar_path)
+        # A day on which no tick had a time has no bars, and expires all the same.
+        for day in due:
+            files.make_folder(spark, f"{self.bar_path}/archive_date={day}")
 
         left_behind = []
         for day in sorted(days & _days_in(spark, self.bar_path)):
