@@ -127,7 +127,8 @@ def format_conversations(
 
     Every row is a turn, repeats included. Turns without a number come last, and ties are ordered by
     role and then by content. A null role or text is empty, as is a null list of parts. Rows without
-    a ``conv_id`` form one conversation. Other columns are ignored.
+    a ``conv_id`` form one conversation. Other columns are ignored. No text is shortened, and an
+    empty table gives no rows.
     """
     keys = ("conv_id", "section")
     in_order = Window.partitionBy(*keys).orderBy("turn", "role", "parts")

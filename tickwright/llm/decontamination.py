@@ -66,7 +66,9 @@ def find_leaks(
     wording that many items share proves little. Words ignore case and punctuation.
 
     Items too short for one shingle, null ones included, match nothing, and repeated items count
-    once. Documents are judged one by one, and need no id.
+    once. Documents are judged one by one, and need no id. A text of any length is searched whole,
+    the first of equally good windows is given, and a null or empty text has no leak. An empty table
+    gives no rows, and other columns stay unless they are named like an added one.
     """
     items = benchmark.select(F.col("item_id").cast("long"), or_empty("text").alias("text"))
     items = items.distinct()

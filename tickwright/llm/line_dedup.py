@@ -30,7 +30,9 @@ def remove_repeated_lines(
 
     Lines without a word stay, and ``n_lines`` leaves them out. A null text stays null. Documents
     without an id come last. Rows with the same id and text are one document and get one result;
-    rows that share only the id are ordered by a hash of their text.
+    rows that share only the id are ordered by a hash of their text. Texts and lines of any length
+    count whole. An empty table gives no rows, and other columns stay unless they are named like an
+    added one.
     """
     document = record(major=F.coalesce("doc_id", F.lit(_LAST_ID)), variant=F.hash("text"))
     first_of_each_set = (

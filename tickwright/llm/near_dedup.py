@@ -73,7 +73,9 @@ def group_near_duplicates(documents: DataFrame, settings: NearDedup = NearDedup(
 
     A text too short for a shingle is one shingle. Texts without a word match only their exact
     copies, and null is a copy of empty. A null id ranks last, so ``cluster_id`` is null only if no
-    member has an id. Rows that repeat both id and text get the same result.
+    member has an id. Rows that repeat both id and text get the same result. A text of any length
+    counts whole. An empty table gives no rows, and other columns stay unless they are named like an
+    added one.
     """
 
     def verdict(group: Column) -> Column:

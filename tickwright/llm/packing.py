@@ -60,9 +60,9 @@ def pack_examples(
 
     Pieces are dealt by hash into pools of at most about ``pool_pieces``, which are packed side by
     side. The result does not depend on the order or partitioning of the input, so a repeated task
-    places everything as before. A null or empty text is ``end_id`` alone. Every row is packed,
-    even if its id is null or repeated, though only distinct ids spread copies of a text over the
-    pools. Other columns are ignored.
+    places everything as before. A null or empty text is ``end_id`` alone. Every row is packed, even
+    if its id is null or repeated, though only distinct ids spread copies of a text over the pools.
+    Other columns are ignored. No text is shortened, and an empty table gives no rows.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = examples.sparkSession.sparkContext.broadcast(file.read())

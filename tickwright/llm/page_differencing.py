@@ -64,7 +64,8 @@ def extract_main_text(pages: DataFrame, stretches: int | None = None) -> DataFra
     of a declared ``<article>`` always stay, since two articles may well quote the same passage.
 
     A page without a neighbour or a host is judged by its markup alone. Null HTML gives
-    an empty text. Repeated rows each get a result, and other columns are ignored.
+    an empty text. Repeated rows each get a result, and other columns are ignored. A page of any
+    length is read whole, and an empty table gives no rows.
 
     The sorted pages are cut into ``stretches`` of equal size, by default one per shuffle partition,
     so a large host spreads over many tasks. Their number has no influence on the result.

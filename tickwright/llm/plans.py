@@ -9,6 +9,7 @@ A corpus is a folder of Parquet tables, ``<name>.parquet``:
 - ``conversations``: conv_id, turn, role, text
 """
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tickwright.llm.pseudonyms import pseudonymize
 from tickwright.llm.toxicity import score_toxicity, train_toxicity
 from tickwright.sources.dataset import table_path
 
+log = logging.getLogger(__name__)
+
 URL_RULES = (
     url_filter.Rule("allow", "org"),
     url_filter.Rule("block", "example.org", "/es/"),
@@ -128,4 +131,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with personal data replaced, under the key that the session's settings hold."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymize(documents, spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY))
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    if key == TRIAL_PSEUDONYM_KEY:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return pseudonymize(documents, key)

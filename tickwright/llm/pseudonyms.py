@@ -61,7 +61,9 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text``, and add ``n_pseudonyms`` and ``pseudonym_kinds``, in order of appearance.
 
     The kinds are those of :data:`FORMATS`. A value that fails its validation, such as a wrong check
-    digit or a 30 February, stays. Every text keeps its length, and a null text stays null.
+    digit or a 30 February, stays. Every text keeps its length, and a null text stays null. Rows are
+    rewritten one by one and whole, so repeats come out alike. An empty table gives no rows, and
+    other columns stay unless they are named like an added one.
     """
     return _rewrite_texts(documents, Feistel(key))
 

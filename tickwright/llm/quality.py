@@ -81,7 +81,9 @@ def build_ledger(documents: DataFrame) -> DataFrame:
       like a sentence
 
     A null or empty text measures zero throughout and fails only ``too_few_words``. Rows are judged
-    one by one and whole, without a shuffle; a text of n words takes time n log n.
+    one by one and whole, without a shuffle; a text of n words takes time n log n. Repeated rows
+    measure alike. An empty table gives no rows, and other columns stay unless they are named like
+    an added one.
     """
     return derive(documents, or_empty("text"), _split, _sort_phrases, _measure, _judge)
 

@@ -11,7 +11,6 @@ Sets of sizes n and m reach similarity t only if they share t (n + m) / (1 + t)
 The first three follow Xiao, Wang, Lin and Yu (2008), the last Sandes, Teodoro and Melo (2020).
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tickwright.llm.abuse_grammar import SEED_INSULTS, AbuseGrammar, Match, tokens_of
 from tickwright.llm.arrays import small_batches, small_slices, texts_of
-from tickwright.llm.columns import derive, record
+from tickwright.llm.columns import derive
 from tickwright.sources.scratch import Workbench
 
 _SEED_WEIGHT = 0.9
@@ -56,6 +56,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``evidence`` sums the weights of the ``n_matches`` matched clauses among ``n_tokens`` tokens,
     and ``worst_clause`` is the heaviest. A null or empty text has no match, and so a low score.
+    Rows are scored one by one, so repeats score alike. An empty table gives no rows, and other
+    columns stay unless they are named like an added one.
     """
     insults = documents.sparkSession.sparkContext.broadcast(model.insults)
 

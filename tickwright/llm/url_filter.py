@@ -126,7 +126,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
     Of the rules that fit, the longest decides, and a block wins a tie; ``rule`` is its host and
     path. If none fits, the model blocks above a probability of one half. A URL that is null or
-    lacks ``://`` has an empty host and path, and is judged by the prior. No row affects another.
+    lacks ``://`` has an empty host and path, and is judged by the prior. No row affects another. A
+    URL of any length is read whole. An empty table gives no rows, and other columns stay unless
+    they are named like an added one.
     """
     weights = pages.sparkSession.sparkContext.broadcast(model.weights)
 
