@@ -139,13 +139,8 @@ class PartitionedFolder:
             stored = self.read(rows.sparkSession, self.partitions_of(rows))
             self.replace(combine(stored.unionByName(rows)), progress)
 
-    def drop(self, spark: SparkSession, partitions: Collection[str]) -> None:
-        """Take partitions out of the table; their folders become :meth:`superseded`."""
-        last = self._manifest(spark)
-        self._commit(spark, last, _without(last.contents, partitions))
-
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders that new readers do not use: replaced, dropped, or left by a failure."""
+        """The folders that new readers do not use: replaced, merged, or left by a failure."""
         found = files.matching(spark, self.path, f"write=*/{self.partition_column}=*")
         return sorted({f"{self.path}/{name}" for name in found} - set(self._folders(spark)))
 
