@@ -98,6 +98,26 @@ def test_training_blames_the_insults_and_not_the_words_beside_them(spark):
     assert model.insults.keys() - ToxicityModel().insults.keys() == set(insults)
 
 
+def test_a_learned_stem_covers_forms_that_no_example_holds(spark):
+    rng, forms = random.Random(14), [f"blorp{end}" for end in ("e", "en", "s", "ig", "isch", "o")]
+    toxic = [prose(rng, 20, 300) + [form] for form in forms * 3]
+    harmless = [prose(rng, 20, 300) + [rng.choice(["blorten", "blase"])] for _ in range(200)]
+    texts = [" ".join(words) for words in toxic + harmless]
+    labels = table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = train_toxicity(documents(spark, texts), labels)
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"blorp-"}
+    unseen = documents(spark, ["du Blorpin", "keine Blorpin", "du Blorten", "du Blorpographie"])
+    scored = dicts(score_toxicity(unseen, model), "doc_id")
+    assert [row["score"] >= 0.5 for row in scored] == [True, False, False, False]
+
+
+def test_disguised_spellings_weigh_like_the_plain_ones():
+    grammar = AbuseGrammar({"idiot": 1.0, "fool": 1.0, "sot": 1.0})
+    words = ["idiot", "1D10T", "idiooooot", "foooool", "f00l"]
+    assert len({grammar.scan(f"you {word}")[1][0].weight for word in words}) == 1
+    assert grammar.scan("you owe 507 for the soot")[1] == []
+
+
 def test_held_out_documents_are_judged_well(spark, large_corpus):
     truth = {row["doc_id"]: row["toxic"] for row in stored(large_corpus, "labels")}
     scored = dicts(plans.toxicity_scores(spark, large_corpus))

@@ -4,14 +4,16 @@ A lexicon turns each word of a clause into a symbol. The *insult* and *threat* t
 their patterns as a ``HIT``. The *target* transducer accepts exactly one hit, and weighs it by
 whether it is aimed at someone. *Negation* and *reported speech* discount hits in their scope. So
 "you idiot" outweighs "what an idiot", and that outweighs "he called you an idiot".
+
+An insult is listed as a word, or as a stem such as ``idiot-`` that covers its inflected forms.
 """
 
 import re
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
-from tickwright.llm.transducers import Arc, Automaton, Transducer
+from tickwright.llm.transducers import Arc, Automaton, Readings, Transducer
 
 OTHER, INSULT, HARM = "other", "insult", "harm"
 INTENSIFIER, INTENT, TARGET, NEGATION = "intensifier", "intent", "target", "negation"
@@ -45,6 +47,10 @@ _SCOPE = 4
 _PLAIN_INSULT, _HARM_WITHOUT_INTENT = 0.9, 0.5
 _UNAIMED = {INSULT_HIT: 0.7, THREAT_HIT: 0.02}
 _NEGATED, _REPORTED = 0.05, 0.1
+_MIN_STEM_LETTERS, _MAX_ENDING_LETTERS = 4, 4
+_DIGITS_AS_LETTERS = str.maketrans("013457", "oieast")
+_STRETCHED = re.compile(r"(.)\1{2,}+")
+_WORDS_REMEMBERED = 2**17
 
 
 def tokens_of(line: str) -> list[str]:
@@ -52,6 +58,20 @@ def tokens_of(line: str) -> list[str]:
     return _TOKEN.findall(line.lower().replace("’", "'"))
 
 
+def entries_of(word: str) -> list[str]:
+    """What a lexicon may list a word under: the word itself, and each stem that it may have."""
+    shortest = max(_MIN_STEM_LETTERS, len(word) - _MAX_ENDING_LETTERS)
+    return [word, *(f"{word[:size]}-" for size in range(shortest, len(word)) if word.isalpha())]
+
+
+def _undisguised(word: str) -> list[str]:
+    """What a word such as "1d10t" or "stuuupid" may stand for. A number stands for nothing."""
+    letters = word if word.isdigit() else word.translate(_DIGITS_AS_LETTERS)
+    if not _STRETCHED.search(letters):
+        return [letters]
+    return [_STRETCHED.sub(run, letters) for run in (r"\1", r"\1\1")]
+
+
 def _insult(intensified: bool, symbol: str) -> Iterator[Arc]:
     """An insult counts fully after an intensifier or another insult, and a little less alone."""
     yield symbol, 1.0, symbol in (INTENSIFIER, INSULT)
@@ -117,23 +137,35 @@ class AbuseGrammar:
 
     def __init__(self, insults: Mapping[str, float]) -> None:
         self._automaton = Automaton(reduce(Transducer.compose, CASCADE), [OTHER, INSULT, *WORDS])
-        self._readings = {word: [(INSULT, insults[word]), *_ORDINARY] for word in insults}
-        for symbol, words in WORDS.items():
-            self._readings |= dict.fromkeys(words.split(), [(symbol, 1.0)])
-        self._readings |= {"“": [(REPORT, 1.0)], "”": [(CONTRAST, 1.0)]}
-        self._triggers = {*insults, *WORDS[HARM].split()}
+        self._insults = insults
+        self._symbols = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
+        self._symbols |= {"“": REPORT, "”": CONTRAST}
+        self._harm_of = lru_cache(_WORDS_REMEMBERED)(self._look_up)
 
     def scan(self, text: str) -> tuple[int, list[Match]]:
-        """The number of tokens in a whole text, and its matches. Only a trigger word can match."""
+        """The number of tokens in a whole text, and its matches. Each needs a harmful word."""
         length, matches = 0, []
         for tokens in map(tokens_of, text.split("\n")):
             length += len(tokens)
-            for clause in () if self._triggers.isdisjoint(tokens) else _clauses(tokens):
-                if not self._triggers.isdisjoint(clause):
-                    lattice = (self._readings.get(word, _ORDINARY) for word in clause)
-                    matches.append(Match(self._automaton.best_weight(lattice), " ".join(clause)))
+            for clause in _clauses(tokens) if any(map(self._harm_of, tokens)) else ():
+                if any(map(self._harm_of, clause)):
+                    weight = self._automaton.best_weight(map(self._readings, clause))
+                    matches.append(Match(weight, " ".join(clause)))
         return length, matches
 
+    def _look_up(self, word: str) -> float:
+        """The weight of a word as an insult or a word of harm, and zero if it is neither."""
+        if word in self._symbols:
+            return float(self._symbols[word] == HARM)
+        listed = self._insults.keys() & [*entries_of(word), *_undisguised(word)]
+        return max(map(self._insults.get, listed), default=0.0)
+
+    def _readings(self, word: str) -> Readings:
+        if word in self._symbols:
+            return [(self._symbols[word], 1.0)]
+        weight = self._harm_of(word)
+        return [(INSULT, weight), *_ORDINARY] if weight else _ORDINARY
+
 
 def _clauses(tokens: list[str]) -> Iterator[list[str]]:
     """The clauses of a line, with uniform quotation marks; a quotation is reopened in each."""

@@ -1,12 +1,13 @@
 """Scoring documents for toxicity by the clauses that a weighted grammar of abuse matches.
 
-The grammar is fixed. Labelled documents teach it which words are insults in this corpus, in
-whatever language, and how much matched weight makes a text of a given length toxic.
+The grammar is fixed. Labelled documents teach it which words and stems are insults in this corpus,
+in whatever language, and how much matched weight makes a text of a given length toxic.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickwright.llm.abuse_grammar import SEED_INSULTS, AbuseGrammar, Match, tokens_of
+from tickwright.llm.abuse_grammar import SEED_INSULTS, AbuseGrammar, Match, entries_of, tokens_of
 from tickwright.llm.arrays import small_batches, small_slices, texts_of
 from tickwright.llm.columns import derive
 from tickwright.sources.scratch import Workbench
@@ -22,8 +23,10 @@ from tickwright.sources.scratch import Workbench
 _SEED_WEIGHT = 0.9
 # A word is a candidate if at least this share, and two, of the documents that hold it are toxic.
 _MIN_TOXIC_SHARE = 0.6
-# Each word starts with this many imaginary documents in which it did no harm.
-_HARMLESS_PRIOR = 1.0
+# A stem must also have this many forms in toxic documents.
+_MIN_FORMS = 3
+# Each candidate starts with this many imaginary documents, in which only a seed did harm.
+_PRIOR_DOCUMENTS = 8.0
 _MIN_WEIGHT = 0.05
 _WORDS_PER_FLUSH = 500_000
 _RIDGE = 0.1
@@ -113,43 +116,66 @@ def _summary(length: int, matches: list[Match]) -> tuple[int, int, float, str |
 
 
 def _learn_insults(examples: DataFrame, max_words: int) -> dict[str, float]:
-    """Weigh the words that lean toxic, and the seeds, by how far the toxic examples need them."""
-    toxic, holders = F.col("toxic"), F.col("holders")
-    leaning = (toxic >= 2) & (toxic >= _MIN_TOXIC_SHARE * holders)
-    candidates = (
-        examples.mapInArrow(_count_holders, "word string, holders long, toxic long")
-        .groupBy("word")
-        .agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
-        .where(leaning | F.col("word").isin(SEED_INSULTS))
-        .orderBy(toxic.desc(), "word")
-        .take(max_words)
-    )
-    numbers = {row.word: number for number, row in enumerate(candidates)}
+    """The candidates that the toxic examples need, each weighed by its share of toxic holders.
+
+    Blame only selects them. Insults come in company and split it, so it would weigh each too low.
+    """
+    candidates = _candidates(examples).orderBy(F.desc("toxic"), "entry").take(max_words)
+    numbers = {row.entry: number for number, row in enumerate(candidates)}
 
     @F.arrow_udf("array<int>")
     def held(texts: pa.Array) -> pa.Array:
-        found = (numbers.keys() & tokens_of(text) for text in texts_of(texts))
-        return pa.array([sorted(map(numbers.get, words)) for words in found], pa.list_(pa.int32()))
+        words = (set(tokens_of(text)) for text in texts_of(texts))
+        found = (numbers.keys() & chain.from_iterable(map(entries_of, own)) for own in words)
+        return pa.array([sorted(map(numbers.get, own)) for own in found], pa.list_(pa.int32()))
 
     suspects = examples.where("toxic").select(held("text")).toArrow().column(0).combine_chunks()
-    weights = _fit_noisy_or(
-        suspects,
-        holders=np.array([row.holders for row in candidates]),
-        prior=np.array([_SEED_WEIGHT * (word in SEED_INSULTS) for word in numbers]),
+    toxic = np.bincount(suspects.flatten().to_numpy(), minlength=len(numbers))
+    holders = toxic + [row.harmless for row in candidates]
+    prior = np.array([_SEED_WEIGHT * (entry in SEED_INSULTS) for entry in numbers])
+    needed = _fit_noisy_or(suspects, holders, prior) >= _MIN_WEIGHT
+    weights = (needed * _smoothed_share(toxic, holders, prior)).round(6).tolist()
+    learned = ToxicityModel().insults | dict(zip(numbers, weights, strict=True))
+    return {entry: weight for entry, weight in learned.items() if weight}
+
+
+def _candidates(examples: DataFrame) -> DataFrame:
+    """The seeds, and each word or stem that leans toxic, with its ``toxic`` and ``harmless`` uses.
+
+    A stem counts the holders of all its forms. These must part right after it, so that it is the
+    longest one that covers them.
+    """
+
+    @F.arrow_udf("array<string>")
+    def entries(words: pa.Array) -> pa.Array:
+        return pa.array(map(entries_of, texts_of(words)), pa.list_(pa.string()))
+
+    entry, toxic, harmless = F.col("entry"), F.col("toxic"), F.col("harmless")
+    totals = F.sum(toxic).alias("toxic"), F.sum(harmless).alias("harmless")
+    next_letter = F.when(toxic > 0, F.ascii(F.substring("word", F.length(entry), 1)))
+    inflects = (F.count(next_letter) >= _MIN_FORMS) & (F.min(next_letter) < F.max(next_letter))
+    leaning = (toxic >= 2) & (toxic >= _MIN_TOXIC_SHARE * (toxic + harmless))
+    return (
+        examples.mapInArrow(_count_holders, "word string, toxic long, harmless long")
+        .groupBy("word")
+        .agg(*totals)
+        .withColumn("entry", F.explode(entries("word")))
+        .groupBy(entry)
+        .agg(*totals, inflects.alias("inflects"))
+        .where(leaning & (F.col("inflects") | ~entry.endswith("-")) | entry.isin(SEED_INSULTS))
     )
-    learned = ToxicityModel().insults | dict(zip(numbers, weights.round(6).tolist(), strict=True))
-    return {word: weight for word, weight in learned.items() if weight >= _MIN_WEIGHT}
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's examples, and of its toxic ones, hold each word."""
+    """How many of a task's toxic examples, and of its harmless ones, hold each word."""
     holders, toxic = Counter(), Counter()
 
     def flushed() -> pa.RecordBatch:
+        in_toxic = np.array([toxic.get(word, 0) for word in holders], np.int64)
         columns = {
             "word": pa.array(list(holders), pa.string()),
-            "holders": pa.array(holders.values(), pa.int64()),
-            "toxic": pa.array([toxic.get(word, 0) for word in holders], pa.int64()),
+            "toxic": in_toxic,
+            "harmless": np.fromiter(holders.values(), np.int64) - in_toxic,
         }
         holders.clear()
         toxic.clear()
@@ -176,11 +202,15 @@ def _fit_noisy_or(suspects: pa.ListArray, holders: np.ndarray, prior: np.ndarray
     while change > 1e-4:
         harmless = np.exp(np.bincount(owners, np.log1p(-weights[words])))
         blame = np.bincount(words, weights[words] / (1 - 0.99 * harmless[owners]), len(holders))
-        updated = (blame + _HARMLESS_PRIOR * prior) / (holders + _HARMLESS_PRIOR)
+        updated = _smoothed_share(blame, holders, prior)
         weights, change = updated, np.abs(updated - weights).max(initial=0)
     return weights
 
 
+def _smoothed_share(toxic: np.ndarray, holders: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    return (toxic + _PRIOR_DOCUMENTS * prior) / (holders + _PRIOR_DOCUMENTS)
+
+
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression by damped Newton steps, drawn slightly towards the default model."""
     default = np.array(ToxicityModel().calibration)
