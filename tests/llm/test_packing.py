@@ -2,7 +2,9 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import astuple
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -122,6 +124,62 @@ def test_instruction_data_keeps_all_three_limits_and_its_loss_mask(spark, tokeni
     assert rows_of(again) == rows_of(pieces)
 
 
+def test_conversations_are_packed_with_loss_on_just_the_answers(spark, large_corpus, tokenizer):
+    sequences = dicts(plans.chat_sequences(spark, large_corpus))
+    turns, capacity = stored(large_corpus, "conversations"), astuple(plans.CHAT_LIMITS)
+    answers = [ids_of(tokenizer, turn["text"]) for turn in turns if turn["role"] == "assistant"]
+    ends = [0] * len({turn["conv_id"] for turn in turns})
+    ids = np.concatenate([np.frombuffer(sequence["token_ids"], TOKEN_ID) for sequence in sequences])
+    mask = np.concatenate([sequence["loss_mask"] for sequence in sequences])
+    assert np.array_equal(np.sort(ids[mask]), np.sort(np.concatenate([*answers, ends])))
+    used = np.array(
+        [(len(s["loss_mask"]), len(s["segment_lengths"]), sum(s["loss_mask"])) for s in sequences]
+    )
+    assert (used <= capacity).all()
+    assert len(sequences) < 1.2 * (used.sum(axis=0) / capacity).max()
+
+
+def test_any_spans_give_the_mask_of_the_characters_that_they_cover(spark, tokenizer):
+    rng, limits = random.Random(11), Limits(tokens=12, segments=1, loss_tokens=5)
+    numbers = [None, *range(-3, 40)]
+    rows = [
+        (n, "é🙂 " + " ".join(prose(rng, 4)), [rng.choices(numbers, k=2) for _ in range(n % 4)])
+        for n in range(100)
+    ] + [(100, "no spans", None), (101, None, [(0, 5)]), (102, "a null span", [None])]
+    schema = "doc_id long, text string, trained array<struct<start: long, length: long>>"
+    pieces = pack_examples(
+        table(spark, rows, schema), plans.default_tokenizer(), limits, loss_spans="trained"
+    )
+    masks = {row["sequence_id"]: row["loss_mask"] for row in dicts(assemble_sequences(pieces))}
+    assert all(len(mask) <= 12 and sum(mask) <= 5 for mask in masks.values())
+    by_example = grouped(dicts(pieces), "doc_id", "start")
+    for doc_id, text, spans in rows:
+        whole = [span for span in spans or [] if span and None not in span]
+        covered = {at for start, length in whole for at in range(start, start + length)}
+        expected = [
+            (token, loss)
+            for loss, run in groupby(range(len(text or "")), covered.__contains__)
+            for token in ids_of(tokenizer, "".join(text[at] for at in run))
+        ]
+        ids = np.frombuffer(b"".join(piece["token_ids"] for piece in by_example[doc_id]), TOKEN_ID)
+        mask = [loss for piece in by_example[doc_id] for loss in masks[piece["sequence_id"]]]
+        assert list(zip(ids, mask, strict=True)) == [*expected, (0, True)]
+
+
+def test_a_crowd_of_equal_rows_spreads_over_the_pools(spark):
+    rows = [(None, "same")] * 3001 + [(n, f"own {n}") for n in range(6000)]
+    examples = table(spark, rows, "doc_id long, text string")
+    packed, again = (
+        pack_examples(given, plans.default_tokenizer(), pool_pieces=400)
+        for given in (examples, examples.repartition(7))
+    )
+    pieces = dicts(packed)
+    assert Counter(piece["doc_id"] for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+    assert max(map(len, grouped(pieces, "sequence_id", "offset").values())) == Limits().segments
+    assert max(Counter(piece["sequence_id"] >> 32 for piece in pieces).values()) < 2 * 400
+    assert rows_of(again) == rows_of(packed)
+
+
 def test_odd_tables(spark, tokenizer):
     rows = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "long " * 200_000), (None, "no id")]
     odd = with_clashing_columns(

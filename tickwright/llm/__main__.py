@@ -14,6 +14,7 @@ QUERIES = (
     plans.url_verdicts,
     plans.main_texts,
     plans.quality_ledger,
+    plans.rule_ablations,
     plans.toxicity_scores,
     plans.pseudonymized_documents,
     plans.deduplicated_lines,
@@ -21,6 +22,7 @@ QUERIES = (
     plans.benchmark_leaks,
     plans.formatted_chats,
     plans.packed_pieces,
+    plans.chat_sequences,
 )
 
 

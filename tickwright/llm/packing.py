@@ -8,6 +8,7 @@ this vector bin packing, solved by the dot-product heuristic (Panigrahy and othe
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,13 @@ _PIECE = pa.schema(
     {
         **dict.fromkeys(["doc_id", "start", "length", "loss_tokens", "doc_tokens"], pa.int64()),
         "token_ids": pa.binary(),
+        "loss_runs": pa.list_(pa.int32()),
     }
 )
 _PLACED = _PIECE.append(pa.field("sequence_id", pa.int64())).append(pa.field("offset", pa.int64()))
+_SPANS = "array<array<long>>"
+# Equal pieces travel in lots, of which this many fill a pool.
+_LOTS_PER_POOL = 8
 
 
 @dataclass(frozen=True)
@@ -49,20 +54,26 @@ def pack_examples(
     prompt: str | None = None,
     end_id: int = 0,
     pool_pieces: int = 8192,
+    loss_spans: str | None = None,
 ) -> DataFrame:
     """Tokenize rows of ``doc_id`` and ``text``, and place each piece of them in a sequence.
 
     An example is the ids of the column that ``prompt`` names, which bear no loss, then those of
-    ``text``, then ``end_id``. It is cut only if it exceeds a limit by itself. Each piece gives its
-    ``start`` and ``length`` among the example's ``doc_tokens`` ids, those ``token_ids`` (see
-    :mod:`tokenization`), how many of the last of them are ``loss_tokens``, and its ``sequence_id``
-    and ``offset`` there. ``tokenizer_path`` has to exist only where the job is submitted.
+    ``text``, then ``end_id``. If ``loss_spans`` names a column, as that of formatted chats, then of
+    ``text`` only those spans of ``start`` and ``length`` bear loss, and no token crosses their ends.
+
+    An example is cut only if it exceeds a limit by itself. Each piece gives its ``start`` and
+    ``length`` among the example's ``doc_tokens`` ids, those ``token_ids`` (see
+    :mod:`tokenization`), and its ``sequence_id`` and ``offset`` there. ``loss_runs`` counts its ids
+    without and with loss by turns; ``loss_tokens`` is the sum of the latter. ``tokenizer_path`` has
+    to exist only where the job is submitted.
 
     Pieces are dealt by hash into pools of at most about ``pool_pieces``, which are packed side by
     side. The result does not depend on the order or partitioning of the input, so a repeated task
     places everything as before. A null or empty text is ``end_id`` alone. Every row is packed, even
-    if its id is null or repeated, though only distinct ids spread copies of a text over the pools.
-    Other columns are ignored. No text is shortened, and an empty table gives no rows.
+    if its id is null or repeated, and a crowd of equal rows spreads over the pools. Spans may
+    overlap or overhang the text, and null ones cover nothing. Other columns are ignored. No text is
+    shortened, and an empty table gives no rows.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = examples.sparkSession.sparkContext.broadcast(file.read())
@@ -70,19 +81,28 @@ def pack_examples(
         F.col("doc_id").cast("long"),
         (or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
         or_empty("text").alias("text"),
+        (_span_ends(loss_spans) if loss_spans else F.lit(None)).cast(_SPANS).alias("spans"),
     )
     # A token stands for a byte or more, which bounds the pieces before anything is tokenized.
     text_bytes = F.octet_length("prompt") + F.octet_length("text")
     shortest_cut = min(limits.tokens, limits.loss_tokens)
-    most_pieces = texts.agg(F.sum(1 + text_bytes / shortest_cut)).first()[0]
-    pools = int(most_pieces or 0) // pool_pieces + 1
+    most_pieces, most_copies = (
+        texts.groupBy("doc_id")
+        .agg(F.sum(text_bytes).alias("bytes"), F.count("*").alias("rows"))
+        .agg(F.sum("rows") + F.sum("bytes") / shortest_cut, F.max("rows"))
+        .first()
+    )
+    pools, lot_size = int(most_pieces or 0) // pool_pieces + 1, pool_pieces // _LOTS_PER_POOL + 1
 
     def place(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        return _place(pool.select(_PIECE.names), key[0].as_py(), limits)
+        return _place(pool, key[0].as_py(), limits)
 
+    cut = partial(_pieces, definition, limits, end_id)
+    pieces = texts.mapInArrow(cut, from_arrow_schema(_PIECE))
     return (
-        texts.mapInArrow(partial(_pieces, definition, limits, end_id), from_arrow_schema(_PIECE))
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(pools)))
+        _in_lots(pieces, lot_size, most_copies or 0)
+        .withColumn("hash", F.xxhash64(*_PIECE.names, "lot"))
+        .withColumn("pool", F.pmod("hash", F.lit(pools)))
         .groupBy("pool")
         .applyInArrow(place, from_arrow_schema(_PLACED))
     )
@@ -91,12 +111,10 @@ def pack_examples(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``token_ids``, ``segment_lengths`` and ``loss_mask``, unpadded."""
 
-    def mask(piece: Column) -> Column:
-        loss = piece["loss_tokens"].cast("int")
-        free = piece["length"].cast("int") - loss
-        return F.concat(F.array_repeat(F.lit(False), free), F.array_repeat(F.lit(True), loss))
+    def mask(runs: Column) -> Column:
+        return F.flatten(F.transform(runs, lambda ids, turn: F.array_repeat(turn % 2 == 1, ids)))
 
-    piece = F.struct("offset", "length", "loss_tokens", "token_ids")
+    piece = F.struct("offset", "length", "loss_runs", "token_ids")
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         pieces.groupBy("sequence_id")
@@ -105,7 +123,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
             "sequence_id",
             joined.alias("token_ids"),
             F.col("pieces.length").alias("segment_lengths"),
-            F.flatten(F.transform("pieces", mask)).alias("loss_mask"),
+            F.flatten(F.transform("pieces.loss_runs", mask)).alias("loss_mask"),
         )
     )
 
@@ -134,34 +152,84 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list
         yield items
 
 
+def _span_ends(spans: str) -> Column:
+    """The start and end of each span that covers anything, in order of their starts."""
+
+    def ends(span: Column) -> Column:
+        return F.array(F.greatest(span["start"], F.lit(0)), span["start"] + span["length"])
+
+    covering = F.filter(F.transform(spans, ends), lambda pair: pair[0] < pair[1])
+    return F.coalesce(F.sort_array(covering), F.array())
+
+
 def _pieces(
     definition: Broadcast, limits: Limits, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end, width = Encoder(definition.value), np.array(end_id, TOKEN_ID), TOKEN_ID.itemsize
+    encoder, width = Encoder(definition.value), TOKEN_ID.itemsize
+    end = np.array(end_id, TOKEN_ID).tobytes()
     for batch in small_batches(batches, "text"):
-        prompts, texts = (map(encoder.encode, texts_of(batch[of])) for of in ("prompt", "text"))
         pieces = []
-        for doc_id, prompt, text in zip(batch["doc_id"].to_pylist(), prompts, texts, strict=True):
-            ids = b"".join([prompt, text, end.tobytes()])
-            total = len(ids) // width
-            for start, stop, loss in _cuts(total, len(prompt) // width, limits):
-                own_ids = ids[start * width : stop * width]
-                pieces.append((doc_id, start, stop - start, loss, total, own_ids))
+        doc_ids, all_spans = batch["doc_id"].to_pylist(), batch["spans"].to_pylist()
+        prompts, texts = texts_of(batch["prompt"]), texts_of(batch["text"])
+        for doc_id, prompt, text, spans in zip(doc_ids, prompts, texts, all_spans, strict=True):
+            stretches = list(map(encoder.encode, _stretches(text, spans)))
+            stretches[0] = encoder.encode(prompt) + stretches[0]
+            stretches[-1] += end
+            ids, start = b"".join(stretches), 0
+            for runs in _cuts([len(stretch) // width for stretch in stretches], limits):
+                length, loss = sum(runs), sum(runs[1::2])
+                own_ids = ids[start * width : (start + length) * width]
+                pieces.append((doc_id, start, length, loss, len(ids) // width, own_ids, runs))
+                start += length
         yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE)
 
 
-def _cuts(tokens: int, prompt_tokens: int, limits: Limits) -> Iterator[tuple[int, int, int]]:
-    """The start, end and loss-bearing tokens of the longest pieces that each fit a sequence."""
-    start = 0
-    while start < tokens:
-        loss_from = max(start, prompt_tokens)
-        stop = min(tokens, start + limits.tokens, loss_from + limits.loss_tokens)
-        yield start, stop, max(stop - loss_from, 0)
-        start = stop
+def _stretches(text: str, spans: list[list[int]] | None) -> list[str]:
+    """A text as pairs of a stretch without loss and one with it; either may be empty."""
+    if spans is None:
+        return ["", text]
+    edges = []
+    for start, end in spans:
+        if edges and start <= edges[-1]:
+            edges[-1] = max(edges[-1], end)
+        else:
+            edges += [start, end]
+    return [*(text[start:end] for start, end in pairwise([0, *edges, len(text)])), ""]
+
+
+def _cuts(runs: list[int], limits: Limits) -> Iterator[list[int]]:
+    """Cut runs of ids, without and with loss by turns, into the longest pieces that fit."""
+    piece, room, loss_room = [], limits.tokens, limits.loss_tokens
+    for turn, left in enumerate(runs):
+        bears_loss = turn % 2
+        while left > (fitting := min(room, loss_room) if bears_loss else room):
+            yield [*piece, fitting]
+            piece, room, loss_room = [0] * bears_loss, limits.tokens, limits.loss_tokens
+            left -= fitting
+        piece.append(left)
+        room, loss_room = room - left, loss_room - bears_loss * left
+    yield piece
+
+
+def _in_lots(pieces: DataFrame, lot_size: int, most_copies: int) -> DataFrame:
+    """The pieces as rows that each stand for some ``copies``, and the number of their ``lot``.
+
+    Counting equal pieces takes a shuffle, which is spared if no piece can outgrow its first lot.
+    """
+    if most_copies <= lot_size:
+        return pieces.withColumns({"lot": F.lit(0).cast("long"), "copies": F.lit(1)})
+    lots = F.sequence(F.lit(0), F.floor((F.col("count") - 1) / lot_size))
+    return (
+        pieces.groupBy(*_PIECE.names)
+        .count()
+        .withColumn("lot", F.explode(lots))
+        .withColumn("copies", F.least(F.col("count") - F.col("lot") * lot_size, F.lit(lot_size)))
+    )
 
 
-def _place(pool: pa.Table, number: int, limits: Limits) -> pa.Table:
-    pool = pool.sort_by([(name, "ascending") for name in _PIECE.names])
+def _place(lots: pa.Table, number: int, limits: Limits) -> pa.Table:
+    order = np.argsort(lots["hash"].to_numpy())
+    pool = lots.select(_PIECE.names).take(np.repeat(order, lots["copies"].to_numpy()[order]))
     lengths = pool["length"].to_numpy()
     demands = np.stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()], axis=1)
     sequences, offsets = np.empty_like(lengths), np.empty_like(lengths)

@@ -19,7 +19,7 @@ from tickwright.llm import chat, quality, url_filter
 from tickwright.llm.decontamination import find_leaks
 from tickwright.llm.line_dedup import remove_repeated_lines
 from tickwright.llm.near_dedup import group_near_duplicates
-from tickwright.llm.packing import pack_examples
+from tickwright.llm.packing import Limits, assemble_sequences, pack_examples
 from tickwright.llm.page_differencing import extract_main_text
 from tickwright.llm.pseudonyms import pseudonymize
 from tickwright.llm.toxicity import score_toxicity, train_toxicity
@@ -35,6 +35,8 @@ URL_RULES = (
     url_filter.Rule("block", "com", "/de/"),
 )
 
+CHAT_LIMITS = Limits(tokens=4096, segments=8, loss_tokens=3072)
+
 PSEUDONYM_KEY_SETTING = "spark.tickwright.pseudonyms.secret"
 # Good for a trial only: anyone who reads this file can undo pseudonyms made with it.
 TRIAL_PSEUDONYM_KEY = "public trial key"
@@ -122,12 +124,26 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *judged.drop(*first).columns)
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each quality rule, how many documents fail it and how many would stay without it."""
+    documents = read_corpus(spark, data_dir, "documents").select("text")
+    return quality.ablations(quality.build_ledger(documents))
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations as training text, with the spans that bear loss."""
     turns = read_corpus(spark, data_dir, "conversations")
     return chat.format_conversations(chat.with_text_parts(turns))
 
 
+def chat_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as sequences of up to 4,096 tokens, with loss on the assistant's turns."""
+    names = {"conv_id": "doc_id", "formatted": "text"}
+    examples = formatted_chats(spark, data_dir).withColumnsRenamed(names)
+    pieces = pack_examples(examples, default_tokenizer(), CHAT_LIMITS, loss_spans="loss_spans")
+    return assemble_sequences(pieces)
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with personal data replaced, under the key that the session's settings hold."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
