@@ -47,6 +47,10 @@ LOOK_ALIKES = [
     "1899-12-31",
     "2100-01-01",
     "13/13/2020",
+    "2020/02-29",
+    "30 February 2020",
+    "June 31st, 2020",
+    "in May 2020, on 5 May",
     "version 2.0, 1,000 or 12345",
 ]
 
@@ -109,6 +113,20 @@ def test_equal_values_stay_linked_across_spellings_but_not_across_keys(spark):
     assert not set(new) & set(pseudonyms(spark, texts, "another made-up key"))
 
 
+def test_a_date_in_words_stays_linked_to_its_numbers_and_comes_back(spark):
+    endings = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+
+    def spellings(day: date) -> str:
+        ordinal = f"{day.day}{endings.get(day.day, 'th')}"
+        return f"{day:%F, %Y/%m/%d, {day.day} %B %Y, %B {ordinal}, %Y or the {ordinal} of %B %Y.}"
+
+    texts = [spellings(date(1900, 1, 1) + timedelta(days=n)) for n in range(0, 73_049, 367)]
+    new = pseudonyms(spark, texts)
+    assert new == [spellings(date.fromisoformat(text[:10])) for text in new] != texts
+    assert [row["text"] for row in dicts(restore(documents(spark, new), KEY), "doc_id")] == texts
+    assert len(set(pseudonyms(spark, ["07 May 1984", "7 May 1984"]))) == 1
+
+
 def test_different_dates_get_different_real_dates(spark):
     days = [str(date(1900, 1, 1) + timedelta(days=n)) for n in [*range(0, 73_049, 37), 73_048]]
     new = [date.fromisoformat(text) for text in pseudonyms(spark, days)]

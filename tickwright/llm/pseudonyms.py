@@ -39,6 +39,10 @@ IBAN_COUNTRIES = {
     31: "MT",
 }
 
+MONTHS = """
+    January February March April May June July August September October November December
+""".split()
+
 # The 73,049 days of the years 1900 to 2099, laid out as 17 rows of 4,297.
 _FIRST_DAY, _DAY_ROWS, _DAYS_PER_ROW = date(1900, 1, 1), 17, 4297
 
@@ -61,15 +65,16 @@ def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text``, and add ``n_pseudonyms`` and ``pseudonym_kinds``, in order of appearance.
 
     The kinds are those of :data:`FORMATS`. A value that fails its validation, such as a wrong check
-    digit or a 30 February, stays. Every text keeps its length, and a null text stays null. Rows are
-    rewritten one by one and whole, so repeats come out alike. An empty table gives no rows, and
-    other columns stay unless they are named like an added one.
+    digit or a 30 February, stays. Every value keeps its length, except a date that spells out its
+    month, whose day is written without a leading zero. A null text stays null. Rows are rewritten
+    one by one and whole, so repeats come out alike. An empty table gives no rows, and other columns
+    stay unless they are named like an added one.
     """
     return _rewrite_texts(documents, Feistel(key))
 
 
 def restore(documents: DataFrame, key: str) -> DataFrame:
-    """Undo :func:`pseudonymize`, given the same key."""
+    """Undo :func:`pseudonymize`, given the same key; but "07 May" comes back as "7 May"."""
     return _rewrite_texts(documents, Feistel(key, inverse=True))
 
 
@@ -205,6 +210,31 @@ def _ip_address(octets: Column, cipher: Feistel) -> Column:
 
 def _date(order: str, fields: Column, cipher: Feistel) -> Column:
     """``order`` spells where the year, month and day stand, such as ``"dmy"``."""
+    return _padded_like(fields, _other_day(order, fields, cipher))
+
+
+def _spelt_date(fields: Column, cipher: Feistel) -> Column:
+    """The month's name stands before or after the day, which may be an ordinal such as "2nd"."""
+    months, day_place = F.lit(MONTHS), fields[0].isin(MONTHS).cast("int")
+    written_day, month = fields[day_place], F.array_position(months, fields[1 - day_place])
+    number = F.regexp_extract(written_day, r"\d+", 0)
+
+    def as_fields(new: Column) -> Column:
+        day = F.concat_ws("", new[0], F.when(written_day != number, _ordinal_ending(new[0])))
+        month_and_year = F.array(months[new[1] - 1], new[2].cast("string"))
+        return F.when(new.isNotNull(), F.array_insert(month_and_year, day_place + 1, day))
+
+    in_numbers = F.array(number, month.cast("string"), fields[2])
+    return let(_other_day("dmy", in_numbers, cipher), as_fields)
+
+
+def _ordinal_ending(day: Column) -> Column:
+    special = F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd")
+    return special.when(day.isin(3, 23), "rd").otherwise("th")
+
+
+def _other_day(order: str, fields: Column, cipher: Feistel) -> Column:
+    """The numbers of the day that stands for the given one, in the same order."""
     written = F.concat_ws("-", *(fields[order.index(unit)] for unit in "ymd"))
     days = F.datediff(written.try_cast("date"), F.lit(_FIRST_DAY))
     row = cell(F.floor(days / _DAYS_PER_ROW), 0, _DAY_ROWS - 1)
@@ -215,7 +245,7 @@ def _date(order: str, fields: Column, cipher: Feistel) -> Column:
         units = {"y": F.year(day), "m": F.month(day), "d": F.day(day)}
         return F.when(at.isNotNull(), F.array(*(units[unit] for unit in order)))
 
-    return _padded_like(fields, let(place, as_fields))
+    return let(place, as_fields)
 
 
 _IBAN = "|".join(
@@ -223,6 +253,9 @@ _IBAN = "|".join(
     for length, countries in IBAN_COUNTRIES.items()
 )
 
+_MONTH = f"(?:{'|'.join(MONTHS)})"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+
 FORMATS = (
     Format(
         "email",
@@ -246,9 +279,15 @@ FORMATS = (
     Format("phone", r"\+[2-9](?:[ .-]?\d){7,14}", r"\d", _international_phone),
     Format("ssn", r"\d{3}-\d\d-\d{4}", r"\d+", _social_security_number),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", r"\d+", _ip_address),
-    Format("date", r"\d{4}-\d\d-\d\d", r"\d+", partial(_date, "ymd")),
+    Format("date", r"\d{4}(?:-\d\d-|/\d\d/)\d\d", r"\d+", partial(_date, "ymd")),
     Format("date", r"\d\d\.\d\d\.\d{4}", r"\d+", partial(_date, "dmy")),
     Format("date", r"\d\d/\d\d/\d{4}", r"\d+", partial(_date, "mdy")),
+    Format(
+        "date",
+        rf"(?:{_DAY} (?:of )?{_MONTH}|(?=[A-S]){_MONTH} {_DAY}),? \d{{4}}",
+        r"[A-Z\d]\w*",
+        _spelt_date,
+    ),
 )
 
 # A value is no part of a longer word or number, though a time of day may follow a date.
