@@ -13,6 +13,13 @@ def test_a_query_is_previewed_or_written_whole(spark, corpus, tmp_path, capsys):
     assert pq.read_table(tmp_path / "texts").num_rows == len(stored(corpus, "pages"))
 
 
+def test_the_ablation_report_counts_the_documents_that_fail_a_rule(spark, corpus, tmp_path):
+    main(["rule_ablations", corpus, "--output", str(tmp_path / "rules")])
+    failed = {row["rule"]: row["failed"] for row in pq.read_table(tmp_path / "rules").to_pylist()}
+    lengths = [len(row["text"].encode().split()) for row in stored(corpus, "documents")]
+    assert failed["too_few_words"] == sum(length < 50 for length in lengths)
+
+
 def test_the_trial_key_is_never_used_silently(spark, corpus, caplog):
     main(["pseudonymized_documents", corpus])
     assert "anyone can undo" in caplog.text

@@ -60,7 +60,7 @@ def pack_examples(
 
     An example is the ids of the column that ``prompt`` names, which bear no loss, then those of
     ``text``, then ``end_id``. If ``loss_spans`` names a column, as that of formatted chats, then of
-    ``text`` only those spans of ``start`` and ``length`` bear loss, and no token crosses their ends.
+    ``text`` only those spans of ``start`` and ``length`` bear loss; no token crosses their ends.
 
     An example is cut only if it exceeds a limit by itself. Each piece gives its ``start`` and
     ``length`` among the example's ``doc_tokens`` ids, those ``token_ids`` (see
