@@ -146,6 +146,17 @@ def test_live_bars_count_a_repeated_batch_once(spark, ticks, settings, tmp_path)
     assert stored == [(at(0), 102.0, 2), (at(500), 100.0, 1)]
 
 
+def test_a_small_batch_writes_only_the_live_bars_that_it_changes(spark, ticks, settings, tmp_path):
+    bars, stored = LiveBars(str(tmp_path / "bars")), []
+    for batch in range(9):
+        symbols = ["S0"] if batch else [f"S{number}" for number in range(100)]
+        ticks.deliver(tick(symbol, at(0), float(batch)) for symbol in symbols)
+        run_to_end(bars.follow(ticks.stream(), settings))
+        stored.append(bars.folder.read(spark).count())
+    assert stored == [100, 101, 102, 103, 104, 105, 106, 100, 101]
+    assert rows_of(bars.read(spark), "avg_price", "tick_count") == [(0.0, 1)] * 99 + [(4.0, 9)]
+
+
 def test_a_late_tick_does_not_overwrite_the_board(spark, tmp_path, settings):
     inbox, board = Inbox(spark, tmp_path, schemas.MESSAGE), PriceBoard(str(tmp_path / "board"))
     quotes = decode_messages(inbox.stream(), schemas.QUOTE_PAYLOAD)

@@ -66,7 +66,8 @@ class LiveBars:
     """A table of one-minute bars that shows open bars and accepts ticks however late they are.
 
     Keeping every bar in the stream's state would grow without limit. Instead each batch is summed
-    up on its own and added to the stored totals, rewriting only the hours that it touches.
+    up on its own, and writes only the bars that it changes. Reading adds up a bar's rows, of which
+    there are only a few, because older batches are merged as they pile up.
     """
 
     _KEY = ("epoch_hour", *BAR_KEY)
@@ -86,10 +87,10 @@ class LiveBars:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All bars so far, the open ones included, with their tick counts."""
-        bars = with_window_end(with_mean_price(self.folder.read(spark)))
-        return bars.select(*schemas.COUNTED_BAR.names)
+        totals = add_totals(self.folder.read(spark), BAR_KEY)
+        return with_window_end(with_mean_price(totals)).select(*schemas.COUNTED_BAR.names)
 
     def _absorb(self, ticks: DataFrame, batch_id: int) -> None:
         filed = with_window_start(ticks).withColumn("epoch_hour", period_number("event_time", HOUR))
         combine = partial(add_totals, keys=self._KEY)
-        self.folder.merge(tick_totals(filed, self._KEY), combine, progress=batch_id)
+        self.folder.extend(tick_totals(filed, self._KEY), combine, progress=batch_id)
