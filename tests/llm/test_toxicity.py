@@ -113,7 +113,7 @@ def test_a_learned_stem_covers_forms_that_no_example_holds(spark):
 
 def test_disguised_spellings_weigh_like_the_plain_ones():
     grammar = AbuseGrammar({"idiot": 1.0, "fool": 1.0, "sot": 1.0})
-    words = ["idiot", "1D10T", "idiooooot", "foooool", "f00l"]
+    words = ["idiot", "1D10T", "idiooooot", "iiiiidiot", "foooool", "f00l"]
     assert len({grammar.scan(f"you {word}")[1][0].weight for word in words}) == 1
     assert grammar.scan("you owe 507 for the soot")[1] == []
 

@@ -11,6 +11,8 @@ An insult is listed as a word, or as a stem such as ``idiot-`` that covers its i
 import re
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, reduce
+from itertools import compress, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from tickwright.llm.transducers import Arc, Automaton, Readings, Transducer
@@ -50,6 +52,7 @@ _NEGATED, _REPORTED = 0.05, 0.1
 _MIN_STEM_LETTERS, _MAX_ENDING_LETTERS = 4, 4
 _DIGITS_AS_LETTERS = str.maketrans("013457", "oieast")
 _STRETCHED = re.compile(r"(.)\1{2,}+")
+_beginning = itemgetter(slice(_MIN_STEM_LETTERS))
 _WORDS_REMEMBERED = 2**17
 
 
@@ -72,6 +75,11 @@ def _undisguised(word: str) -> list[str]:
     return [_STRETCHED.sub(run, letters) for run in (r"\1", r"\1\1")]
 
 
+def _outline(word: str) -> str:
+    """What all spellings of a word share: digits read as letters, and each run of a letter once."""
+    return "".join(letter for letter, _ in groupby(word.translate(_DIGITS_AS_LETTERS)))
+
+
 def _insult(intensified: bool, symbol: str) -> Iterator[Arc]:
     """An insult counts fully after an intensifier or another insult, and a little less alone."""
     yield symbol, 1.0, symbol in (INTENSIFIER, INSULT)
@@ -140,6 +148,9 @@ class AbuseGrammar:
         self._insults = insults
         self._symbols = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
         self._symbols |= {"“": REPORT, "”": CONTRAST}
+        outlines = map(_outline, map(_beginning, [*insults, *WORDS[HARM].split()]))
+        known = {outline[: size + 1] for outline in outlines for size in range(len(outline))}
+        self._may_harm = lru_cache(_WORDS_REMEMBERED)(lambda start: _outline(start) in known)
         self._harm_of = lru_cache(_WORDS_REMEMBERED)(self._look_up)
 
     def scan(self, text: str) -> tuple[int, list[Match]]:
@@ -147,8 +158,11 @@ class AbuseGrammar:
         length, matches = 0, []
         for tokens in map(tokens_of, text.split("\n")):
             length += len(tokens)
-            for clause in _clauses(tokens) if any(map(self._harm_of, tokens)) else ():
-                if any(map(self._harm_of, clause)):
+            # There are far fewer beginnings than words, and most of them rule out any harm.
+            suspects = compress(tokens, map(self._may_harm, map(_beginning, tokens)))
+            harmful = set(filter(self._harm_of, suspects))
+            for clause in _clauses(tokens) if harmful else ():
+                if not harmful.isdisjoint(clause):
                     weight = self._automaton.best_weight(map(self._readings, clause))
                     matches.append(Match(weight, " ".join(clause)))
         return length, matches
