@@ -1,6 +1,7 @@
-"""SimHash windows, the Hamming index, and the leaks that they find."""
+"""SimHash windows, the Hamming index, and the search for leaks."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tests.llm.corpus import (
     documents,
     edited,
     prose,
+    shingles_of,
     stored,
     table,
     with_clashing_columns,
@@ -99,6 +101,29 @@ def test_lightly_edited_copies_are_found_and_scrambled_or_partial_ones_are_not(s
     assert not any(found[100:])
 
 
+def test_copies_near_the_threshold_are_judged_as_by_trying_every_window(spark):
+    def similarity(item: list[str], text: list[str]) -> float:
+        wanted = Counter(shingles_of(item))
+        windows = (Counter(shingles_of(text[at : at + len(item)])) for at in range(len(text)))
+        return round(max((wanted & held).total() for held in windows) / wanted.total(), 12)
+
+    # The items and their damaged copies are made up for the test.
+    rng, texts = random.Random(21), []
+    items = [prose(rng, rng.randrange(15, 90)) * rng.choice([1, 1, 2]) for _ in range(300)]
+    for item in items:
+        lost = (len(item) - 4) // 5 + rng.choice([-1, 0, 0, 1])
+        replaced = item[:5] + prose(rng, lost - 4) + item[max(lost + 1, 5) :]
+        copy = rng.choice([item[:-lost], item[lost:], replaced])
+        texts.append(prose(rng, rng.choice([0, 30])) + copy + prose(rng, rng.choice([0, 30])))
+    best = list(map(similarity, items, texts))
+    assert sum(0.8 <= share <= 0.85 for share in best) > 150 and min(best) < 0.8
+    found = leaks(spark, map(" ".join, texts), map(" ".join, items))
+    assert sum(map(len, found)) == sum(share >= 0.8 for share in best)
+    assert [[(leak["item_id"], leak["similarity"]) for leak in some] for some in found] == [
+        [(number, share)] if share >= 0.8 else [] for number, share in enumerate(best)
+    ]
+
+
 def test_wording_that_all_items_share_proves_little(spark):
     rng = random.Random(9)
     template = prose(rng, 55)

@@ -1,13 +1,13 @@
 """Finding benchmark items, copied or lightly edited, anywhere inside training documents.
 
-Every window of a document that is as long as some item gets a SimHash of its word pairs. A
-multi-index finds all windows within a Hamming radius of an item's fingerprint, and each of those is
-verified on weighted shingles. The benchmark goes to the documents, which are never shuffled.
+A window that is similar enough to an item must hold one of that item's rarest shingles. Those are
+looked up at every word, and all item-sized windows around a hit are verified on weighted shingles,
+so none is missed. The benchmark goes to the documents, which are never shuffled.
 """
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tickwright.llm.arrays import small_slices, texts_of
+from tickwright.llm.arrays import run_bounds, small_slices, texts_of
 from tickwright.llm.columns import derive, free_name, or_empty, record
 from tickwright.llm.shingle_counts import count_shingles
-from tickwright.llm.simhash import HammingIndex, growing_windows, simhash
-from tickwright.llm.words import shingles, split_words, word_spans
+from tickwright.llm.words import Words, shingles, split_words, word_spans
 from tickwright.sources.scratch import Workbench
 
 _LEAKS = pa.list_(
@@ -28,31 +27,23 @@ _LEAKS = pa.list_(
         {"similarity": pa.float64(), "item_id": pa.int64(), "start": pa.int64(), "end": pa.int64()}
     )
 )
-# Made-up words around each text, so that windows can overhang it and find an item cut short there.
-_MARGIN = np.arange(1, 13, dtype=np.uint64)
-_WINDOWS_IN_CACHE, _WINDOWS_PER_SEARCH = 2**14, 2**17
 # What an item takes in the index, in characters of text that would take as much.
 _ITEM_CHARS = 200
 
 
 @dataclass(frozen=True)
 class Decontamination:
-    """What counts as a leak, and how candidates are found.
-
-    ``radius`` is in bits of 64; one changed word in 37 moves a fingerprint by about 7. An item
-    above ``window_words`` is fingerprinted in pieces of that size, each of which proposes the
-    item-sized window around it. A benchmark above ``block_chars`` is searched block by block.
-    """
+    """What counts as a leak. A benchmark above ``block_chars`` is searched block by block."""
 
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 11
-    window_words: int = 64
     block_chars: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not 2 <= self.shingle_words <= self.window_words:
-            raise ValueError("need 2 <= shingle_words <= window_words")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("need 0 < threshold <= 1")
+        if self.shingle_words < 2:
+            raise ValueError("need 2 <= shingle_words")
 
 
 def find_leaks(
@@ -128,8 +119,37 @@ def _search(
     return leaks("text")
 
 
+class _ShingleIndex:
+    """Finds where texts hold the shingles of ``width`` words under which each item is filed."""
+
+    def __init__(self, filed: dict[int, list[int]], width: int) -> None:
+        keys = np.array([key for own in filed.values() for key in own], np.uint64)
+        items = np.array([item for item, own in filed.items() for _ in own], np.int32)
+        order = np.argsort(keys)
+        self._width, self._items, self._bounds = width, items[order], run_bounds(keys[order])
+        self._keys = keys[order][self._bounds[:-1]]
+        # The leading bits of a shingle rule out nearly all that are not filed, without a search.
+        bits = len(self._keys).bit_length() + 5
+        self._marks, self._shift = np.zeros(2**bits, bool), 64 - bits
+        self._marks[self._keys >> self._shift] = True
+
+    def hits(self, words: Words) -> dict[tuple[int, int], list[int]]:
+        """For each text and item, the words at which one of its shingles begins, in order."""
+        found = defaultdict(list)
+        hashes = shingles(words.hashes, self._width)
+        firsts = np.flatnonzero(self._marks[hashes >> self._shift])
+        slots = np.searchsorted(self._keys, hashes[firsts], "right") - 1
+        texts = np.searchsorted(words.bounds, firsts, "right") - 1
+        inside = firsts + self._width <= words.bounds[texts + 1]
+        hits = np.column_stack([texts, firsts - words.bounds[texts], slots])
+        for text, first, slot in hits[inside & (self._keys[slots] == hashes[firsts])].tolist():
+            for item in self._items[self._bounds[slot] : self._bounds[slot + 1]].tolist():
+                found[text, item].append(first)
+        return found
+
+
 class _LeakFinder:
-    """One block of the benchmark, with an index for each size of window."""
+    """One block of the benchmark, indexed by its shingles."""
 
     def __init__(
         self, items: pa.Table, common: pa.Table, n_items: int, settings: Decontamination
@@ -139,67 +159,66 @@ class _LeakFinder:
         self._words = split_words(texts_of(items["text"])).per_text()
         shared = common["shingle"].to_numpy().view(np.uint64).tolist()
         self._holders = dict(zip(shared, common["items"].to_pylist(), strict=True))
-
-        self._pieces, fingerprints = defaultdict(list), defaultdict(list)
-        for item, words in enumerate(self._words):
-            if len(words) >= settings.shingle_words:
-                size = min(len(words), settings.window_words)
-                offsets = [*range(0, len(words) - size, size), len(words) - size]
-                self._pieces[size] += [(item, offset) for offset in offsets]
-                fingerprints[size] += [simhash(_features(words[at : at + size])) for at in offsets]
-        self._indexes = {
-            size: HammingIndex(np.array(found), settings.radius)
-            for size, found in fingerprints.items()
-        }
+        self._rarest = self._index(self._rarest_shingles, settings.shingle_words)
 
     def leaks(self, texts: list[str]) -> list[list[dict]]:
         """The leaks of each text."""
-        words = split_words(texts).per_text()
-        best = [{} for _ in texts]
-        for text, item, start in sorted(set(self._candidates(words))):
-            window = range(max(start, 0), min(start + len(self._words[item]), len(words[text])))
-            similarity = self._similarity(item, words[text][window])
-            if similarity >= self._settings.threshold and similarity > best[text].get(item, [0])[0]:
+        words = split_words(texts)
+        own_words, best = words.per_text(), [{} for _ in texts]
+        for (text, item), hits in self._rarest.hits(words).items():
+            window = self._best_window(item, own_words[text], hits)
+            similarity = self._similarity(item, own_words[text][window])
+            if similarity >= self._settings.threshold:
                 best[text][item] = similarity, window
         return [self._described(text, found) for text, found in zip(texts, best, strict=True)]
 
-    def _candidates(self, words: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
-        """Each text, item and first word at which a window lies within the radius of that item."""
-        joined = np.concatenate([_MARGIN, *(part for text in words for part in (text, _MARGIN))])
-        margins = np.cumsum([0, *(len(text) + len(_MARGIN) for text in words)])
-        for start in range(0, len(joined), _WINDOWS_PER_SEARCH):
-            for first, size, piece in self._close_windows(joined, start):
-                item, offset = self._pieces[size][piece]
-                text = int(np.searchsorted(margins, first, "right")) - 1
-                if text < len(words) and first + size <= margins[text + 1] + len(_MARGIN):
-                    yield text, item, int(first - margins[text]) - len(_MARGIN) - offset
-
-    def _close_windows(self, words: np.ndarray, begin: int) -> Iterator[tuple[int, int, int]]:
-        """The first word, the size and the indexed piece of close windows from ``begin`` on."""
-        largest, suspects = max(self._indexes, default=0), defaultdict(list)
-        for start in range(begin, min(begin + _WINDOWS_PER_SEARCH, len(words)), _WINDOWS_IN_CACHE):
-            features = _features(words[start : start + _WINDOWS_IN_CACHE + largest])
-            for size, fingerprints in enumerate(growing_windows(features, largest - 1), start=2):
-                if size in self._indexes:
-                    found = self._indexes[size].suspects(fingerprints)
-                    suspects[size].append((start + found, fingerprints[found]))
-        for size, parts in suspects.items():
-            firsts, fingerprints = map(np.concatenate, zip(*parts, strict=True))
-            for window, piece in self._indexes[size].within_radius(fingerprints):
-                yield firsts[window], size, piece
+    def _index(self, keys_of: Callable[[np.ndarray], list[int]], width: int) -> _ShingleIndex:
+        filed = {item: keys_of(own) for item, own in enumerate(self._words) if len(own) >= width}
+        return _ShingleIndex(filed, width)
+
+    def _rarest_shingles(self, words: np.ndarray) -> list[int]:
+        """So many of an item's rarest shingles that all others together miss the threshold."""
+        wanted, rarest = Counter(self._shingles(words)), []
+        rest = whole = self._total(wanted)
+        for shingle in sorted(wanted, key=lambda shingle: self._holders.get(shingle, 1)):
+            if _share(rest, whole) < self._settings.threshold:
+                break
+            rarest.append(shingle)
+            rest -= wanted[shingle] * self._weight(shingle)
+        return rarest
+
+    def _best_window(self, item: int, words: np.ndarray, hits: list[int]) -> range:
+        """The first of the item-sized windows around the hits that hold most of its weight."""
+        width, lacking = self._settings.shingle_words, Counter(self._shingles(self._words[item]))
+        size, most, last = lacking.total(), 0, 0
+        for near in _clusters(hits, 2 * size):
+            start, room, held = max(near[0] - size + 1, 0), dict(lacking), 0
+            passing = self._shingles(words[start : near[-1] + size + width - 1])
+            for at, entering in enumerate(passing):
+                if at >= size and (leaving := passing[at - size]) in room:
+                    room[leaving] += 1
+                    held -= self._weight(leaving) if room[leaving] > 0 else 0
+                if entering in room:
+                    held += self._weight(entering) if room[entering] > 0 else 0
+                    room[entering] -= 1
+                if held > most:
+                    most, last = held, start + at
+        return range(max(last - size + 1, 0), last + width)
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
-        wanted, held = (
-            Counter(shingles(words, self._settings.shingle_words).tolist())
-            for words in (self._words[item], window)
-        )
-        return round(self._weight(wanted & held) / self._weight(wanted), 12)
-
-    def _weight(self, counts: Counter) -> float:
-        return math.fsum(
-            count * (1 + math.log((1 + self._n_items) / (1 + self._holders.get(shingle, 1))))
-            for shingle, count in counts.items()
-        )
+        wanted, held = (Counter(self._shingles(words)) for words in (self._words[item], window))
+        return _share(self._total(wanted & held), self._total(wanted))
+
+    def _shingles(self, words: np.ndarray) -> list[int]:
+        return shingles(words, self._settings.shingle_words).tolist()
+
+    def _total(self, counts: Counter) -> int:
+        return sum(count * self._weight(shingle) for shingle, count in counts.items())
+
+    def _weight(self, shingle: int) -> int:
+        """A shingle's weight as a whole number, so that running sums stay exact."""
+        rarity = math.log((1 + self._n_items) / (1 + self._holders.get(shingle, 1)))
+        return int((1 + rarity) * 2**52)
 
     def _described(self, text: str, found: dict[int, tuple[float, range]]) -> list[dict]:
         spans = word_spans(text) if found else None
@@ -214,6 +233,10 @@ class _LeakFinder:
         ]
 
 
-def _features(words: np.ndarray) -> np.ndarray:
-    """Word pairs: an edit changes only two of them, yet unrelated texts share hardly any."""
-    return shingles(words, 2)
+def _share(part: int, whole: int) -> float:
+    return round(part / whole, 12)
+
+
+def _clusters(positions: list[int], step: int) -> list[np.ndarray]:
+    """Ascending positions, parted wherever one lies more than ``step`` beyond the last."""
+    return np.split(positions, np.flatnonzero(np.diff(positions) > step) + 1)
