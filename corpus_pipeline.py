@@ -47,7 +47,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item; an empty benchmark drops none."""
+    """Drop the documents that hold an item or a passage of one; an empty benchmark drops none."""
     judged = find_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
     return judged.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
 

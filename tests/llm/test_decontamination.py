@@ -132,6 +132,22 @@ def test_wording_that_all_items_share_proves_little(spark):
     assert other_question == [] and [leak["item_id"] for leak in copy] == [3]
 
 
+def test_thirteen_words_from_anywhere_in_an_item_contaminate_but_its_template_does_not(spark):
+    # The items and the texts that quote them are made up for the test.
+    rng = random.Random(22)
+    template, story = prose(rng, 20), prose(rng, 60)
+    items = [template + (story if n < 2 else []) + prose(rng, 30) for n in range(20)]
+    quotes = [" ".join(story[at : at + 13]) for at in range(48)] + [" ".join(story[7:45])]
+    innocent = [story[:12], story[12:24], template + items[5][20:21]]
+    texts = [*(f"Before {quote}, after." for quote in quotes), *map(" ".join, innocent)]
+    benchmark = table(spark, enumerate(map(" ".join, items)), "item_id long, text string")
+    rows = dicts(find_leaks(documents(spark, texts), benchmark), "doc_id")
+    assert [row["contaminated"] for row in rows] == [True] * len(quotes) + [False] * len(innocent)
+    for row, quote in zip(rows[: len(quotes)], quotes, strict=True):
+        spans = {one["item_id"]: row["text"][one["start"] : one["end"]] for one in row["passages"]}
+        assert spans == {0: quote, 1: quote} and row["leaks"] == []
+
+
 def test_odd_tables(spark):
     item = "which of these five words leaked"
     items = [(None, item), (None, item), (2, None), (3, ""), (4, "too short")]

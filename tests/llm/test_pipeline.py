@@ -58,6 +58,18 @@ def test_the_whole_run_packs_the_survivors(spark, planted):
     assert all(len(piece["token_ids"]) == 4 * piece["doc_tokens"] for piece in pieces)
 
 
+def test_what_line_dedup_leaves_of_an_item_is_not_packed(spark, tmp_path):
+    # The item and the documents are made up for the test.
+    rng = random.Random(23)
+    item = "\n".join(" ".join(sentence(rng, length)) + "." for length in (20, 25, 6))
+    first, second, third, fourth, clean = (" ".join(sentence(rng, 80)) + "." for _ in range(5))
+    texts = [f"{first} {item} {second}", f"{third} {item} {fourth}", clean]
+    rows = [(doc_id, text, None, "web", len(text)) for doc_id, text in enumerate(texts)]
+    pq.write_table(table(spark, rows, DOCUMENTS).toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
+    assert {piece["doc_id"] for piece in dicts(corpus_pipeline.run(spark, str(tmp_path)))} == {2}
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_rows_in_gives_no_rows_out(spark, planted, stage):
     assert dicts(stage(spark, table(spark, [], DOCUMENTS), planted)) == []

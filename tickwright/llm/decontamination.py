@@ -2,13 +2,15 @@
 
 A window that is similar enough to an item must hold one of that item's rarest shingles. Those are
 looked up at every word, and all item-sized windows around a hit are verified on weighted shingles,
-so none is missed. The benchmark goes to the documents, which are never shuffled.
+so none is missed. Passages copied from an item are looked up in the same way, by their runs of
+words. The benchmark goes to the documents, which are never shuffled.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,21 +31,28 @@ _LEAKS = pa.list_(
 )
 # What an item takes in the index, in characters of text that would take as much.
 _ITEM_CHARS = 200
+# Up to this many items may ask about one passage, even if they make up the whole benchmark.
+_FEW_ITEMS = 10
 
 
 @dataclass(frozen=True)
 class Decontamination:
-    """What counts as a leak. A benchmark above ``block_chars`` is searched block by block."""
+    """What counts as a leak.
+
+    That is a window with ``threshold`` of an item's shingle weight, or ``passage_words`` of its
+    words in a row. A benchmark above ``block_chars`` is searched block by block.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    passage_words: int = 13
     block_chars: int = 4_000_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
             raise ValueError("need 0 < threshold <= 1")
-        if self.shingle_words < 2:
-            raise ValueError("need 2 <= shingle_words")
+        if not 2 <= self.shingle_words <= self.passage_words:
+            raise ValueError("need 2 <= shingle_words <= passage_words")
 
 
 def find_leaks(
@@ -56,6 +65,10 @@ def find_leaks(
     the window holds. A shingle in ``n`` of ``N`` items weighs ``1 + ln((1 + N) / (1 + n))``, so
     wording that many items share proves little. Words ignore case and punctuation.
 
+    ``passages`` is added too. In the same form it gives the longest passage copied word for word
+    from each other item, which contaminates a document however little of the item it is. Only the
+    benchmark's template, the wording of most items and of more than ten, makes no passage.
+
     Items too short for one shingle, null ones included, match nothing, and repeated items count
     once. Documents are judged one by one, and need no id. A text of any length is searched whole,
     the first of equally good windows is given, and a null or empty text has no leak. An empty table
@@ -81,11 +94,16 @@ def find_leaks(
         for block in range(1, blocks):
             keep = bench.deliver if block == blocks - 1 else bench.store
             rows = keep(searched(rows, block), "searched")
-    return derive(searched(rows, 0), F.col(found), _verdict).drop(found)
+    return derive(searched(rows, 0), F.col(found), partial(_verdict, settings)).drop(found)
 
 
-def _verdict(leaks: Column) -> Column:
-    return record(contaminated=F.size(leaks) > 0, leaks=F.sort_array(leaks, asc=False))
+def _verdict(settings: Decontamination, found: Column) -> Column:
+    ranked = F.sort_array(found, asc=False)
+    return record(
+        contaminated=F.size(found) > 0,
+        leaks=F.filter(ranked, lambda one: one["similarity"] >= settings.threshold),
+        passages=F.filter(ranked, lambda one: one["similarity"] < settings.threshold),
+    )
 
 
 def _common_shingles(items: DataFrame, width: int) -> DataFrame:
@@ -160,9 +178,10 @@ class _LeakFinder:
         shared = common["shingle"].to_numpy().view(np.uint64).tolist()
         self._holders = dict(zip(shared, common["items"].to_pylist(), strict=True))
         self._rarest = self._index(self._rarest_shingles, settings.shingle_words)
+        self._passages = self._index(self._passage_shingles, settings.passage_words)
 
     def leaks(self, texts: list[str]) -> list[list[dict]]:
-        """The leaks of each text."""
+        """For each text, its best window of each item, or failing that its longest passage."""
         words = split_words(texts)
         own_words, best = words.per_text(), [{} for _ in texts]
         for (text, item), hits in self._rarest.hits(words).items():
@@ -170,6 +189,10 @@ class _LeakFinder:
             similarity = self._similarity(item, own_words[text][window])
             if similarity >= self._settings.threshold:
                 best[text][item] = similarity, window
+        for (text, item), hits in self._passages.hits(words).items():
+            if item not in best[text]:
+                window = self._longest_passage(item, hits)
+                best[text][item] = self._similarity(item, own_words[text][window]), window
         return [self._described(text, found) for text, found in zip(texts, best, strict=True)]
 
     def _index(self, keys_of: Callable[[np.ndarray], list[int]], width: int) -> _ShingleIndex:
@@ -187,6 +210,20 @@ class _LeakFinder:
             rest -= wanted[shingle] * self._weight(shingle)
         return rarest
 
+    def _passage_shingles(self, words: np.ndarray) -> list[int]:
+        """Each of an item's runs of ``passage_words`` words, unless it is mostly template."""
+        most = max(self._n_items / 2, _FEW_ITEMS)
+        template = [self._holders.get(shingle, 1) > most for shingle in self._shingles(words)]
+        size = self._settings.passage_words - self._settings.shingle_words + 1
+        own = 2 * np.convolve(template, np.ones(size), "valid") <= size
+        return np.unique(shingles(words, self._settings.passage_words)[own]).tolist()
+
+    def _longest_passage(self, item: int, hits: list[int]) -> range:
+        """The first of the longest unbroken runs of hits, as far as the item is long."""
+        run = max(_clusters(hits, 1), key=len)
+        length = min(len(run) + self._settings.passage_words - 1, len(self._words[item]))
+        return range(run[0], run[0] + length)
+
     def _best_window(self, item: int, words: np.ndarray, hits: list[int]) -> range:
         """The first of the item-sized windows around the hits that hold most of its weight."""
         width, lacking = self._settings.shingle_words, Counter(self._shingles(self._words[item]))

@@ -77,13 +77,14 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, whether it holds a benchmark item, and where the closest one stands."""
+    """For each document, whether it holds a benchmark item or a passage of one, and where."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    best = F.get("leaks", 0)
+    found = F.concat("leaks", "passages")
+    best = F.get(found, 0)
     return find_leaks(documents, read_corpus(spark, data_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
-        F.size("leaks").cast("long").alias("n_items"),
+        F.size(found).cast("long").alias("n_items"),
         F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
         best["item_id"].alias("item_id"),
         best["start"].alias("span_start"),
