@@ -123,6 +123,27 @@ def test_copies_of_a_page_are_not_taken_for_its_template(spark):
     assert updated["text"] == f"{story[0]}\nUpdated."
 
 
+@pytest.mark.parametrize("stretches", [1, 12])
+def test_no_run_of_copies_or_empty_pages_keeps_a_page_from_its_neighbour(spark, stretches):
+    story, rows, expected = "The long first paragraph of the story.", [], []
+
+    def add(url: str, title: str, paragraphs: list[str]) -> None:
+        source = unlabelled_page("news", title, paragraphs) if paragraphs else None
+        rows.append((len(rows), url, source))
+        expected.append("\n".join(paragraphs))
+
+    for n in range(60):
+        add(f"http://copies.test/5?visit={n}", "Story", [story])
+        add(f"http://empty.test/5/{n}", "", [])
+        add(f"http://earlier.test/5/{n}", "Story", [story, f"Update {n}."])
+        add(f"http://later.test/5/{n}", "Story", [story, f"Update {n}."])
+    add("http://empty.test/1", "Story", [story])
+    for place in ("copies.test/9", "empty.test/9", "earlier.test/1", "later.test/9"):
+        add(f"http://{place}", "Other", ["Another story."])
+    extracted = dicts(extract_main_text(table(spark, rows, PAGES), stretches), "page_id")
+    assert [row["text"] for row in extracted] == expected
+
+
 def test_the_query_gives_each_article_whole_with_one_shuffle(spark, corpus):
     def article(source: str) -> str:
         blocks = re.split("</?(?:h1|p|br|b)>", re.search("(?s)<article>(.*)</article>", source)[1])

@@ -5,63 +5,67 @@ each other, and the longest common subsequence of two such pages' lines is that
 
 Adverts and comments differ from page to page and still are no content. They go if the template
 fences them off from the article, or if the markup labels them.
+
+Pages are compared as sketches, which hold hashes in place of lines, and one sketch stands for all
+copies of a page. The lines themselves move only once, to meet the list of those that stay.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain, compress, islice
+from hashlib import blake2b
+from itertools import chain, compress, groupby, islice
+from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickwright.llm.arrays import small_batches, texts_of
+from tickwright.llm.columns import let
 from tickwright.llm.html_lines import FURNITURE, PROSE, read_page
 from tickwright.llm.urls import host_of, path_of
+from tickwright.sources.scratch import Workbench
 
-# How many pages to either side, in the order of their URLs, may serve as a page's neighbour.
+# How many different pages to either side, in the order of their URLs, are tried first.
 _REACH = 3
 _ROWS_AT_ONCE = 256
 
-_IDENTITY = {"page_id": pa.int64(), "url": pa.string()}
-_PARSED = pa.schema(
-    {
-        **_IDENTITY,
-        "host": pa.string(),
-        "key": pa.string(),
-        "title": pa.string(),
-        "lines": pa.string(),
-        "labels": pa.binary(),
-        "closeness": pa.binary(),
-        "stretch": pa.int32(),
-        "home": pa.bool_(),
-    }
-)
-_EXTRACTED = pa.schema(
-    {
-        **_IDENTITY,
-        "text": pa.string(),
-        "n_chars": pa.int64(),
-        "neighbour_id": pa.int64(),
-        "n_shared_lines": pa.int64(),
-        "n_other_lines": pa.int64(),
-    }
-)
+_SKETCH = {
+    "key": pa.string(),
+    "host": pa.string(),
+    "digest": pa.binary(),
+    "page_id": pa.int64(),
+    "title": pa.int64(),
+    "longest": pa.int64(),
+    "lines": pa.binary(),
+    "lengths": pa.binary(),
+    "labels": pa.binary(),
+    "closeness": pa.binary(),
+}
+_PLACED = {**_SKETCH, "stretch": pa.int32()}
+_SWEPT = {**_PLACED, "lonely": pa.bool_(), "direction": pa.int32()}
+_VERDICT = {
+    "kept": pa.list_(pa.int32()),
+    "neighbour_id": pa.int64(),
+    "n_shared_lines": pa.int64(),
+    "n_other_lines": pa.int64(),
+}
 
 
 def extract_main_text(pages: DataFrame, stretches: int | None = None) -> DataFrame:
     """The ``page_id``, ``url``, main ``text`` and its ``n_chars`` for every row with ``html``.
 
     A page's neighbour, ``neighbour_id``, is the nearby page of its host with the longest common
-    start of path. Empty pages and copies of the page itself are passed over. ``n_shared_lines``
-    were deleted as shared with it, and ``n_other_lines`` as fenced off or labelled. Paragraphs
-    of a declared ``<article>`` always stay, since two articles may well quote the same passage.
+    start of path. Empty pages and copies of the page itself are passed over, however many they
+    are, and equal pages of a host get the same text. ``n_shared_lines`` were deleted as shared
+    with the neighbour, and ``n_other_lines`` as fenced off or labelled. Paragraphs of a declared
+    ``<article>`` always stay, since two articles may well quote the same passage.
 
     A page without a neighbour or a host is judged by its markup alone. Null HTML gives
     an empty text. Repeated rows each get a result, and other columns are ignored. A page of any
@@ -73,16 +77,24 @@ def extract_main_text(pages: DataFrame, stretches: int | None = None) -> DataFra
     spark = pages.sparkSession
     stretches = stretches or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.concat_ws("\0", host_of("url"), path_of("url"), F.col("page_id").cast("string"))
-    keyed = pages.select(
-        F.col("page_id").cast("long"), "url", host_of("url").alias("host"), key.alias("key"), "html"
-    )
-    seams = spark.sparkContext.broadcast(_seams(keyed.select("key"), stretches))
-    return (
-        keyed.mapInArrow(partial(_parse, seams), from_arrow_schema(_PARSED))
-        .repartitionById(stretches, "stretch")
-        .sortWithinPartitions("key", "url", F.xxhash64("title", "lines", "labels"))
-        .mapInArrow(_extract, from_arrow_schema(_EXTRACTED))
-    )
+    row = F.unhex(F.sha2(F.concat_ws("\0", key, "html"), 256)).substr(1, 16).alias("row")
+    keyed = pages.select(row, F.col("page_id").cast("long"), "url", key.alias("key"), "html")
+    with Workbench(spark) as bench:
+        sources = keyed.withColumn("host", host_of("url"))
+        sketches = bench.store(_parsed(sources, _sketch, _SKETCH), "sketches")
+        distinct = (
+            sketches.where(F.length("lines") > 0)
+            .groupBy("digest")
+            .agg(F.min(F.struct(*_SKETCH)).alias("first"))
+            .select("first.*")
+        )
+        paired = bench.store(_paired(bench.store(distinct, "distinct"), stretches), "paired")
+        verdicts = paired.where(~F.col("lonely")).select("digest", *_VERDICT)
+        if not paired.where("lonely").isEmpty():
+            verdicts = verdicts.unionByName(_searched_further(paired, stretches))
+        verdict = F.struct(*_VERDICT).alias("verdict")
+        by_row = sketches.join(verdicts, "digest").select("row", verdict)
+        return _main_texts(keyed.drop("key"), bench.deliver(by_row, "verdicts"))
 
 
 def common_subsequence(ours: Sequence[str], theirs: Sequence[str]) -> list[int]:
@@ -113,6 +125,70 @@ def _lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     return row
 
 
+def _parsed(pages: DataFrame, read: Callable[[dict, str], dict], fields: dict) -> DataFrame:
+    """Each page's ``row``, with the ``fields`` that ``read`` makes of its columns and its HTML."""
+    schema = pa.schema({"row": pa.binary(), **fields})
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "html"):
+            rows = map(read, batch.drop_columns("html").to_pylist(), texts_of(batch["html"]))
+            yield pa.RecordBatch.from_pylist(list(rows), schema)
+
+    return pages.mapInArrow(parse, from_arrow_schema(schema))
+
+
+def _streamed(sketches: DataFrame, step: Callable[..., Iterator[dict]], fields: dict) -> DataFrame:
+    """The ``fields`` of the rows that ``step`` makes of each partition's sketches, in order."""
+    schema = pa.schema(fields)
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (page for batch in small_batches(batches, "lines") for page in batch.to_pylist())
+        results = step(pages)
+        while rows := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return sketches.mapInArrow(stream, from_arrow_schema(schema))
+
+
+def _sketch(row: dict, source: str) -> dict:
+    """A page in hashes. ``longest`` is its longest line of content, if it has any."""
+    page = read_page(source)
+    content = compress(page.lines, (label != FURNITURE for label in page.labels))
+    return row | {
+        "digest": blake2b(repr((row["host"], *page)).encode(), digest_size=16).digest(),
+        "title": _hash(page.title),
+        "longest": _hash(max(content, key=lambda line: (len(line), line), default="")),
+        "lines": np.array(list(map(_hash, page.lines)), np.int64).tobytes(),
+        "lengths": np.array(list(map(len, page.lines)), np.int32).tobytes(),
+        "labels": page.labels,
+        "closeness": page.closeness,
+    }
+
+
+def _hash(text: str) -> int | None:
+    digest = blake2b(text.encode(), digest_size=8).digest()
+    return int.from_bytes(digest, signed=True) if text else None
+
+
+def _lines_of(page: dict) -> list[int]:
+    return np.frombuffer(page.get("lines", b""), np.int64).tolist()
+
+
+def _content_of(page: dict) -> dict[int, int]:
+    """The length of each line that is not labelled as furniture."""
+    lengths = np.frombuffer(page["lengths"], np.int32).tolist()
+    lines = zip(_lines_of(page), lengths, page["labels"], strict=True)
+    return {line: length for line, length, label in lines if label != FURNITURE}
+
+
+def _paired(distinct: DataFrame, stretches: int) -> DataFrame:
+    """Each sketch with its verdict, and as ``lonely`` if only copies of it are within reach."""
+    seams = distinct.sparkSession.sparkContext.broadcast(_seams(distinct.select("key"), stretches))
+    placed = _streamed(distinct, partial(_place, seams), {**_PLACED, "home": pa.bool_()})
+    ordered = placed.repartitionById(stretches, "stretch").sortWithinPartitions("key", "digest")
+    return _streamed(ordered, _pair, {**_PLACED, **_VERDICT, "lonely": pa.bool_()})
+
+
 def _seams(keys: DataFrame, stretches: int) -> list[list[str]]:
     """Where each stretch meets the next: a few consecutive keys, with the cut in their middle."""
     position = F.monotonically_increasing_id() % 2**33
@@ -127,28 +203,21 @@ def _seams(keys: DataFrame, stretches: int) -> list[list[str]]:
     return sorted(row.seam for row in openings.collect() if len(row.seam) == 2 * _REACH)
 
 
-def _parse(seams: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each page's lines to its own stretch, and from a seam also to the stretch beyond it."""
+def _place(seams: Broadcast, pages: Iterator[dict]) -> Iterator[dict]:
+    """Send each page to its own stretch, and from a seam also to the stretch beyond it."""
     firsts, cuts, lasts = ([seam[at] for seam in seams.value] for at in (0, _REACH, -1))
-    for batch in small_batches(batches, "html"):
-        rows, sources = [], texts_of(batch["html"])
-        for row, source in zip(batch.drop_columns("html").to_pylist(), sources, strict=True):
-            page, key = read_page(source), row["key"]
-            row.update(page._asdict(), lines="\n".join(page.lines))
-            for stretch in range(bisect_left(lasts, key), bisect_right(firsts, key) + 1):
-                rows.append(row | {"stretch": stretch, "home": stretch == bisect_right(cuts, key)})
-        yield pa.RecordBatch.from_pylist(rows, _PARSED)
+    for page in pages:
+        key = page["key"]
+        for stretch in range(bisect_left(lasts, key), bisect_right(firsts, key) + 1):
+            yield page | {"stretch": stretch, "home": stretch == bisect_right(cuts, key)}
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (
-        page | {"lines": page["lines"].split("\n") if page["lines"] else []}
-        for batch in small_batches(batches, "lines")
-        for page in batch.to_pylist()
-    )
-    results = (_main_text(page, nearby) for page, nearby in _with_nearby(pages) if page["home"])
-    while rows := list(islice(results, _ROWS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(rows, _EXTRACTED)
+def _pair(pages: Iterator[dict]) -> Iterator[dict]:
+    for page, nearby in _with_nearby(pages):
+        if page["home"]:
+            neighbour = _neighbour(page, nearby)
+            lonely = not neighbour and len(nearby) >= _REACH and page["longest"] is not None
+            yield page | _verdict(page, neighbour) | {"lonely": lonely}
 
 
 def _with_nearby(pages: Iterator[dict]) -> Iterator[tuple[dict, list[dict]]]:
@@ -160,26 +229,102 @@ def _with_nearby(pages: Iterator[dict]) -> Iterator[tuple[dict, list[dict]]]:
         page, *others = (window[at] for at in outwards)
         if page:
             nearby = [other for other in others if other and other["host"] == page["host"] != ""]
-            nearby.sort(key=lambda other: -len(commonprefix([page["key"], other["key"]])))
             yield page, nearby
 
 
-def _main_text(page: dict, nearby: list[dict]) -> dict:
-    lines, labels = page["lines"], page["labels"]
-    neighbour = _neighbour(page, [other for other in nearby if other["lines"]])
-    aligned = common_subsequence(lines, neighbour.get("lines", []))
+def _searched_further(paired: DataFrame, stretches: int) -> DataFrame:
+    """The verdicts of the lonely pages, from the first page on either side that is no copy.
+
+    Their hosts are swept in both directions. Each stretch first hands its few candidates on to the
+    stretches that follow, so the search covers the whole host and no task has to read all of it.
+    """
+
+    def swept(pages: DataFrame, step: Callable[..., Iterator[dict]], fields: dict) -> DataFrame:
+        order = F.struct("key", "digest")
+        ordered = pages.repartitionById(stretches, "stretch").sortWithinPartitions(
+            "direction", "host", F.when(F.col("direction") > 0, order), order.desc()
+        )
+        return _streamed(ordered, step, fields)
+
+    lonely = paired.where("lonely")
+    pages = (
+        paired.join(lonely.select("host").distinct(), "host", "semi")
+        .withColumn("direction", F.explode(F.lit([1, -1])))
+        .select(*_SWEPT)
+    )
+    handed_on = (
+        swept(pages, _last_candidates, _SWEPT)
+        .join(lonely.select("host", F.col("stretch").alias("later")).distinct(), "host")
+        .where((F.col("later") - F.col("stretch")) * F.col("direction") > 0)
+        .withColumns({"stretch": F.col("later"), "lonely": F.lit(False)})
+        .drop("later")
+    )
+    found = (
+        swept(pages.unionByName(handed_on), _first_others, {**_SKETCH, "seeker": pa.binary()})
+        .groupBy("seeker")
+        .agg(F.sort_array(F.collect_list(F.struct(*_SKETCH))).alias("others"))
+        .withColumnRenamed("seeker", "digest")
+    )
+    offered = lonely.select(*_SKETCH).join(found, "digest", "left")
+    return _streamed(offered, _pair_offered, {"digest": pa.binary(), **_VERDICT})
+
+
+def _last_candidates(pages: Iterator[dict]) -> Iterator[dict]:
+    """The candidates that each sweep leaves for the pages beyond its end."""
+    for _, sweep in groupby(pages, itemgetter("direction", "host")):
+        passed = []
+        for page in sweep:
+            passed = _candidates([page, *passed])
+        yield from passed
+
+
+def _first_others(pages: Iterator[dict]) -> Iterator[dict]:
+    """For each lonely ``seeker``, the last page before it in a sweep that is no copy of it."""
+    for _, sweep in groupby(pages, itemgetter("direction", "host")):
+        passed = []
+        for page in sweep:
+            if page["lonely"]:
+                others = (other for other in passed if _neighbour(page, [other]))
+                yield from (other | {"seeker": page["digest"]} for other in islice(others, 1))
+            passed = _candidates([page, *passed])
+
+
+def _candidates(pages: list[dict]) -> list[dict]:
+    """Those of the pages that can be the first in this list that is no copy of some other page.
+
+    Such a page lacks a line that all before it hold, or all but those of one title. Each thus uses
+    up a line, so their number depends on the length of a page and not on that of the list.
+    """
+    # For each title, the lines that all pages without it hold; None until there is such a page.
+    held, candidates = {None: None}, []
+    for page in pages:
+        lines = set(_lines_of(page))
+        fewer = {
+            title: lines if common is None else lines & common
+            for title, common in held.items()
+            if (title is None or title != page["title"]) and (common is None or common - lines)
+        }
+        if fewer:
+            held = {page["title"]: held[None]} | held | fewer
+            candidates.append(page)
+    return candidates
+
+
+def _pair_offered(pages: Iterator[dict]) -> Iterator[dict]:
+    return (page | _verdict(page, _neighbour(page, page["others"] or [])) for page in pages)
+
+
+def _verdict(page: dict, neighbour: dict) -> dict:
+    labels = page["labels"]
+    aligned = common_subsequence(_lines_of(page), _lines_of(neighbour))
     shared = {at for at in aligned if labels[at] != PROSE}
     own = [at for at, label in enumerate(labels) if at not in shared and label != FURNITURE]
     kept = _beside_the_article(page, own)
-    text = "\n".join(lines[at] for at in kept)
     return {
-        "page_id": page["page_id"],
-        "url": page["url"],
-        "text": text,
-        "n_chars": len(text),
+        "kept": kept,
         "neighbour_id": neighbour.get("page_id"),
         "n_shared_lines": len(shared),
-        "n_other_lines": len(lines) - len(shared) - len(kept),
+        "n_other_lines": len(labels) - len(shared) - len(kept),
     }
 
 
@@ -193,7 +338,7 @@ def _beside_the_article(page: dict, own: list[int]) -> list[int]:
         return own
     closeness = np.frombuffer(page["closeness"], np.uint8)[own]
     outwards = np.argsort(closeness)[::-1]
-    held = np.cumsum([len(page["lines"][own[at]]) for at in outwards])
+    held = np.cumsum(np.frombuffer(page["lengths"], np.int32)[own][outwards])
     least = closeness[outwards[max(1, np.searchsorted(held, held[-1] / 2))]]
     in_article = (closeness >= least) | (np.frombuffer(page["labels"], np.uint8)[own] == PROSE)
     runs = np.subtract(own, range(len(own)))
@@ -201,20 +346,45 @@ def _beside_the_article(page: dict, own: list[int]) -> list[int]:
 
 
 def _neighbour(page: dict, nearby: list[dict]) -> dict:
-    """The first of the nearby pages that is no copy of this one, or an empty row.
+    """The nearby page with the closest path that is no copy of this one, or an empty row.
 
     A copy would leave nothing of the content, or under half of what another page leaves, or it has
     both the title and the longest line.
     """
-    labelled = zip(page["lines"], page["labels"], strict=True)
-    content = {line for line, label in labelled if label != FURNITURE}
-    left = [sum(map(len, content.difference(other["lines"]))) for other in nearby]
-    for other, chars in zip(nearby, left, strict=True):
-        same_title = page["title"] == other["title"] != ""
-        if 2 * chars > max(left) and not (same_title and _longest(content) in other["lines"]):
+    content = _content_of(page)
+    nearby = sorted(nearby, key=lambda other: -len(commonprefix([page["key"], other["key"]])))
+    lacking = [content.keys() - _lines_of(other) for other in nearby]
+    left = [sum(map(content.get, lines)) for lines in lacking]
+    for other, lines, chars in zip(nearby, lacking, left, strict=True):
+        same_title = page["title"] is not None and page["title"] == other["title"]
+        if 2 * chars > max(left) and not (same_title and page["longest"] not in lines):
             return other
     return {}
 
 
-def _longest(lines: set[str]) -> str:
-    return max(lines, key=lambda line: (len(line), line))
+def _main_texts(pages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Cut each page down to the lines that the verdict on its ``row`` keeps."""
+
+    def with_lines(row: dict, source: str) -> dict:
+        return row | {"lines": "\n".join(read_page(source).lines)}
+
+    fields = {"page_id": pa.int64(), "url": pa.string(), "lines": pa.string()}
+    kept = let(
+        F.split("lines", "\n"), lambda lines: F.transform("verdict.kept", lambda at: lines[at])
+    )
+    counts = ("n_shared_lines", "n_other_lines")
+    return (
+        _parsed(pages, with_lines, fields)
+        .unionByName(verdicts, allowMissingColumns=True)
+        .withColumn("verdict", F.first("verdict", True).over(Window.partitionBy("row")))
+        .where(F.col("lines").isNotNull())
+        .withColumn("text", F.concat_ws("\n", kept))
+        .select(
+            "page_id",
+            "url",
+            "text",
+            F.length("text").cast("long").alias("n_chars"),
+            "verdict.neighbour_id",
+            *(F.coalesce(F.col("verdict")[name], F.lit(0)).alias(name) for name in counts),
+        )
+    )
