@@ -35,7 +35,12 @@ def brute_force(texts: list[str]) -> list[int]:
     for one, other in combinations(counts, 2):
         shared = counts[one].keys() & counts[other].keys()
         overlap = sum(min(counts[one][s], counts[other][s]) * rarity[s] for s in shared)
-        if overlap and overlap / (totals[one] + totals[other] - overlap) >= 0.8 - 1e-9:
+        if not overlap:
+            continue
+        by_rarity = overlap / (totals[one] + totals[other] - overlap)
+        common = sum(min(counts[one][s], counts[other][s]) for s in shared)
+        by_count = common / (counts[one].total() + counts[other].total() - common)
+        if max(by_rarity, by_count) >= 0.8 - 1e-9:
             joined = {groups[one], groups[other]}
             groups = {
                 text: min(joined) if group in joined else group for text, group in groups.items()
@@ -78,6 +83,24 @@ def test_crowds_chains_and_repetition_group_as_all_pairs_would(spark, tile_bytes
     assert {row["doc_id"] for row in rows if row["kept"]} == set(expected)
 
 
+@pytest.mark.parametrize("copies", [2, 400])
+def test_near_copies_are_grouped_however_many_there_are(spark, copies):
+    original, texts = prose(random.Random(7), 120), []
+    for copy in range(copies):
+        at = copy % len(original)
+        texts.append(" ".join([*original[:at], f"edit{copy}", *original[at + 1 :]]))
+    rows = dicts(group_near_duplicates(documents(spark, texts)), "doc_id")
+    assert [row["cluster_id"] for row in rows] == [0] * copies
+
+
+def test_copies_that_differ_only_in_a_common_footer_are_grouped(spark):
+    rng = random.Random(8)
+    footer, articles = prose(rng, 40), [prose(rng, 100) for _ in range(100)]
+    texts = [" ".join(words) for words in [*(each + footer for each in articles), articles[0]]]
+    rows = dicts(group_near_duplicates(documents(spark, texts)), "doc_id")
+    assert [row["cluster_id"] for row in rows] == [*range(100), 0]
+
+
 def test_the_query_groups_as_all_pairs_would(spark, corpus):
     texts = [row["text"] for row in sorted(stored(corpus, "documents"), key=lambda r: r["doc_id"])]
     groups = [

@@ -1,10 +1,14 @@
-"""Grouping near-duplicate documents by the weighted Jaccard similarity of their TF-IDF shingles.
+"""Grouping near-duplicate documents by the weighted Jaccard similarity of their shingles.
 
-1. Exact copies become one *text*, and each text's shingles are weighed by TF-IDF.
-2. Consistent weighted sampling puts the texts into one bucket per band.
+1. Exact copies become one *text*, whose shingles get two *weightings*: TF-IDF, and their counts.
+2. Consistent weighted sampling puts the texts into one bucket per band of each weighting.
 3. The most central text of a bucket is its *hub*, and every text is verified against its hubs.
 4. Only the texts that do not match a hub are verified against the others around it, tile by tile.
 
+Texts match if either weighting makes them similar. TF-IDF sees past boilerplate that only one of
+them has. But it also discounts all that a crowd of near copies shares, and none of their edits, so
+they look less alike the more of them there are. Counts do not depend on the rest of the corpus.
+
 The groups are those that verifying every pair of every bucket would give, but a crowd of near
 copies costs about one comparison per text, and no task ever holds all of it.
 """
@@ -12,6 +16,7 @@ copies costs about one comparison per text, and no task ever holds all of it.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +39,15 @@ Amount = np.ndarray | Column
 _BLOCK_BITS = 11
 # Sums of weights are rounded, and a similarity of exactly the threshold must still count.
 _ROUNDING = 1e-9
+_WEIGHTINGS = 2
+# ``total`` and ``shareable`` have a number per weighting, as ``weights`` has for each shingle.
 _VECTOR = pa.schema(
     {
         "node": pa.int64(),
         "centrality": pa.float64(),
         "bands": pa.list_(pa.int64()),
-        "total": pa.float64(),
-        "shareable": pa.float64(),
+        "total": pa.list_(pa.float64()),
+        "shareable": pa.list_(pa.float64()),
         "shingles": pa.binary(),
         "weights": pa.binary(),
     }
@@ -68,7 +75,8 @@ def group_near_duplicates(documents: DataFrame, settings: NearDedup = NearDedup(
     """Add ``cluster_id``, the lowest ``doc_id`` of the row's group, ``cluster_size`` and ``kept``.
 
     A group is all documents that chains of near duplicates connect, and the one with its lowest id
-    is kept. Words ignore case and punctuation. A shingle weighs its count in the text, times
+    is kept. Words ignore case and punctuation. Two texts are near duplicates if they reach the
+    threshold when a shingle weighs its count in the text, or when it weighs that count times
     ``1 + ln((1 + N) / (1 + n))`` where ``n`` of all ``N`` distinct texts hold it.
 
     A text too short for a shingle is one shingle. Texts without a word match only their exact
@@ -149,25 +157,25 @@ def _weigh(
 ) -> Iterator[dict]:
     """Shingles that no other text holds are never shared, so only ``total`` has to remember them.
 
-    For the same reason, a text is provably alone if they make up too much of its weight.
+    For the same reason, a text is provably alone if they make up too much of it in both weightings.
     """
     sampler = WeightedSampler(settings.bands, settings.rows, settings.seed)
     counted = count_shingles(block["text"], settings.shingle_words)
     for node, (shingles, counts) in zip(block["node"].to_pylist(), counted, strict=True):
         holders = frequencies.of(shingles)
-        weights = counts * (1 + np.log((1 + corpus_size) / (1 + holders)))
+        weights = np.array([counts * (1 + np.log((1 + corpus_size) / (1 + holders))), counts])
         shared = holders > 1
-        total, shareable = weights.sum(), weights[shared].sum()
-        if total and _similar(shareable, total + shareable, settings.threshold):
+        total, shareable = weights.sum(axis=1), weights[:, shared].sum(axis=1)
+        if len(shingles) and _similar(shareable, total + shareable, settings.threshold).any():
             yield {
                 "node": node,
                 # The cosine with the sum of all texts; the original of a crowd has the highest.
                 "centrality": holders.sum() / np.sqrt(len(holders)),
-                "bands": sampler.band_keys(shingles, weights),
+                "bands": np.concatenate([sampler.band_keys(shingles, each) for each in weights]),
                 "total": total,
                 "shareable": shareable,
                 "shingles": shingles[shared].tobytes(),
-                "weights": weights[shared].tobytes(),
+                "weights": weights.T[shared].tobytes(),
             }
 
 
@@ -194,8 +202,11 @@ def _verify(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             assume_unique=True,
             return_indices=True,
         )
-        weights = np.frombuffer(pair["weights"])[ours], np.frombuffer(pair["hub_weights"])[theirs]
-        return _similar(np.minimum(*weights).sum(), pair["total"] + pair["hub_total"], threshold)
+        overlaps = np.minimum(
+            np.frombuffer(pair["weights"]).reshape(-1, _WEIGHTINGS)[ours],
+            np.frombuffer(pair["hub_weights"]).reshape(-1, _WEIGHTINGS)[theirs],
+        ).sum(axis=0)
+        return _similar(overlaps, np.add(pair["total"], pair["hub_total"]), threshold).any()
 
     for batch in small_batches(batches, "shingles"):
         verdicts = pa.array(map(linked, batch.to_pylist()), pa.bool_())
@@ -214,8 +225,11 @@ def _links_around_hubs(spokes: DataFrame, vectors: DataFrame, settings: NearDedu
         return pa.table({"node": ends[:, 0], "hub": ends[:, 1]})
 
     # Of two linked texts, at least one would match a twin with as much weight that is its alone.
-    promising = _similar(F.col("shareable"), 2 * F.col("total"), settings.threshold)
-    load = 2 * F.length("shingles") + 8 * settings.bands
+    promising = F.exists(
+        F.arrays_zip("shareable", "total"),
+        lambda sums: _similar(sums["shareable"], 2 * sums["total"], settings.threshold),
+    )
+    load = F.length("shingles") + F.length("weights") + 8 * F.size("bands")
     sizes = vectors.select("node", promising.alias("promising"), load.alias("bytes"))
     sized = spokes.join(sizes, "node").withColumn("probing", ~F.col("linked"))
     return (
@@ -228,20 +242,27 @@ def _links_around_hubs(spokes: DataFrame, vectors: DataFrame, settings: NearDedu
 
 def _spanning_links(tile: pa.Table, threshold: float) -> Iterator[tuple[int, int]]:
     """Verify a tile's pairs that share a band, unless links found so far already connect them."""
-    nodes, totals, shareable = (tile[name].to_numpy() for name in ("node", "total", "shareable"))
+    nodes = tile["node"].to_numpy()
     linked, probing, member = (tile[name].to_numpy() for name in ("linked", "probing", "member"))
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    weights, bounds = from_blobs(tile["weights"], np.float64)
-    vocabulary, columns = np.unique(from_blobs(tile["shingles"], np.uint64)[0], return_inverse=True)
+    bands, all_totals, all_shareable = (
+        tile[name].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        for name in ("bands", "total", "shareable")
+    )
+    all_weights = from_blobs(tile["weights"], np.float64)[0].reshape(-1, _WEIGHTINGS)
+    weightings = zip(all_weights.T, all_totals.T, all_shareable.T, strict=True)
+    shingles, bounds = from_blobs(tile["shingles"], np.uint64)
+    vocabulary, columns = np.unique(shingles, return_inverse=True)
     sizes, spread = np.diff(bounds), np.zeros(len(vocabulary))
     groups = np.where(linked, -1, np.arange(len(tile)))
 
-    for probe in np.flatnonzero(probing):
+    for probe, (weights, totals, shareable) in product(np.flatnonzero(probing), weightings):
         # Two probes meet twice, once in each role; only the later one does the work.
         unconnected = member & (groups != groups[probe]) & (linked | (nodes < nodes[probe]))
         at_best = np.minimum(shareable, shareable[probe])
         others = np.flatnonzero(unconnected & _similar(at_best, totals + totals[probe], threshold))
         others = others[(bands[others] == bands[probe]).any(axis=1)]
+        if not len(others):
+            continue
         own, cells = slice(bounds[probe], bounds[probe + 1]), ranges(bounds[others], sizes[others])
         spread[columns[own]] = weights[own]
         smaller = np.minimum(spread[columns[cells]], weights[cells])
