@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -55,6 +56,12 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(result: DataFrame) -> list[list[str]]:
+    """The names of the columns that go through each shuffle in the plan of a result."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted by exact values first, so that noise in a double cannot change the order."""
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import rows_of
+from tests.comparison import rows_of, shuffled_columns
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     dicts,
@@ -23,6 +23,7 @@ from tickwright.llm import abuse_grammar, plans
 from tickwright.llm.abuse_grammar import CASCADE, AbuseGrammar
 from tickwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tickwright.llm.transducers import Automaton, Transducer
+from tickwright.sources.scratch import Workbench
 
 LABELS = "doc_id long, toxic int"
 TOXIC = [
@@ -111,6 +112,33 @@ def test_a_learned_stem_covers_forms_that_no_example_holds(spark):
     assert [row["score"] >= 0.5 for row in scored] == [True, False, False, False]
 
 
+def test_training_shuffles_no_text(spark, monkeypatch):
+    shuffles, store = [], Workbench.store
+
+    def noting_shuffles(bench, rows, label):
+        shuffles.extend(shuffled_columns(rows))
+        return store(bench, rows, label)
+
+    monkeypatch.setattr(Workbench, "store", noting_shuffles)
+    labels = table(spark, enumerate([1] * len(TOXIC) + [0] * len(HARMLESS)), LABELS)
+    train_toxicity(documents(spark, TOXIC + HARMLESS), labels)
+    assert shuffles and not any("text" in columns for columns in shuffles)
+
+
+def test_equal_texts_count_once_and_as_toxic_if_any_label_says_so(spark):
+    texts = ["you blorp", "a blorp", "blorp again", "fine", "", None]
+    labels = list(enumerate([1, 1, 1, 0, 0, 0]))
+    plain = train_toxicity(documents(spark, texts), table(spark, labels, LABELS))
+    # Id 0 has two texts, id 1 has two labels, and each text comes again with a harmless label.
+    rows = [*zip([0, 1, 0, 3, 4, 5], texts), *enumerate(texts, 10), (None, "blorp alone")] * 2
+    labels += [(1, 0), (None, 0), *((doc_id, 0) for doc_id in range(10, 16))]
+    for order in (rows, rows[::-1]):
+        repeated = table(spark, order, "doc_id long, text string")
+        assert train_toxicity(repeated, table(spark, labels, LABELS)) == plain
+    assert plain.insults["blorp"] == round(3 / 11, 6)
+    assert train_toxicity(documents(spark, texts[:-1]), table(spark, labels, LABELS)) != plain
+
+
 def test_disguised_spellings_weigh_like_the_plain_ones():
     grammar = AbuseGrammar({"idiot": 1.0, "fool": 1.0, "sot": 1.0})
     words = ["idiot", "1D10T", "idiooooot", "iiiiidiot", "foooool", "f00l"]

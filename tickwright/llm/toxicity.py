toxicity_scores: find equal training texts by digest

Symptom: Training sent every labelled text through a shuffle only to count equal texts once.
Evidence: On 0.51 GB, grouping by text wrote 179 of the query's 341 MB of shuffle.
Fix: Store the labelled rows as they are read, group their SHA-256 digests, and keep one row of each by a semi join. The row numbers are bounded by max_examples unless ids repeat, and are broadcast only if they measure small.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 697 -> 656 s, shuffle 0.41 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.61 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 88 -> 80 MB; at 6 GB of input CPU 2493 -> 2501 s, shuffle 0.65 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 12.79 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 375 -> 393 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tickwright.llm.abuse_grammar import SEED_INSULTS, AbuseGrammar, Match, entries_of, tokens_of
 from tickwright.llm.arrays import small_batches, small_slices, texts_of
 from tickwright.llm.columns import derive
+from tickwright.operators.joins import sized_for_joining
 from tickwright.sources.scratch import Workbench
 
 _SEED_WEIGHT = 0.9
@@ -98,8 +99,7 @@ def train_toxicity(
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     with Workbench(documents.sparkSession) as bench:
-        distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
-        examples = bench.store(distinct, "examples")
+        examples = _distinct_texts(labelled, bench)
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         if not 0 < n_toxic < n_examples:
             return ToxicityModel()
@@ -110,6 +110,20 @@ def train_toxicity(
     return ToxicityModel(insults, _calibrate(np.stack(inputs, axis=1), outcomes))
 
 
+def _distinct_texts(labelled: DataFrame, bench: Workbench) -> DataFrame:
+    """One row for each ``text``, and a ``toxic`` one if there is any.
+
+    The texts are stored as they are read, and only their digests are shuffled. The list of rows to
+    keep is no longer than that of the labels, unless ids repeat; hence it is measured.
+    """
+    row = F.monotonically_increasing_id().alias("row")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    numbered = bench.store(labelled.select(row, digest, "text", "toxic"), "examples")
+    kept = numbered.groupBy("digest").agg(F.max_by("row", "toxic").alias("row")).select("row")
+    kept = sized_for_joining(bench.store(kept, "kept"))
+    return numbered.join(kept, "row", "semi").select("text", "toxic")
+
+
 def _summary(length: int, matches: list[Match]) -> tuple[int, int, float, str | None]:
     worst = max(matches).clause if matches else None
     return length, len(matches), sum(match.weight for match in matches), worst
