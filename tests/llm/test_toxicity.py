@@ -1,6 +1,7 @@
 """The abuse grammar and its training. All insults and threats here are made up for the tests."""
 
 import random
+import re
 import zlib
 from functools import reduce
 from itertools import product
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import rows_of, shuffled_columns
+from tests.comparison import plan_of, rows_of, shuffled_columns
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     dicts,
@@ -19,7 +20,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from tickwright.llm import abuse_grammar, plans
+from tickwright.llm import abuse_grammar, plans, toxicity
 from tickwright.llm.abuse_grammar import CASCADE, AbuseGrammar
 from tickwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from tickwright.llm.transducers import Automaton, Transducer
@@ -125,6 +126,18 @@ def test_training_shuffles_no_text(spark, monkeypatch):
     assert shuffles and not any("text" in columns for columns in shuffles)
 
 
+def test_whole_words_are_judged_before_stems_are_shuffled(spark):
+    toxic = ["snerk blorpe the", "snerk blorpen the", "blorps once", "", None]
+    harmless = ["the blorpo idiot", "the end", None]
+    rows = [*product(toxic, [True]), *product(harmless, [False])]
+    candidates = toxicity._candidates(table(spark, rows, "text string, toxic boolean"))
+    steps = re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(candidates))
+    assert rows_of(candidates, "entry", "toxic", "harmless") == [
+        ("blorp-", 3, 1), ("idiot", 0, 1), ("snerk", 2, 0)
+    ]
+    assert steps[steps.index("Generate") + 1] == "Filter"
+
+
 def test_equal_texts_count_once_and_as_toxic_if_any_label_says_so(spark):
     texts = ["you blorp", "a blorp", "blorp again", "fine", "", None]
     labels = list(enumerate([1, 1, 1, 0, 0, 0]))

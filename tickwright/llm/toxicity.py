toxicity_scores: judge whole words before stems are shuffled

Symptom: Every word of the training texts was shuffled a second time along with its stems, though its counts were already final.
Evidence: On 0.51 GB, the shuffle by word or stem carried 4.4 million rows and 96 of the query's 167 MB.
Fix: Drop the whole words that neither lean toxic nor are seeds before that shuffle. Their stems still count them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 697 -> 656 s, shuffle 0.41 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.61 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 88 -> 80 MB; at 6 GB of input CPU 2493 -> 2501 s, shuffle 0.65 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 12.79 GB, longest task 49 -> 45 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 375 -> 393 s, shuffle 0.14 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -169,14 +169,17 @@ def _candidates(examples: DataFrame) -> DataFrame:
     next_letter = F.when(toxic > 0, F.ascii(F.substring("word", F.length(entry), 1)))
     inflects = (F.count(next_letter) >= _MIN_FORMS) & (F.min(next_letter) < F.max(next_letter))
     leaning = (toxic >= 2) & (toxic >= _MIN_TOXIC_SHARE * (toxic + harmless))
+    is_stem, is_seed = entry.endswith("-"), entry.isin(SEED_INSULTS)
     return (
         examples.mapInArrow(_count_holders, "word string, toxic long, harmless long")
         .groupBy("word")
         .agg(*totals)
         .withColumn("entry", F.explode(entries("word")))
+        # The sums of a whole word are final already, so it is shuffled again only as a candidate.
+        .where(is_stem | leaning | is_seed)
         .groupBy(entry)
         .agg(*totals, inflects.alias("inflects"))
-        .where(leaning & (F.col("inflects") | ~entry.endswith("-")) | entry.isin(SEED_INSULTS))
+        .where(leaning & (F.col("inflects") | ~is_stem) | is_seed)
     )
 
 
