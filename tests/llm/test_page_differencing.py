@@ -3,7 +3,9 @@
 import html
 import random
 import re
+import sys
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -11,8 +13,8 @@ from hypothesis import strategies as st
 
 from tests.comparison import plan_of, rows_of
 from tests.llm.corpus import dicts, prose, stored, table, with_clashing_columns
-from tickwright.llm import plans
-from tickwright.llm.html_lines import FURNITURE, read_page
+from tickwright.llm import html_lines, plans
+from tickwright.llm.html_lines import FURNITURE, Page, read_page
 from tickwright.llm.page_differencing import common_subsequence, extract_main_text
 
 PAGES = "page_id long, url string, html string"
@@ -67,6 +69,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
             ["the long story of this page", "teaser"],
         ),
         ("yes<![if x]><?php no ?><!-- never closed <p>no", ["yes"]),
+        ("<p>yes</p><nav><p>no</p></nav><p>too</p><p CLASS=ad>no<p Hidden>no", ["yes", "too"]),
+        ("<p role=banner>no<p style='display: none'>no<p title='class=ad hidden'>yes", ["yes"]),
     ],
 )
 def test_markup_is_read_as_a_browser_would(source, lines):
@@ -82,6 +86,24 @@ def test_broken_markup_of_any_length_is_survived(fragment):
     assert read_page("kept<br>&#" + fragment * 100_000).lines[0] == "kept"
 
 
+def test_elements_that_are_alike_are_worked_out_once(monkeypatch):
+    monkeypatch.setattr(html_lines, "_child", child := Mock(wraps=html_lines._child))
+    links = "".join(f'<li><a href="/{n}">Link {n}</a></li>' for n in range(500))
+    assert read_page(f"<ul>{links}</ul>").lines == [f"Link {n}" for n in range(500)]
+    assert child.call_count == 3
+
+
+def test_every_kind_of_whitespace_becomes_one_space():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        source = f"{space}a{space}b<br>{space}<br>c{space}{space}d{space}"
+        assert read_page(source).lines == ["a b", "c d"]
+
+
+def test_a_page_without_text_has_no_lines():
+    assert read_page("") == Page("", [], b"", b"")
+    assert read_page("<title></title><TITLE>One</TITLE><title>Two") == Page("One", [], b"", b"")
+
+
 def test_differencing_alone_removes_the_template_of_each_section(spark):
     rng, rows, expected = random.Random(11), [], []
     for page_id in range(150):

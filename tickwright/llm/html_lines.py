main_texts: do less work for each HTML tag

Symptom: Most of the query's CPU went into splitting HTML into lines in Python.
Evidence: On 0.14 GB, the two stages that read HTML took 38 and 32 of 93 task seconds. A profile showed attribute parsing for every opening tag, and decoding and joining of the empty text between tags.
Fix: Split the page once, skip empty text, parse only attributes that can label or hide an element, work out alike elements once a page, and respace only lines that need it.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 449 -> 449 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1979 -> 1331 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 56 -> 37 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 368 -> 353 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -2,15 +2,16 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 # A line is labelled as page furniture, as the prose of a declared article, or not at all.
 FURNITURE, UNLABELLED, PROSE = range(3)
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PARAGRAPH_TAGS = _HEADINGS | {"p"}
 _PROSE_TAGS = _HEADINGS | {"article", "p", "li", "dt", "dd", "td", "th", "pre", "blockquote"}
 _FURNITURE_TAGS = {"nav", "menu", "header", "footer", "aside", "form", "dialog"}
 _BLOCK_TAGS = {
@@ -43,7 +44,11 @@ _MARKUP = re.compile(
            | [!?/][^>]*+>? )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE,
 )
+# The groups of a line break, which follows the last text of a page.
+_LAST_MARKUP = _MARKUP.match("<br>").groups()
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# The attributes that `_signs` reads; a tag that mentions none of them is as good as bare.
+_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style")
 # A name such as "has-sidebar" or "content-with-ads" describes a wrapper, not furniture.
 _WRAPPER_SUFFIX = re.compile(r"(?<![a-z])(?:has|with|without|no|and|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -101,7 +106,7 @@ def read_page(source: str) -> Page:
             return FURNITURE
         if has_article and at.block in _PROSE_TAGS:
             return PROSE
-        return FURNITURE if line.only_links and at.block not in {"p", *_HEADINGS} else UNLABELLED
+        return FURNITURE if line.only_links and at.block not in _PARAGRAPH_TAGS else UNLABELLED
 
     texts = [line.text for line in lines]
     return Page(reader.title, texts, bytes(map(label, lines)), _closeness(lines))
@@ -123,58 +128,86 @@ class _Reader:
 
     def __init__(self) -> None:
         self.title = ""
-        self._stack, self._open, self._shared_depth = [_Element()], Counter(), 0
+        self._stack, self._open, self._shared_depth = [_Element()], defaultdict(int), 0
+        self._children: dict[tuple[_Element, str, str], _Element] = {}
 
     def lines(self, source: str) -> Iterator[_Line]:
         """The lines of a page in order."""
-        pieces, only_links, position = [], True, 0
-        for markup in [*_MARKUP.finditer(source), None]:
-            if not self._stack[-1].unseen:
-                pieces.append(html.unescape(source[position : markup and markup.start()]))
-                only_links &= bool(self._open["a"]) or not _WORD_CHARACTER.search(pieces[-1])
-            tag = (markup["tag"] or "").lower() if markup else "html"
-            if tag in _BLOCK_TAGS:
-                if text := " ".join("".join(pieces).split()):
-                    only_links &= bool(_WORD_CHARACTER.search(text))
-                    yield _Line(text, self._stack[-1], self._shared_depth, only_links)
-                    self._shared_depth = len(self._stack)
-                pieces, only_links = [], True
-            if markup:
-                self._follow(tag, markup)
-                position = markup.end()
-
-    def _follow(self, tag: str, markup: re.Match) -> None:
-        if markup["raw"] and markup["raw"].lower() == "title":
-            self.title = self.title or markup["content"]
-        elif markup["slash"]:
-            self._close(tag)
-        elif tag and tag not in _VOID_TAGS:
-            block = self._stack[-1].block
-            ends_paragraph = block == "p" and tag in _BLOCK_TAGS
-            if ends_paragraph or (block == tag and tag in _ENDED_BY_A_SIBLING):
-                self._close(block)
-            if tag in _BLOCK_TAGS or not markup["attributes"].endswith("/"):
-                self._stack.append(_child(self._stack[-1], tag, markup["attributes"]))
-                self._open[tag] += 1
+        pieces, only_links = [], True
+        for text, raw, content, slash, tag, attributes in _texts_and_markup(source):
+            if text and not self._stack[-1].unseen:
+                pieces.append(html.unescape(text))
+                if only_links and not self._open["a"]:
+                    only_links = not _WORD_CHARACTER.search(pieces[-1])
+            if tag:
+                tag = tag.lower()
+                if pieces and tag in _BLOCK_TAGS:
+                    if line := _evenly_spaced("".join(pieces)):
+                        only_links = only_links and bool(_WORD_CHARACTER.search(line))
+                        yield _Line(line, self._stack[-1], self._shared_depth, only_links)
+                        self._shared_depth = len(self._stack)
+                    pieces, only_links = [], True
+                if slash:
+                    self._close(tag)
+                elif tag not in _VOID_TAGS:
+                    self._follow(tag, attributes)
+            elif raw and raw.lower() == "title":
+                self.title = self.title or content
+
+    def _follow(self, tag: str, attributes: str) -> None:
+        """Open an element. Siblings are mostly alike, so each kind is worked out once a page."""
+        block, is_block = self._stack[-1].block, tag in _BLOCK_TAGS
+        if (block == "p" and is_block) or (block == tag and tag in _ENDED_BY_A_SIBLING):
+            self._close(block)
+        if is_block or not attributes.endswith("/"):
+            telling = attributes and _TELLING_ATTRIBUTE.search(attributes.lower())
+            kind = self._stack[-1], tag, attributes if telling else ""
+            if not (child := self._children.get(kind)):
+                child = self._children[kind] = _child(*kind)
+            self._stack.append(child)
+            self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
-        remaining = self._open[tag] - 1
-        while self._open[tag] > remaining >= 0:
-            self._open[self._stack.pop().tag] -= 1
-        self._shared_depth = min(self._shared_depth, len(self._stack))
+        while self._open.get(tag):
+            closed = self._stack.pop().tag
+            self._open[closed] -= 1
+            if closed == tag:
+                break
+        if len(self._stack) < self._shared_depth:
+            self._shared_depth = len(self._stack)
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _texts_and_markup(source: str) -> Iterator[tuple[str | None, ...]]:
+    """Each run of text, which may be empty, with the groups of the markup that ends it."""
+    parts = chain(_MARKUP.split(source), _LAST_MARKUP)
+    return zip(*[parts] * (1 + _MARKUP.groups), strict=True)
+
+
+def _evenly_spaced(text: str) -> str:
+    """Most lines need no splitting: the only whitespace that is printable is the plain space."""
+    text = text.strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+def _signs(attributes: str) -> tuple[bool, bool, bool]:
+    """Whether attributes name their element as furniture, give it the main role, and hide it."""
+    if not attributes:
+        return False, False, False
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in _NAME_WORD.findall(_WRAPPER_SUFFIX.sub("", names))}
-    named = tag not in ("html", "body", "h1") and not words.isdisjoint(_FURNITURE_WORDS)
-    is_block, is_main = tag in _BLOCK_TAGS, tag == "main" or values.get("role") == "main"
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return not words.isdisjoint(_FURNITURE_WORDS), values.get("role") == "main", hidden
+
+
+def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+    named, main_role, hidden = _signs(attributes)
+    named = named and tag not in ("html", "body", "h1")
+    is_block, is_main = tag in _BLOCK_TAGS, tag == "main" or main_role
 
     furniture = parent.furniture or (tag if tag in _FURNITURE_TAGS or (named and is_block) else "")
     wrapped = tag == "article" and furniture == "form"
     headline = tag in _HEADINGS and furniture == "header" and parent.in_article
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return _Element(
         tag,
         block=tag if is_block else parent.block,
