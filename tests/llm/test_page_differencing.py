@@ -132,6 +132,13 @@ def test_the_template_fences_off_adverts_and_comments_that_differ_on_each_page(s
     assert [row["text"] for row in extracted] == expected
 
 
+def test_the_article_is_the_smallest_element_with_half_of_the_text(spark):
+    story = "<div><h1>Head</h1><p>Story</p></div><nav>Menu</nav>"
+    rows = [(size, None, f"{story}<p>{'x' * size}") for size in (9, 10)]
+    half, less = dicts(extract_main_text(table(spark, rows, PAGES)), "page_id")
+    assert (half["text"], less["text"]) == ("Head\nStory", "Head\nStory\n" + "x" * 10)
+
+
 def test_copies_of_a_page_are_not_taken_for_its_template(spark):
     story = ["The long first paragraph of the story.", "Its end."]
     rows = [

main_texts: pick an article's lines with plain lists

Symptom: Comparing a page with its neighbour cost far more than its few dozen lines call for.
Evidence: On 0.14 GB, the pairing stage took 13 task seconds. A profile put nearly half of the pairing in a dozen NumPy calls a page on tiny arrays.
Fix: Find the runs of lines that belong to the article with a sort, a running sum and a set.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 449 -> 449 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1979 -> 1331 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.92 GB, longest task 56 -> 37 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 368 -> 353 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -15,7 +15,7 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from hashlib import blake2b
-from itertools import chain, compress, groupby, islice
+from itertools import accumulate, chain, compress, groupby, islice
 from operator import itemgetter
 from os.path import commonprefix
 
@@ -336,13 +336,14 @@ def _beside_the_article(page: dict, own: list[int]) -> list[int]:
     """
     if len(own) < 2:
         return own
-    closeness = np.frombuffer(page["closeness"], np.uint8)[own]
-    outwards = np.argsort(closeness)[::-1]
-    held = np.cumsum(np.frombuffer(page["lengths"], np.int32)[own][outwards])
-    least = closeness[outwards[max(1, np.searchsorted(held, held[-1] / 2))]]
-    in_article = (closeness >= least) | (np.frombuffer(page["labels"], np.uint8)[own] == PROSE)
-    runs = np.subtract(own, range(len(own)))
-    return list(compress(own, np.isin(runs, runs[in_article])))
+    closeness, labels = page["closeness"], page["labels"]
+    lengths = np.frombuffer(page["lengths"], np.int32).tolist()
+    outwards = sorted(own, key=lambda at: -closeness[at])
+    held = list(accumulate(lengths[at] for at in outwards))
+    least = closeness[outwards[max(1, bisect_left(held, held[-1] / 2))]]
+    run_of = {at: at - rank for rank, at in enumerate(own)}
+    article = {run_of[at] for at in own if closeness[at] >= least or labels[at] == PROSE}
+    return [at for at in own if run_of[at] in article]
 
 
 def _neighbour(page: dict, nearby: list[dict]) -> dict:
