bar_rollups: shuffle the bars once, by symbol and day

Symptom: Choosing each bar's version, adding up five minutes and adding up each width took a shuffle each.
Evidence: On 844,341 stored bars they wrote 28, 22 and 20 MB. The first scattered a symbol's minutes, so little could be combined before the other two.
Fix: Shuffle by symbol and widest period, then choose versions and add up all widths over one sort. A count over two columns first finds symbols that flood a day with versions, and those are thinned out beforehand. Nothing is broadcast.
Effect: at 1 GB of input CPU 270 -> 246 s, shuffle 0.79 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 134 MB; at 6 GB of input CPU 732 -> 507 s, shuffle 5.06 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.06 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 259 -> 244 s, shuffle 0.79 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -4,6 +4,7 @@ Every aggregate here is combined before the shuffle, so a dominant symbol costs
 other. Once bars are unique, a symbol has at most 1,440 of them a day, whatever its tick rate.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -70,10 +71,16 @@ def best_version(through: str = "low_price") -> list[Column]:
     return [best[name].alias(name) for name in names]
 
 
-def distinct_bars(bars: DataFrame) -> DataFrame:
-    """One row per symbol and minute, where retried batches or restarts stored several."""
-    best = bars.groupBy(*BAR_KEY).agg(*best_version(), F.max("window_end").alias("window_end"))
-    return best.select(*schemas.BAR.names)
+def distinct_bars(bars: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per symbol and minute, where retried batches or restarts stored several.
+
+    ``within`` names columns that follow from ``window_start``, such as its day. They are kept, and
+    bars that are already partitioned by symbol and one of them are not shuffled again.
+    """
+    best = bars.groupBy("symbol", *within, "window_start").agg(
+        *best_version(), F.max("window_end").alias("window_end")
+    )
+    return best.select(*schemas.BAR.names, *within)
 
 
 def named_bars(bars: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Series for price charts: candles, coarser bars, an unbroken minute grid, VWAP and bands."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright import schemas
 from tickwright.functions.clock import DAY, MINUTE, floor_div, micros, period_number, period_start
 from tickwright.functions.trading_hours import VIETNAM, TradingCalendar
-from tickwright.operators.bars import BAR_KEY, tick_count, with_window_start
+from tickwright.operators.bars import BAR_KEY, distinct_bars, tick_count, with_window_start
 from tickwright.operators.joins import look_up
 from tickwright.operators.ordered import with_running_totals
 from tickwright.operators.skew import MAX_BLOCK_ROWS, by_crowding
@@ -16,6 +17,16 @@ from tickwright.operators.ticks import priced_ticks
 
 CHART_WIDTHS_MINUTES = (5, 15, 60, 1440)
 
+# How the totals of a period follow from those of its parts.
+_TOTALS = {
+    "bar_count": F.sum,
+    "price_sum": F.sum,
+    "price_count": F.sum,
+    "total_volume": F.sum,
+    "high_price": F.max,
+    "low_price": F.min,
+}
+
 
 def open_price() -> Column:
     """The price of a group's earliest tick; the lowest, if several share that instant."""
@@ -45,40 +56,96 @@ def candles(ticks: DataFrame) -> DataFrame:
     )
 
 
+def roll_up_stored_bars(
+    stored: DataFrame,
+    widths: Sequence[int] = CHART_WIDTHS_MINUTES,
+    max_block_rows: int = MAX_BLOCK_ROWS,
+) -> DataFrame:
+    """:func:`roll_up_bars` for a table that may hold several versions of a bar.
+
+    One shuffle by symbol and widest period, and one sort, serve to choose the versions and to add
+    them up. A symbol that floods a period with versions is first thinned out on its own, so that
+    they do not all meet in one task.
+    """
+    widest, starts = period_start("window_start", max(widths) * MINUTE), _start_names(widths)
+    versions = stored.select(*schemas.BAR.names)
+    thinned = by_crowding(versions, widest, lambda few: few, distinct_bars, max_block_rows)
+    gathered = _with_starts(thinned.repartition("symbol", widest), starts)
+    return roll_up_bars(distinct_bars(gathered, within=list(starts.values())), widths)
+
+
 def roll_up_bars(bars: DataFrame, widths: Sequence[int] = CHART_WIDTHS_MINUTES) -> DataFrame:
     """Coarser, epoch-aligned bars of each width in minutes, from distinct one-minute bars.
 
     The bars are added up once at the finest common width; all widths are derived from that.
+    Widths that divide one another are windows over the same sort order, so a task adds up one
+    period at a time instead of keeping all of its periods in hash tables.
     """
-    extremes = [F.max("high_price").alias("high_price"), F.min("low_price").alias("low_price")]
-    finest = bars.groupBy(
-        "symbol", period_start("window_start", math.gcd(*widths) * MINUTE).alias("start")
-    ).agg(
-        F.count("*").alias("bar_count"),
-        F.sum("avg_price").alias("price_sum"),
-        F.count("avg_price").alias("price_count"),
-        F.sum("total_volume").alias("total_volume"),
-        *extremes,
+    starts, finest = _start_names(widths), math.gcd(*widths)
+
+    def totals(width: int) -> Column:
+        """A period's totals in its first row, and null in the others."""
+        around = [name for other, name in starts.items() if other % width == 0]
+        rest = [name for name in starts.values() if name not in around]
+        in_order = Window.partitionBy("symbol", *around).orderBy(*rest, "window_start")
+        period = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        fields = [combine(name).over(period).alias(name) for name, combine in _TOTALS.items()]
+        return F.when(F.row_number().over(in_order) == 1, F.struct(*fields))
+
+    parts = {
+        "bar_count": F.lit(1),
+        "price_sum": F.col("avg_price"),
+        "price_count": F.col("avg_price").isNotNull().cast("int"),
+    }
+    added_up = (
+        _with_starts(bars, starts)
+        .withColumns(parts)
+        .withColumn("totals", totals(finest))
+        .where(F.col("totals").isNotNull())
+        .select(*BAR_KEY, *starts.values(), "totals.*")
     )
     periods = [
         F.struct(
             F.lit(width).alias("width_minutes"),
-            period_start("start", width * MINUTE).alias("period_start"),
+            F.col(starts[width]).alias("period_start"),
+            (F.struct(*_TOTALS) if width == finest else totals(width)).alias("totals"),
         )
         for width in widths
     ]
     return (
-        finest.select("*", F.inline(F.array(*periods)))
-        .groupBy("width_minutes", "symbol", "period_start")
-        .agg(
-            F.sum("bar_count").alias("bar_count"),
-            F.try_divide(F.sum("price_sum"), F.sum("price_count")).alias("avg_price"),
-            F.sum("total_volume").alias("total_volume"),
-            *extremes,
+        added_up.select("symbol", F.array(*periods).alias("periods"))
+        .select("symbol", F.inline_outer("periods"))
+        .where(F.col("totals").isNotNull())
+        .select(
+            "width_minutes",
+            "symbol",
+            "period_start",
+            "totals.bar_count",
+            F.try_divide("totals.price_sum", "totals.price_count").alias("avg_price"),
+            "totals.total_volume",
+            "totals.high_price",
+            "totals.low_price",
         )
     )
 
 
+def _start_names(widths: Sequence[int]) -> dict[int, str]:
+    """A column name for the period start at each width and the finest common one, widest first."""
+    widest_first = sorted({*widths, math.gcd(*widths)}, reverse=True)
+    return {width: f"_start_{width}" for width in widest_first}
+
+
+def _with_starts(bars: DataFrame, names: Mapping[int, str]) -> DataFrame:
+    """Add the period starts that are missing. Spark would sort again by any that were replaced."""
+    return bars.withColumns(
+        {
+            name: period_start("window_start", width * MINUTE)
+            for width, name in names.items()
+            if name not in bars.columns
+        }
+    )
+
+
 def fill_sessions(bars: DataFrame, calendar: TradingCalendar = VIETNAM) -> DataFrame:
     """Every minute of each session in which a symbol has a distinct bar, with prices carried on.
 

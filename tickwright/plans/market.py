@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators.bars import distinct_bars, named_bars, price_series
+from tickwright.operators.bars import named_bars, price_series
 from tickwright.operators.charts import (
     candles,
     fill_sessions,
     price_bands,
-    roll_up_bars,
+    roll_up_stored_bars,
     with_day_vwap,
 )
 from tickwright.operators.market import (
@@ -46,7 +46,7 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars rolled up to five minutes, a quarter of an hour, an hour and a day."""
-    return roll_up_bars(distinct_bars(read_table(spark, data_dir, "stock_summary")))
+    return roll_up_stored_bars(read_table(spark, data_dir, "stock_summary"))
 
 
 def filled_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
